@@ -1,4 +1,7 @@
-"""Upkeep of the stored hierarchy table."""
+"""Upkeep of the stored hierarchy table.
+
+``ids`` are distinct project ids, as ``operators.hierarchy.requested_ids`` takes them from a list.
+"""
 
 from __future__ import annotations
 
@@ -15,14 +18,14 @@ from tallytree.sources.tables import Table
 
 
 def refresh(
-    id_lines: DataFrame, nodes: DataFrame, target: Table | None, errors: str, stamp: Stamp = NOW
+    ids: DataFrame, nodes: DataFrame, target: Table | None, errors: str, stamp: Stamp = NOW
 ) -> DataFrame:
     """Look up the listed projects, upsert those that resolve and log the others under ``errors``.
 
     Without a ``target`` the projects are only resolved. Returns the lookups.
     """
     stored = None if target is None else read_stored(target)
-    lookups = materialize(hierarchy.look_up(hierarchy.requested_ids(id_lines), nodes))
+    lookups = materialize(hierarchy.look_up(ids, nodes))
     write_lines(hierarchy.error_lines(lookups), errors)
     if target is not None:
         target.replace(_upserted(stored, lookups, stamp))
@@ -40,18 +43,18 @@ def refresh_from_replies(
 
 
 def report_failures(
-    id_lines: DataFrame, nodes: DataFrame, stored: DataFrame, errors: str
+    ids: DataFrame, nodes: DataFrame, stored: DataFrame, errors: str
 ) -> DataFrame:
     """Log the listed projects that a refresh would fail on, and return the details."""
-    lookups = hierarchy.look_up(hierarchy.requested_ids(id_lines), nodes)
+    lookups = hierarchy.look_up(ids, nodes)
     failed = materialize(lookups.where(F.col("error").isNotNull()).drop("ancestors"))
     write_lines(hierarchy.error_lines(failed), errors)
     return hierarchy.failures(failed, stored)
 
 
-def export_lookups(id_lines: DataFrame, nodes: DataFrame, output: str) -> DataFrame:
+def export_lookups(ids: DataFrame, nodes: DataFrame, output: str) -> DataFrame:
     """Save the listed projects' ancestry as newline-delimited JSON, and return the documents."""
-    lookups = hierarchy.look_up(hierarchy.requested_ids(id_lines), nodes)
+    lookups = hierarchy.look_up(ids, nodes)
     folder = write_lines(hierarchy.to_documents(lookups).select("document"), output)
     saved = nodes.sparkSession.read.text(folder).toDF("document")
     return saved.select(F.get_json_object("document", "$.project").alias("projectid"), "document")
@@ -71,9 +74,9 @@ def load_lookups(
     target.append(parsed.where(~saves_nothing).drop("line").withColumns(stamp.columns()), load_id)
 
 
-def delete_projects(id_lines: DataFrame, target: Table, report: Table) -> None:
+def delete_projects(ids: DataFrame, target: Table, report: Table) -> None:
     """Delete the listed projects, after recording which were stored and with how many rows."""
-    stored, ids = read_stored(target), hierarchy.requested_ids(id_lines)
+    stored = read_stored(target)
     report.replace(keyed.stored_row_counts(stored, ids))
     target.replace(keyed.delete(stored, ids))
 

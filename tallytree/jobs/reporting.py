@@ -65,7 +65,7 @@ def build_dashboard(billing: DataFrame, stored: DataFrame, output: Table) -> Non
 
 def run_nightly(
     billing: DataFrame,
-    id_lines: DataFrame,
+    ids: DataFrame,
     nodes: DataFrame,
     target: Table,
     errors: str,
@@ -73,7 +73,7 @@ def run_nightly(
     stamp: Stamp = NOW,
 ) -> None:
     """Refresh the hierarchy in ``target``, then publish monthly totals from what was stored."""
-    hierarchy.refresh(id_lines, nodes, target, errors, stamp)
+    hierarchy.refresh(ids, nodes, target, errors, stamp)
     output.replace(dashboard.monthly_totals(billing, target.read()))
 
 

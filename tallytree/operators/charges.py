@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.functions.billing import project_id, sku_id
+from tallytree.functions.columns import with_columns_once
 from tallytree.functions.money import MONEY, as_doubles, exact_sum
 from tallytree.operators.joins import join_groups
 from tallytree.operators.ordered import merge_intervals
@@ -57,8 +58,9 @@ def first_deliveries(billing: DataFrame) -> DataFrame:
     """
     charge = [column for column in billing.columns if column != "ingest_date"]
     fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*sorted(charge)), _LOSSLESS_JSON), 256))
+    # Grouping also turns -0.0 into 0.0, so the fingerprint must be taken after it.
     earliest = billing.groupBy(*charge).agg(F.min("ingest_date").alias("ingest_date"))
-    return earliest.withColumn("fingerprint", fingerprint)
+    return with_columns_once(earliest, {"fingerprint": fingerprint})
 
 
 def usage_intervals(billing: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallytree.functions.billing import project_id
 from tallytree.jobs import reporting
-from tallytree.operators import dashboard, ledger
+from tallytree.operators import dashboard, hierarchy, ledger
 from tallytree.plans.trial import REFRESH_STAMP, trial_table
 from tallytree.sources.inputs import load
 from tallytree.sources.scratch import new_folder
@@ -22,7 +22,8 @@ def cost_with_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly totals that the nightly run publishes once it has refreshed the hierarchy."""
     billing, stored = _billing_and_hierarchy(spark, data_dir)
-    ids, nodes = load(spark, data_dir, "project_list"), load(spark, data_dir, "org_nodes")
+    ids = hierarchy.requested_ids(load(spark, data_dir, "project_list"))
+    nodes = load(spark, data_dir, "org_nodes")
     target, output = trial_table(spark, stored), trial_table(spark)
     reporting.run_nightly(billing, ids, nodes, target, new_folder(spark), output, REFRESH_STAMP)
     return output.read()

@@ -21,7 +21,7 @@ from tallytree.sources.tables import Table
 def hierarchy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after the listed projects have been looked up in the tree and upserted."""
     target = _target(spark, data_dir)
-    jobs.refresh(*_list_and_nodes(spark, data_dir), target, new_folder(spark), REFRESH_STAMP)
+    jobs.refresh(*_ids_and_nodes(spark, data_dir), target, new_folder(spark), REFRESH_STAMP)
     return hierarchy.flatten(target.read())
 
 
@@ -35,8 +35,8 @@ def hierarchy_refresh_from_responses(spark: SparkSession, data_dir: str) -> Data
 def upsert_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after a full refresh, of every project in the tree."""
     nodes, target = load(spark, data_dir, "org_nodes"), _target(spark, data_dir)
-    everything = nodes.where(F.col("node_type") == tree.PROJECT).select(F.col("node_id").alias("line"))
-    jobs.refresh(everything, nodes, target, new_folder(spark), REFRESH_STAMP)
+    ids = nodes.where(F.col("node_type") == tree.PROJECT).select("node_id").toDF("projectid")
+    jobs.refresh(ids, nodes, target, new_folder(spark), REFRESH_STAMP)
     return hierarchy.flatten(target.read())
 
 
@@ -57,7 +57,7 @@ def load_hierarchy_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after the listed projects have been deleted."""
     target = _target(spark, data_dir)
-    jobs.delete_projects(load(spark, data_dir, "project_list"), target, report=trial_table(spark))
+    jobs.delete_projects(scan_project_ids(spark, data_dir), target, report=trial_table(spark))
     return hierarchy.flatten(target.read())
 
 
@@ -71,13 +71,13 @@ def hierarchy_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listed projects that cannot be resolved, why, and how many stale rows they keep."""
     stored = load(spark, data_dir, "project_hierarchy")
-    return jobs.report_failures(*_list_and_nodes(spark, data_dir), stored, new_folder(spark))
+    return jobs.report_failures(*_ids_and_nodes(spark, data_dir), stored, new_folder(spark))
 
 
 def write_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error log of a refresh that has no target table and only resolves."""
     errors = new_folder(spark)
-    jobs.refresh(*_list_and_nodes(spark, data_dir), target=None, errors=errors)
+    jobs.refresh(*_ids_and_nodes(spark, data_dir), target=None, errors=errors)
     return read_lines(spark, errors)
 
 
@@ -110,7 +110,7 @@ def build_folder_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ancestry_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ancestry of each listed project, as exported in JSON."""
-    return jobs.export_lookups(*_list_and_nodes(spark, data_dir), new_folder(spark))
+    return jobs.export_lookups(*_ids_and_nodes(spark, data_dir), new_folder(spark))
 
 
 def parse_ancestry_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +148,8 @@ def _target(spark: SparkSession, data_dir: str) -> Table:
     return trial_table(spark, load(spark, data_dir, "project_hierarchy"))
 
 
-def _list_and_nodes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, "project_list"), load(spark, data_dir, "org_nodes")
+def _ids_and_nodes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return scan_project_ids(spark, data_dir), load(spark, data_dir, "org_nodes")
 
 
 def _replies_and_nodes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -157,8 +157,7 @@ def _replies_and_nodes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 
 
 def _looked_up_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    ids, nodes = scan_project_ids(spark, data_dir), load(spark, data_dir, "org_nodes")
-    return hierarchy.to_rows(hierarchy.look_up(ids, nodes))
+    return hierarchy.to_rows(hierarchy.look_up(*_ids_and_nodes(spark, data_dir)))
 
 
 def _reply_rows(spark: SparkSession, data_dir: str) -> DataFrame:
