@@ -9,6 +9,11 @@ The package is layered, and each layer uses only those above it in this list:
 ``jobs``        restartable batch jobs that keep stored tables current
 ``streaming``   the same for rows that arrive continuously
 ``plans``       named queries over a folder of input tables
+``cli``         one command per job
 """
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import logging
+import shlex
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,17 +15,53 @@ from tallytree.cli import billing, hierarchy, labels, members, queries, streams
 from tallytree.errors import TallytreeError
 from tallytree.session import build_session
 
+logger = logging.getLogger("tallytree")
+
+
+class _Parser(argparse.ArgumentParser):
+    """Reads a file of arguments the way a shell would, with quotes and comments."""
+
+    def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
+        return shlex.split(arg_line, comments=True)
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. Returns 0, or 2 after reporting a mistake in the arguments or the inputs."""
-    parser = argparse.ArgumentParser(prog="tallytree", description=__doc__)
+    args = _build_parser().parse_args(argv)
+    with _logging_to(args.log_file):
+        try:
+            args.run(spark or build_session(), args)
+        except TallytreeError as error:
+            if args.log_file:
+                logger.error("%s", error)
+            print(f"tallytree: {error}", file=sys.stderr)
+            return 2
+    return 0
+
+
+def _build_parser() -> argparse.ArgumentParser:
+    parser = _Parser(
+        prog="tallytree",
+        description="Cloud cost attribution, resource hierarchies and label upkeep on Spark.",
+        epilog="An argument @FILE stands for the arguments kept in that file.",
+        fromfile_prefix_chars="@",
+    )
+    parser.add_argument("--log-file", metavar="PATH", help="log here instead of to standard error")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for module in (queries, billing, hierarchy, labels, members, streams):
         module.commands.add_to(subparsers)
-    args = parser.parse_args(argv)
+    return parser
+
+
+@contextmanager
+def _logging_to(path: str | None) -> Iterator[None]:
+    """Log the library's progress for the length of one command. Spark's own log is not touched."""
+    handler = logging.FileHandler(path, encoding="utf-8") if path else logging.StreamHandler()
+    handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(message)s"))
+    logger.addHandler(handler)
+    logger.setLevel(logging.INFO)
     try:
-        args.run(spark or build_session(), args)
-    except TallytreeError as error:
-        print(f"tallytree: {error}", file=sys.stderr)
-        return 2
-    return 0
+        yield
+    finally:
+        logger.removeHandler(handler)
+        handler.close()

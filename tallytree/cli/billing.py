@@ -77,9 +77,9 @@ def build_level_report(spark: SparkSession, args: Namespace) -> None:
 @commands.command(_BILLING, location("--dimensions", "the output of build-dimensions"), OUTPUT)
 def export_sorted_report(spark: SparkSession, args: Namespace) -> None:
     """Export cost rows by folder level, in files that are sorted by project."""
-    long = reporting.DimensionTables(spark, args.dimensions).long.read()
+    wide = reporting.DimensionTables(spark, args.dimensions).wide.read()
     output = Table(spark, args.output)
-    reporting.export_sorted_report(read_input(spark, args, "billing"), long, output)
+    reporting.export_sorted_report(read_input(spark, args, "billing"), wide, output)
 
 
 @commands.command(location("--input", "newline-delimited JSON files"), OUTPUT, OVERWRITE)

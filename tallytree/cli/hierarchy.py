@@ -53,14 +53,16 @@ def refresh_hierarchy(spark: SparkSession, args: Namespace) -> None:
     lookups = jobs.refresh(_read_ids(spark, args), nodes, target, args.errors, stamp_of(args))
     if target is None:
         hierarchy.to_documents(lookups).select("document").show(truncate=False)
-    lookups.groupBy(F.coalesce("error", F.lit("resolved")).alias("outcome")).count().show()
+    hierarchy.outcomes(lookups).show(truncate=False)
 
 
 @commands.command(table_input("replies"), _NODES, *TARGET, ERRORS, *STAMP)
 def refresh_from_replies(spark: SparkSession, args: Namespace) -> None:
     """Upsert each project's latest ancestry reply into the hierarchy."""
     replies, nodes = read_input(spark, args, "replies"), read_input(spark, args, "nodes")
-    jobs.refresh_from_replies(replies, nodes, target_of(spark, args), args.errors, stamp_of(args))
+    target = target_of(spark, args)
+    lookups = jobs.refresh_from_replies(replies, nodes, target, args.errors, stamp_of(args))
+    hierarchy.outcomes(lookups).show(truncate=False)
 
 
 @commands.command(table_input("billing"), _project_ids, _NODES, *TARGET, ERRORS, OUTPUT, *STAMP)

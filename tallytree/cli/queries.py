@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import textwrap
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import date
@@ -10,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallytree.cli.options import OVERWRITE, Commands, location, option, pair
-from tallytree.errors import InputError
+from tallytree.errors import InputError, TableExistsError
 from tallytree.plans.catalog import named_queries
 from tallytree.sources.files import read_query, run_query
 from tallytree.sources.inputs import read_table
@@ -24,6 +25,7 @@ _PARAMETERS = option("--set", "a parameter of the query", metavar="NAME=VALUE",
 _RESULT = (
     location("--output", "store the result as a table instead of showing it", required=False),
     OVERWRITE,
+    option("--save-as", "store the result as a new table of the catalog", metavar="NAME"),
     option("--rows", "how many rows to show (default: 20)", type=int, default=20),
 )
 _PARSERS = {date: date.fromisoformat, tuple: lambda text: tuple(text.split(","))}
@@ -34,7 +36,7 @@ def list_queries(spark: SparkSession, args: Namespace) -> None:
     """List the named queries and their parameters."""
     for name, function in named_queries().items():
         settings = "".join(f" [{key}={value}]" for key, value in _defaults(function).items())
-        print(f"{name}{settings}\n    {inspect.getdoc(function)}")
+        print(f"{name}{settings}\n{textwrap.indent(inspect.getdoc(function), '    ')}\n")
 
 
 @commands.command(
@@ -65,9 +67,22 @@ def show(spark: SparkSession, args: Namespace) -> None:
     _deliver(read_table(spark, args.table), args)
 
 
+@commands.command(option("table", "a table that a job wrote, while no job is writing to it"))
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Bring a stored table into one plain Parquet folder, and list the folders it supersedes."""
+    table = Table(spark, args.table)
+    print("current", table.consolidate().path, sep="\t")
+    for folder in table.superseded():
+        print("superseded", folder, sep="\t")
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         Table(rows.sparkSession, args.output).create(rows, args.overwrite)
+    elif args.save_as:
+        if rows.sparkSession.catalog.tableExists(args.save_as):
+            raise TableExistsError(f"the catalog already has a table named {args.save_as}")
+        rows.write.format("parquet").saveAsTable(args.save_as)
     else:
         rows.show(args.rows, truncate=False)
 

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 
 def project_id() -> Column:
+    """The project that a billing row is charged to; null for account-level charges."""
     return F.col("project.id").alias("projectid")
 
 
 def service_id() -> Column:
+    """The service that a billing row is for."""
     return F.col("service.id").alias("service_id")
 
 
 def sku_id() -> Column:
+    """The priced item, within its service, that a billing row is for."""
     return F.col("sku.id").alias("sku_id")
 
 
 def invoice_month() -> Column:
+    """The ``YYYYMM`` of the invoice that a billing row is on."""
     return F.col("invoice.month").alias("invoice_month")

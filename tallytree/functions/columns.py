@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def all_same(pairs: Mapping[str, str]) -> Column:
+    """Whether each named column equals the one it is paired with, null being equal to null."""
+    return F.expr(" AND ".join(f"`{one}` <=> `{other}`" for one, other in pairs.items()))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

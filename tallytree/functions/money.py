@@ -32,14 +32,14 @@ def add_up(*totals: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in totals]
 
 
-def to_six_places(amount: Column) -> Column:
-    """Remove the floating-point noise left by adding a few amounts within one row."""
-    return F.rint(amount * 1e6) / 1e6
+def to_six_places(amount: ColumnOrName) -> Column:
+    """A double at six decimals, without the decimal arithmetic that ``round`` uses on every row."""
+    return F.rint(as_column(amount) * 1e6) / 1e6
 
 
-def named_credits(credits: ColumnOrName = "credits") -> Column:
-    """The credits of a billing row that count, which are those with a name. Never null."""
-    return F.coalesce(F.filter(credits, lambda credit: credit["name"].isNotNull()), F.array())
+def in_millionths(total: ColumnOrName) -> Column:
+    """An exact total as a whole number, which sorts and compares far faster than a decimal."""
+    return (as_column(total) * 1_000_000).cast("bigint")
 
 
 def credit_amount(credits: ColumnOrName = "credits") -> Column:

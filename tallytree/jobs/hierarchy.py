@@ -22,7 +22,9 @@ def refresh(
 ) -> DataFrame:
     """Look up the listed projects, upsert those that resolve and log the others under ``errors``.
 
-    Without a ``target`` the projects are only resolved. Returns the lookups.
+    A project that fails keeps its stored rows. Old rows go and new ones come in a single write, so
+    a stop never leaves a project without any. Without a ``target`` the projects are only resolved.
+    Returns the lookups.
     """
     stored = None if target is None else read_stored(target)
     lookups = materialize(hierarchy.look_up(ids, nodes))
@@ -34,17 +36,19 @@ def refresh(
 
 def refresh_from_replies(
     reply_log: DataFrame, nodes: DataFrame, target: Table, errors: str, stamp: Stamp = NOW
-) -> None:
-    """Upsert what each project's latest reply says, and log the projects for which it fails."""
+) -> DataFrame:
+    """Upsert what each project's latest reply says, and log the projects for which it fails.
+
+    Only the latest replies are parsed, and an older one never stands in. Returns the lookups.
+    """
     stored = read_stored(target)
     lookups = materialize(replies.resolve(replies.latest(reply_log), nodes))
     write_lines(hierarchy.error_lines(lookups), errors)
     target.replace(_upserted(stored, lookups, stamp))
+    return lookups
 
 
-def report_failures(
-    ids: DataFrame, nodes: DataFrame, stored: DataFrame, errors: str
-) -> DataFrame:
+def report_failures(ids: DataFrame, nodes: DataFrame, stored: DataFrame, errors: str) -> DataFrame:
     """Log the listed projects that a refresh would fail on, and return the details."""
     lookups = hierarchy.look_up(ids, nodes)
     failed = materialize(lookups.where(F.col("error").isNotNull()).drop("ancestors"))
@@ -68,9 +72,11 @@ def load_lookups(
     Repeating a load appends its rows again, unless it is given the same ``load_id``.
     """
     read_stored(target)
-    parsed = hierarchy.from_documents(lines)
     saves_nothing = F.col("projectid").isNull()
-    write_lines(parsed.where(saves_nothing & (strip("line") != "")).select("line"), skipped)
+    # The lines are parsed once for both writes, and only those that are set aside keep their text.
+    text = F.when(saves_nothing, F.col("line"))
+    parsed = materialize(hierarchy.from_documents(lines).withColumn("line", text))
+    write_lines(parsed.where(strip("line") != "").select("line"), skipped)
     target.append(parsed.where(~saves_nothing).drop("line").withColumns(stamp.columns()), load_id)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,22 +15,29 @@ from tallytree.sources.scratch import materialize, scratch_scope
 from tallytree.sources.sheets import write_sheet
 from tallytree.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 def update_labels(sheet: DataFrame, target: Table, report: str, errors: str) -> None:
-    """Write the validation ``report``, log what cannot be applied, then apply everything else."""
+    """Write the validation ``report``, log what cannot be applied, then apply everything else.
+
+    No bad row stops the run. The resources change in one write, and applying a sheet again changes
+    nothing, so a stopped run is simply repeated.
+    """
     resources = schemas.require_schema(target.read(), schemas.RESOURCES, target.path)
     with scratch_scope(target.spark):
-        requests = materialize(label_requests.check(sheet))
-        write_lines(label_requests.report_lines(requests), report)
+        requests = materialize(label_requests.trimmed(label_requests.check(sheet)))
+        _write_report(requests, report)
         write_lines(label_merge.error_lines(label_merge.failed_plans(resources, requests)), errors)
         target.replace(label_merge.apply(resources, requests))
 
 
 def validate_sheet(sheet: DataFrame, report: str) -> DataFrame:
     """Write the validation ``report`` without changing anything, and return its summary."""
-    requests = label_requests.check(sheet)
-    write_lines(label_requests.report_lines(requests), report)
-    return label_requests.summary(requests)
+    requests = label_requests.trimmed(label_requests.check(sheet))
+    verdicts = materialize(requests.select("row_no", "given", "reason"))
+    _write_report(verdicts, report)
+    return label_requests.summary(verdicts)
 
 
 def report_failures(sheet: DataFrame, resources: DataFrame, errors: str) -> DataFrame:
@@ -45,3 +54,11 @@ def propose_environments(
     suggestions = environments.suggest(billing, resources)
     write_sheet(environments.as_requests(suggestions, min_confidence), output)
     return suggestions
+
+
+def _write_report(requests: DataFrame, report: str) -> None:
+    total, invalid, percent = label_requests.summary(requests).first()
+    head = label_requests.report_head(total, invalid, percent)
+    folder = write_lines(label_requests.report_lines(head, requests), report)
+    if invalid:
+        logger.warning("%d of %d label requests are invalid; see %s", invalid, total, folder)

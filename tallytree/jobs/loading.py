@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,10 @@ from tallytree.sources.landing import LandedBilling
 from tallytree.sources.scratch import materialize, scratch_scope
 from tallytree.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
+_SUMMARY_KEY = ["projectid", "currency", "usage_date"]
+
 
 def ingest_billing(export: DataFrame, target: LandedBilling, day: date | None = None) -> None:
     """Land every day of the export, or one ``day``, replacing what was stored for those days."""
@@ -30,19 +35,21 @@ def merge_daily_cost(billing: DataFrame, summary: Table, before: date | None = N
     The summary itself tells how far it has come, so no day is read or added twice. Days must be
     complete when they are merged; use ``before`` to hold back one that is still arriving.
     """
-    key = ["projectid", "currency", "usage_date"]
-    merged_through = summary.read().agg(F.max("last_ingest_date")).first()[0] if summary.exists() else None
-    if merged_through is not None:
-        billing = billing.where(F.col("ingest_date") > F.lit(merged_through))
     if before is not None:
         billing = billing.where(F.col("ingest_date") < F.lit(before))
+    merged_through = _last_ingest_date(summary)
     if merged_through is None:
         summary.replace(trends.daily_summary(billing))
         return
+
+    logger.info("merging the billing rows ingested after %s", merged_through)
+    unseen = billing.where(F.col("ingest_date") > F.lit(merged_through))
+    span = {"first_ingest_date": F.min, "last_ingest_date": F.max}
     with scratch_scope(summary.spark):
-        new = materialize(trends.daily_summary(billing))
-        span = {"first_ingest_date": F.min, "last_ingest_date": F.max}
-        summary.upsert(keyed.accumulate(summary.read(), new, key, span), key)
+        new = materialize(trends.daily_summary(unseen))
+        oldest_usage = new.select(F.min("usage_date")).scalar()
+        recent = summary.read().where(F.col("usage_date") >= oldest_usage)
+        summary.upsert(keyed.accumulate(recent, new, _SUMMARY_KEY, span), _SUMMARY_KEY)
 
 
 def load_json(lines: DataFrame, output: Table, overwrite: bool = False) -> DataFrame:
@@ -56,3 +63,7 @@ def load_json(lines: DataFrame, output: Table, overwrite: bool = False) -> DataF
         return field_report(rows)
     output.replace(rows)
     return field_report(output.read())
+
+
+def _last_ingest_date(summary: Table) -> date | None:
+    return summary.read().agg(F.max("last_ingest_date")).first()[0] if summary.exists() else None

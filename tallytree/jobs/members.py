@@ -12,6 +12,7 @@ from tallytree import schemas
 from tallytree.operators import keyed, members
 from tallytree.operators.members import CELL_ADDRESS, OFFERS, CellColumn
 from tallytree.sources.files import read_query, run_query
+from tallytree.sources.scratch import materialize, scratch_scope
 from tallytree.sources.tables import Table
 
 _SOURCE_SCHEMA = StructType([field for field in schemas.MEMBER_SCORES if field.name != "seq"])
@@ -35,4 +36,7 @@ def load_cells(scores: DataFrame, target: Table, column: CellColumn = OFFERS) ->
     """
     cells = members.to_cells(members.documents(members.gather(scores)), column)
     stored = schemas.require_schema(target.read(like=cells), schemas.CELLS, target.path)
-    target.replace(keyed.upsert(stored, cells, CELL_ADDRESS).orderBy(*CELL_ADDRESS))
+    with scratch_scope(target.spark):
+        # The upsert and the sort each read the new cells twice, so they are built only once.
+        updated = keyed.upsert(stored, materialize(cells), CELL_ADDRESS)
+        target.replace(updated.orderBy(*CELL_ADDRESS))

@@ -28,6 +28,7 @@ class DimensionTables:
         return f"of-wide-{self.wide.version()}"
 
     def finished(self) -> bool:
+        """Whether all the other tables have been derived from the present wide one."""
         tag = self.source_tag()
         return all(table.has(tag) for table in (self.long, self.pivot, self.names))
 
@@ -85,7 +86,11 @@ def build_level_report(
     output.replace(attribution.by_own_path(attribution.cost_rows(billing), name_updates))
 
 
-def export_sorted_report(billing: DataFrame, long: DataFrame, output: Table) -> None:
-    """Store the sparse level report so that its files, in name order, are sorted by project."""
-    report = attribution.by_sparse_levels(attribution.cost_rows(billing), long)
-    output.replace(attribution.sort_by_project(report))
+def export_sorted_report(billing: DataFrame, wide: DataFrame, output: Table) -> DataFrame:
+    """Store the sparse level report so that its files, in name order, are sorted by project.
+
+    Returns the report in that order, which reading the files with Spark would not keep.
+    """
+    report = attribution.sorted_by_sparse_levels(attribution.cost_rows(billing), wide)
+    output.replace(report)
+    return report

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallytree.functions.billing import project_id, service_id
 from tallytree.functions.dates import usage_date
-from tallytree.functions.money import exact_sum, in_dollars
+from tallytree.functions.money import exact_sum, in_dollars, to_six_places
 from tallytree.operators.hierarchy import latest_places
 from tallytree.operators.joins import join_groups
 from tallytree.sources.scratch import materialize
@@ -33,33 +33,18 @@ def unusual_days(billing: DataFrame, hierarchy: DataFrame, count: int = 10) -> D
     ``score`` is the departure from ``expected_usd`` in the project's own standard deviations,
     positive for overspend.
     """
-    excess = F.col("spend") - F.col("expected")
-    days = (
-        _with_expected_spend(_service_days(billing, hierarchy))
-        .groupBy(*_PEERS, "projectid", "usage_date")
-        .agg(
-            F.sum("spend").alias("actual_usd"),
-            F.sum("expected").alias("expected_usd"),
-            F.max_by("service_id", F.struct(F.abs(excess), "service_id")).alias("main_service_id"),
-        )
-    )
-    departure = F.log(F.col("actual_usd") / F.col("expected_usd"))
-    of_project = Window.partitionBy("projectid")
-    squares = F.sum(departure**2).over(of_project) - departure**2
-    variance = (squares + _TYPICAL_SPREAD_DAYS * _TYPICAL_VARIANCE) / (
-        F.count("*").over(of_project) - 1 + _TYPICAL_SPREAD_DAYS
-    )
-    most_unusual = Window.partitionBy(*_PEERS).orderBy(F.abs("score").desc(), "projectid", "usage_date")
+    days = _scored_days(_with_expected_spend(_service_days(billing, hierarchy)))
+    by_surprise = [F.abs("score").desc(), "projectid", "usage_date"]
+    place = F.row_number().over(Window.partitionBy(*_PEERS).orderBy(*by_surprise))
     return (
-        days.withColumn("score", F.round(departure / F.sqrt(variance), 6))
-        .withColumn("place", F.row_number().over(most_unusual))
+        days.withColumn("place", place)
         .where(F.col("place") <= count)
         .select(
             *_PEERS,
             "place",
             "projectid",
             "usage_date",
-            *[F.round(amount, 6).alias(amount) for amount in ("actual_usd", "expected_usd")],
+            *[to_six_places(amount).alias(amount) for amount in ("actual_usd", "expected_usd")],
             "score",
             "main_service_id",
         )
@@ -67,7 +52,7 @@ def unusual_days(billing: DataFrame, hierarchy: DataFrame, count: int = 10) -> D
 
 
 def _service_days(billing: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Positive dollar spend per project, service and day, with that series' length and mean level."""
+    """Positive dollar spend per project, service and day, with the series' length and level."""
     spend = (
         billing.where(F.col("project.id").isNotNull())
         .groupBy(project_id(), service_id(), usage_date())
@@ -87,6 +72,7 @@ def _service_days(billing: DataFrame, hierarchy: DataFrame) -> DataFrame:
 
 
 def _with_expected_spend(days: DataFrame) -> DataFrame:
+    """Add what each service day was ``expected`` to cost, judging by the series' other days."""
     cell = [*_PEERS, "service_id", "weekday"]
     observed = F.log("spend")
     whole_week = Window.partitionBy(*_PEERS, "service_id")
@@ -107,4 +93,27 @@ def _with_expected_spend(days: DataFrame) -> DataFrame:
     level = (other_days + _PEER_LEVEL_DAYS * F.col("peer_level")) / (
         F.col("days") - 1 + _PEER_LEVEL_DAYS
     )
-    return join_groups(days, norms, cell).withColumn("expected", F.exp(level + F.col("weekday_effect")))
+    expected = F.exp(level + F.col("weekday_effect"))
+    return join_groups(days, norms, cell, "left").withColumn("expected", expected)
+
+
+def _scored_days(service_days: DataFrame) -> DataFrame:
+    """Sum each project's days over its services, and ``score`` them against its other days."""
+    excess = F.abs(F.col("spend") - F.col("expected"))
+    # One shuffle serves both steps. A project has at most a row per service and day.
+    days = (
+        service_days.repartition("projectid")
+        .groupBy("projectid", "usage_date", *_PEERS)
+        .agg(
+            F.sum("spend").alias("actual_usd"),
+            F.sum("expected").alias("expected_usd"),
+            F.max_by("service_id", F.struct(excess, "service_id")).alias("main_service_id"),
+        )
+    )
+    departure = F.log(F.col("actual_usd") / F.col("expected_usd"))
+    of_project = Window.partitionBy("projectid")
+    squares = F.sum(departure**2).over(of_project) - departure**2
+    variance = (squares + _TYPICAL_SPREAD_DAYS * _TYPICAL_VARIANCE) / (
+        F.count("*").over(of_project) - 1 + _TYPICAL_SPREAD_DAYS
+    )
+    return days.withColumn("score", to_six_places(departure / F.sqrt(variance)))

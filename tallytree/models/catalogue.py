@@ -1,0 +1,18 @@
+"""Catalogues, such as the services or the offer models, which give a model its dimensions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Row
+
+from tallytree.errors import InputError
+
+# A catalogue does not grow with the data. Anything beyond this size is taken for a wrong column.
+MAX_ENTRIES = 2000
+
+
+def collect_catalogue(entries: DataFrame, what: str) -> list[Row]:
+    """The rows of a catalogue in sorted order, after checking that it really is small."""
+    found = entries.take(MAX_ENTRIES + 1)
+    if len(found) > MAX_ENTRIES:
+        raise InputError(f"there are more than {MAX_ENTRIES} {what}, too many to fit a model to")
+    return sorted(found)

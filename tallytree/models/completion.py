@@ -1,9 +1,9 @@
 """Predicting the offer scores that members lack, by factor analysis.
 
 A member's scores are modelled as each offer model's mean, plus a few personal factors, plus noise.
-The fit needs only the covariances between offer models. Every task sums these up for its own members
-in a matrix as large as the catalogue of models, so members are read twice and never iterated over,
-and a model that has scored everybody is no heavier than any other.
+The fit needs only the covariances between offer models. Every task sums these up for its own
+members in a matrix as large as the catalogue of models, so the fit does not iterate over the
+members, and a model that has scored everybody is no heavier than any other.
 """
 
 from __future__ import annotations
@@ -16,50 +16,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.functions.maps import collect_map
+from tallytree.functions.money import to_six_places
+from tallytree.models.catalogue import collect_catalogue
 from tallytree.operators.offers import numeric_scores
 from tallytree.sources.scratch import materialize
 
 _FIT_STEPS = 50
 # No model is taken to be less noisy than this share of the average variance.
 _MIN_NOISE_SHARE = 0.1
+# A score may have any number of digits. Beyond this, sums of its squares would overflow.
+_MAX_SCORE = 1e100
 
 
 def complete_scores(scores: DataFrame, factors: int = 4, hold_out_every: int = 10) -> DataFrame:
     """A ``predicted`` score for each trained member and model that have no training score.
 
     Scores whose ``seq`` is a multiple of ``hold_out_every`` are not learned from. They are returned
-    as ``held_out``, to measure the error on.
+    as ``held_out``, to measure the error on. No prediction leaves the range of the training scores.
     """
     members = materialize(_split_scores(numeric_scores(scores), hold_out_every))
-    catalogue = sorted(
-        members.select(F.explode("training"))
-        .groupBy("key")
-        .agg(F.avg("value"), F.min("value"), F.max("value"))
-        .collect()
+    by_model = members.select(F.explode("training")).groupBy("key")
+    catalogue = collect_catalogue(
+        by_model.agg(F.avg("value"), F.min("value"), F.max("value")), "offer models"
     )
     if not catalogue:
         schema = "id_no string, modelcode string, held_out double, predicted double"
         return scores.sparkSession.createDataFrame([], schema)
     codes, means, lows, highs = map(list, zip(*catalogue))
-    models = F.lit(codes)
+    models, mean = F.lit(codes), np.minimum(means, _MAX_SCORE)
 
     known = F.transform(models, lambda code: F.coalesce(F.col("training")[code], F.lit(np.nan)))
     members = members.withColumn("known", known)
-    mean = np.array(means)
     loadings, noise = _fit_factors(*_covariances(members, mean), factors)
+    in_range = F.least(F.greatest(to_six_places("score"), F.lit(min(lows))), F.lit(max(highs)))
+    # The outer form keeps Spark from running the model a second time to test for empty lists.
+    each_model = F.posexplode_outer("expected").alias("index", "score")
     return (
         members.withColumn("expected", _predictor(mean, loadings, noise)("known"))
-        .select("id_no", "held_out", "known", F.posexplode("expected").alias("index", "score"))
-        .where(F.isnan(F.col("known")[F.col("index")]))
+        .select("id_no", "held_out", each_model)
+        .where(~F.isnan("score"))
         .withColumn("modelcode", models[F.col("index")])
-        .select(
-            "id_no",
-            "modelcode",
-            F.col("held_out")[F.col("modelcode")].alias("held_out"),
-            F.least(F.greatest(F.round("score", 6), F.lit(min(lows))), F.lit(max(highs))).alias(
-                "predicted"
-            ),
-        )
+        .withColumn("held_out", F.col("held_out")[F.col("modelcode")])
+        .select("id_no", "modelcode", "held_out", in_range.alias("predicted"))
     )
 
 
@@ -80,16 +78,18 @@ def _covariances(members: DataFrame, mean: np.ndarray) -> tuple[np.ndarray, np.n
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products, support = np.zeros((size, size)), np.zeros((size, size))
         for batch in batches:
-            deviations = batch["known"].flatten().to_numpy().reshape(-1, size) - mean
+            known = batch["known"].flatten().to_numpy().reshape(-1, size)
+            deviations = np.minimum(known, _MAX_SCORE) - mean
             present = (~np.isnan(deviations)).astype(float)
             deviations = np.nan_to_num(deviations)
             products += deviations.T @ deviations
             support += present.T @ present
-        cells = {"cell": np.arange(size**2), "products": products.ravel(), "support": support.ravel()}
-        yield pa.record_batch(cells)
+        yield pa.record_batch(
+            {"cell": np.arange(size**2), "products": products.ravel(), "support": support.ravel()}
+        )
 
-    partial = members.select("known").mapInArrow(sum_up, "cell long, products double, support double")
-    totals = np.array(sorted(partial.groupBy("cell").sum("products", "support").collect()))
+    sums = members.select("known").mapInArrow(sum_up, "cell long, products double, support double")
+    totals = np.array(sorted(sums.groupBy("cell").sum("products", "support").collect()))
     products, support = (totals[:, column].reshape(size, size) for column in (1, 2))
     return products / np.maximum(support, 1), support
 
@@ -113,17 +113,20 @@ def _fit_factors(
     return loadings, np.maximum(variance - explained.diagonal(), floor)
 
 
-def _predictor(mean: np.ndarray, loadings: np.ndarray, noise: np.ndarray) -> Callable[[str], Column]:
-    """A function from a member's known scores, NaN where absent, to all the expected ones."""
+def _predictor(
+    mean: np.ndarray, loadings: np.ndarray, noise: np.ndarray
+) -> Callable[[str], Column]:
+    """A function from a member's known scores to the expected others, each NaN where absent."""
     size, factors = loadings.shape
     evidence = np.einsum("mi,mj->mij", loadings, loadings).reshape(size, -1) / noise[:, None]
 
     def predict(known: pa.Array) -> pa.Array:
-        deviations = known.flatten().to_numpy().reshape(-1, size) - mean
-        precision = (~np.isnan(deviations) @ evidence).reshape(-1, factors, factors)
+        deviations = np.minimum(known.flatten().to_numpy().reshape(-1, size), _MAX_SCORE) - mean
+        present = ~np.isnan(deviations)
+        precision = (present @ evidence).reshape(-1, factors, factors)
         pull = np.nan_to_num(deviations) / noise @ loadings
         personal = np.linalg.solve(precision + np.eye(factors), pull[..., None])[..., 0]
-        expected = mean + personal @ loadings.T
+        expected = np.where(present, np.nan, mean + personal @ loadings.T)
         return pa.ListArray.from_arrays(np.arange(len(expected) + 1) * size, expected.ravel())
 
     return F.arrow_udf(predict, "array<double>")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallytree.functions.billing import service_id
@@ -18,37 +18,51 @@ _CLIP = (0.02, 0.98)
 _PRIOR_DAYS = 4
 
 
-def forecast_spend(billing: DataFrame, last_training_day: date, horizon_days: int = 28) -> DataFrame:
+def forecast_spend(
+    billing: DataFrame, last_training_day: date, horizon_days: int = 28
+) -> DataFrame:
     """Forecast the days after ``last_training_day`` in US dollars, beside what they really cost.
 
     Billing is reduced to one row per service and day, so all fitting is on the calendar's scale.
     """
     days = _daily_spend(billing, last_training_day, last_training_day + timedelta(horizon_days))
-    of_service = Window.partitionBy("service_id").orderBy("usage_date")
-    of_weekday = Window.partitionBy("service_id", F.weekday("usage_date")).orderBy("usage_date")
-    of_service, of_weekday = (
-        window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        for window in (of_service, of_weekday)
-    )
     day = F.datediff("usage_date", F.lit(last_training_day))
-    known = F.when(day <= 0, F.col("spend"))
-    low, high = (F.percentile(known, quantile).over(of_service) for quantile in _CLIP)
-    relative = F.try_divide(F.sum("clipped").over(of_weekday), F.avg("clipped").over(of_service))
-    factor = (relative + _PRIOR_DAYS) / (F.count("clipped").over(of_weekday) + _PRIOR_DAYS)
-    level = F.col("clipped") / F.col("factor")
-    trend = F.coalesce(
-        F.regr_intercept(level, day).over(of_service) + F.regr_slope(level, day).over(of_service) * day,
-        F.avg(level).over(of_service),
-    )
     return (
-        days.withColumn("clipped", F.when(day <= 0, F.least(F.greatest(known, low), high)))
-        .withColumn("factor", F.when(factor > 0, factor).otherwise(1.0))
-        .withColumn("forecast_usd", F.greatest(trend * F.col("factor"), F.lit(0.0)))
+        days.withColumn("known", _clipped(F.when(day <= 0, F.col("spend"))))
+        .withColumn("factor", _weekday_factor(F.col("known")))
+        .withColumn("trend", _trend(F.col("known") / F.col("factor"), day))
+        .withColumn("forecast_usd", F.greatest(F.col("trend") * F.col("factor"), F.lit(0.0)))
         .where(day > 0)
         .select("service_id", "usage_date", "actual_usd", "forecast_usd")
     )
 
 
+def _all_days(*within: Column) -> WindowSpec:
+    """A service's days. They are ordered so that sums of doubles always come out the same."""
+    in_order = Window.partitionBy("service_id", *within).orderBy("usage_date")
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _clipped(known: Column) -> Column:
+    low, high = (F.percentile(known, quantile).over(_all_days()) for quantile in _CLIP)
+    return F.when(known.isNotNull(), F.least(F.greatest(known, low), high))
+
+
+def _weekday_factor(known: Column) -> Column:
+    """Spend on a day's weekday relative to the average day; 1 where that makes no sense."""
+    same_weekday = _all_days(F.weekday("usage_date"))
+    relative = F.try_divide(F.sum(known).over(same_weekday), F.avg(known).over(_all_days()))
+    factor = (relative + _PRIOR_DAYS) / (F.count(known).over(same_weekday) + _PRIOR_DAYS)
+    return F.when(factor > 0, factor).otherwise(1.0)
+
+
+def _trend(level: Column, day: Column) -> Column:
+    """The least-squares line through the known levels, or their mean if one day is all there is."""
+    days = _all_days()
+    line = F.regr_intercept(level, day).over(days) + F.regr_slope(level, day).over(days) * day
+    return F.coalesce(line, F.avg(level).over(days))
+
+
 def _daily_spend(billing: DataFrame, last_training_day: date, last_day: date) -> DataFrame:
     """Spend on every day up to ``last_day``, for the services that were used during training."""
     dollars = in_dollars("cost")
@@ -60,10 +74,11 @@ def _daily_spend(billing: DataFrame, last_training_day: date, last_day: date) ->
         .agg(F.sum(dollars).alias("actual_usd"), exact_sum(dollars).cast("double").alias("spend"))
     )
     training = billed.where(F.col("usage_date") <= F.lit(last_training_day))
+    every_day = F.explode(F.sequence("first_day", F.lit(last_day)))
     calendar = (
         training.select("service_id")
         .distinct()
         .withColumn("first_day", training.select(F.min("usage_date")).scalar())
-        .select("service_id", F.explode(F.sequence("first_day", F.lit(last_day))).alias("usage_date"))
+        .select("service_id", every_day.alias("usage_date"))
     )
     return calendar.join(billed, ["service_id", "usage_date"], "left").fillna(0.0)

@@ -3,46 +3,63 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.functions.billing import project_id, service_id
 from tallytree.functions.maps import collect_map
+from tallytree.models.catalogue import collect_catalogue
+from tallytree.operators.joins import lookup
 from tallytree.sources.scratch import materialize
 
 _PROFILES_PER_TASK = 500_000
 
 
 def cluster_projects(billing: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
-    """Each project's ``cluster_id`` and its squared distance to that cluster's mean profile."""
-    counts = materialize(
-        billing.groupBy(project_id(), service_id())
-        .count()
-        .dropna()
-        .groupBy("projectid")
-        .agg(F.sum("count").alias("row_count"), collect_map("service_id", "count").alias("counts"))
-    )
-    catalogue = counts.select(F.explode(F.map_keys("counts"))).distinct()
-    services = sorted(service for (service,) in catalogue.collect())
+    """Each project's ``cluster_id`` and its squared distance to that cluster's mean profile.
+
+    A project's profile is the share of its billing rows that each service has.
+    """
+    counts = materialize(_rows_per_service(billing))
+    used = counts.select(F.explode(F.map_keys("counts"))).distinct()
+    services = [service for (service,) in collect_catalogue(used, "services")]
     if not services:
         nothing = {"cluster_id": F.lit(0), "squared_distance": F.lit(0.0)}
         return counts.drop("counts").withColumns(nothing)
 
-    shares = [F.coalesce(F.col("counts")[name], F.lit(0)) / F.col("row_count") for name in services]
-    profiles = counts.select("projectid", "row_count", F.array(*shares).alias("profile"))
-    profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    profiles = _profiles(counts, services)
     # The starting centres are drawn per partition, so the layout is made to follow from the data.
     tasks = counts.count() // _PROFILES_PER_TASK + 1
     training = profiles.repartition(tasks, "projectid").sortWithinPartitions("projectid")
     model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(training)
+    return _with_distance(model.transform(profiles))
+
+
+def _rows_per_service(billing: DataFrame) -> DataFrame:
+    """Per project, its ``row_count`` and a map of its ``counts`` by service."""
+    uses = billing.groupBy(project_id(), service_id()).count().dropna()
+    return uses.groupBy("projectid").agg(
+        F.sum("count").alias("row_count"), collect_map("service_id", "count").alias("counts")
+    )
+
+
+def _profiles(counts: DataFrame, services: list[str]) -> DataFrame:
+    shares = F.transform(
+        F.lit(services),
+        lambda service: F.coalesce(F.col("counts")[service], F.lit(0)) / F.col("row_count"),
+    )
+    profiles = counts.select("projectid", "row_count", shares.alias("profile"))
+    return profiles.withColumn("features", array_to_vector(F.col("profile")))
+
 
-    assigned = model.transform(profiles)
-    means = [F.avg(F.col("profile")[index]) for index in range(len(services))]
-    centres = assigned.groupBy("cluster_id").agg(F.array(*means).alias("centre"))
-    gaps = F.zip_with("profile", "centre", lambda own, mean: own - mean)
+def _with_distance(assigned: DataFrame) -> DataFrame:
+    """Measure from the mean of each cluster as assigned, which the fit only comes close to."""
+    mean = vector_to_array(Summarizer.mean(F.col("features")))
+    centres = assigned.groupBy("cluster_id").agg(mean.alias("centre"))
+    gaps = F.zip_with("profile", "centre", lambda own, centre: own - centre)
     distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-    # There are at most ``clusters`` centres.
-    return assigned.join(F.broadcast(centres), "cluster_id").select(
+    return lookup(assigned, centres, ["cluster_id"]).select(
         "projectid", "row_count", "cluster_id", distance.alias("squared_distance")
     )

@@ -38,7 +38,7 @@ def linked_accounts(billing: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of a two-column edge list to the least node it is connected to, its ``root``.
+    """Map each ``node`` of a two-column edge list to its ``root``, the least node it can reach.
 
     Roots themselves get no row. This alternates the large-star and small-star steps of Kiveris et
     al., "Connected Components in MapReduce and Beyond" (2014), so the number of edges never grows

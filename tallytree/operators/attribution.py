@@ -6,7 +6,7 @@ row's path is worked out beforehand for the distinct paths.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.functions.billing import project_id
@@ -34,7 +34,7 @@ def cost_rows(billing: DataFrame) -> DataFrame:
 def by_wide_dimension(costs: DataFrame, wide: DataFrame) -> DataFrame:
     """Each cost row with the level names of every place its project has had."""
     names = dimensions.names_only(wide)
-    return _attach(costs.select(*_CHARGE), names, ["projectid"], "inner")
+    return _attach(costs.select(*_CHARGE), names, ["projectid"])
 
 
 def by_long_dimension(costs: DataFrame, long: DataFrame) -> DataFrame:
@@ -42,23 +42,26 @@ def by_long_dimension(costs: DataFrame, long: DataFrame) -> DataFrame:
     names = long.select(
         "projectid", "organization_name", "folder_name", "level", "parent_folder_name"
     )
-    return _attach(costs.select(*_CHARGE), names, ["projectid"], "inner")
+    return _attach(costs.select(*_CHARGE), names, ["projectid"])
 
 
-def by_sparse_levels(costs: DataFrame, long: DataFrame, levels: int = LEVELS) -> DataFrame:
-    """Each cost row once per named long row of its project, the name in its level's column."""
-    names = long.where(F.col("folder_name").isNotNull()).select(
-        "projectid",
-        "organization_name",
-        *[name.alias(column) for column, name in dimensions.name_by_level(levels).items()],
-    )
-    return _attach(costs.select("cost", "projectid"), names, ["projectid"], "inner")
+def sorted_by_sparse_levels(costs: DataFrame, wide: DataFrame) -> DataFrame:
+    """Each cost row once per named folder of its project's places, in the order of the projects.
 
-
-def sort_by_project(report: DataFrame) -> DataFrame:
-    """Order a report by project. A hidden tie-break lets a large project span many partitions."""
-    spread = report.withColumn("_spread", F.hash(F.spark_partition_id(), *report.columns))
-    return spread.orderBy("projectid", "_spread").drop("_spread")
+    The folder's name stands in the column of its level, and the other level columns are null. Rows
+    are sorted first and repeated per level afterwards, which shuffles a fraction of the report.
+    """
+    levels = dimensions.folder_levels(wide)
+    placed = _attach(costs.select("cost", "projectid"), dimensions.names_only(wide), ["projectid"])
+    names = F.array(*map(dimensions.name_column, levels))
+    return (
+        _sort_by_project(placed)
+        .select("*", F.posexplode(names).alias("level", "folder_name"))
+        .where(F.col("folder_name").isNotNull())
+        .select("cost", "projectid", "organization_name", "folder_name", _level_of_position())
+        .withColumns(dimensions.name_by_level(len(levels)))
+        .drop("folder_name", "level")
+    )
 
 
 def by_own_path(costs: DataFrame, updates: DataFrame, levels: int = LEVELS) -> DataFrame:
@@ -70,12 +73,13 @@ def by_own_path(costs: DataFrame, updates: DataFrame, levels: int = LEVELS) -> D
     costs = costs.where(F.col("projectid").isNotNull())
     paths = costs.select("ancestry_numbers").distinct()
     ids = dimensions.with_level_ids(paths.where(has_folders("ancestry_numbers", levels)), levels)
-    names = dimensions.apply_names(ids, updates).select(
-        "ancestry_numbers",
-        "organization_name",
-        *[F.col(dimensions.name_column(n)).alias(f"folder_level_{n}") for n in range(1, levels + 1)],
-    )
-    return _attach(costs, names, ["ancestry_numbers"], "inner")
+    folders = [
+        F.col(dimensions.name_column(level)).alias(f"folder_level_{level}")
+        for level in range(1, levels + 1)
+    ]
+    named = dimensions.apply_names(ids, updates)
+    names = named.select("ancestry_numbers", "organization_name", *folders)
+    return _attach(costs, names, ["ancestry_numbers"])
 
 
 def by_matching_levels(
@@ -115,19 +119,33 @@ def by_any_level(
         "parent_folder_id",
         "parent_folder_name",
     )
-    return _attach(costs, matches, _PROJECT_PATH, "inner")
+    return _attach(costs, matches, _PROJECT_PATH)
 
 
 def _path_folders(paths: DataFrame, levels: int, each_once: bool = False) -> DataFrame:
     """One row per project path and folder of its first ``levels`` levels."""
     folders = F.slice(path_ids("ancestry_numbers"), 2, levels)
+    if each_once:
+        folders = F.array_distinct(folders)
     return paths.select(
         *_PROJECT_PATH,
         organization_id("ancestry_numbers").alias("organization_id"),
-        F.posexplode(F.array_distinct(folders) if each_once else folders).alias("level", "folder_id"),
-    ).withColumn("level", (F.col("level") + 1).cast("string"))
+        F.posexplode(folders).alias("level", "folder_id"),
+    ).withColumn("level", _level_of_position())
+
+
+def _level_of_position() -> Column:
+    """A ``level`` that counts from 0, as the text that the long dimension has for it."""
+    return (F.col("level") + 1).cast("string").alias("level")
+
+
+def _sort_by_project(report: DataFrame) -> DataFrame:
+    """Order cost rows by project. A hidden tie-break lets a large project span many partitions."""
+    spread = report.withColumn("_spread", F.hash(F.spark_partition_id(), "cost"))
+    return spread.orderBy("projectid", "_spread").drop("_spread")
 
 
-def _attach(costs: DataFrame, names: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _attach(costs: DataFrame, names: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Look up ``names`` for cost rows, which keep their columns in front."""
     added = [column for column in names.columns if column not in keys]
     return lookup(costs, names, keys, how).select(*costs.columns, *added)

@@ -1,4 +1,8 @@
-"""Monthly budgets: an account's spend at the end of each ingestion day, and the alerts it raises."""
+"""Monthly budgets: spend at the end of each ingestion day, and the alerts that it raises.
+
+A budget is an account's spend in one currency and usage month. Billing is reduced to one row per
+budget and day first, so the windows here are bounded by the calendar.
+"""
 
 from __future__ import annotations
 
@@ -28,7 +32,8 @@ def spend_by_day(billing: DataFrame, earlier: DataFrame | None = None) -> DataFr
         daily = daily.join(earlier, BUDGET, "left")
     by_day = Window.partitionBy(*BUDGET).orderBy("ingest_date")
     spend = (F.coalesce("spend", F.lit(0)) + F.sum("cost").over(by_day)).cast(MONEY)
-    peak = F.greatest("peak", F.max("spend").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+    days_before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    peak = F.greatest("peak", F.max("spend").over(days_before))
     return daily.withColumn("spend", spend).select(
         *BUDGET, "ingest_date", "spend", peak.alias("earlier_peak")
     )
@@ -46,7 +51,7 @@ def alerts(days: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame
 
 
 def standing(days: DataFrame) -> DataFrame:
-    """Each budget's latest ``spend`` and its ``peak``, which is all that later days need to know."""
+    """Each budget's latest ``spend`` and its ``peak``, which is all that later days need."""
     return days.groupBy(*BUDGET).agg(
         F.max_by("spend", "ingest_date").alias("spend"),
         F.max(F.greatest("spend", "earlier_peak")).alias("peak"),

@@ -1,11 +1,11 @@
-"""Billing rows as they are delivered: screening them, dropping repeats and joining them into runs."""
+"""Billing rows as delivered: screening them, dropping repeats and joining them into runs."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallytree.functions.billing import project_id, sku_id
+from tallytree.functions.billing import invoice_month, project_id, sku_id
 from tallytree.functions.columns import with_columns_once
 from tallytree.functions.money import MONEY, as_doubles, exact_sum
 from tallytree.operators.joins import join_groups
@@ -20,6 +20,8 @@ _LOSSLESS_JSON = {
     "timeZone": "UTC",
     "ignoreNullFields": "true",
 }
+# The sign of a JSON value of -0.0, which is the same amount as 0.0.
+_SIGN_OF_ZERO = r'-(?<=\w":-)(?=0\.0[,}])'
 
 
 def screen(billing: DataFrame) -> DataFrame:
@@ -50,17 +52,45 @@ def control_totals(screened: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(billing: DataFrame) -> DataFrame:
-    """One row per distinct charge, with its earliest ``ingest_date`` and a ``fingerprint``.
+def with_fingerprint(billing: DataFrame) -> DataFrame:
+    """Add a ``fingerprint`` that is equal for rows that differ in nothing but ``ingest_date``.
 
-    A charge is every other column. The fingerprint is its SHA-256, by which a later repeat can be
-    recognised without reading whole stored rows.
+    It is the SHA-256 of all the other columns, so a repeat can be recognised without shuffling or
+    reading back whole rows. A null list or struct differs from an empty one.
     """
-    charge = [column for column in billing.columns if column != "ingest_date"]
-    fingerprint = F.unhex(F.sha2(F.to_json(F.struct(*sorted(charge)), _LOSSLESS_JSON), 256))
-    # Grouping also turns -0.0 into 0.0, so the fingerprint must be taken after it.
-    earliest = billing.groupBy(*charge).agg(F.min("ingest_date").alias("ingest_date"))
-    return with_columns_once(earliest, {"fingerprint": fingerprint})
+    charge = sorted(column for column in billing.columns if column != "ingest_date")
+    text = F.regexp_replace(F.to_json(F.struct(*charge), _LOSSLESS_JSON), _SIGN_OF_ZERO, "")
+    return with_columns_once(billing, {"fingerprint": F.unhex(F.sha2(text, 256))})
+
+
+def first_deliveries(billing: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """The earliest delivery of each charge whose ``fingerprint`` is not among those ``seen``.
+
+    Both steps work on the same partitioning, so the wide rows are shuffled once. Spark drops the
+    copies within each task before that shuffle.
+    """
+    delivery = F.row_number().over(Window.partitionBy("fingerprint").orderBy("ingest_date"))
+    first = with_fingerprint(billing).withColumn("_delivery", delivery).where("_delivery = 1")
+    if seen is not None:
+        first = first.join(seen.select("fingerprint"), "fingerprint", "left_anti")
+    return first.select(*billing.columns, "fingerprint")
+
+
+def redelivered(billing: DataFrame) -> DataFrame:
+    """The invoices that hold repeated deliveries of a charge, and the cost that those add."""
+    invoice = ["billing_account_id", "invoice_month", "currency"]
+    charges = (
+        with_fingerprint(billing)
+        .groupBy("fingerprint", "billing_account_id", invoice_month(), "currency", "cost")
+        .agg(F.count("*").alias("deliveries"), exact_sum("cost").alias("billed"))
+    )
+    invoices = charges.groupBy(*invoice).agg(
+        F.sum("deliveries").alias("row_count"),
+        (F.sum("deliveries") - F.count("*")).alias("repeated_rows"),
+        F.sum("billed").alias("billed_cost"),
+        (F.sum("billed") - exact_sum("cost")).alias("repeated_cost"),
+    )
+    return as_doubles(invoices.where(F.col("repeated_rows") > 0))
 
 
 def usage_intervals(billing: DataFrame) -> DataFrame:
@@ -84,7 +114,8 @@ def usage_intervals(billing: DataFrame) -> DataFrame:
 
 def join_sessions(sessions: DataFrame) -> DataFrame:
     """Join the sessions of a workload that overlap or touch into unbroken runs."""
-    runs = merge_intervals(sessions, WORKLOAD, "session_start", "session_end", ["row_count", "cost"])
+    totals = ["row_count", "cost"]
+    runs = merge_intervals(sessions, WORKLOAD, "session_start", "session_end", totals)
     return runs.withColumn("cost", F.col("cost").cast(MONEY))
 
 
@@ -93,5 +124,5 @@ def sessions_within_reach(sessions: DataFrame, arrived: DataFrame) -> DataFrame:
     spans = arrived.groupBy(*WORKLOAD).agg(
         F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
     )
-    meets = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+    meets = "session_end >= earliest AND session_start <= latest"
     return join_groups(sessions, spans, WORKLOAD).where(meets).select(*sessions.columns)

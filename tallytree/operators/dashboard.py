@@ -35,14 +35,17 @@ def pivot_levels(hierarchy: DataFrame, level_names: Sequence[str] = LEVEL_NAMES)
 def lines(
     billing: DataFrame, hierarchy: DataFrame, level_names: Sequence[str] = LEVEL_NAMES
 ) -> DataFrame:
-    """The ledger, each line once per entry of its project. Lines that cannot be placed are kept."""
+    """The ledger, each line once per entry of its project. Lines that cannot be placed are kept.
+
+    Rows are placed before they are split into lines, so a shuffled join moves each of them once.
+    """
     entries = pivot_levels(hierarchy, level_names)
     placed = lookup(
-        ledger(billing).withColumn("_project", F.col("project.id")),
+        billing.withColumn("_project", F.col("project.id")),
         entries.withColumn("_project", F.col("projectid")),
         ["_project"],
     )
-    return placed.drop("_project")
+    return ledger(placed.drop("_project"))
 
 
 def flatten_lines(placed: DataFrame, place: Sequence[str] = PLACE) -> DataFrame:
@@ -130,29 +133,30 @@ def unattributed(billing: DataFrame, hierarchy: DataFrame) -> DataFrame:
 
 def double_counted(billing: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """The projects that the wide dimension or the dashboard holds twice, and the cost that adds."""
-    place = F.when(
-        has_folders("ancestry_numbers", LEVELS), F.slice(path_ids("ancestry_numbers"), 1, LEVELS + 1)
-    )
+    wide_ids = F.slice(path_ids("ancestry_numbers"), 1, LEVELS + 1)
+    wide_row = F.when(has_folders("ancestry_numbers", LEVELS), wide_ids)
     billed = (
         path_costs(billing)
         .where(F.col("projectid").isNotNull())
         .groupBy("projectid")
-        .agg(F.count_distinct(place).alias("wide_rows"), *add_up("cost"))
+        .agg(F.count_distinct(wide_row).alias("wide_rows"), *add_up("cost"))
     )
     stored = hierarchy.groupBy("projectid").agg(
         F.count_distinct("organization_name").alias("dashboard_rows")
     )
-    excess = [
-        (F.col("cost") * F.greatest(F.col(f"{report}_rows") - 1, F.lit(0))).alias(f"{report}_excess")
+    excess = {
+        f"{report}_excess": F.col("cost") * F.greatest(F.col(f"{report}_rows") - 1, F.lit(0))
         for report in ("wide", "dashboard")
-    ]
+    }
     return as_doubles(
         billed.join(stored, "projectid", "left")
         .fillna({"dashboard_rows": 0})
         .where(F.greatest("wide_rows", "dashboard_rows") > 1)
-        .select("projectid", "wide_rows", "dashboard_rows", "cost", *excess)
+        .select("projectid", "wide_rows", "dashboard_rows", "cost")
+        .withColumns(excess)
     )
 
 
 def _place(per_project: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Repeat totals per project for each of the project's entries, as ``lines`` repeats rows."""
     return join_groups(per_project, pivot_levels(hierarchy), ["projectid"], "left")

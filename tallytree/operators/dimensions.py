@@ -4,7 +4,7 @@
 *long*   one row per wide row and level, with that level's folder and its parent
 *pivot*  one row per project and organization name, with a name column for each level
 
-A project that moved has a wide row for each place, so joining on the project alone repeats its cost.
+A project that moved has a wide row for each place, so a join on the project alone repeats its cost.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.functions.money import exact_sum
+from tallytree.functions.money import add_up, as_doubles, exact_sum
 from tallytree.functions.paths import has_folders, path_ids
-from tallytree.operators.joins import lookup
+from tallytree.operators.joins import join_groups
 
 LEVELS = 4
 
@@ -55,8 +55,8 @@ def with_level_ids(rows: DataFrame, levels: int = LEVELS) -> DataFrame:
 
 def wide_ids(paths: DataFrame, levels: int = LEVELS, min_folders: int | None = None) -> DataFrame:
     """The wide dimension without names. By default a path must fill all the levels to count."""
-    deep = paths.where(has_folders("ancestry_numbers", levels if min_folders is None else min_folders))
-    ids = with_level_ids(deep, levels)
+    needed = levels if min_folders is None else min_folders
+    ids = with_level_ids(paths.where(has_folders("ancestry_numbers", needed)), levels)
     return ids.select("projectid", *map(id_column, range(levels + 1))).distinct()
 
 
@@ -75,8 +75,8 @@ def apply_names(wide: DataFrame, updates: DataFrame) -> DataFrame:
     """
     levels = [0, *folder_levels(wide)]
     ids = wide.select("*", F.posexplode(F.array(*map(id_column, levels))).alias("level", "id"))
-    found = lookup(ids, latest_names(updates), ["level", "id"]).groupBy(*wide.columns)
-    named = found.agg(
+    found = join_groups(ids, latest_names(updates), ["level", "id"], "left")
+    named = found.groupBy(*wide.columns).agg(
         F.array(*[F.max(F.when(F.col("level") == n, F.col("name"))) for n in levels]).alias("_new")
     )
     names = {}
@@ -139,3 +139,26 @@ def projects_per_folder(long: DataFrame) -> DataFrame:
     return long.groupBy(
         "level", "parent_folder_id", "folder_id", "parent_folder_name", "folder_name"
     ).agg(F.count_distinct("projectid").alias("project_count"))
+
+
+def unnamed_ids(
+    paths: DataFrame, updates: DataFrame, nodes: DataFrame, levels: int = LEVELS
+) -> DataFrame:
+    """The ids in billing paths that reports show without a name, and the cost behind each.
+
+    ``suggested_name`` is what today's tree calls the id, so ``level``, ``id`` and that name make
+    the update that is missing.
+    """
+    ids = F.slice(path_ids("ancestry_numbers"), 1, levels + 1)
+    billed = (
+        paths.select("*", F.posexplode(ids).alias("level", "id"))
+        .groupBy("level", "id")
+        .agg(F.count_distinct("projectid").alias("project_count"), *add_up("cost"))
+    )
+    names = nodes.select("node_id", "display_name").toDF("id", "suggested_name")
+    return as_doubles(
+        billed.join(latest_names(updates), ["level", "id"], "left")
+        .where(F.col("name").isNull())
+        .join(names, "id", "left")
+        .select("level", "id", "suggested_name", "project_count", "cost")
+    )

@@ -18,7 +18,7 @@ from tallytree.functions.money import (
 )
 from tallytree.functions.paths import level_id
 from tallytree.operators.joins import join_groups
-from tallytree.operators.ledger import gross_and_credits, net
+from tallytree.operators.ledger import credit_entries, gross_and_credits, net
 
 _INVOICE = ["billing_account_id", "invoice_month", "currency"]
 
@@ -72,22 +72,21 @@ def chargeback(billing: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def credits_by_type(billing: DataFrame) -> DataFrame:
-    """What each kind of credit takes off each service, beside the service's gross cost.
-
-    A row's cost travels with its first credit, so one scan yields both totals.
-    """
-    name, position = F.col("credit.name"), F.coalesce("position", F.lit(0))
-    first_of_its_name = F.array_position("credits.name", name) == position + 1
+    """What each kind of credit takes off each service, beside the service's gross cost."""
+    first_of_its_name = (
+        F.array_position("credits.name", F.col("credit_name")) == F.col("position") + 1
+    )
     per_name = (
-        billing.select("*", F.posexplode_outer("credits").alias("position", "credit"))
-        .groupBy(service_id(), "currency", name.alias("credit_name"))
+        credit_entries(billing)
+        .groupBy(service_id(), "currency", "credit_name")
         .agg(
             F.count("*").alias("credit_count"),
             F.count_if(first_of_its_name).alias("row_count"),
-            exact_sum(F.coalesce("credit.amount", F.lit(0))).alias("credit_total"),
-            _cost_where(position == 0).alias("service_gross"),
+            exact_sum("credited").alias("credit_total"),
+            exact_sum("gross").alias("service_gross"),
         )
     )
+    # A service has one row here for each kind of credit, so the window is small.
     of_service = Window.partitionBy("service_id", "currency")
     return as_doubles(
         per_name.withColumn("service_gross", F.sum("service_gross").over(of_service))

@@ -99,6 +99,11 @@ def error_lines(lookups: DataFrame) -> DataFrame:
     return lookups.where(F.col("error").isNotNull()).select(line.alias("line"))
 
 
+def outcomes(lookups: DataFrame) -> DataFrame:
+    """How many lookups were resolved, and how many failed for each reason."""
+    return lookups.groupBy(F.coalesce("error", F.lit("resolved")).alias("outcome")).count()
+
+
 def failures(lookups: DataFrame, stored: DataFrame) -> DataFrame:
     """The failed tree lookups, each with the number of stale rows that it leaves in the table."""
     failed = lookups.where(F.col("error").isNotNull())
@@ -162,16 +167,20 @@ def drift(stored: DataFrame, nodes: DataFrame) -> DataFrame:
         .when((F.col("least") == F.col("today")) & (F.col("greatest") == F.col("today")), "current")
         .otherwise("stale")
     )
-    return today.join(as_stored, "projectid", "full").select(
-        "projectid", status.alias("status"), F.coalesce("stored_rows", F.lit(0)).alias("stored_rows")
+    return (
+        today.join(as_stored, "projectid", "full")
+        .select("projectid", status.alias("status"), "stored_rows")
+        .fillna({"stored_rows": 0})
     )
 
 
 def _folder_names() -> Column:
+    """The names of the folders in a lookup's chain, from the top."""
     return F.reverse(tree.of_type("ancestors", FOLDER)["name"])
 
 
 def _numbered(names: Column) -> Column:
+    """A list of names as a ``folder_structure``."""
     return F.transform(
         names,
         lambda name, index: F.struct(

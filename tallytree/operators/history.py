@@ -9,17 +9,22 @@ from tallytree.functions.billing import project_id
 from tallytree.functions.money import add_up, as_doubles, exact_sum
 from tallytree.functions.paths import path_ids
 from tallytree.operators import replies as reply_log
+from tallytree.operators.joins import join_groups
 from tallytree.operators.ordered import run_starts
 from tallytree.operators.tree import FOLDER, ORGANIZATION, topmost
 
 
 def path_history(billing: DataFrame) -> DataFrame:
-    """Each project's successive paths as numbered versions, with the times they were valid."""
+    """Each project's successive paths as numbered versions, with the times they were valid.
+
+    Of several paths at one moment the greatest counts. Only a project's actual moves reach the
+    window that numbers them.
+    """
+    path = F.col("project.ancestry_numbers")
     seen = (
-        billing.where(F.col("project.id").isNotNull() & (F.col("project.ancestry_numbers") != ""))
-        .select(project_id(), F.col("usage_start_time").alias("valid_from"), "project.ancestry_numbers")
-        .groupBy("projectid", "valid_from")
-        .agg(F.max("ancestry_numbers").alias("ancestry_numbers"))
+        billing.where(F.col("project.id").isNotNull() & (path != ""))
+        .groupBy(project_id(), F.col("usage_start_time").alias("valid_from"))
+        .agg(F.max(path).alias("ancestry_numbers"))
     )
     month = F.trunc(F.col("valid_from").cast("date"), "month")
     versions = run_starts(seen, ["projectid"], ["valid_from"], "ancestry_numbers", block=month)
@@ -54,9 +59,9 @@ def moved_folders(billing: DataFrame) -> DataFrame:
 
 
 def project_moves(sightings: DataFrame) -> DataFrame:
-    """The sightings (see ``replies.sightings``) whose path differs from the one just before."""
-    day = F.col("fetched_at").cast("date")
-    changes = run_starts(sightings, ["projectid"], ["fetched_at", "response_id"], "path", block=day)
+    """The distinct sightings (see ``replies.sightings``) whose path differs from the one before."""
+    hour = F.unix_date(F.col("fetched_at").cast("date")) * 24 + F.hour("fetched_at")
+    changes = run_starts(sightings, ["projectid"], reply_log.ORDER, "path", block=hour)
     return changes.where(F.col("previous").isNotNull()).select(
         "response_id",
         "projectid",
@@ -66,47 +71,85 @@ def project_moves(sightings: DataFrame) -> DataFrame:
     )
 
 
+def affected_sightings(sightings: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The sightings to look at again when some of them have just ``arrived``, each once.
+
+    For every project those are the ones from its earliest arrival on, flagged as ``affected``, and
+    the single one before them. In-order arrivals therefore never bring back a project's history.
+    """
+    earliest = arrived.groupBy("projectid").agg(F.min("fetched_at").alias("earliest"))
+    affected_id = F.when(F.col("fetched_at") >= F.col("earliest"), F.col("response_id"))
+    return (
+        join_groups(sightings, earliest, ["projectid"])
+        .groupBy("projectid", affected_id.alias("affected_id"))
+        .agg(F.max(F.struct(*reply_log.ORDER, "path")).alias("last"))
+        .select("projectid", "last.*", F.isnotnull("affected_id").alias("affected"))
+    )
+
+
 def cost_as_of_replies(billing: DataFrame, replies: DataFrame) -> DataFrame:
     """Gross cost under the organization and top folder last reported before each row's usage.
 
     This is an as-of join done by sorting: charges and replies share one timeline, on which the
-    latest reply is carried forward. It is carried within each day of a project first, and then,
+    latest place is carried forward. It is carried within each day of a project first, and then,
     once the day is summed up, from day to day. No charge is ever paired with several replies.
     """
-    has_project = F.col("project.id").isNotNull()
-    charges = billing.groupBy(
-        project_id(), F.when(has_project, F.col("usage_start_time")).alias("at"), "currency"
-    ).agg(F.count("*").alias("row_count"), exact_sum("cost").alias("cost"))
-    place = F.struct(
-        topmost("ancestors", ORGANIZATION)["id"].alias("organization_id"),
-        topmost("ancestors", FOLDER)["id"].alias("folder_id"),
+    timeline = _charges_by_time(billing).unionByName(
+        _reported_places(replies), allowMissingColumns=True
     )
-    reports = reply_log.usable(replies).select(
-        "projectid",
-        F.col("fetched_at").alias("at"),
-        F.struct("fetched_at", "response_id", place.alias("place")).alias("reply"),
+    placed = _carry_across_days(_carry_within_days(timeline))
+    return as_doubles(
+        placed.groupBy(
+            F.isnotnull("place").alias("matched"),
+            "place.organization_id",
+            "place.folder_id",
+            "currency",
+        ).agg(*add_up("row_count", "cost"))
     )
-    timeline = charges.unionByName(reports, allowMissingColumns=True).withColumn(
-        "day", F.unix_date(F.col("at").cast("date"))
+
+
+def _charges_by_time(billing: DataFrame) -> DataFrame:
+    # No reply can match a charge without a project, so its time does not matter.
+    at = F.when(F.col("project.id").isNotNull(), F.col("usage_start_time"))
+    return billing.groupBy(project_id(), at.alias("at"), "currency").agg(
+        F.count("*").alias("row_count"), exact_sum("cost").alias("cost")
     )
 
-    so_far_today = Window.partitionBy("projectid", "day").orderBy("at")
-    days = (
-        timeline.withColumn("place", F.max("reply").over(so_far_today)["place"])
-        .groupBy("projectid", "day", "currency", "place")
-        .agg(*add_up("row_count", "cost"), F.max("reply").alias("reply"))
+
+def _reported_places(replies: DataFrame) -> DataFrame:
+    place = F.struct(
+        topmost("ancestors", ORGANIZATION)["id"].alias("organization_id"),
+        topmost("ancestors", FOLDER)["id"].alias("folder_id"),
     )
-    earlier_days = (
-        Window.partitionBy("projectid").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    return reply_log.usable(replies).select(
+        "projectid", F.col("fetched_at").alias("at"), "response_id", place.alias("place")
     )
-    placed = days.withColumn("place", F.coalesce("place", F.max("reply").over(earlier_days)["place"]))
-    return as_doubles(
-        placed.where(F.col("row_count").isNotNull())
-        .groupBy(
-            F.col("place").isNotNull().alias("matched"),
-            "place.organization_id",
-            "place.folder_id",
-            "currency",
-        )
+
+
+def _carry_within_days(timeline: DataFrame) -> DataFrame:
+    """Each day's charges, summed by the place known that day, and the day's last reply."""
+    in_time = Window.partitionBy("projectid", "day").orderBy("at", F.asc_nulls_last("response_id"))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_day = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried = {
+        "place": F.last("place", ignorenulls=True).over(so_far),
+        "last_reply": F.last("response_id", ignorenulls=True).over(whole_day),
+    }
+    return (
+        timeline.withColumn("day", F.col("at").cast("date"))
+        .withColumns(carried)
+        .where("response_id IS NULL OR response_id = last_reply")
+        .withColumn("is_reply", F.isnotnull("response_id"))
+        .groupBy("projectid", "day", "is_reply", "currency", "place")
         .agg(*add_up("row_count", "cost"))
     )
+
+
+def _carry_across_days(days: DataFrame) -> DataFrame:
+    """The daily charges, those still without a place taking that of an earlier day's last reply."""
+    is_reply = F.col("is_reply")
+    # Charges that have their place need not meet the project's other days.
+    settled_day = F.when(~is_reply & F.isnotnull("place"), F.col("day"))
+    so_far = Window.partitionBy("projectid", settled_day).orderBy("day", "is_reply")
+    reported = F.last(F.when(is_reply, F.col("place")), ignorenulls=True).over(so_far)
+    return days.withColumn("place", F.coalesce("place", reported)).where(~is_reply)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from tallytree.functions.columns import all_same
 from tallytree.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Hot keys are recognised in this share of the rows. The join itself uses every row.
 PROBE_FRACTION = 0.01
 # Any key beyond this many holds under a thousandth of the rows and is joined without a salt.
@@ -27,8 +29,8 @@ def join_groups(
     plan shape in which adaptive execution splits an oversized partition.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    same = reduce(and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), all_same(renamed), how)
+    return joined.drop(*renamed.values())
 
 
 def lookup(
@@ -59,6 +61,7 @@ def _salted_join(
     """Scatter each hot key's facts over all partitions and copy its dimension rows to each."""
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = _hot_key_hashes(facts, keys, share=0.5 / partitions)
+    logger.info("shuffling the join on %s, with %d hot keys salted", ", ".join(keys), len(hot))
     if not hot:
         return facts.join(dimension, list(keys), how)
     is_hot = F.xxhash64(*keys).isin(hot)
@@ -75,6 +78,7 @@ def _salted_join(
 
 
 def _hot_key_hashes(facts: DataFrame, keys: Sequence[str], share: float) -> list[int]:
+    """The hashes of the keys, null included, that hold more than ``share`` of the facts."""
     probe = facts.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
     counts = probe.rollup("key").agg(F.count("*").alias("rows"))
     heaviest = counts.orderBy(F.desc("rows"), F.asc_nulls_first("key")).take(MAX_HOT_KEYS + 1)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.operators.joins import join_groups
+from tallytree.operators.joins import join_groups, lookup
 
 
 def stored_row_counts(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def stored_row_counts(stored: DataFrame, keys: DataFrame) -> DataFrame:
 
 def delete(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The stored rows, repeats included, that match no row of ``keys``."""
-    return stored.join(keys, keys.columns, "left_anti").select(*stored.columns)
+    return lookup(stored, keys, keys.columns, "left_anti").select(*stored.columns)
 
 
 def upsert(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

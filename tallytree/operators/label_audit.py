@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytree.functions.billing import project_id
+from tallytree.functions.maps import overlay
 from tallytree.functions.money import add_up, as_doubles, exact_sum
 from tallytree.operators import label_merge
 from tallytree.operators.hierarchy import latest_places
@@ -31,8 +32,8 @@ def case_violations(resources: DataFrame) -> DataFrame:
         return (key != F.lower(key)) | (value != F.lower(value))
 
     offenders = resources.where(F.size(F.map_filter("labels", has_upper_case)) > 0)
-    labels = label_merge.flatten(
-        offenders, F.lower("label_key").alias("lower_key"), F.lower("label_value").alias("lower_value")
+    labels = label_merge.flatten(offenders).withColumns(
+        {"lower_key": F.lower("label_key"), "lower_value": F.lower("label_value")}
     )
     namesakes = F.count("*").over(Window.partitionBy(*RESOURCE, "lower_key"))
     return labels.withColumn("key_collides", namesakes > 1).where(
@@ -45,7 +46,7 @@ def coverage(resources: DataFrame, hierarchy: DataFrame) -> DataFrame:
     group = ["organization_name", "top_folder", "kind"]
     places = latest_places(hierarchy)
     # Every resource also counts under the null key, which yields the size of its group.
-    keys = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(F.map_keys("labels"), F.array()))
+    keys = F.array_append(F.coalesce(F.map_keys("labels"), F.array()), F.lit(None).cast("string"))
     counts = (
         lookup(resources.select("projectid", "kind", keys.alias("keys")), places, ["projectid"])
         .withColumn("label_key", F.explode("keys"))
@@ -79,3 +80,42 @@ def cost_shift(
         .groupBy(before, after, "currency")
         .agg(F.count("projectid").alias("project_count"), *add_up("cost"))
     )
+
+
+def inherited(resources: DataFrame) -> DataFrame:
+    """The labels that apply to each resource inside a project, once it inherits the project's.
+
+    ``origin`` is 'inherited' if only the project gives the value, 'overridden' if the resource
+    gives another one than the project, and 'own' otherwise. A label without a value is not set.
+    """
+    defaults = project_resources(resources).select("projectid", F.col("labels").alias("defaults"))
+    members = resources.where(F.col("kind") != "project").withColumnRenamed("labels", "own")
+    effective = lookup(members, defaults, ["projectid"]).withColumn(
+        "labels", overlay("defaults", "own")
+    )
+    own, default = (F.try_element_at(name, F.col("label_key")) for name in ("own", "defaults"))
+    origin = F.when(own.isNull(), "inherited").when(own != default, "overridden").otherwise("own")
+    return label_merge.flatten(effective, origin.alias("origin")).dropna(subset="label_value")
+
+
+def billed_drift(billing: DataFrame, resources: DataFrame) -> DataFrame:
+    """The cost that was billed under another value of a label than its project has now."""
+    billed = (
+        billing.withColumn("label", F.explode(F.array_distinct("labels")))
+        .groupBy(
+            project_id(),
+            F.col("label.key").alias("label_key"),
+            F.col("label.value").alias("billed_value"),
+            "currency",
+        )
+        .agg(
+            F.count("*").alias("row_count"),
+            exact_sum("cost").alias("cost"),
+            F.max("usage_start_time").alias("last_usage"),
+        )
+    )
+    current = project_resources(resources).select(
+        "projectid", F.explode("labels").alias("label_key", "project_value")
+    )
+    compared = join_groups(billed, current, ["projectid", "label_key"])
+    return as_doubles(compared.where(F.col("billed_value") != F.col("project_value")))

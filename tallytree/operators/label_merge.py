@@ -40,16 +40,10 @@ def target() -> Column:
     return F.struct(*fields, "kind").alias("target")
 
 
-def named_resources(resources: DataFrame, requests: DataFrame) -> DataFrame:
-    """The resources that at least one valid request addresses."""
-    return _match(resources, _routed(requests).select(target()).distinct(), "left_semi")
-
-
 def apply(resources: DataFrame, requests: DataFrame) -> DataFrame:
     """The resources with the last request for each label applied. No resource is created."""
-    wanted = _winners(requests).groupBy("target").agg(
-        collect_map("label_key", "label_value").alias("wanted")
-    )
+    by_target = _winners(requests).groupBy("target")
+    wanted = by_target.agg(collect_map("label_key", "label_value").alias("wanted"))
     merged = _match(resources, wanted, "left").withColumn("labels", overlay("labels", "wanted"))
     return merged.select(*resources.columns)
 
@@ -60,7 +54,8 @@ def apply_in_any_order(resources: DataFrame, requests: DataFrame) -> DataFrame:
     ``resources`` also hold ``label_rows``, the ``row_no`` that set each label so far. A request
     changes a label only if it is newer than that.
     """
-    wanted = _winners(requests).groupBy("target").agg(
+    by_target = _winners(requests).groupBy("target")
+    wanted = by_target.agg(
         collect_map("label_key", "label_value").alias("wanted"),
         collect_map("label_key", "row_no").alias("wanted_rows"),
     )
@@ -101,7 +96,8 @@ def preview(resources: DataFrame, requests: DataFrame) -> DataFrame:
 
 def conflicts(resources: DataFrame, requests: DataFrame) -> DataFrame:
     """The labels that the sheet sets to more than one value, with the first and the winning one."""
-    values = _routed(requests).groupBy(target(), "label_key", "label_value").agg(
+    by_value = _routed(requests).groupBy(target(), "label_key", "label_value")
+    values = by_value.agg(
         F.count("*").alias("requests"),
         F.min("row_no").alias("first_row"),
         F.max("row_no").alias("last_row"),
@@ -144,6 +140,7 @@ def _routed(requests: DataFrame) -> DataFrame:
 
 
 def _winners(requests: DataFrame) -> DataFrame:
+    """The last request for each target and label key."""
     return label_requests.last_requests(_routed(requests), target())
 
 
@@ -152,6 +149,8 @@ def _match(resources: DataFrame, by_target: DataFrame, how: str) -> DataFrame:
 
 
 def _unmatched(requested: DataFrame, resources: DataFrame) -> DataFrame:
-    missing = requested.select("*", target()).join(resources.select(target()), "target", "left_anti")
+    """The requests or plans whose target is no resource, with the ``error`` that says why."""
+    existing = resources.select(target())
+    missing = requested.select("*", target()).join(existing, "target", "left_anti")
     error = F.when(F.col("kind").isNull(), UNROUTED).otherwise(NOT_FOUND)
     return missing.drop("target").withColumn("error", error)

@@ -1,4 +1,4 @@
-"""Label requests: cleaning, validating and routing the rows of a sheet, and folding them into a plan."""
+"""Label requests: cleaning, validating and routing sheet rows, and folding them into a plan."""
 
 from __future__ import annotations
 
@@ -30,7 +30,15 @@ REPORT_HEAD = (
     "Invalid Records are below:"
 )
 
-PLANNED_RESOURCE = ["resource", "sub_resource", "projectid", "resourceid", "sub_resource_id", "zone"]
+# The cells by which a sheet names a resource.
+PLANNED_RESOURCE = [
+    "resource",
+    "sub_resource",
+    "projectid",
+    "resourceid",
+    "sub_resource_id",
+    "zone",
+]
 
 
 def check(sheet: DataFrame) -> DataFrame:
@@ -49,13 +57,13 @@ def normalize(sheet: DataFrame) -> DataFrame:
 
 
 def parse_labels(requests: DataFrame) -> DataFrame:
-    """Split ``label`` into ``label_key`` and ``label_value``; both are null without exactly one colon."""
-    well_formed = F.array_size(F.split("label", ":")) == 2
+    """Split ``label`` into ``label_key`` and ``label_value``, both null unless it has one colon."""
+    key, value = F.substring_index("label", ":", 1), F.substring_index("label", ":", -1)
+    # With exactly one colon, the text before the first and after the last leave only the colon out.
+    well_formed = F.octet_length(key) + F.octet_length(value) + 1 == F.octet_length("label")
+    parts = {"label_key": key, "label_value": value}
     return requests.withColumns(
-        {
-            "label_key": F.when(well_formed, strip(F.substring_index("label", ":", 1))),
-            "label_value": F.when(well_formed, strip(F.substring_index("label", ":", -1))),
-        }
+        {name: F.when(well_formed, strip(part)) for name, part in parts.items()}
     )
 
 
@@ -71,7 +79,7 @@ def validate(requests: DataFrame) -> DataFrame:
         return F.col(cell) == ""
 
     reason = (
-        F.when(~known_in_any_case, "unknown_resource")
+        F.when(kind.isNull() & ~known_in_any_case, "unknown_resource")
         .when(kind.isNotNull() & lacks("projectid"), "missing_projectid")
         .when((kind != "project") & lacks("resourceid"), "missing_resourceid")
         .when((kind == "instance") & lacks("zone"), "missing_zone")
@@ -96,6 +104,12 @@ def rejects(requests: DataFrame) -> DataFrame:
     return requests.where(F.col("reason").isNotNull()).select("row_no", "given.*", "reason")
 
 
+def trimmed(requests: DataFrame) -> DataFrame:
+    """Checked requests in the form worth storing: only rejected ones keep their typed cells."""
+    given = F.when(F.col("reason").isNotNull(), F.col("given"))
+    return requests.withColumn("given", given).drop("label")
+
+
 def summary(requests: DataFrame) -> DataFrame:
     """One row: how many requests there are, and how many and what percentage are invalid."""
     return requests.agg(
@@ -103,15 +117,18 @@ def summary(requests: DataFrame) -> DataFrame:
     ).withColumn("invalid_percent", F.try_divide("invalid_count", "total_count") * 100)
 
 
-def report_lines(requests: DataFrame) -> DataFrame:
-    """The validation report in order: the summary, then the rejected rows as CSV with their reason."""
-    percent = F.coalesce(F.concat(F.col("invalid_percent").cast("string"), F.lit("%")), F.lit("n/a"))
-    head = summary(requests).select(
-        F.format_string(REPORT_HEAD, "total_count", "invalid_count", percent).alias("line")
-    )
+def report_head(total: int, invalid: int, percent: float | None) -> str:
+    """The opening of the validation report, from the figures of the ``summary``."""
+    return REPORT_HEAD % (total, invalid, "n/a" if percent is None else f"{percent}%")
+
+
+def report_lines(head: str, requests: DataFrame) -> DataFrame:
+    """The validation report in order: its head, then each rejected row as CSV with its reason."""
     as_csv = F.to_csv(F.struct(*SHEET_CELLS, "reason"), CSV_DIALECT | {"emptyValue": ""})
     body = rejects(requests).select("row_no", one_line(as_csv).alias("line"))
-    return body.unionByName(head, allowMissingColumns=True).orderBy("row_no").select("line")
+    # The head has no row number, and so sorts first.
+    opening = requests.sparkSession.range(1, numPartitions=1).select(F.lit(head).alias("line"))
+    return body.unionByName(opening, allowMissingColumns=True).orderBy("row_no").select("line")
 
 
 def plan(requests: DataFrame) -> DataFrame:
@@ -132,8 +149,7 @@ def _kind_of_type() -> Column:
 
 
 def _kind() -> Column:
-    kind = _kind_of_type()
-    return (
-        F.when((kind == "dataset") & F.col("sub_resource").isin(*TABLE_SUB_TYPES), "table")
-        .when((kind != "dataset") | (F.col("sub_resource") == NO_SUB_TYPE), kind)
-    )
+    kind, sub_type = _kind_of_type(), F.col("sub_resource")
+    is_dataset = kind == "dataset"
+    in_dataset = F.when(is_dataset & sub_type.isin(*TABLE_SUB_TYPES), "table")
+    return in_dataset.when(~is_dataset | (sub_type == NO_SUB_TYPE), kind)

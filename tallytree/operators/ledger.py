@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.functions.columns import ColumnOrName
-from tallytree.functions.money import credit_amount, exact_sum
+from tallytree.functions.money import exact_sum
 
 # The metric type of a gross line. The leading space sorts it ahead of the credits in a dashboard.
 GROSS = " Gross"
@@ -45,15 +45,32 @@ def unnest_credits(billing: DataFrame) -> DataFrame:
     )
 
 
+def credit_entries(billing: DataFrame) -> DataFrame:
+    """One entry per credit, or a single one for a row without any, for summing both in one scan.
+
+    ``gross`` is the row's cost on its first entry (``position`` 0) and 0 on the others.
+    ``credited`` is the credit's amount, and 0 unless it has both an amount and a ``credit_name``.
+    """
+    position, name = F.coalesce("position", F.lit(0)), F.col("_credit.name")
+    amounts = {
+        "position": position,
+        "gross": F.when(position == 0, F.col("cost")).otherwise(0),
+        "credit_name": name,
+        "credited": F.coalesce(F.when(name.isNotNull(), F.col("_credit.amount")), F.lit(0)),
+    }
+    entries = billing.select("*", F.posexplode_outer("credits").alias("position", "_credit"))
+    return entries.withColumns(amounts).drop("_credit")
+
+
 def gross_and_credits(billing: DataFrame, *group: ColumnOrName) -> DataFrame:
-    """The ledger's totals per group, ``gross`` and ``credit_total``, without forming its lines."""
+    """The ledger's totals per group: billing's ``row_count``, ``gross`` and ``credit_total``."""
     return (
-        billing.withColumn("_credited", credit_amount())
+        credit_entries(billing)
         .groupBy(*group)
         .agg(
-            F.count("*").alias("row_count"),
-            exact_sum("cost").alias("gross"),
-            exact_sum("_credited").alias("credit_total"),
+            F.count_if(F.col("position") == 0).alias("row_count"),
+            exact_sum("gross").alias("gross"),
+            exact_sum("credited").alias("credit_total"),
         )
     )
 

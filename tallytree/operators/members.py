@@ -47,10 +47,9 @@ def gather(scores: DataFrame) -> DataFrame:
 
     Superseded rows are dropped first, so a group is bounded by the number of models.
     """
-    return (
-        latest_values(scores)
-        .groupBy("id_no")
-        .agg(collect_map("modelcode", "latest").alias("scores"), F.max("latest.seq").alias("last_seq"))
+    members = latest_values(scores).groupBy("id_no")
+    return members.agg(
+        collect_map("modelcode", "latest").alias("scores"), F.max("latest.seq").alias("last_seq")
     )
 
 
@@ -80,7 +79,8 @@ def to_cells(member_documents: DataFrame, column: CellColumn = OFFERS) -> DataFr
         "qualifier": F.lit(column.qualifier),
         "value": F.col("document"),
     }
-    return member_documents.select([text.cast("binary").alias(name) for name, text in texts.items()])
+    as_bytes = [text.cast("binary").alias(name) for name, text in texts.items()]
+    return member_documents.select(*as_bytes)
 
 
 def as_hex(cells: DataFrame) -> DataFrame:
@@ -130,6 +130,7 @@ def changes(scores: DataFrame, cells: DataFrame, column: CellColumn = OFFERS) ->
 
 
 def _values() -> Column:
+    """A gathered member's scores without their sequence numbers."""
     return F.transform_values("scores", lambda _, latest: latest["r_bb"])
 
 

@@ -16,24 +16,30 @@ from tallytree.operators.joins import join_groups
 def run_starts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, block: Column
 ) -> DataFrame:
-    """The first row of each run of equal, non-null values, with the ``previous`` run's value.
+    """The first row of each run of equal values, with the ``previous`` run's value.
 
-    Runs are shortened to their first row within each block, and then once more across the blocks.
-    The second step sees only one row per block and one per real change.
+    ``value`` is never null, and ``order`` is unique within a key. Most rows find their predecessor
+    within their block. Only the first and the last row of each block meet those of the others.
     """
-
-    def shorten(part: DataFrame, *group: Column | str) -> DataFrame:
-        previous = F.lag(value).over(Window.partitionBy(*group).orderBy(*order))
-        marked = part.withColumn("previous", previous)
-        return marked.where(~F.col("previous").eqNullSafe(F.col(value)))
-
-    return shorten(shorten(rows, *keys, block), *keys)
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    before, after = F.lag(value).over(in_block), F.lead(value).over(in_block)
+    at_edge = F.col("_at_edge")
+    among_edges = Window.partitionBy(*keys, F.when(~at_edge, F.col("_block"))).orderBy(*order)
+    starts_run = ~F.equal_null("previous", value)
+    return (
+        rows.withColumn("_block", block)
+        .withColumns({"previous": before, "_at_edge": before.isNull() | after.isNull()})
+        .where(starts_run | at_edge)
+        .withColumn("previous", F.coalesce("previous", F.lag(value).over(among_edges)))
+        .where(starts_run)
+        .drop("_block", "_at_edge")
+    )
 
 
 def with_preceding_total(
     rows: DataFrame, keys: Sequence[str], order: Column, amount: str, block: Column
 ) -> DataFrame:
-    """Add ``preceding``, the sum of ``amount`` over the key's earlier rows, and the key's ``total``.
+    """Add ``preceding``, the sum of ``amount`` over the key's earlier rows, and its ``total``.
 
     ``order`` must be unique within a key.
     """

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tallytree.functions.columns import with_columns_once
 from tallytree.functions.documents import parse_json
-from tallytree.functions.paths import join_path
 from tallytree.operators.joins import lookup
 from tallytree.operators.tree import FOLDER, MISSING_ANCESTOR, ORGANIZATION
 
 BODY_SCHEMA = "struct<ancestor array<struct<resourceId struct<type string, id string>>>>"
 UNUSABLE_REPLY = "unusable_reply"
 
+# A project's replies follow each other in this order.
+ORDER = ["fetched_at", "response_id"]
+
 _REPLY = ["response_id", "projectid", "fetched_at"]
 
 
@@ -42,12 +44,12 @@ def flatten(replies: DataFrame) -> DataFrame:
 def latest(replies: DataFrame) -> DataFrame:
     """Each project's last row by ``fetched_at`` and then ``response_id``, with all its columns."""
     others = [column for column in replies.columns if column != "projectid"]
-    last = F.max_by(F.struct(*others), F.struct("fetched_at", "response_id"))
+    last = F.max_by(F.struct(*others), F.struct(*ORDER))
     return replies.groupBy("projectid").agg(last.alias("last")).select("projectid", "last.*")
 
 
 def resolve(replies: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Name the folders and organizations of distinct replies, giving chains as ``tree`` does.
+    """Name the folders and organizations of each distinct reply, giving chains as ``tree`` does.
 
     ``error`` is 'unusable_reply' if the body lists nothing and 'missing_ancestor' if any of them is
     not in ``nodes`` with that type; otherwise it is null.
@@ -67,7 +69,7 @@ def resolve(replies: DataFrame, nodes: DataFrame) -> DataFrame:
     error = F.when(F.count("hop") == 0, UNUSABLE_REPLY).when(
         F.bool_or(needs_name & F.col("known").isNull()), MISSING_ANCESTOR
     )
-    chain = F.sort_array(F.collect_list(F.struct("hop", "id", "type", "name")))
+    chain = F.sort_array(F.collect_set(F.struct("hop", "id", "type", "name")))
     return (
         lookup(entries, names, ["id", "type"])
         .groupBy(*_REPLY)
@@ -77,8 +79,7 @@ def resolve(replies: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def sightings(replies: DataFrame) -> DataFrame:
     """Each usable reply with the ``path`` it reports, written as billing writes paths."""
-    containers = F.filter(
-        "ancestors", lambda entry: entry["type"].isin(ORGANIZATION, FOLDER) & entry["id"].isNotNull()
-    )
-    path = F.concat(join_path(F.reverse(containers["id"])), F.lit("/"))
+    containers = F.filter("ancestors", lambda entry: entry["type"].isin(ORGANIZATION, FOLDER))
+    # The empty pieces put a slash at both ends, and null ids are skipped.
+    path = F.concat_ws("/", F.lit(""), F.reverse(containers["id"]), F.lit(""))
     return usable(replies).select(*_REPLY, path.alias("path"))

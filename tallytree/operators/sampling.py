@@ -37,9 +37,10 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
         .withColumn("_arrival", _arrival(F.col("_content"), F.col("_copy"), F.col("_copies")))
     )
+    # Each task keeps only its own earliest rows of a group, so a large group is never gathered.
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("_arrival", "_content"))
     drawn = candidates.withColumn("_place", place).where(F.col("_place") <= size)
-    totals = distinct.groupBy(*keys).agg(F.sum("_copies").alias("group_rows"))
+    totals = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
     return join_groups(drawn.select(*rows.columns), totals, keys)
 
 
@@ -49,8 +50,10 @@ def _arrival(content: Column, copy: Column, copies: Column) -> Column:
     The wait for each next arrival is exponential too, at the rate of the copies still to come.
     """
 
-    def add_wait(time: Column, step: Column) -> Column:
+    def wait(step: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(content, step), 11) + 1) / 2.0**53
-        return time - F.log(uniform) / (copies - step + 1)
+        return -F.log(uniform) / (copies - step + 1)
 
-    return F.aggregate(F.sequence(F.lit(1), copy), F.lit(0.0), add_wait)
+    steps = F.sequence(F.lit(1), copy)
+    all_waits = F.aggregate(steps, F.lit(0.0), lambda time, step: time + wait(step))
+    return F.when(copy == 1, wait(copy)).otherwise(all_waits)

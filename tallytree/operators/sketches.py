@@ -27,35 +27,39 @@ def cost_quantiles(billing: DataFrame, accuracy: int = 5000) -> DataFrame:
 def projects_per_ancestor(billing: DataFrame, log_size: int = 13) -> DataFrame:
     """Active projects under every path id, per month and (with a null month) in all.
 
-    One HyperLogLog sketch is built per path and month and merged upwards. The default size has a
-    standard error of about 1.2%.
+    Billing is reduced to its distinct projects, paths and months. From there only HyperLogLog
+    sketches are shuffled, so the largest organization weighs no more than any other. The default
+    size has a standard error of about 1.2%.
     """
     # A sketch skips empty text, so it is given hashes.
+    project = F.xxhash64("project.id").alias("project")
     active = (
         billing.where(F.col("project.id").isNotNull())
-        .select("project.ancestry_numbers", usage_month(), F.xxhash64("project.id").alias("project"))
+        .select("project.ancestry_numbers", usage_month(), project)
         .distinct()
     )
     months = F.array("usage_month", F.lit(None).cast("date"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("project", log_size))
     return (
         active.withColumn("ancestor_id", F.explode(path_ids("ancestry_numbers")))
         .withColumn("usage_month", F.explode(months))
         .groupBy("ancestor_id", "usage_month")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("project", log_size)).alias("project_estimate"))
+        .agg(estimate.alias("project_estimate"))
     )
 
 
 def frequent_labels(billing: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """The label pairs that stand on at least ``min_share`` of all billing rows."""
-    total = billing.count()
-    pairs = F.array_distinct(
-        F.filter("labels", lambda label: label["key"].isNotNull() & label["value"].isNotNull())
-    )
+    """The label pairs that stand on at least ``min_share`` of all billing rows.
+
+    The counts are exact. Frequent pairs collapse within each task and rare ones spread evenly over
+    the cluster, whereas the sketches of all tasks would have to be merged in a single one.
+    """
     return (
-        billing.select(F.inline(pairs))
+        billing.select(F.inline(F.array_distinct("labels")))
+        .dropna(subset=["key", "value"])
         .groupBy(F.col("key").alias("label_key"), F.col("value").alias("label_value"))
         .agg(F.count("*").alias("row_estimate"))
-        .withColumn("total_rows", F.lit(total).cast("bigint"))
+        .withColumn("total_rows", billing.select(F.count("*")).scalar())
         .where(F.col("row_estimate") / F.col("total_rows") >= min_share)
     )
 

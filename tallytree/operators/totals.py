@@ -127,9 +127,12 @@ def _project_count() -> Column:
 
 
 def _per_ancestor(paths: DataFrame) -> DataFrame:
-    return paths.withColumn("ancestor_id", F.explode(F.array_distinct(path_ids("ancestry_numbers"))))
+    """Repeat each row for every distinct id of its path."""
+    ids = F.array_distinct(path_ids("ancestry_numbers"))
+    return paths.withColumn("ancestor_id", F.explode(ids))
 
 
 def _with_project_cost(long: DataFrame, paths: DataFrame) -> DataFrame:
+    """Long rows with the whole ``cost`` of their project."""
     costs = paths.where(F.col("projectid").isNotNull()).groupBy("projectid").agg(*add_up("cost"))
     return join_groups(long, costs, ["projectid"])

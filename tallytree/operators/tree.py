@@ -5,6 +5,9 @@ A *chain* is a list of ``(id, type, name)`` entries, nearest first.
 
 from __future__ import annotations
 
+import logging
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from tallytree.functions.text import or_empty
 from tallytree.operators.joins import lookup
 from tallytree.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 ORGANIZATION, FOLDER, PROJECT = "organization", "folder", "project"
 MISSING_ANCESTOR, CYCLE = "missing_ancestor", "cycle"
 
@@ -104,7 +109,11 @@ def path_dimension(chains: DataFrame) -> DataFrame:
 
 
 def integrity(nodes: DataFrame) -> DataFrame:
-    """For every node: whether it hangs under an organization, and if not, what it hangs from."""
+    """For every node: whether it hangs under an organization, and if not, what it hangs from.
+
+    ``top_id`` is the node at the top, the absent parent or the least id on the cycle, whichever the
+    ``status`` calls for. ``depth`` is known only where the top is reached.
+    """
     ids = F.col("ancestors.id")
     top = F.coalesce(F.try_element_at("ancestors", F.lit(-1)), own_entry())
     # From the first visit of the id that came up again, a chain runs around its whole cycle.
@@ -133,40 +142,48 @@ def _sound_projects(nodes: DataFrame) -> DataFrame:
 
 
 def _parents(nodes: DataFrame) -> DataFrame:
-    named = nodes.select(F.col("parent_id").alias("node_id")).distinct()
+    """The nodes that have children."""
+    named = nodes.select("parent_id").distinct().toDF("node_id")
     return nodes.join(named, "node_id", "left_semi")
 
 
 def _walk(nodes: DataFrame) -> DataFrame:
-    """Grow every node's chain by pointer jumping until it ends, breaks or meets itself."""
+    """Grow every node's ``chain`` by pointer jumping until it ends, breaks or meets itself.
+
+    A chain starts with the node itself and would go on at ``next_id``. Each pass is written out,
+    so a lost executor costs at most that pass.
+    """
+    is_open = F.expr("next_id IS NOT NULL AND error IS NULL")
+    # Closed chains look up their own id, which spreads them evenly instead of piling up on null.
+    continues = F.when(is_open, F.col("next_id")).otherwise(F.col("node_id")) == F.col("rest_id")
+    extended = _extended_chain(is_open)
+    error = F.coalesce("error", F.when(F.array_contains("chain.id", F.col("next_id")), CYCLE))
+
     chains = nodes.select(
         "node_id",
         F.array(own_entry()).alias("chain"),
         F.col("parent_id").alias("next_id"),
         F.lit(None).cast("string").alias("error"),
     )
-    is_open = F.col("next_id").isNotNull() & F.col("error").isNull()
-    while True:
-        rest = chains.select(
-            F.col("node_id").alias("rest_id"), F.struct("chain", "next_id", "error").alias("rest")
-        )
+    for passes in count(1):
+        rest = chains.toDF("rest_id", "rest_chain", "rest_next_id", "rest_error")
         for _ in range(JOINS_PER_PASS):
-            chains = _extend(chains, rest, is_open)
-        loops = F.when(F.array_contains("chain.id", F.col("next_id")), CYCLE)
-        chains = materialize(chains.withColumn("error", F.coalesce("error", loops)))
+            chains = chains.join(rest, continues, "left").select(*extended)
+        chains = materialize(chains.withColumn("error", error))
         if chains.where(is_open).isEmpty():
+            logger.info("walked the tree in %d passes", passes)
             return chains
 
 
-def _extend(chains: DataFrame, rest: DataFrame, is_open: Column) -> DataFrame:
-    """Append to each open chain the one that starts where it stops."""
-    # Closed chains look up their own id, which spreads them evenly instead of piling up on null.
-    wanted = F.when(is_open, F.col("next_id")).otherwise(F.col("node_id"))
-    extends = is_open & F.col("rest_id").isNotNull()
-    error = F.when(extends, F.col("rest.error")).when(is_open, MISSING_ANCESTOR)
-    return chains.join(rest, wanted == F.col("rest_id"), "left").select(
-        "node_id",
-        F.when(extends, F.concat("chain", "rest.chain")).otherwise(F.col("chain")).alias("chain"),
-        F.when(extends, F.col("rest.next_id")).otherwise(F.col("next_id")).alias("next_id"),
+def _extended_chain(is_open: Column) -> list[Column]:
+    """The columns of a chain once the ``rest``, which starts where it stops, is joined to it."""
+    extends = is_open & F.isnotnull("rest_id")
+    chain = F.when(extends, F.concat("chain", "rest_chain")).otherwise(F.col("chain"))
+    next_id = F.when(extends, F.col("rest_next_id")).otherwise(F.col("next_id"))
+    error = F.when(extends, F.col("rest_error")).when(is_open, MISSING_ANCESTOR)
+    return [
+        F.col("node_id"),
+        chain.alias("chain"),
+        next_id.alias("next_id"),
         error.otherwise(F.col("error")).alias("error"),
-    )
+    ]

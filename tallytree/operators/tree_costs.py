@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.functions.billing import project_id
+from tallytree.functions.dates import usage_date
 from tallytree.functions.money import add_up, as_doubles, exact_sum
 from tallytree.functions.paths import level_id
 from tallytree.operators import tree
 from tallytree.operators.joins import join_groups
 from tallytree.operators.tree import FOLDER, ORGANIZATION, PROJECT
+from tallytree.sources.scratch import materialize
 
 
 def subtree_costs(billing: DataFrame, nodes: DataFrame) -> DataFrame:
     """Projects, direct cost and total cost of every sound organization and folder."""
-    costs = billing.groupBy(F.col("project.id").alias("node_id")).agg(exact_sum("cost").alias("cost"))
+    costs = billing.groupBy(project_id()).agg(exact_sum("cost")).toDF("node_id", "cost")
     sound = tree.resolve(nodes).where(F.col("error").isNull()).join(costs, "node_id", "left")
     # A project reports to all its ancestors. Other nodes report nothing to themselves, so that
     # those without projects are listed too.
@@ -93,3 +95,20 @@ def account_owners(billing: DataFrame, chains: DataFrame) -> DataFrame:
         *[owner[part].alias(f"ancestor_{part}") for part in ("id", "type", "name")],
         F.when(owner.isNotNull(), F.array_size("shared") - 1).alias("depth"),
     )
+
+
+def dormant_projects(billing: DataFrame, chains: DataFrame, idle_days: int = 30) -> DataFrame:
+    """The projects of today's tree that have not been billed lately, or ever, with their owners.
+
+    ``idle_days`` are counted back from the last usage day of the whole bill.
+    """
+    used = materialize(billing.groupBy(project_id()).agg(F.max(usage_date()).alias("last_used")))
+    today = used.select(F.max("last_used")).scalar()
+    projects = chains.join(used, "projectid", "left").select(
+        "projectid",
+        tree.topmost("ancestors", ORGANIZATION)["name"].alias("organization_name"),
+        tree.topmost("ancestors", FOLDER)["name"].alias("top_folder"),
+        "last_used",
+        F.datediff(today, "last_used").alias("idle_days"),
+    )
+    return projects.where(F.isnull("last_used") | (F.col("idle_days") >= idle_days))

@@ -1,4 +1,4 @@
-"""Cost over time. Every window here runs over daily totals, so its size is bounded by the calendar."""
+"""Cost over time. Every window here runs over daily totals, so the calendar bounds its size."""
 
 from __future__ import annotations
 
@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tallytree.functions.billing import project_id
 from tallytree.functions.dates import usage_date, usage_month
-from tallytree.functions.money import as_doubles, exact_sum, ratio
+from tallytree.functions.money import as_doubles, exact_sum, in_millionths, ratio
 from tallytree.functions.paths import organization_id
 
 
 def daily_trend(billing: DataFrame) -> DataFrame:
-    """Each organization's cost for every day, idle ones too, with month-to-date and 7-day totals."""
+    """Each organization's cost for every day, idle ones too, with month-to-date and 7-day sums."""
     series = ["organization_id", "currency"]
     organization = organization_id("project.ancestry_numbers").alias("organization_id")
     billed = billing.groupBy(organization, "currency", usage_date()).agg(
@@ -45,8 +45,11 @@ def daily_trend(billing: DataFrame) -> DataFrame:
 def spikes(
     billing: DataFrame, factor: int = 3, lookback_days: int = 28, min_history_days: int = 7
 ) -> DataFrame:
-    """The days on which a project spent over ``factor`` times the median of its recent billed days."""
-    day = ["projectid", "currency", "usage_date"]
+    """The days on which a project spent over ``factor`` times its ``baseline``.
+
+    The baseline is the median of the billed days among the ``lookback_days`` before. It must be
+    positive and rest on at least ``min_history_days`` of them.
+    """
     daily = daily_summary(billing.where(F.col("project.id").isNotNull()))
     recent = (
         Window.partitionBy("projectid", "currency")
@@ -54,18 +57,20 @@ def spikes(
         .rangeBetween(-lookback_days, -1)
     )
     size = F.array_size("history")
+    lower_middle, upper_middle = F.shiftright(size - 1, 1), F.shiftright(size, 1)
     # Doubling the cost instead of halving the median keeps the comparison exact.
-    twice_median = F.get("history", F.shiftright(size - 1, 1)) + F.get(
-        "history", F.shiftright(size, 1)
-    )
+    twice_median = F.get("history", lower_middle) + F.get("history", upper_middle)
     return as_doubles(
-        daily.withColumn("history", F.sort_array(F.collect_list("cost").over(recent)))
+        daily.withColumn("amount", in_millionths("cost"))
+        .withColumn("history", F.sort_array(F.collect_list("amount").over(recent)))
         .where(size >= min_history_days)
-        .where((twice_median > 0) & (F.col("cost") * 2 > twice_median * factor))
+        .where((twice_median > 0) & (F.col("amount") * 2 > twice_median * factor))
         .select(
-            *day,
+            "projectid",
+            "currency",
+            "usage_date",
             "cost",
-            (twice_median.cast("double") / 2).alias("baseline"),
+            (twice_median / 2e6).alias("baseline"),
             size.cast("bigint").alias("history_days"),
         )
     )

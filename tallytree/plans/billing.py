@@ -21,7 +21,11 @@ FIRST_DAY, LAST_DAY = date(2019, 1, 1), date(2019, 5, 21)
 
 
 def billing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals per ingestion day, counted from the landed and the quarantined rows."""
+    """Control totals per ingestion day, counted from the landed and the quarantined rows.
+
+    A row is quarantined if it ends before it starts or has no positive conversion rate. Every other
+    row is landed unchanged, so the two counts add up to the export.
+    """
     target = LandedBilling(spark, new_folder(spark))
     loading.ingest_billing(_billing(spark, data_dir), target)
     return charges.control_totals(target.read())
@@ -48,7 +52,11 @@ def scan_billing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_ingest_day(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """One ingestion day's cost rows that lie at least three folders deep, with their level ids."""
+    """One ingestion day's cost rows that lie at least three folders deep, with their level ids.
+
+    The day is when rows arrived, not when they were used. Over billing that is stored by ingestion
+    day, only that day's files are read.
+    """
     arrived = _billing(spark, data_dir).where(F.col("ingest_date") == F.lit(day))
     deep = attribution.cost_rows(arrived).where(paths.has_folders("ancestry_numbers", 3))
     return dimensions.with_level_ids(deep)
@@ -121,14 +129,22 @@ def total_cost(spark: SparkSession, data_dir: str, ancestor_id: str = "") -> Dat
 
 
 def total_cost_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of billing rows and their gross cost per project."""
+    """The number of billing rows and their gross cost per project.
+
+    Rows without a project form one group, so the totals add up to the whole bill. As in all gross
+    totals that have no currency column, amounts are added as they stand.
+    """
     return totals.by_group(_billing(spark, data_dir), project_id())
 
 
 def total_cost_by_ancestor(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:
-    """Gross cost under every organization and folder, in all and between two usage days."""
+    """Gross cost under every organization and folder, in all and between two usage days.
+
+    A row counts once under each id of the path it was billed under, at any depth. ``range_cost`` is
+    null where no usage fell on those days.
+    """
     return totals.by_ancestor(_billing(spark, data_dir), first_day, last_day)
 
 
@@ -138,12 +154,20 @@ def projects_under_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_projects_per_folder(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The most expensive projects under every organization and folder."""
+    """The most expensive projects under every organization and folder.
+
+    Projects are ranked by gross cost within each currency, ties going to the lesser id. ``share``
+    is the project's part of what all projects there cost, and null unless that is positive.
+    """
     return totals.top_projects(_billing(spark, data_dir), count)
 
 
 def org_cost_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each path of each project in today's tree, beside the total cost of its organization."""
+    """Each path of each project in today's tree, beside the total cost of its organization.
+
+    The organization is the first id of the billed path. Only projects whose chain of parents
+    reaches the top are listed, and only they count towards the totals.
+    """
     resolved = tree.project_chains(load(spark, data_dir, "org_nodes"))
     billed = dimensions.path_costs(_billing(spark, data_dir))
     kept = billed.join(resolved.select("projectid"), "projectid")
@@ -156,7 +180,11 @@ def approx_projects_per_ancestor(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the median and the upper quantiles of each service's charges."""
+    """An estimate of the median and the upper quantiles of each service's charges.
+
+    One row per service and currency. Every estimate is a cost that occurs; the count, the least and
+    the greatest are exact.
+    """
     return sketches.cost_quantiles(_billing(spark, data_dir))
 
 
@@ -165,8 +193,14 @@ def approx_frequent_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_labels(_billing(spark, data_dir))
 
 
-def billing_audit_sample(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 1) -> DataFrame:
-    """A repeatable, weighted random sample of every account's charges."""
+def billing_audit_sample(
+    spark: SparkSession, data_dir: str, size: int = 20, seed: int = 1
+) -> DataFrame:
+    """A repeatable, weighted random sample of every account's charges.
+
+    Each account gives ``size`` rows, or all it has. Multiplying a row's cost by its ``weight`` and
+    summing estimates the account's total. The same rows and seed always give the same sample.
+    """
     return sampling.audit_sample(_billing(spark, data_dir), size, seed)
 
 

@@ -71,7 +71,8 @@ REPLY_ENTRIES = """parsed AS (
 entries AS (
     SELECT response_id, projectid, fetched_at, (position - 1)::INT AS hop,
         item ->> '$.resourceId.type' AS ancestor_type, item ->> '$.resourceId.id' AS ancestor_id
-    FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS position FROM parsed))"""
+    FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS position
+        FROM parsed))"""
 
 GOOD_REPLIES = """good_replies AS (
     SELECT response_id, projectid, fetched_at,

@@ -13,14 +13,23 @@ from tallytree.sources.scratch import new_folder
 
 
 def cost_with_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gross and credit lines, each with its project's organization and four folder levels."""
+    """Gross and credit lines, each with its project's organization and four folder levels.
+
+    This is the table behind the cost dashboard. Every billing row gives one ' Gross' line and one
+    line per named credit, so that cost and credits can be summed along any column. A project stored
+    under two organization names has its lines twice; one that is not stored keeps them unplaced.
+    """
     output = trial_table(spark)
     reporting.build_dashboard(*_billing_and_hierarchy(spark, data_dir), output)
     return dashboard.flatten_lines(output.read())
 
 
 def dashboard_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly totals that the nightly run publishes once it has refreshed the hierarchy."""
+    """The monthly totals that the nightly run publishes once it has refreshed the hierarchy.
+
+    One row per invoice month, currency and place. Refreshed projects count once, under today's
+    names; all others count as they were stored.
+    """
     billing, stored = _billing_and_hierarchy(spark, data_dir)
     ids = hierarchy.requested_ids(load(spark, data_dir, "project_list"))
     nodes = load(spark, data_dir, "org_nodes")
@@ -30,17 +39,29 @@ def dashboard_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_rollup_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gross, credits and net with a subtotal at every level of the drill-down."""
+    """Gross, credits and net with a subtotal at every level of the drill-down.
+
+    ``depth`` runs from 0, a currency's grand total, to 5, the fourth folder level. It also tells a
+    subtotal from a group whose name is null.
+    """
     return dashboard.rollup(*_billing_and_hierarchy(spark, data_dir))
 
 
 def unattributed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cost that appears under no top folder, and why."""
+    """The cost that appears under no top folder, and why.
+
+    One row per account, project and currency. The ``reason`` says what to repair: the charge has no
+    project, the project is not in the hierarchy, or it is stored without a top folder.
+    """
     return dashboard.unattributed(*_billing_and_hierarchy(spark, data_dir))
 
 
 def double_counted_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The projects that reports count more than once, and by how much."""
+    """The projects that reports count more than once, and by how much.
+
+    A project that moved has several rows in the wide dimension, and one stored under several
+    organization names has several dashboard entries. Each extra one repeats its whole cost.
+    """
     return dashboard.double_counted(*_billing_and_hierarchy(spark, data_dir))
 
 

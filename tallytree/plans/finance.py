@@ -8,44 +8,80 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallytree.jobs import loading
 from tallytree.models import anomalies, forecast, peers
-from tallytree.operators import accounts, finance, trends
+from tallytree.operators import accounts, charges, finance, planning, trends
 from tallytree.plans.billing import REPORT_DAY
 from tallytree.plans.trial import trial_table
 from tallytree.sources.inputs import load
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's monthly invoice, in its own currency and in US dollars."""
+    """Each account's monthly invoice, in its own currency and in US dollars.
+
+    The total is split into regular charges, tax, other charges and credits. The dollar total is
+    null if any row of the invoice lacks a positive conversion rate.
+    """
     return finance.invoices(load(spark, data_dir, "billing"))
 
 
+def redelivered_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices whose totals are inflated by rows that the export delivered more than once.
+
+    Rows are the same charge if they differ in nothing but their ingestion day. ``repeated_cost`` is
+    the part of ``billed_cost`` that comes from every delivery after the first.
+    """
+    return charges.redelivered(load(spark, data_dir, "billing"))
+
+
 def monthly_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each top folder owes per month, and how that changed from the month before."""
+    """What each top folder owes per month, and how that changed from the month before.
+
+    Rows count under the path they were billed under and the month they were used in. ``net_change``
+    is null if the calendar month before has no cost.
+    """
     return finance.chargeback(load(spark, data_dir, "billing"), load(spark, data_dir, "org_nodes"))
 
 
 def credits_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each kind of credit takes off each service."""
+    """How much each kind of credit takes off each service.
+
+    One row per service, currency and credit name. ``discount_rate`` sets the credits against the
+    service's whole gross cost, credited or not.
+    """
     return finance.credits_by_type(load(spark, data_dir, "billing"))
 
 
 def cost_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gross, credits and net per label, with the spend that carries none."""
+    """Gross, credits and net per label, with the spend that carries none.
+
+    A billing row counts once under each of its labels, so sum within one key only.
+    """
     return finance.cost_by_label(load(spark, data_dir, "billing"))
 
 
 def shared_cost_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's share of the charges on its invoice that belong to no project."""
+    """Each project's share of the charges on its invoice that belong to no project.
+
+    Tax, support and the like are spread in proportion to each project's positive own cost. If an
+    invoice has no such project they stay on a row of their own, so nothing is lost.
+    """
     return finance.allocate_shared_cost(load(spark, data_dir, "billing"))
 
 
 def prorated_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's cost as it accrues from day to day."""
+    """Each account's cost as it accrues from day to day.
+
+    A charge for a longer interval, such as a month of support, is spread over the days it covers by
+    the time spent in each.
+    """
     return finance.prorate_by_day(load(spark, data_dir, "billing"))
 
 
 def linked_billing_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of accounts that share projects and so must be reconciled together."""
+    """The groups of accounts that share projects and so must be reconciled together.
+
+    Links carry over chains of any length. Every account has a row, and a group is named by its
+    least account id.
+    """
     return accounts.linked_accounts(load(spark, data_dir, "billing"))
 
 
@@ -55,36 +91,80 @@ def daily_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_spikes(spark: SparkSession, data_dir: str, factor: int = 3) -> DataFrame:
-    """The days on which a project spent several times its recent median."""
+    """The days on which a project spent several times its recent median.
+
+    The median is taken over the billed days among the 28 before, of which there must be at least
+    seven.
+    """
     return trends.spikes(load(spark, data_dir, "billing"), factor)
 
 
 def late_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days a month's cost takes to arrive."""
+    """How many days a month's cost takes to arrive.
+
+    One row per usage month, currency and number of days from the end of usage to ingestion.
+    ``arrived_share`` tells how complete the month's figures were by then.
+    """
     return trends.arrival_lags(load(spark, data_dir, "billing"))
 
 
 def daily_cost_merge(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """The daily summary, stored as it stood before a day and then merged up to date."""
+    """The daily summary, stored as it stood before a day and then merged up to date.
+
+    One row per project, currency and usage day, equal to a full rebuild. ``status`` says whether
+    the merge kept, updated or inserted it.
+    """
     billing, summary = load(spark, data_dir, "billing"), trial_table(spark)
     loading.merge_daily_cost(billing, summary, before=day)
     loading.merge_daily_cost(billing, summary)
     return trends.with_merge_status(summary.read(), since=day)
 
 
+def cost_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each account's gross cost changed from one usage month to the next.
+
+    The change is split into SKUs that started or stopped, more or less of the same at the old unit
+    price, and changes of that price.
+    """
+    return planning.change_breakdown(load(spark, data_dir, "billing"))
+
+
+def commitment_plan(
+    spark: SparkSession, data_dir: str, discount_percent: int = 30, days: int = 60
+) -> DataFrame:
+    """How much daily spend each account should commit to per service, in return for a discount.
+
+    It is the amount that would have saved the most over the bill's last ``days``, shown with that
+    saving and with how fully the commitment would have been used.
+    """
+    return planning.commitments(load(spark, data_dir, "billing"), discount_percent, days)
+
+
 def cost_forecast(
     spark: SparkSession, data_dir: str, last_training_day: date = date(2019, 5, 31)
 ) -> DataFrame:
-    """Each service's forecast spend for the next four weeks, beside its actual spend."""
+    """Each service's forecast spend for the next four weeks, beside its actual spend.
+
+    The forecast is a straight trend times a weekly pattern, in US dollars. It learns nothing from
+    usage after ``last_training_day``.
+    """
     return forecast.forecast_spend(load(spark, data_dir, "billing"), last_training_day)
 
 
 def project_usage_clusters(spark: SparkSession, data_dir: str, clusters: int = 6) -> DataFrame:
-    """Groups of projects that use a similar mix of services."""
+    """Groups of projects that use a similar mix of services.
+
+    A project's cluster gives it peers to compare its cost with, and ``squared_distance`` says how
+    typical of them it is.
+    """
     return peers.cluster_projects(load(spark, data_dir, "billing"), clusters)
 
 
 def unusual_project_spend(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Under each top folder, the project days that depart furthest from their norm."""
+    """Under each top folder, the project days that depart furthest from their norm.
+
+    The norm is learned per service from the project's other days and its peers' weekly pattern.
+    ``score`` is in standard deviations, and ``main_service_id`` is where to start looking.
+    """
     billing, stored = load(spark, data_dir, "billing"), load(spark, data_dir, "project_hierarchy")
     return anomalies.unusual_days(billing, stored, count)

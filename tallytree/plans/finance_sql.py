@@ -15,6 +15,14 @@ SELECT billing_account_id, invoice.month AS invoice_month, currency,
         THEN sum((amount + credited) / currency_conversion_rate) END AS total_usd
 FROM billed GROUP BY ALL"""
 
+REDELIVERED_COST = """
+WITH charges AS (SELECT * EXCLUDE (ingest_date), count(*) AS deliveries FROM billing GROUP BY ALL)
+SELECT billing_account_id, invoice.month AS invoice_month, currency,
+    sum(deliveries)::BIGINT AS row_count, sum(deliveries - 1)::BIGINT AS repeated_rows,
+    sum(cost::DECIMAL(28, 6) * deliveries)::DOUBLE AS billed_cost,
+    sum(cost::DECIMAL(28, 6) * (deliveries - 1))::DOUBLE AS repeated_cost
+FROM charges GROUP BY ALL HAVING repeated_rows > 0"""
+
 MONTHLY_CHARGEBACK = f"""WITH {BILLED},
 months AS (
     SELECT ids[1] AS organization_id, ids[2] AS folder_id, currency, usage_month, {_TOTALS},
@@ -140,3 +148,41 @@ SELECT projectid, currency, usage_date, count(*) AS row_count, sum(amount)::DOUB
     CASE WHEN bool_and(ingest_date < '2019-05-22') THEN 'kept'
         WHEN bool_and(ingest_date >= '2019-05-22') THEN 'inserted' ELSE 'updated' END AS status
 FROM billed GROUP BY ALL"""
+
+COST_CHANGE_BREAKDOWN = f"""WITH {BILLED},
+monthly AS (
+    SELECT billing_account_id, currency, [sku.id] AS item, usage_month, sum(amount) AS now,
+        sum(usage.amount_in_pricing_units) AS units_now
+    FROM billed GROUP BY ALL),
+earlier AS (
+    SELECT billing_account_id, currency, item,
+        (usage_month + INTERVAL 1 MONTH)::DATE AS usage_month, now AS was, units_now AS units_were
+    FROM monthly WHERE monthly.usage_month < (SELECT max(usage_month) FROM billed)),
+compared AS (
+    SELECT *,
+        if(units_now > 0 AND units_were > 0, now - was * (units_now / units_were), 0) AS dearer
+    FROM monthly FULL JOIN earlier USING (billing_account_id, currency, item, usage_month))
+SELECT billing_account_id, currency, usage_month, coalesce(sum(was), 0)::DOUBLE AS previous_cost,
+    coalesce(sum(now), 0)::DOUBLE AS cost, sum(if(was IS NULL, now, 0))::DOUBLE AS started,
+    sum(if(now IS NULL, -was, 0))::DOUBLE AS stopped,
+    coalesce(sum(now - was - dearer), 0) AS volume, sum(dearer) AS price
+FROM compared GROUP BY ALL"""
+
+# Tries every day's spend as the commitment, and keeps the least of those that save the most.
+COMMITMENT_PLAN = f"""WITH {BILLED},
+days AS (
+    SELECT billing_account_id, currency, [service.id] AS item, sum(amount) AS used
+    FROM billed WHERE usage_date > (SELECT max(usage_date) - 60 FROM billed)
+    GROUP BY billing_account_id, currency, item, usage_date HAVING used > 0),
+options AS (SELECT DISTINCT billing_account_id, currency, item, used AS level FROM days),
+outcomes AS (
+    SELECT billing_account_id, currency, item, level, sum(used) AS total,
+        sum(least(used, level)) AS within, within - 0.7 * 60 * level AS gain
+    FROM options JOIN days USING (billing_account_id, currency, item)
+    GROUP BY billing_account_id, currency, item, level)
+SELECT billing_account_id, currency, item[1] AS service_id, level::DOUBLE AS daily_commitment,
+    total::DOUBLE AS spend, within::DOUBLE AS covered, within / (60 * level) AS utilization,
+    gain::DOUBLE AS saving
+FROM outcomes WHERE gain > 0
+QUALIFY row_number() OVER (
+    PARTITION BY billing_account_id, currency, item ORDER BY gain DESC, level) = 1"""

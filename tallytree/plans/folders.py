@@ -1,4 +1,8 @@
-"""The folder dimensions, and cost reported through them."""
+"""The folder dimensions, and cost reported through them.
+
+Unless a query says otherwise, the dimensions hold only paths with at least four folders, and a
+project that moved has rows for each of its places.
+"""
 
 from __future__ import annotations
 
@@ -13,155 +17,189 @@ from tallytree.sources.scratch import materialize, new_folder
 
 
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long dimension, as stored together with the wide, pivoted and names-only ones."""
+    """The long dimension, as stored together with the wide, pivoted and names-only ones.
+
+    It has four rows per wide row, each with one level's folder and that folder's parent.
+    """
     output = reporting.DimensionTables(spark, new_folder(spark))
-    billing, names = load(spark, data_dir, "billing"), load(spark, data_dir, "name_updates")
-    reporting.build_dimensions(billing, names, output)
+    reporting.build_dimensions(load(spark, data_dir, "billing"), _names(spark, data_dir), output)
     return output.long.read()
 
 
-def build_wide_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each place of each project, as ids and names of its organization and four folders."""
-    return _Sources(spark, data_dir).wide
+def build_wide_dim(spark: SparkSession, data_dir: str, min_folders: int = 4) -> DataFrame:
+    """Each place of each project, as ids and names of its organization and four folders.
+
+    Ids come from billing paths. An id's name is the last one that was kept by hand for it at that
+    level, and null if there is none.
+    """
+    paths, names = _paths(spark, data_dir), _names(spark, data_dir)
+    return dimensions.wide_dimension(paths, names, min_folders=min_folders)
 
 
 def update_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide dimension of paths of any depth, stored bare and then updated with the names."""
     table = trial_table(spark)
-    paths = dimensions.path_costs(load(spark, data_dir, "billing"))
-    table.create(dimensions.wide_ids(paths, min_folders=0))
-    table.replace(dimensions.apply_names(table.read(), load(spark, data_dir, "name_updates")))
+    table.create(dimensions.wide_ids(_paths(spark, data_dir), min_folders=0))
+    table.replace(dimensions.apply_names(table.read(), _names(spark, data_dir)))
     return table.read()
 
 
+def unnamed_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The organizations and folders in billing paths of any depth that nobody has named yet.
+
+    Each comes with the cost that reports show without a name and with its name in today's tree, so
+    whoever keeps the names can start with what matters most.
+    """
+    nodes = load(spark, data_dir, "org_nodes")
+    return dimensions.unnamed_ids(_paths(spark, data_dir), _names(spark, data_dir), nodes)
+
+
 def unpivot_wide_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long dimension of paths of any depth; a level that a path lacks is null."""
-    return _Sources(spark, data_dir, min_folders=0).long
+    return dimensions.long_dimension(build_wide_dim(spark, data_dir, min_folders=0))
 
 
 def pivot_long_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row of level names per project and organization name."""
-    return dimensions.pivot_dimension(_Sources(spark, data_dir).long)
+    """One row of level names per project and organization name.
+
+    Each level takes its greatest name, so a project that moved can mix names of several places.
+    """
+    return dimensions.pivot_dimension(_long(spark, data_dir))
 
 
 def create_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pivoted dimension of paths of any depth, stored as a new table."""
     table = trial_table(spark)
-    table.create(dimensions.pivot_dimension(_Sources(spark, data_dir, min_folders=0).long))
+    table.create(dimensions.pivot_dimension(unpivot_wide_dim(spark, data_dir)))
     return table.read()
 
 
 def project_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide dimension with names only, stamped with user and time."""
-    names = dimensions.names_only(_Sources(spark, data_dir).wide)
+    names = dimensions.names_only(build_wide_dim(spark, data_dir))
     return names.withColumns(REFRESH_STAMP.columns())
 
 
 def level_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long dimension with each folder name moved to the column of its level."""
-    long = _Sources(spark, data_dir).long.select("projectid", "level", "folder_name")
+    long = _long(spark, data_dir).select("projectid", "level", "folder_name")
     return long.withColumns(dimensions.name_by_level())
 
 
 def projects_per_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders under each parent, with their exact numbers of projects."""
-    return dimensions.projects_per_folder(_Sources(spark, data_dir).long)
+    return dimensions.projects_per_folder(_long(spark, data_dir))
 
 
 def distinct_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct folder names found under each parent name."""
-    return _Sources(spark, data_dir).long.select("parent_folder_name", "folder_name").distinct()
+    return _long(spark, data_dir).select("parent_folder_name", "folder_name").distinct()
 
 
 def cost_by_wide_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost rows with the level names of every place their project has had."""
-    sources = _Sources(spark, data_dir)
-    return attribution.by_wide_dimension(sources.costs, sources.wide)
+    """Cost rows with the level names of every place their project has had.
+
+    The match is on the project alone: one that moved repeats its rows, and one that was never deep
+    enough drops out. ``cost_by_level_joins`` counts each row once.
+    """
+    return attribution.by_wide_dimension(_costs(spark, data_dir), build_wide_dim(spark, data_dir))
 
 
 def cost_by_long_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost rows once per folder level, with the folder's and its parent's name."""
-    sources = _Sources(spark, data_dir)
-    return attribution.by_long_dimension(sources.costs, sources.long)
+    """Cost rows once per folder level, with the folder's and its parent's name.
+
+    This is for drilling down: filter on one level before summing.
+    """
+    return attribution.by_long_dimension(_costs(spark, data_dir), _long(spark, data_dir))
 
 
 def filter_by_value(
     spark: SparkSession, data_dir: str, column: str = "level", values: tuple[str, ...] = ("1", "2")
 ) -> DataFrame:
     """Gross cost per folder, for the long rows in which a column has one of the given values."""
-    sources = _Sources(spark, data_dir, reuse_paths=True)
-    return totals.by_folder(sources.paths, sources.long.where(F.col(column).isin(*values)), "folder_id")
+    paths, long = _paths_and_long(spark, data_dir)
+    return totals.by_folder(paths, long.where(F.col(column).isin(*values)), "folder_id")
 
 
 def cost_by_level_joins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored report of cost rows, named by the four folders they were billed under."""
+    """The stored report of cost rows, named by the four folders they were billed under.
+
+    Every row with a project and at least four folders appears once, however its project moved.
+    """
     output = trial_table(spark)
-    billing, names = load(spark, data_dir, "billing"), load(spark, data_dir, "name_updates")
-    reporting.build_level_report(billing, names, output)
+    reporting.build_level_report(load(spark, data_dir, "billing"), _names(spark, data_dir), output)
     return output.read()
 
 
 def cost_by_level_joins_outer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cost row that has a path, with as many level names as the dimension knows."""
-    sources = _Sources(spark, data_dir, reuse_paths=True)
-    return attribution.by_matching_levels(sources.costs, sources.paths, sources.long)
+    """Every cost row that has a path, with as many level names as the dimension knows.
+
+    A shallow path gets a level's name only if its project also had a deep path through that folder.
+    """
+    paths, long = _paths_and_long(spark, data_dir)
+    return attribution.by_matching_levels(_costs(spark, data_dir), paths, long)
 
 
 def cost_by_any_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost rows once per folder of their project that lies on their own path."""
-    sources = _Sources(spark, data_dir, reuse_paths=True)
-    return attribution.by_any_level(sources.costs, sources.paths, sources.long)
+    """Cost rows once per folder of their project that lies on their own path.
+
+    The levels need not agree, so a folder that moved matches at each place it has had.
+    """
+    paths, long = _paths_and_long(spark, data_dir)
+    return attribution.by_any_level(_costs(spark, data_dir), paths, long)
 
 
 def sparse_level_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported report with each folder name in the column of its level, sorted by project."""
-    sources, output = _Sources(spark, data_dir), trial_table(spark)
-    reporting.export_sorted_report(sources.billing, sources.long, output)
-    # Spark reads files by size, not by name, so the order has to be asked for again.
-    return attribution.sort_by_project(output.read())
+    """The exported report with each folder name in the column of its level, sorted by project.
+
+    A cost row appears once per named folder of its project, with exactly one level column set.
+    """
+    billing, wide = load(spark, data_dir, "billing"), materialize(build_wide_dim(spark, data_dir))
+    return reporting.export_sorted_report(billing, wide, trial_table(spark))
 
 
 def order_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same sorted report, computed directly instead of being exported."""
-    sources = _Sources(spark, data_dir)
-    return attribution.sort_by_project(attribution.by_sparse_levels(sources.costs, sources.long))
+    """The same sorted report as ``sparse_level_columns``, without exporting it."""
+    wide = build_wide_dim(spark, data_dir)
+    return attribution.sorted_by_sparse_levels(_costs(spark, data_dir), wide)
 
 
 def cost_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gross cost and number of projects per folder name."""
-    sources = _Sources(spark, data_dir, reuse_paths=True)
-    return totals.by_folder(sources.paths, sources.long)
+    """Gross cost and number of projects per folder name.
+
+    A project's whole cost counts for each of its long rows. Folders that share a name are merged.
+    """
+    return totals.by_folder(*_paths_and_long(spark, data_dir))
 
 
 def reconcile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each folder's cost against the sum over its child folders."""
-    paths = materialize(dimensions.path_costs(load(spark, data_dir, "billing")))
+    """Each folder's cost against the sum over its child folders.
+
+    The ``difference`` is exactly 0 for a folder of the first three levels. For one found at the
+    fourth it is the cost there and below, whose children the dimension does not keep.
+    """
+    paths = materialize(_paths(spark, data_dir))
     return totals.reconcile(paths, dimensions.long_dimension(dimensions.wide_ids(paths)))
 
 
-class _Sources:
-    """Billing and the dimensions derived from it.
+def _costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attribution.cost_rows(load(spark, data_dir, "billing"))
+
+
+def _paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.path_costs(load(spark, data_dir, "billing"))
+
+
+def _names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "name_updates")
+
+
+def _long(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dimensions.long_dimension(build_wide_dim(spark, data_dir))
 
-    ``reuse_paths`` stores the project paths, for a query that would otherwise scan billing twice.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        min_folders: int | None = None,
-        reuse_paths: bool = False,
-    ):
-        self.billing = load(spark, data_dir, "billing")
-        paths = dimensions.path_costs(self.billing)
-        self.paths = materialize(paths) if reuse_paths else paths
-        names = load(spark, data_dir, "name_updates")
-        self.wide = dimensions.wide_dimension(self.paths, names, min_folders=min_folders)
-
-    @property
-    def costs(self) -> DataFrame:
-        return attribution.cost_rows(self.billing)
-
-    @property
-    def long(self) -> DataFrame:
-        return dimensions.long_dimension(self.wide)
+def _paths_and_long(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The project paths and the long dimension made of them, from a single scan of billing."""
+    paths = materialize(_paths(spark, data_dir))
+    wide = dimensions.wide_dimension(paths, _names(spark, data_dir))
+    return paths, dimensions.long_dimension(wide)

@@ -23,7 +23,8 @@ _NAME_JOINS = _for_levels("LEFT JOIN names n{n} ON n{n}.level = {n} AND n{n}.id
 _NAMES = "organization_name, " + _for_levels("{own}_name")
 _SPARSE = _for_levels("CASE WHEN level = '{n}' THEN folder_name END AS {own}")
 _PIVOT = f"""
-SELECT projectid, organization_name, {_for_levels("max(folder_name) FILTER (level = '{n}') AS {own}")}
+SELECT projectid, organization_name,
+    {_for_levels("max(folder_name) FILTER (level = '{n}') AS {own}")}
 FROM long GROUP BY projectid, organization_name"""
 _CHARGE = "cost, usage_start_time, usage_end_time, projectid, project_name"
 
@@ -50,6 +51,15 @@ BUILD_WIDE_DIM = f"{_DEEP} SELECT * FROM wide"
 
 UPDATE_NAMES = f"{_ANY_DEPTH} SELECT * FROM wide"
 
+UNNAMED_FOLDERS = f"""{_ANY_DEPTH},
+path_ids AS (
+    SELECT projectid, amount, unnest(ids) AS id, (generate_subscripts(ids, 1) - 1)::INT AS level
+    FROM billed)
+SELECT level, id, display_name AS suggested_name, count(DISTINCT projectid) AS project_count,
+    sum(amount)::DOUBLE AS cost
+FROM path_ids ANTI JOIN names USING (level, id) LEFT JOIN org_nodes ON node_id = id
+WHERE level <= 4 GROUP BY ALL"""
+
 UNPIVOT_WIDE_DIM = f"{_ANY_DEPTH} SELECT * FROM long"
 
 PIVOT_LONG_DIM = _DEEP + _PIVOT

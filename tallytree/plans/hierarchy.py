@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallytree.jobs import hierarchy as jobs
 from tallytree.jobs import loading
-from tallytree.operators import hierarchy, keyed, replies, tree
+from tallytree.operators import hierarchy, keyed, replies, tree, typos
 from tallytree.plans.trial import LOAD_STAMP, REFRESH_STAMP, trial_table
 from tallytree.sources.files import read_lines
 from tallytree.sources.inputs import load
@@ -19,14 +19,22 @@ from tallytree.sources.tables import Table
 
 
 def hierarchy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after the listed projects have been looked up in the tree and upserted."""
+    """The table after the listed projects have been looked up in the tree and upserted.
+
+    Each project that resolves gets one row, with its organization's name and its folders numbered
+    from the top, in place of all it had. One that does not is logged and keeps its rows.
+    """
     target = _target(spark, data_dir)
     jobs.refresh(*_ids_and_nodes(spark, data_dir), target, new_folder(spark), REFRESH_STAMP)
     return hierarchy.flatten(target.read())
 
 
 def hierarchy_refresh_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after each project's latest ancestry reply has been upserted."""
+    """The table after each project's latest ancestry reply has been upserted.
+
+    A reply gives ids, which are named from the tree. A project whose latest reply is unusable, or
+    lists an ancestor that the tree lacks, is logged and keeps its rows.
+    """
     target, errors = _target(spark, data_dir), new_folder(spark)
     jobs.refresh_from_replies(*_replies_and_nodes(spark, data_dir), target, errors, REFRESH_STAMP)
     return hierarchy.flatten(target.read())
@@ -41,39 +49,61 @@ def upsert_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after the listed projects have been appended, their earlier rows kept as history."""
+    """The table after the listed projects have been appended, keeping their earlier rows."""
     target = _target(spark, data_dir)
     target.append(_looked_up_rows(spark, data_dir).withColumns(REFRESH_STAMP.columns()))
     return hierarchy.flatten(target.read())
 
 
 def load_hierarchy_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after a file of saved lookups has been appended to it."""
-    target = _target(spark, data_dir)
-    jobs.load_lookups(load(spark, data_dir, "hierarchy_dump"), target, new_folder(spark), LOAD_STAMP)
+    """The table after a file of saved lookups has been appended to it.
+
+    Every line that is a JSON object with a project adds a row, even if the project is already
+    stored. Other lines are set aside.
+    """
+    lines, target = load(spark, data_dir, "hierarchy_dump"), _target(spark, data_dir)
+    jobs.load_lookups(lines, target, new_folder(spark), LOAD_STAMP)
     return hierarchy.flatten(target.read())
 
 
 def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after the listed projects have been deleted."""
+    """The table after the listed projects have been deleted.
+
+    Ids match exactly, and one that is not stored does nothing.
+    """
     target = _target(spark, data_dir)
     jobs.delete_projects(scan_project_ids(spark, data_dir), target, report=trial_table(spark))
     return hierarchy.flatten(target.read())
 
 
 def hierarchy_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table after each project has been reduced to its latest row."""
+    """The table after each project has been reduced to its latest row.
+
+    This repairs the repeats that appends leave behind, which make the dashboard count cost twice.
+    """
     target = _target(spark, data_dir)
     jobs.compact(target)
     return hierarchy.flatten(target.read())
 
 
 def hierarchy_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed projects that cannot be resolved, why, and how many stale rows they keep."""
+    """The listed projects that cannot be resolved, why, and how many stale rows they keep.
+
+    ``reason`` is 'unknown_project', 'cycle', or 'missing_ancestor' with the id that is absent.
+    """
     stored = load(spark, data_dir, "project_hierarchy")
     return jobs.report_failures(*_ids_and_nodes(spark, data_dir), stored, new_folder(spark))
 
 
+def project_id_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed ids that are no project, each with the project that was probably meant.
+
+    A suggestion differs only in case or by one slip of the keyboard. It is null if there is no such
+    project, as with one that was deleted.
+    """
+    return typos.suggest_projects(*_ids_and_nodes(spark, data_dir))
+
+
 def write_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error log of a refresh that has no target table and only resolves."""
     errors = new_folder(spark)
@@ -82,7 +112,11 @@ def write_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hierarchy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's stored rows compared with today's tree."""
+    """Each project's stored rows compared with today's tree.
+
+    'missing' and 'stale' projects need a refresh, 'deleted' ones a delete, and 'unresolved' ones a
+    repair of the tree. The rest are 'current'.
+    """
     stored, nodes = load(spark, data_dir, "project_hierarchy"), load(spark, data_dir, "org_nodes")
     return hierarchy.drift(stored, nodes)
 
@@ -109,12 +143,20 @@ def build_folder_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ancestry_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ancestry of each listed project, as exported in JSON."""
+    """The ancestry of each listed project, as exported in JSON.
+
+    A document holds the project, its organization's name and its numbered folders. The export is
+    newline-delimited, so it can be loaded into a hierarchy table later.
+    """
     return jobs.export_lookups(*_ids_and_nodes(spark, data_dir), new_folder(spark))
 
 
 def parse_ancestry_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per stored reply and ancestor that it lists."""
+    """One row per stored reply and ancestor that it lists.
+
+    A repeated reply counts once. Error replies and bodies that are not whole, valid JSON give no
+    rows.
+    """
     return replies.flatten(load(spark, data_dir, "ancestry_responses"))
 
 
@@ -140,7 +182,11 @@ def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields found by loading the saved lookups into a table without a declared schema."""
+    """The fields found by loading the saved lookups into a table without a declared schema.
+
+    One row per field that holds a value in any valid line, with its dotted path, the type that fits
+    all its values, and their number.
+    """
     return loading.load_json(load(spark, data_dir, "hierarchy_dump"), trial_table(spark))
 
 

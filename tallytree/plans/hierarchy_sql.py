@@ -84,6 +84,16 @@ SELECT projectid, if(start_id IS NULL, 'unknown_project', error) AS reason,
 FROM requested LEFT JOIN ends ON start_id = projectid AND start_type = 'project'
 WHERE reason IS NOT NULL"""
 
+PROJECT_ID_CORRECTIONS = f"""WITH {REQUESTED},
+projects AS (SELECT node_id FROM org_nodes WHERE node_type = 'project'),
+mistyped AS (SELECT projectid FROM requested ANTI JOIN projects ON node_id = projectid),
+closest AS (
+    SELECT *, damerau_levenshtein(lower(projectid), lower(node_id))::INT AS slips
+    FROM mistyped, projects WHERE slips <= 1
+    QUALIFY slips = min(slips) OVER (PARTITION BY projectid))
+SELECT projectid, min(node_id) AS suggested_id, slips, min(node_id) <> max(node_id) AS ambiguous
+FROM mistyped LEFT JOIN closest USING (projectid) GROUP BY projectid, slips"""
+
 WRITE_ERRORS = f"""
 SELECT 'ProjectId:' || replace(replace(projectid, chr(13), '\\r'), chr(10), '\\n')
     || '|Error Message:' || reason AS line
@@ -95,7 +105,8 @@ stored AS (
     SELECT projectid, organization_name, coalesce(list_filter(folder_structure,
         lambda f: f.folder_name IS NOT NULL OR f.folder_level IS NOT NULL), []) AS folders
     FROM project_hierarchy),
-projects AS (SELECT node_id AS projectid, true AS in_tree FROM org_nodes WHERE node_type = 'project')
+projects AS (
+    SELECT node_id AS projectid, true AS in_tree FROM org_nodes WHERE node_type = 'project')
 SELECT projectid,
     CASE WHEN count(in_tree) = 0 THEN 'deleted'
         WHEN count(today.projectid) = 0 THEN 'unresolved'

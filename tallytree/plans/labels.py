@@ -18,12 +18,21 @@ from tallytree.sources.sheets import sheet_from_uploads
 
 
 def label_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every resource's labels after the sheet has been applied."""
+    """Every resource's labels after the sheet has been applied.
+
+    Each valid request adds or replaces one label of the resource that it names, and the last
+    request wins. Other labels survive and no resource is created. A resource without labels has one
+    row with a null key.
+    """
     return _updated(spark, data_dir, load(spark, data_dir, "label_sheet"))
 
 
 def label_update_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every resource's labels after the uploaded five-cell files have been applied."""
+    """Every resource's labels after the uploaded five-cell files have been applied.
+
+    Files apply in the order of their upload ids, each with its own header setting. The older layout
+    cannot name tables; otherwise the rules are those of ``label_update``.
+    """
     return _updated(spark, data_dir, sheet_from_uploads(load(spark, data_dir, "label_uploads")))
 
 
@@ -33,7 +42,10 @@ def label_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals at the head of the validation report."""
+    """The totals at the head of the validation report.
+
+    Every row with any cell counts, pasted headers too. The percentage is null for an empty sheet.
+    """
     return jobs.validate_sheet(load(spark, data_dir, "label_sheet"), new_folder(spark))
 
 
@@ -45,19 +57,30 @@ def write_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored list of invalid requests, as they were typed, each with its reason."""
+    """The stored list of invalid requests, as they were typed, each with its reason.
+
+    A request is invalid if its resource type is unknown, a cell that its type needs is empty, or
+    its label does not have exactly one colon. The first of these is the reason.
+    """
     output = trial_table(spark)
     output.create(label_requests.rejects(_requests(spark, data_dir)))
     return output.read()
 
 
 def build_label_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels wanted for each resource that the sheet names; the last request wins."""
+    """The labels wanted for each resource that the sheet names; the last request wins.
+
+    One row per label key and resource as the sheet spells it, whether or not it exists.
+    """
     return label_requests.plan(_requests(spark, data_dir))
 
 
 def label_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planned updates for which no kind of resource fits, or no resource exists."""
+    """The planned updates for which no kind of resource fits, or no resource exists.
+
+    The ``error`` is 'unrouted' for a type in the wrong case or an unknown sub-type, which pass
+    validation, and otherwise 'not_found'.
+    """
     sheet = load(spark, data_dir, "label_sheet")
     return jobs.report_failures(sheet, _resources(spark, data_dir), new_folder(spark))
 
@@ -69,43 +92,83 @@ def missing_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that the sheet sets to different values on one resource."""
+    """The labels that the sheet sets to different values on one resource.
+
+    The update would silently take the last of them, so these are worth a look beforehand.
+    """
     return label_merge.conflicts(_resources(spark, data_dir), _requests(spark, data_dir))
 
 
 def label_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that would break the lower-case rule once the sheet is applied."""
+    """The labels that would break the lower-case rule once the sheet is applied.
+
+    ``key_collides`` warns that lowering the key would merge it with another of the same resource.
+    """
     updated = label_merge.apply(_resources(spark, data_dir), _requests(spark, data_dir))
     return label_audit.case_violations(updated)
 
 
 def label_coverage_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many resources carry each label key, per top folder and kind."""
+    """How many resources carry each label key, per top folder and kind.
+
+    A resource is placed once, by its project's latest stored row. A group without any label has one
+    row with a null key.
+    """
     stored = load(spark, data_dir, "project_hierarchy")
     return label_audit.coverage(_resources(spark, data_dir), stored)
 
 
+def inherited_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that apply to each resource once its project's labels fill in the gaps.
+
+    ``origin`` tells the resource's own labels, those it inherits and those where it overrides the
+    project.
+    """
+    return label_audit.inherited(_resources(spark, data_dir))
+
+
+def billing_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost whose labels on the bill disagree with the labels that its project has now.
+
+    This is the cost on which a report by billing labels and one by project labels differ. One row
+    per project, label key, billed value and currency.
+    """
+    return label_audit.billed_drift(load(spark, data_dir, "billing"), _resources(spark, data_dir))
+
+
 def cost_by_team_after_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How applying the sheet would move project cost between teams."""
+    """How applying the sheet would move project cost between teams.
+
+    A project's team is its own 'team' label. Every billing row counts once, under unchanged teams
+    too.
+    """
     billing = load(spark, data_dir, "billing")
     return label_audit.cost_shift(billing, _resources(spark, data_dir), _requests(spark, data_dir))
 
 
 def suggest_env_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's environment as predicted from its usage, also written as a label sheet."""
+    """Each project's environment as predicted from its usage, also written as a label sheet.
+
+    The model sees times, services and sizes of charges, never names or other labels. ``data_split``
+    tells the projects it learned from, those held out to test it, and those it proposes a label
+    for.
+    """
     billing = load(spark, data_dir, "billing")
     return jobs.propose_environments(billing, _resources(spark, data_dir), new_folder(spark))
 
 
 def scan_label_sheet_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the uploaded five-cell files, in the seven-cell layout."""
-    return sheet_from_uploads(load(spark, data_dir, "label_uploads")).select("row_no.*", *SHEET_CELLS)
+    sheet = sheet_from_uploads(load(spark, data_dir, "label_uploads"))
+    return sheet.select("row_no.*", *SHEET_CELLS)
 
 
 def clean_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's hand-typed header setting, stripped, and whether it is taken to mean yes."""
     return load(spark, data_dir, "label_uploads").select(
-        "upload_id", strip("header_flag").alias("setting"), means_yes("header_flag").alias("has_header")
+        "upload_id",
+        strip("header_flag").alias("setting"),
+        means_yes("header_flag").alias("has_header"),
     )
 
 

@@ -103,6 +103,33 @@ SELECT organization_name, top_folder, kind, label_key, count(label_key) AS label
 FROM (SELECT *, unnest(label_keys) AS label_key FROM placed)
 GROUP BY organization_name, top_folder, kind, label_key, resource_count"""
 
+_SET_LABELS = f"""set_labels AS (
+    SELECT * FROM (
+        SELECT {RESOURCE}, unnest(map_keys(labels)) AS label_key,
+            unnest(map_values(labels)) AS own_value
+        FROM cloud_resources)
+    WHERE own_value IS NOT NULL),
+project_labels AS (
+    SELECT projectid, label_key, own_value AS project_value FROM set_labels
+    WHERE kind = 'project' AND resourceid = '' AND sub_resource_id = '' AND zone = '')"""
+
+INHERITED_LABELS = f"""WITH {_SET_LABELS},
+offered AS (SELECT * FROM cloud_resources JOIN project_labels USING (projectid))
+SELECT {RESOURCE}, label_key, coalesce(own_value, project_value) AS label_value,
+    CASE WHEN own_value IS NULL THEN 'inherited' WHEN own_value <> project_value THEN 'overridden'
+        ELSE 'own' END AS origin
+FROM set_labels FULL JOIN offered USING ({RESOURCE}, label_key) WHERE kind <> 'project'"""
+
+BILLING_LABEL_DRIFT = f"""WITH {_SET_LABELS}, {BILLED},
+labelled AS (
+    SELECT projectid, label.key AS label_key, label.value AS billed_value, currency, amount,
+        usage_start_time
+    FROM (SELECT *, unnest(list_distinct(labels)) AS label FROM billed))
+SELECT projectid, label_key, billed_value, currency, count(*) AS row_count,
+    sum(amount)::DOUBLE AS cost, max(usage_start_time) AS last_usage, project_value
+FROM labelled JOIN project_labels USING (projectid, label_key)
+WHERE billed_value <> project_value GROUP BY ALL"""
+
 COST_BY_TEAM_AFTER_UPDATE = f"""{_SHEET}, {BILLED},
 teams AS (
     SELECT projectid, labels['team'] AS team_before, label_value AS team_after

@@ -13,7 +13,11 @@ from tallytree.sources.inputs import load
 
 
 def member_cells_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cell of the store, in hexadecimal, after the members' documents have been loaded."""
+    """Every cell of the store, in hexadecimal, after the members' documents have been loaded.
+
+    A document is a JSON object of a member's latest score per model, with sorted keys. It replaces
+    the member's cell in the offers column, and all other cells keep their bytes.
+    """
     target = trial_table(spark, load(spark, data_dir, "member_cells"))
     jobs.load_cells(scan_sql_file(spark, data_dir), target)
     return members.as_hex(target.read())
@@ -53,22 +57,35 @@ def encode_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_member_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores held in the stored documents, and the documents that are empty or malformed."""
+    """The scores held in the stored documents, and the documents that are empty or malformed.
+
+    Of a key that a document repeats, the last value counts.
+    """
     return members.stored_scores(load(spark, data_dir, "member_cells"))
 
 
 def member_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: the scores that a load would add, change or remove."""
+    """A dry run: the scores that a load would add, change or remove.
+
+    Scores are compared as text. Members that are only in the store are untouched by a load and have
+    no rows.
+    """
     return members.changes(_scores(spark, data_dir), load(spark, data_dir, "member_cells"))
 
 
 def top_offers_per_member(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """Each member's highest-scoring offer models."""
+    """Each member's highest-scoring offer models.
+
+    Only a model's latest value counts, and only if it is a plain number.
+    """
     return offers.top_offers(_scores(spark, data_dir), count)
 
 
 def model_top_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each offer model's audience: the tenth of its members that score highest."""
+    """Each offer model's audience: the tenth of its members that score highest.
+
+    Ranks are exact. The tenth is rounded up, and all members who tie at the cut are kept.
+    """
     return offers.audiences(_scores(spark, data_dir))
 
 
@@ -78,7 +95,11 @@ def approx_model_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def member_score_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A prediction for every score that a member lacks."""
+    """A prediction for every score that a member lacks.
+
+    A tenth of the known scores is kept out of training and shown as ``held_out`` beside its
+    prediction, so the error can be measured on the result itself.
+    """
     return completion.complete_scores(_scores(spark, data_dir))
 
 

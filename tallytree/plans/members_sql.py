@@ -1,4 +1,4 @@
-"""The results of ``members``, stated in plain SQL. Estimates and predictions have no such statement."""
+"""The results of ``members``, stated in plain SQL. Estimates and predictions have none."""
 
 from tallytree.plans.common_sql import MEMBERS
 
@@ -14,7 +14,8 @@ _STORED_SCORES = """cell_texts AS (
     SELECT try(decode(row_key)) AS id_no, try(decode(value)) AS text FROM member_cells
     WHERE family = encode('offers') AND qualifier = encode('category')),
 cell_objects AS (
-    SELECT id_no, CASE WHEN json_valid(text) AND regexp_matches(text, '^\\s*[{]') THEN text END AS body
+    SELECT id_no,
+        CASE WHEN json_valid(text) AND regexp_matches(text, '^\\s*[{]') THEN text END AS body
     FROM cell_texts),
 stored_scores AS (
     SELECT id_no, entry.key AS modelcode, entry.value ->> '$' AS r_bb,

@@ -11,56 +11,86 @@ from tallytree.streaming.feeds import replay
 
 
 def stream_cost_with_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's daily totals per top folder, kept current as billing arrives."""
+    """The dashboard's daily totals per top folder, kept current as billing arrives.
+
+    The totals are those of the lines of ``cost_with_hierarchy``. No row is too late to count.
+    """
     stored = load(spark, data_dir, "project_hierarchy")
     job = billing.DashboardTotals(spark, new_folder(spark), stored)
     return replay(job, load(spark, data_dir, "billing"), "ingest_date")
 
 
 def stream_billing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct charges, each as of its first delivery."""
+    """The distinct charges, each as of its first delivery.
+
+    Rows are the same charge if they are equal in everything but their ingestion day.
+    """
     job = billing.DistinctCharges(spark, new_folder(spark))
     return replay(job, load(spark, data_dir, "billing"), "ingest_date")
 
 
 def stream_sliding_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each organization's spend per sliding 24 hours, without the rows that came too late."""
+    """Each organization's spend per sliding 24 hours, without the rows that came too late.
+
+    Windows start every six hours. A row is too late if it is ingested more than seven days after
+    its usage day; it is then kept in a side table.
+    """
     job = billing.SlidingCost(spark, new_folder(spark))
     return replay(job, load(spark, data_dir, "billing"), "ingest_date")
 
 
 def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts raised as each account's monthly spend reached the budget thresholds."""
+    """The alerts raised as each account's monthly spend reached the budget thresholds.
+
+    Spend is judged at the end of each ingestion day. An alert is raised once and stands even if
+    refunds lower the spend again.
+    """
     job = billing.BudgetAlerts(spark, new_folder(spark))
     return replay(job, load(spark, data_dir, "billing"), "ingest_date")
 
 
 def stream_usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken runs of each project and SKU, with what they cost."""
+    """The unbroken runs of each project and SKU, with what they cost.
+
+    Usage intervals that overlap or touch form one run, and a late row may join two runs.
+    """
     job = billing.UsageSessions(spark, new_folder(spark))
     return replay(job, load(spark, data_dir, "billing"), "ingest_date")
 
 
 def stream_label_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every resource's labels, with the request that set each, as requests arrive."""
+    """Every resource's labels, with the request that set each, as requests arrive.
+
+    Requests arrive out of order here, and the labels still end up as ``label_update`` leaves them.
+    """
     job = labels.LabelUpdates(spark, new_folder(spark), load(spark, data_dir, "cloud_resources"))
-    return replay(job, load(spark, data_dir, "label_sheet"), "row_no")
+    return replay(job, load(spark, data_dir, "label_sheet"), "row_no", in_order=False)
 
 
 def stream_member_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's document, kept current as scores arrive."""
+    """Each member's document, kept current as scores arrive.
+
+    Scores arrive out of order here. An older or a null score never erases a newer one.
+    """
     job = members.MemberDocuments(spark, new_folder(spark))
-    return replay(job, load(spark, data_dir, "member_scores"), "seq")
+    return replay(job, load(spark, data_dir, "member_scores"), "seq", in_order=False)
 
 
 def stream_project_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replies that show a project in another place than the reply before."""
+    """The replies that show a project in another place than the reply before.
+
+    Replies arrive out of order here, so a late one may add, alter or withdraw a move.
+    """
     job = hierarchy.ProjectMoves(spark, new_folder(spark))
-    return replay(job, load(spark, data_dir, "ancestry_responses"), "response_id")
+    return replay(job, load(spark, data_dir, "ancestry_responses"), "response_id", in_order=False)
 
 
 def stream_hierarchy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored hierarchy, kept current as ancestry replies arrive."""
+    """The stored hierarchy, kept current as ancestry replies arrive.
+
+    Replies arrive out of order here. Each project ends up as its latest good reply says, and bad
+    replies change nothing.
+    """
     nodes, stored = load(spark, data_dir, "org_nodes"), load(spark, data_dir, "project_hierarchy")
     job = hierarchy.HierarchyRefresh(spark, new_folder(spark), nodes, stored)
-    return replay(job, load(spark, data_dir, "ancestry_responses"), "response_id")
+    return replay(job, load(spark, data_dir, "ancestry_responses"), "response_id", in_order=False)

@@ -11,50 +11,95 @@ from tallytree.sources.inputs import load
 
 
 def ancestor_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ancestors of every project, nearest first."""
+    """All ancestors of every project, nearest first.
+
+    This is the tree's closure table; ``hop`` 0 is the project itself. A project whose chain breaks
+    or loops has no rows, so no chain is ever cut short.
+    """
     return tree.closure(load(spark, data_dir, "org_nodes"))
 
 
 def tree_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node, checked for cycles, missing parents and a missing organization."""
+    """Every node, checked for cycles, missing parents and a missing organization.
+
+    ``status`` is 'ok', 'no_organization', 'missing_ancestor', 'in_cycle' or 'below_cycle'. Nodes
+    with the same ``top_id`` hang from the same place and are mended together.
+    """
     return tree.integrity(load(spark, data_dir, "org_nodes"))
 
 
 def build_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored path dimension: each project's paths, its folder and that folder's parent."""
+    """The stored path dimension: each project's paths, its folder and that folder's parent.
+
+    The id path starts with the organization and the name path with the top folder. Projects whose
+    chain does not reach the top are left out.
+    """
     output = trial_table(spark)
     jobs.build_path_dimension(load(spark, data_dir, "org_nodes"), output, REFRESH_STAMP)
     return output.read().drop("create_user", "create_timestamp")
 
 
 def subtree_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The direct and the total cost of each organization and folder of today's tree."""
+    """The direct and the total cost of each organization and folder of today's tree.
+
+    Each project brings all its cost to where it sits now, whatever paths it was billed under.
+    ``project_count`` includes the projects that were never billed.
+    """
     billing, nodes = load(spark, data_dir, "billing"), load(spark, data_dir, "org_nodes")
     return tree_costs.subtree_costs(billing, nodes)
 
 
 def reorg_cost_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The past cost that today's tree puts under another top folder than it was billed under."""
+    """The past cost that today's tree puts under another top folder than it was billed under.
+
+    One row per old place, new place and currency. It shows what a restatement after a
+    reorganization would move.
+    """
     return tree_costs.reorg_shifts(load(spark, data_dir, "billing"), _chains(spark, data_dir))
 
 
+def dormant_projects(spark: SparkSession, data_dir: str, idle_days: int = 30) -> DataFrame:
+    """The projects that still exist but have not been billed for some time, or ever.
+
+    These are the candidates for shutting down, each with the top folder that can decide on it.
+    """
+    billing = load(spark, data_dir, "billing")
+    return tree_costs.dormant_projects(billing, _chains(spark, data_dir), idle_days)
+
+
 def account_common_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The owner of each billing account: the lowest node above all its projects."""
+    """The owner of each billing account: the lowest node above all its projects.
+
+    Only projects whose chain reaches the top count. The owner is null if there is none, or if they
+    share no ancestor.
+    """
     return tree_costs.account_owners(load(spark, data_dir, "billing"), _chains(spark, data_dir))
 
 
 def project_path_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each project sat over time, as versions with validity intervals."""
+    """Where each project sat over time, as versions with validity intervals.
+
+    A version lasts until billing first shows another path, so versions neither overlap nor leave
+    gaps. Returning to an earlier path starts a new one.
+    """
     return history.path_history(load(spark, data_dir, "billing"))
 
 
 def moved_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folders that billing shows in more than one place."""
+    """The folders that billing shows in more than one place.
+
+    One row per folder and place, a place being a level and a parent, with the first and last usage
+    seen there.
+    """
     return history.moved_folders(load(spark, data_dir, "billing"))
 
 
 def cost_as_of_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost under the organization and top folder that the last lookup before its use reported."""
+    """Cost under the organization and top folder that the last lookup before its use reported.
+
+    This places rows that have no path of their own. Every billing row counts once; ``matched`` is
+    false where no usable reply came before it.
+    """
     billing, replies = load(spark, data_dir, "billing"), load(spark, data_dir, "ancestry_responses")
     return history.cost_as_of_replies(billing, replies)
 

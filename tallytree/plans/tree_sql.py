@@ -46,6 +46,13 @@ FROM billed JOIN places USING (projectid)
 WHERE len(ids) > 0 AND (ids[1] IS DISTINCT FROM org_id OR ids[2] IS DISTINCT FROM folder_ids[1])
 GROUP BY ALL"""
 
+DORMANT_PROJECTS = f"""WITH RECURSIVE {TREE}, {BILLED},
+used AS (SELECT projectid, max(usage_date) AS last_used FROM billed GROUP BY projectid)
+SELECT projectid, display_name AS organization_name, folder_names[1] AS top_folder, last_used,
+    ((SELECT max(usage_date) FROM billed) - last_used)::INT AS idle_days
+FROM places LEFT JOIN used USING (projectid) LEFT JOIN org_nodes ON node_id = org_id
+WHERE last_used IS NULL OR last_used <= (SELECT max(usage_date) - 30 FROM billed)"""
+
 ACCOUNT_COMMON_ANCESTOR = f"""WITH RECURSIVE {TREE},
 uses AS (SELECT DISTINCT billing_account_id, project.id AS projectid FROM billing),
 accounts AS (

@@ -21,9 +21,10 @@ def locate(spark: SparkSession, path: str | None, what: str) -> str:
     if not path:
         raise InputError(f"no {what} was given")
     folder = VersionedFolder(spark, path)
-    if not folder.files.glob(path):
+    if not folder.files.has_match(path):
         raise InputError(f"{what} not found: {path}")
-    return next((version.path for version in folder.finished()), path)
+    latest = folder.latest()
+    return latest.path if latest else path
 
 
 def read_lines(spark: SparkSession, path: str | None, what: str = "text file") -> DataFrame:
@@ -60,7 +61,10 @@ def run_query(
     views: Mapping[str, DataFrame],
     parameters: dict[str, Any] | None = None,
 ) -> DataFrame:
-    """Register ``views`` in the session and run a query; ``parameters`` fill its ``:name`` marks."""
+    """Run a query over ``views``, which are registered in the session under their names.
+
+    ``parameters`` fill the query's ``:name`` marks, so values are never pasted into its text.
+    """
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return spark.sql(query, args=parameters)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
 class FileSystem:
-    """The file system that holds ``location``."""
+    """The file system that holds ``location``: HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -14,25 +16,38 @@ class FileSystem:
         self._client = self._path(location).getFileSystem(settings)
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at ``path``."""
         return self._client.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
+        """Whether there is a file at ``path``."""
         return self._client.isFile(self._path(path))
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match a pattern, sorted."""
-        matches = self._client.globStatus(self._path(pattern)) or []
-        return sorted(match.getPath().toString() for match in matches)
+    def glob(self, pattern: str) -> Iterator[str]:
+        """The paths that match a pattern, in descending order of their names.
+
+        They are fetched from the JVM one by one, so taking the first few of many is cheap.
+        """
+        for match in reversed(self._client.globStatus(self._path(pattern)) or []):
+            yield match.getPath().toString()
+
+    def has_match(self, pattern: str) -> bool:
+        """Whether any path matches a pattern."""
+        return any(self.glob(pattern))
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its missing parents."""
         self._client.mkdirs(self._path(path))
 
     def move(self, source: str, destination: str) -> None:
+        """Rename a file or a folder."""
         if not self._client.rename(self._path(source), self._path(destination)):
             raise OSError(f"could not move {source} to {destination}")
 
     def remove(self, path: str) -> None:
+        """Delete a folder now. Only for working space that this process created."""
         self._client.delete(self._path(path), True)
 
     def remove_at_exit(self, path: str) -> None:
+        """Delete a folder when the JVM ends. Only for working space that this process created."""
         self._client.deleteOnExit(self._path(path))

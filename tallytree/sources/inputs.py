@@ -11,22 +11,41 @@ from tallytree.sources.landing import DAYS, LandedBilling
 from tallytree.sources.tables import Table
 from tallytree.sources.versions import VersionedFolder
 
+CATALOG_PREFIX = "table:"
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read plain Parquet, or a table that one of this library's jobs wrote."""
-    folder = VersionedFolder(spark, path)
-    latest = next(folder.finished(), None)
-    if latest is None:
-        if not folder.files.glob(path):
-            raise InputError(f"there is no table at {path}")
-        rows = spark.read.parquet(path)
-    elif latest.kind == DAYS:
-        rows = LandedBilling(spark, path).loaded()
+
+def read_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
+    """Read plain Parquet, a table that one of the jobs wrote, or ``table:NAME`` from the catalog.
+
+    Raises ``InputError`` if there is nothing to read, and ``SchemaError`` if a field of ``schema``
+    is missing or mistyped.
+    """
+    if location.startswith(CATALOG_PREFIX):
+        rows = _from_catalog(spark, location.removeprefix(CATALOG_PREFIX))
     else:
-        rows = Table(spark, path).read()
-    return rows if schema is None else schemas.require_schema(rows, schema, path)
+        rows = _from_files(spark, location)
+    return rows if schema is None else schemas.require_schema(rows, schema, location)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the declared tables from a folder that holds it as ``<name>.parquet``."""
     return read_table(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name])
+
+
+def _from_catalog(spark: SparkSession, name: str) -> DataFrame:
+    if not spark.catalog.tableExists(name):
+        raise InputError(f"there is no table named {name}")
+    return spark.table(name)
+
+
+def _from_files(spark: SparkSession, path: str) -> DataFrame:
+    folder = VersionedFolder(spark, path)
+    latest = folder.latest()
+    if latest is None:
+        # A folder whose only writes are unfinished holds no table yet.
+        if not folder.files.has_match(path) or any(folder.started()):
+            raise InputError(f"there is no table at {path}")
+        return spark.read.parquet(path)
+    if latest.kind == DAYS:
+        return LandedBilling(spark, path).loaded()
+    return Table(spark, path).read()

@@ -30,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     if named:
         return named.rstrip("/")
     if context.master == "local" or context.master.startswith("local["):
+        # All tasks run in this process, so its own temporary folder is shared.
         return Path(tempfile.gettempdir()).as_uri()
     raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 

@@ -1,21 +1,24 @@
-"""Stored Parquet tables that jobs can change and be stopped at any moment."""
+"""Stored Parquet tables that jobs can change and be stopped at any moment.
+
+Plain Parquet has no ``MERGE`` and no atomic overwrite. This is the one module that makes up for
+that, so it is also the only one to replace when moving to a table format that has them.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallytree.errors import InputError, TableExistsError
+from tallytree.functions.columns import all_same
 from tallytree.sources.versions import Version, VersionedFolder
 
 SNAPSHOT, APPEND, CHANGES = "snapshot", "append", "changes"
 
-# After this many upserts the next one writes a snapshot, which keeps reads cheap.
+# This many upserts are folded into a snapshot before the next is made, which keeps reads cheap.
 MAX_PENDING_UPSERTS = 16
 
 
@@ -24,6 +27,9 @@ class Table:
 
     ``seed`` is what the table holds until its first write. A write with a ``tag`` happens at most
     once, which is what makes a repeated job or a replayed stream batch harmless.
+
+    ``append`` and ``upsert`` write only the new rows. They return them as stored, by that call or
+    by an earlier one with the same tag, so that further steps need not compute them again.
     """
 
     def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None):
@@ -31,25 +37,36 @@ class Table:
         self.path = path
         self._seed = seed
         self._folder = VersionedFolder(spark, path)
+        # Reading back what this object wrote need not run a job to find the schema.
         self._written_schemas: dict[int, StructType] = {}
 
     def exists(self) -> bool:
+        """Whether the table has a seed or any complete write."""
         return self._seed is not None or self.version() > 0
 
     def version(self) -> int:
         """The number of the last complete write, 0 if there is none."""
-        return next((version.number for version in self._folder.finished()), 0)
+        latest = self._folder.latest()
+        return latest.number if latest else 0
 
     def has(self, tag: str | None) -> bool:
         """Whether the write with this tag has been made."""
-        return tag is not None and self._folder.has(tag)
+        return self._folder.find(tag) is not None
 
     def read(self, like: DataFrame | None = None) -> DataFrame:
         """The rows as of now, unaffected by later writes.
 
         A table that does not exist yet is an error, or else empty with the columns of ``like``.
         """
-        return self._read(self._live(), like)
+        if live := self._live():
+            rows = self._scan([version for version in live if version.kind != CHANGES])
+            changes = [version for version in live if version.kind == CHANGES]
+            return _apply_changes(rows, self._scan(changes)) if changes else rows
+        if self._seed is not None:
+            return self._seed
+        if like is not None:
+            return like.limit(0)
+        raise InputError(f"there is no table at {self.path}")
 
     def refuse_if_finished(self, unless: bool = False) -> None:
         """Guard a finished table against being superseded by accident."""
@@ -66,15 +83,17 @@ class Table:
         if not self.has(tag):
             self._write(rows, SNAPSHOT, tag)
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Add ``rows``, creating the table if need be."""
-        if self.has(tag):
-            return
-        live = self._live()
-        if live and live[-1].kind != CHANGES:
-            self._write(rows, APPEND, tag)
-        else:
-            self._write(self._read(live, like=rows).unionByName(rows), SNAPSHOT, tag)
+    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+        """Add ``rows`` under the table's columns and types, creating the table if need be."""
+        version = self._folder.find(tag)
+        if version is None and not self.exists():
+            version = self._write(rows, SNAPSHOT, tag)
+        elif version is None:
+            latest = self._folder.latest()
+            if latest is None or latest.kind == CHANGES:
+                latest = self.consolidate()
+            version = self._write(rows.to(self._scan([latest]).schema), APPEND, tag)
+        return self._scan([version])
 
     def upsert(
         self,
@@ -82,66 +101,80 @@ class Table:
         key: Sequence[str],
         removed: DataFrame | None = None,
         tag: str | None = None,
-    ) -> None:
-        """Store ``rows`` in place of all rows whose key occurs in them or in ``removed``.
+    ) -> DataFrame:
+        """Store ``rows`` in place of all rows whose key occurs in them or in ``removed``."""
+        version = self._folder.find(tag)
+        if version is None and not self.exists():
+            version = self._write(rows, SNAPSHOT, tag)
+        elif version is None:
+            kinds = [each.kind for each in self._live()]
+            if not kinds or kinds.count(CHANGES) >= MAX_PENDING_UPSERTS:
+                self.consolidate()
+            version = self._write(_as_changes(rows, removed, key, self.version()), CHANGES, tag)
+        stored = self._scan([version])
+        return _upserted(stored).drop("_order") if version.kind == CHANGES else stored
+
+    def consolidate(self) -> Version:
+        """Bring all rows into one plain Parquet folder, which any tool can read."""
+        live = self._live()
+        return live[0] if len(live) == 1 else self._write(self.read(), SNAPSHOT, None)
+
+    def superseded(self) -> list[str]:
+        """The folders before the latest snapshot, which may go once no job is reading them.
 
-        Only the change is written, so the cost does not grow with the table.
+        Their tags go with them, so keep those of any load that might still be repeated.
         """
-        if self.has(tag):
-            return
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            markers = removed.select(*key, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        live = self._live()
-        pending = sum(version.kind == CHANGES for version in live)
-        order = F.lit(pending + 1).alias("_order", metadata={"key": list(key)})
-        changes = changes.select("*", order)
-        if live and pending < MAX_PENDING_UPSERTS:
-            self._write(changes, CHANGES, tag)
-        else:
-            self._write(_apply_changes(self._read(live, like=rows), changes), SNAPSHOT, tag)
+        first_live = min((version.number for version in self._live()), default=0)
+        return [version.path for version in self._folder.started() if version.number < first_live]
 
     def _live(self) -> list[Version]:
         """The latest snapshot and the writes after it, oldest first."""
         live = []
         for version in self._folder.finished():
+            if version.kind not in (SNAPSHOT, APPEND, CHANGES):
+                raise InputError(f"{self.path} holds another kind of output: {version.kind}")
             live.append(version)
             if version.kind == SNAPSHOT:
                 break
         return live[::-1]
 
-    def _read(self, live: list[Version], like: DataFrame | None = None) -> DataFrame:
-        if live:
-            rows = self._scan([version for version in live if version.kind != CHANGES])
-            changes = [version for version in live if version.kind == CHANGES]
-            return _apply_changes(rows, self._scan(changes)) if changes else rows
-        if self._seed is not None:
-            return self._seed
-        if like is not None:
-            return like.limit(0)
-        raise InputError(f"there is no table at {self.path}")
-
     def _scan(self, versions: list[Version]) -> DataFrame:
-        known = self._written_schemas.get(versions[-1].number)
+        known = self._written_schemas.get(versions[0].number)
         reader = self.spark.read.schema(known) if known else self.spark.read
         return reader.parquet(*[version.path for version in versions])
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> Version:
         version = self._folder.write(rows.write.format("parquet"), kind, tag)
+        if kind == SNAPSHOT:
+            self._written_schemas.clear()
         self._written_schemas[version.number] = rows.schema
+        return version
+
+
+def _as_changes(
+    rows: DataFrame, removed: DataFrame | None, key: Sequence[str], order: int
+) -> DataFrame:
+    """New rows and markers for removed keys. The key's names travel in the schema, for readers."""
+    changes = rows.withColumn("_removed", F.lit(False))
+    if removed is not None:
+        markers = removed.select(*key).withColumn("_removed", F.lit(True))
+        changes = changes.unionByName(markers, allowMissingColumns=True)
+    return changes.select("*", F.lit(order).alias("_order", metadata={"key": list(key)}))
+
+
+def _upserted(changes: DataFrame) -> DataFrame:
+    return changes.where("NOT _removed").drop("_removed")
 
 
 def _apply_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """Keep each stored or upserted row unless a later upsert mentions its key."""
-    key = changes.schema["_order"].metadata["key"]
-    stored = rows.withColumn("_order", F.lit(0))
-    upserted = changes.where(~F.col("_removed")).drop("_removed")
-    later = changes.select([F.col(name).alias(f"_later_{name}") for name in [*key, "_order"]])
-    superseded = reduce(
-        and_,
-        [F.col(name).eqNullSafe(F.col(f"_later_{name}")) for name in key],
-        F.col("_order") < F.col("_later__order"),
+    renamed = {name: f"_changed_{name}" for name in changes.schema["_order"].metadata["key"]}
+    # With one row per key on this side, the join stays linear however many rows a key has.
+    newest = changes.groupBy(*renamed).agg(F.max("_order").alias("_newest"))
+    superseded = all_same(renamed) & F.expr("_order < _newest")
+    return (
+        rows.withColumn("_order", F.lit(0))
+        .unionByName(_upserted(changes), allowMissingColumns=True)
+        .join(newest.withColumnsRenamed(renamed), superseded, "left_anti")
+        .drop("_order")
     )
-    candidates = stored.unionByName(upserted, allowMissingColumns=True)
-    return candidates.join(later, superseded, "left_anti").drop("_order")

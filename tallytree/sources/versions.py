@@ -3,11 +3,12 @@
 Spark cannot replace a Parquet folder in one step: it deletes first and writes afterwards. So every
 write here goes to a new numbered subfolder and counts only once Spark has put its ``_SUCCESS`` file
 there. A stopped job leaves the earlier state intact, and readers never see half a write. One writer
-at a time is assumed, and superseded versions are left to the storage's retention rules.
+at a time is assumed, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from tallytree.errors import InputError
 from tallytree.sources.filesystem import FileSystem
 
+logger = logging.getLogger(__name__)
+
 _TAG = re.compile(r"[\w.-]+")
 _NAME = re.compile(rf"v(?P<number>\d+)-(?P<kind>[a-z]+)(?:-(?P<tag>{_TAG.pattern}))?")
 
@@ -38,39 +41,53 @@ class VersionedFolder:
         self.path = path.rstrip("/")
         self.files = FileSystem(spark, path)
 
+    def started(self) -> Iterator[Version]:
+        """All versions, complete or not, newest first."""
+        return self._matching("v[0-9]*")
+
     def finished(self) -> Iterator[Version]:
         """The complete versions, newest first."""
-        return filter(self._is_finished, self._started())
+        return filter(self._is_finished, self.started())
+
+    def latest(self) -> Version | None:
+        """The newest complete version, if there is any."""
+        return next(self.finished(), None)
 
-    def has(self, tag: str) -> bool:
-        """Whether a write with this tag was ever completed."""
-        return any(v.tag == tag and self._is_finished(v) for v in self._started())
+    def find(self, tag: str | None) -> Version | None:
+        """The complete version that was written with this tag, if there is one."""
+        if tag is None:
+            return None
+        tagged = (each for each in self._matching(f"v[0-9]*{_suffix(tag)}") if each.tag == tag)
+        return next(filter(self._is_finished, tagged), None)
 
     def write(self, writer: DataFrameWriter, kind: str, tag: str | None = None) -> Version:
         """Run ``writer`` into the folder of the next version."""
-        if tag is not None and not _TAG.fullmatch(tag):
-            raise InputError(f"tag {tag!r} may hold only letters, digits, '_', '.' and '-'")
-        started = self._started()
-        if not started and self._holds_plain_data():
+        number = next((version.number for version in self.started()), 0) + 1
+        if number == 1 and self._holds_plain_data():
             raise InputError(
                 f"{self.path} holds data that cannot be changed safely in place; "
                 "write to a new folder and give this data as its seed"
             )
-        number = started[0].number + 1 if started else 1
-        folder = f"{self.path}/v{number:06d}-{kind}" + (f"-{tag}" if tag else "")
+        folder = f"{self.path}/v{number:09d}-{kind}{_suffix(tag)}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+        logger.info("wrote %s", folder)
         return Version(folder, number, kind, tag)
 
-    def _started(self) -> list[Version]:
-        versions = [
-            Version(path, int(name["number"]), name["kind"], name["tag"])
-            for path in self.files.glob(f"{self.path}/v[0-9]*")
-            if (name := _NAME.fullmatch(path.rpartition("/")[2]))
-        ]
-        return sorted(versions, key=lambda version: version.number, reverse=True)
+    def _matching(self, pattern: str) -> Iterator[Version]:
+        for path in self.files.glob(f"{self.path}/{pattern}"):
+            if name := _NAME.fullmatch(path.rpartition("/")[2]):
+                yield Version(path, int(name["number"]), name["kind"], name["tag"])
 
     def _is_finished(self, version: Version) -> bool:
         return self.files.exists(f"{version.path}/_SUCCESS")
 
     def _holds_plain_data(self) -> bool:
-        return self.files.is_file(self.path) or bool(self.files.glob(f"{self.path}/[!._]*"))
+        return self.files.is_file(self.path) or self.files.has_match(f"{self.path}/[!._]*")
+
+
+def _suffix(tag: str | None) -> str:
+    if tag is None:
+        return ""
+    if not _TAG.fullmatch(tag):
+        raise InputError(f"tag {tag!r} may hold only letters, digits, '_', '.' and '-'")
+    return f"-{tag}"

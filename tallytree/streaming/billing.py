@@ -48,7 +48,11 @@ class DashboardTotals(StreamJob):
 
 
 class DistinctCharges(StreamJob):
-    """Appends each charge to the table ``charges`` when it is first delivered, and never again."""
+    """Appends each charge to the table ``charges`` when it is first delivered, and never again.
+
+    A repeat is dropped however late it comes. For each charge to keep its earliest ``ingest_date``,
+    days must arrive in order.
+    """
 
     SCHEMA = BILLING
 
@@ -57,15 +61,7 @@ class DistinctCharges(StreamJob):
         self.charges = self.table("charges")
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        new = charges.first_deliveries(batch)
-        if self.charges.exists():
-            # A repeat has its original's usage time, so older row groups need not be read.
-            oldest = batch.select(F.min(usage_date())).first()[0]
-            if oldest is None:
-                return
-            seen = self.charges.read().where(F.col("usage_start_time") >= timestamp(oldest))
-            new = new.join(seen.select("fingerprint"), "fingerprint", "left_anti").select(new.columns)
-        self.charges.append(new, tag)
+        self.charges.append(charges.first_deliveries(batch, self._possible_originals(batch)), tag)
 
     def result(self) -> DataFrame:
         return self.charges.read().select(
@@ -79,6 +75,13 @@ class DistinctCharges(StreamJob):
             "ingest_date",
         )
 
+    def _possible_originals(self, batch: DataFrame) -> DataFrame | None:
+        """A repeat has its original's usage time, so older row groups need not be read."""
+        oldest = batch.select(F.min(usage_date())).first()[0] if self.charges.exists() else None
+        if oldest is None:
+            return None
+        return self.charges.read().where(F.col("usage_start_time") >= timestamp(oldest))
+
 
 class SlidingCost(StreamJob):
     """Keeps each organization's spend per sliding day in ``windows``, and late rows in ``late``.
@@ -105,10 +108,14 @@ class SlidingCost(StreamJob):
         }
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        # The state store moves on only if the batch is computed, even when its write is skipped.
-        self.windows.upsert(materialize(batch), [*_WINDOW, "clock"], tag=tag)
+        if self.windows.has(tag):
+            # The state store moves on only if a replayed batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.windows.upsert(batch, [*_WINDOW, "clock"], tag=tag)
 
     def result(self) -> DataFrame:
+        # A window has several rows only if some of its usage was billed in advance.
         return as_doubles(self.windows.read().groupBy(*_WINDOW).agg(*add_up("row_count", "cost")))
 
     def _window_totals(self, on_time: DataFrame) -> DataFrame:

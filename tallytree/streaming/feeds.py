@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from tallytree.errors import InputError
 from tallytree.sources.filesystem import FileSystem
 from tallytree.sources.scratch import new_folder, scratch_scope
 from tallytree.streaming.job import StreamJob
@@ -14,40 +15,51 @@ from tallytree.streaming.job import StreamJob
 def watch_folder(
     job: StreamJob, inbox: str, every: str | None = None, files_per_batch: int | None = None
 ) -> None:
-    """Run ``job`` on the Parquet files that arrive in ``inbox``, oldest first."""
+    """Run ``job`` on the Parquet files that arrive in ``inbox``, oldest first.
+
+    It polls at the interval ``every``, or else stops once it has caught up. A later run resumes
+    from the job's checkpoint.
+    """
+    if not FileSystem(job.spark, inbox).has_match(inbox):
+        raise InputError(f"inbox not found: {inbox}")
     reader = job.spark.readStream.schema(job.SCHEMA)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     job.run(reader.parquet(inbox), every)
 
 
-def replay(job: StreamJob, rows: DataFrame, order: str, batches: int = 3) -> DataFrame:
+def replay(
+    job: StreamJob, rows: DataFrame, by: str, in_order: bool = True, batches: int = 3
+) -> DataFrame:
     """Run a new ``job`` over stored history, and return its result.
 
-    The rows arrive in up to ``batches`` deliveries of about equal size, in the order of a date or
-    number column. Rows with the same value of it arrive together, in as many files as they need.
+    The rows arrive as files in up to ``batches`` deliveries of about equal size, and the job is
+    restarted for each. Rows with the same value of the date or number column ``by`` arrive
+    together, in the order of that column unless ``in_order`` is false.
     """
     spark = job.spark
-    is_date = isinstance(rows.schema[order].dataType, DateType)
-    position = F.unix_date(order) if is_date else F.col(order)
-    fractions = [step / batches for step in range(1, batches + 1)]
-    bounds = rows.select(F.percentile_approx(position, fractions, 100)).first()[0] or []
-    delivery = sum(((position > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
+    delivery = _slice_of(rows, by, batches) if in_order else F.pmod(F.hash(by), F.lit(batches))
     rows = rows.select(*job.SCHEMA.names, delivery.alias("delivery"))
 
     with scratch_scope(spark):
         pending, inbox = new_folder(spark), new_folder(spark)
-        if bounds:
-            rows.write.partitionBy("delivery").parquet(pending)
-        else:
-            rows.drop("delivery").write.parquet(f"{pending}/delivery=0")
         files = FileSystem(spark, inbox)
+        rows.write.partitionBy("delivery").parquet(pending)
+        if not files.has_match(f"{pending}/delivery=*"):
+            # A job needs one batch, even an empty one, to create its tables.
+            rows.drop("delivery").write.parquet(f"{pending}/delivery=0")
         files.make_folder(inbox)
-        for folder in sorted(files.glob(f"{pending}/delivery=*"), key=_delivery_number):
-            files.move(folder, f"{inbox}/delivery={_delivery_number(folder)}")
-            job.run(spark.readStream.schema(rows.schema).parquet(inbox))
+        for name in (f"delivery={number}" for number in range(batches)):
+            if files.exists(f"{pending}/{name}"):
+                files.move(f"{pending}/{name}", f"{inbox}/{name}")
+                job.run(spark.readStream.schema(rows.schema).parquet(inbox))
     return job.result()
 
 
-def _delivery_number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _slice_of(rows: DataFrame, column: str, slices: int) -> Column:
+    """Into which of some slices of about equal size, counted from 0, a row's value falls."""
+    is_date = isinstance(rows.schema[column].dataType, DateType)
+    position = F.unix_date(column) if is_date else F.col(column)
+    fractions = [step / slices for step in range(1, slices + 1)]
+    bounds = rows.select(F.percentile_approx(position, fractions, 100)).first()[0] or []
+    return sum(((position > bound).cast("int") for bound in bounds[:-1]), F.lit(0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytree.operators import hierarchy, history, replies
@@ -16,8 +16,8 @@ STREAM_USER = "stream"
 class ProjectMoves(StreamJob):
     """Keeps the changes of each project's place in the table ``moves``.
 
-    A late reply can add, alter or remove moves, so all ``sightings`` are kept, and the moves of the
-    projects in a batch are worked out afresh.
+    A late reply can add, alter or remove moves. So all ``sightings`` are kept, and a project's
+    moves are worked out afresh from its earliest new reply on.
     """
 
     SCHEMA = REPLIES
@@ -28,12 +28,10 @@ class ProjectMoves(StreamJob):
         self.sightings = self.table("sightings")
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        new = materialize(replies.sightings(batch).distinct())
-        projects = new.select("projectid").distinct()
-        known = self.sightings.read(like=new).join(projects, "projectid", "left_semi")
-        moves = history.project_moves(new.unionByName(known))
-        self.moves.upsert(moves, ["projectid"], removed=projects, tag=tag)
-        self.sightings.append(new, tag)
+        arrived = self.sightings.append(replies.sightings(batch), tag)
+        nearby = materialize(history.affected_sightings(self.sightings.read(), arrived))
+        moves = history.project_moves(nearby)
+        self.moves.upsert(moves, ["response_id"], removed=nearby.where("affected"), tag=tag)
 
     def result(self) -> DataFrame:
         return self.moves.read()
@@ -42,7 +40,8 @@ class ProjectMoves(StreamJob):
 class HierarchyRefresh(StreamJob):
     """Upserts each project's latest good reply into ``hierarchy``; the bad ones go to ``errors``.
 
-    The table ``applied`` records which reply each project's row came from.
+    A row made from a reply is stamped with that reply's time and keeps its ``response_id``, which
+    is how an older reply is told from a newer one later on.
     """
 
     SCHEMA = REPLIES
@@ -50,33 +49,31 @@ class HierarchyRefresh(StreamJob):
     def __init__(self, spark: SparkSession, path: str, nodes: DataFrame, stored: DataFrame):
         super().__init__(spark, path)
         self.nodes = nodes
-        self.hierarchy = self.table("hierarchy", stored)
+        seed = stored.withColumn("response_id", F.lit(None).cast("bigint"))
+        self.hierarchy = self.table("hierarchy", seed)
         self.errors = self.table("errors")
-        self.applied = self.table("applied")
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        distinct = batch.distinct()
-        lookups = materialize(replies.resolve(distinct, self.nodes))
+        lookups = materialize(replies.resolve(batch, self.nodes))
         failed = lookups.where(F.col("error").isNotNull()).select("response_id", "error")
-        self.errors.append(distinct.join(failed, "response_id"), tag)
-
-        newest = self._not_yet_superseded(replies.latest(lookups.where(F.col("error").isNull())))
-        stamp = [F.lit(STREAM_USER).alias("create_user"), F.col("fetched_at").alias("create_timestamp")]
-        self.hierarchy.upsert(hierarchy.to_rows(newest, *stamp), ["projectid"], tag=tag)
-        self.applied.upsert(newest.select("projectid", _position()), ["projectid"], tag=tag)
-
-    def result(self) -> DataFrame:
-        return hierarchy.flatten(self.hierarchy.read())
-
-    def _not_yet_superseded(self, lookups: DataFrame) -> DataFrame:
-        if not self.applied.exists():
-            return lookups
-        applied = self.applied.read().toDF("applied_project", "applied")
-        superseded = (F.col("projectid") == F.col("applied_project")) & (
-            _position() <= F.col("applied")
+        self.errors.append(batch.join(failed, "response_id").distinct(), tag)
+
+        newest = replies.latest(lookups.where(F.col("error").isNull()))
+        rows = hierarchy.to_rows(
+            self._newer_than_stored(newest),
+            F.lit(STREAM_USER).alias("create_user"),
+            F.col("fetched_at").alias("create_timestamp"),
+            F.col("response_id"),
         )
-        return lookups.join(applied, superseded, "left_anti")
+        self.hierarchy.upsert(rows, ["projectid"], tag=tag)
 
+    def result(self) -> DataFrame:
+        return hierarchy.flatten(self.hierarchy.read().drop("response_id"))
 
-def _position() -> Column:
-    return F.struct("fetched_at", "response_id").alias("reply")
+    def _newer_than_stored(self, lookups: DataFrame) -> DataFrame:
+        applied = self.hierarchy.read().where(F.col("response_id").isNotNull())
+        superseded = F.expr(
+            """new.projectid = old.projectid
+            AND (new.fetched_at, new.response_id) <= (old.create_timestamp, old.response_id)"""
+        )
+        return lookups.alias("new").join(applied.alias("old"), superseded, "left_anti")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import ClassVar
@@ -13,12 +14,15 @@ from pyspark.sql.types import StructType
 from tallytree.sources.scratch import scratch_scope
 from tallytree.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoints under one folder.
 
-    After a stop, Spark hands the last batch over again. Every write is tagged with its batch and
-    so happens once, and a table that a batch both reads and changes is always written last.
+    After a stop, Spark hands the last batch over again. Every write is tagged with its batch and so
+    happens once. A batch that makes several writes must therefore give the same later ones whether
+    or not the earlier ones were made before the stop.
     """
 
     SCHEMA: ClassVar[StructType]
@@ -37,6 +41,7 @@ class StreamJob(ABC):
         """What the job has found so far. It needs at least one batch to have been processed."""
 
     def table(self, name: str, seed: DataFrame | None = None) -> Table:
+        """One of the job's stored tables."""
         return Table(self.spark, f"{self.path}/{name}", seed)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -62,12 +67,15 @@ class StreamJob(ABC):
                 query.stop()
 
 
-def for_each_batch(stream: DataFrame, process: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, process: Callable[[DataFrame, str], object]
+) -> DataStreamWriter:
     """Call ``process`` with every batch and a tag that stays the same if the batch is replayed."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The query id is kept in the checkpoint. It tells apart streams that write to one table.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        logger.info("processing batch %d of stream %s", batch_id, query_id)
         with scratch_scope(batch.sparkSession):
             process(batch, f"{query_id}.{batch_id}")
 

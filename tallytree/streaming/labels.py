@@ -21,16 +21,15 @@ class LabelUpdates(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, resources: DataFrame):
         super().__init__(spark, path)
-        never_requested = F.lit(None).cast("map<string,bigint>")
-        self.resources = self.table("resources", resources.withColumn("label_rows", never_requested))
+        seed = resources.withColumn("label_rows", F.lit(None).cast("map<string,bigint>"))
+        self.resources = self.table("resources", seed)
         self.errors = self.table("errors")
 
     def process(self, batch: DataFrame, tag: str) -> None:
         requests = materialize(label_requests.check(batch))
-        named = materialize(label_merge.named_resources(self.resources.read(), requests))
+        updated = label_merge.apply_in_any_order(self.resources.read(), requests)
+        named = self.resources.upsert(updated, label_merge.RESOURCE, tag=tag)
         self.errors.append(label_merge.failed_requests(named, requests), tag)
-        updated = label_merge.apply_in_any_order(named, requests)
-        self.resources.upsert(updated, label_merge.RESOURCE, tag=tag)
 
     def result(self) -> DataFrame:
         row_no = F.col("label_rows")[F.col("label_key")].alias("row_no")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tallytree.operators import members
 from tallytree.operators.members import CELL_ADDRESS, OFFERS, CellColumn
 from tallytree.schemas import MEMBER_SCORES
-from tallytree.sources.scratch import materialize
 from tallytree.streaming.job import StreamJob
 
 
@@ -26,12 +25,13 @@ class MemberDocuments(StreamJob):
         self.members = self.table("members")
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        changed = materialize(members.gather(batch))
+        arrived = members.gather(batch)
         if self.members.exists():
-            changed = members.catch_up(changed, self.members.read().join(changed, "id_no", "left_semi"))
+            ids = batch.select("id_no").distinct()
+            arrived = members.catch_up(arrived, self.members.read().join(ids, "id_no", "left_semi"))
+        changed = self.members.upsert(arrived, ["id_no"], tag=tag)
         cells = members.to_cells(members.documents(changed), self.column)
         self.cells.upsert(cells, CELL_ADDRESS, tag=tag)
-        self.members.upsert(changed, ["id_no"], tag=tag)
 
     def result(self) -> DataFrame:
         documents = members.from_cells(self.cells.read(), self.column)

@@ -59,7 +59,7 @@ def test_files_of_an_unfinished_write_are_never_read_and_its_tag_is_not_spent(ta
     table.create(pairs(("a", 1)))
     unfinished = pairs(("half", 0)).write
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unfinished.parquet(f"{table.path}/v000002-append-batch")
+    unfinished.parquet(f"{table.path}/v000000002-append-batch")
     assert reopened(table) == bag([("a", 1)])
     table.append(pairs(("b", 2)), "batch")
     assert reopened(table) == bag([("a", 1), ("b", 2)])
