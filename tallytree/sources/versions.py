@@ -76,7 +76,8 @@ class VersionedFolder:
     def _matching(self, pattern: str) -> Iterator[Version]:
         for path in self.files.glob(f"{self.path}/{pattern}"):
             if name := _NAME.fullmatch(path.rpartition("/")[2]):
-                yield Version(path, int(name["number"]), name["kind"], name["tag"])
+                folder = f"{self.path}/{name.group()}"
+                yield Version(folder, int(name["number"]), name["kind"], name["tag"])
 
     def _is_finished(self, version: Version) -> bool:
         return self.files.exists(f"{version.path}/_SUCCESS")

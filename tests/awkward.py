@@ -21,9 +21,11 @@ from tallytree.schemas import CELLS, LEGACY_SHEET_CELLS, RESOURCES, SHEET_CELLS,
 PROJECTS = [f"p{number}" for number in range(14)] + ["P1", "", "p|é", 'p"\\']
 FOLDERS = [str(number) for number in (21, 210, 121, *range(30, 44))]
 ORGANIZATIONS = ["10", "110", "11"]
-NAMES = [None, "", "Retail", "retail", "Kim's team", 'a"b\\c', "x/y", "}, {", "É", "\U0001f333", "～", "\x1f\n"]
+NAMES = [None, "", "Retail", "retail", "Kim's team", 'a"b\\c', "x/y", "}, {"]
+NAMES += ["É", "\U0001f333", "～", "\x1f\n"]
 MODELS = [None, "", "a", "A", "b", 'q"', "～", "\U0001f333", "\t"]
-SCORES = [None, "", "0", "0.0", "0.5", "0.50", "0.9", "10", "9", "1.", ".5", "-1", "7.5E-4", "NaN", "0.5\n", "\x01\\"]
+SCORES = [None, "", "0", "0.0", "0.5", "0.50", "0.9", "10", "9"]
+SCORES += ["1.", ".5", "-1", "7.5E-4", "NaN", "0.5\n", "\x01\\"]
 TYPES = ["project", "compute engine", "storage", "bigtable", "bigquery", "bigquery"]
 KINDS = ["project", "instance", "bucket", "kv_instance", "dataset", "table", "queue"]
 LABEL_KEYS = ["env", "Env", "team", "É", "é", ""]
@@ -56,7 +58,7 @@ class Awkward(random.Random):
             "cloud_resources": self.resources(),
             "label_sheet": [{"row_no": n, **self.request()} for n in self.sample(range(9999), 900)],
             "label_uploads": [self.upload(n) for n in self.sample(range(99), 40)],
-            "member_scores": self.with_copies([self.score(n) for n in self.sample(range(9999), 700)]),
+            "member_scores": self.with_copies(list(map(self.score, self.sample(range(9999), 700)))),
             "member_cells": self.cells(),
         }
 
@@ -109,11 +111,18 @@ class Awkward(random.Random):
             "usage_start_time": start,
             "usage_end_time": start + timedelta(hours=self.choice([1, 1, 1, 24, 0, -30, 60])),
             "project": self.maybe(
-                {"id": project, "name": self.maybe("n"), "ancestry_numbers": self.choice(paths_of[project])},
+                {
+                    "id": project,
+                    "name": self.maybe("n"),
+                    "ancestry_numbers": self.choice(paths_of[project]),
+                },
                 0.03,
             ),
             "labels": self.several(
-                lambda: {"key": self.maybe(self.choice(LABEL_KEYS)), "value": self.maybe(self.choice("x "))},
+                lambda: {
+                    "key": self.maybe(self.choice(LABEL_KEYS)),
+                    "value": self.maybe(self.choice("x ")),
+                },
                 3,
             ),
             "system_labels": self.choice([None, []]),
@@ -121,7 +130,7 @@ class Awkward(random.Random):
             "cost": self.amount(),
             "currency": self.choice(["USD", "USD", "USD", "JPY"]),
             "currency_conversion_rate": self.choice([1.0] * 12 + [110.5] * 12 + [None, 0.0, -1.0]),
-            "usage": self.maybe({"amount": self.maybe(3.0)}),
+            "usage": self.maybe({"amount": self.maybe(3.0), "amount_in_pricing_units": start.hour}),
             "credits": self.several(
                 lambda: {
                     "name": self.choice(["promo", "promo", "", " Gross", None]),
@@ -135,7 +144,8 @@ class Awkward(random.Random):
         }
 
     def nodes(self) -> list[dict]:
-        parents = {"10": None, "110": None, "11": "10", "70": "71", "71": "72", "72": "70", "73": "73"}
+        parents = {"10": None, "110": None, "11": "10"}
+        parents |= {"70": "71", "71": "72", "72": "70", "73": "73"}
         parents |= {"69": "71", "68": "69", "74": "absent", "75": None}
         for index, folder in enumerate(FOLDERS):
             parents[folder] = self.choice([*ORGANIZATIONS, "75", *FOLDERS[:index][-2:] * 5])
@@ -156,12 +166,23 @@ class Awkward(random.Random):
     def reply(self, response_id: int) -> dict:
         project = self.choice(PROJECTS)
         entries = [{"type": "project", "id": project}]
-        entries += [{"type": "folder", "id": self.maybe(id, 0.04)} for id in self.sample(FOLDERS[:7], self.randint(0, 2))]
-        entries += [{"id": id, "type": "organization"} for id in ORGANIZATIONS[: self.randint(0, 2)]]
-        listed = [self.maybe({"resourceId": self.maybe(entry, 0.04), "etag": 1}, 0.04) for entry in entries]
-        body = self.choice([{"ancestor": listed}] * 9 + [{"ancestor": []}, {"error": {"code": 403}}])
+        folders = self.sample(FOLDERS[:7], self.randint(0, 2))
+        entries += [{"type": "folder", "id": self.maybe(folder, 0.04)} for folder in folders]
+        organizations = ORGANIZATIONS[: self.randint(0, 2)]
+        entries += [{"id": organization, "type": "organization"} for organization in organizations]
+        listed = [
+            self.maybe({"resourceId": self.maybe(entry, 0.04), "etag": 1}, 0.04)
+            for entry in entries
+        ]
+        unusable = [{"ancestor": []}, {"error": {"code": 403}}]
+        body = self.choice([{"ancestor": listed}] * 9 + unusable)
         text = self.damaged(json.dumps(body, indent=self.choice([None, 2])))
-        return {"response_id": response_id, "projectid": project, "fetched_at": self.time(), "body": text}
+        return {
+            "response_id": response_id,
+            "projectid": project,
+            "fetched_at": self.time(),
+            "body": text,
+        }
 
     def folder(self, levels: list) -> dict:
         return {"folder_name": self.choice(NAMES), "folder_level": self.choice(levels)}
@@ -181,7 +202,12 @@ class Awkward(random.Random):
             "project": self.maybe(self.choice(PROJECTS)),
             "organization": self.choice(NAMES),
             "folder_hierarchy": self.several(lambda: self.folder(levels), 3),
-            "extra": {"tries": self.choice([1, 2.5]), "cached": True, "grid": [[1, None], [2]], "no": None},
+            "extra": {
+                "tries": self.choice([1, 2.5]),
+                "cached": True,
+                "grid": [[1, None], [2]],
+                "no": None,
+            },
         }
         kept = dict(self.sample(list(fields.items()), self.randint(2, 4)))
         return self.damaged(json.dumps(kept, ensure_ascii=self.random() < 0.5))
@@ -194,7 +220,7 @@ class Awkward(random.Random):
         choices = (KINDS, PROJECTS[:4], ["r1", "r2", ""], ["t1", "", ""], ["z1", "", ""])
         identities = {tuple(map(self.choice, choices)) for _ in range(110)}
         identities |= {("project", project, "", "", "") for project in PROJECTS[1:]}
-        return [dict(zip(RESOURCES.names, (*identity, self.labels()))) for identity in sorted(identities)]
+        return [dict(zip(RESOURCES.names, (*each, self.labels()))) for each in sorted(identities)]
 
     def labels(self) -> list[tuple] | None:
         keys = self.sample(LABEL_KEYS, self.randint(0, 4))
@@ -231,13 +257,17 @@ class Awkward(random.Random):
 
     def score(self, seq: int) -> dict:
         member = self.choice([None, "", "é", *(f"m{n}" for n in range(self.choice([3, 60])))])
-        return {"seq": seq, "id_no": member, "modelcode": self.choice(MODELS), "r_bb": self.choice(SCORES)}
+        model, value = self.choice(MODELS), self.choice(SCORES)
+        return {"seq": seq, "id_no": member, "modelcode": model, "r_bb": value}
 
     def cells(self) -> list[dict]:
-        cells = [(b"\xff", b"profile", b"category", b"\x00\xfe"), (b"m1", b"offers", b"channel", b"{}")]
+        cells = [(b"\xff", b"profile", b"category", b"\x00\xfe")]
+        cells.append((b"m1", b"offers", b"channel", b"{}"))
         cells.append((b"m0", b"offers", b"category", b'{"a":"\xff"}'))
         for member in ["", "é", "left", *(f"m{n}" for n in range(1, 45))]:
-            pairs = [(self.choice(MODELS[1:]), self.choice(SCORES)) for _ in range(self.randint(0, 5))]
+            size = self.randint(0, 5)
+            pairs = [(self.choice(MODELS[1:]), self.choice(SCORES)) for _ in range(size)]
             text = "{" + ", ".join(f"{json.dumps(k)}: {json.dumps(v)}" for k, v in pairs) + "}"
-            cells.append((member.encode(), b"offers", b"category", (self.damaged(text) or "").encode()))
+            value = self.damaged(text) or ""
+            cells.append((member.encode(), b"offers", b"category", value.encode()))
         return [dict(zip(CELLS.names, cell)) for cell in cells]

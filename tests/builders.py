@@ -73,12 +73,18 @@ def bag(rows: DataFrame | Iterable[tuple], *columns: str) -> Counter:
 def exported_lines(path: Path) -> list[str]:
     """The lines of the latest export under ``path``, its files taken in name order."""
     latest = max(path.glob("v*"))
-    return [line for part in sorted(latest.glob("part-*")) for line in part.read_text().splitlines()]
+    parts = sorted(latest.glob("part-*"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
-def final_plan(rows: DataFrame) -> str:
-    """Run a query and return the physical plan that adaptive execution ended with."""
-    rows.collect()
+def physical_plan(rows: DataFrame) -> str:
+    """The plan of a query; once it has been collected, the one that it ended with."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    rows.collect()
+    return physical_plan(rows)

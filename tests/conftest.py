@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,19 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# The tests run thousands of tiny jobs, whose time goes into checksum files, job history and
+# compiling code that was compiled before. None of these settings affects a plan or a result.
+LESS_BOOKKEEPING = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+}
+
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -34,6 +48,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the session's zone, so the tests use one with summer time.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            **LESS_BOOKKEEPING,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -61,6 +76,25 @@ def no_broadcast(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def side_by_side(request):
+    """Call a function with the parameters of every selected case of this test, in threads.
+
+    On small data Spark spends its time planning, on one core. The first case therefore runs them
+    all, and each case then passes or fails by its own outcome.
+    """
+
+    def run(check) -> None:
+        if _OUTCOME not in request.node.stash:
+            with ThreadPoolExecutor(min(os.cpu_count(), 8)) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        case.stash[_OUTCOME] = pool.submit(check, **case.callspec.params)
+        request.node.stash[_OUTCOME].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

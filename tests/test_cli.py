@@ -47,7 +47,8 @@ def test_the_nightly_run_feeds_on_an_id_file(run, stored, small_dir, id_file):
         " --seed @project_hierarchy --errors ./errors --output ./totals"
         " --user refresh --time 2019-09-01T02:00+02:00"
     )
-    assert_matches_sql(hierarchy.flatten(stored("hierarchy")), hierarchy_sql.HIERARCHY_REFRESH, small_dir)
+    refreshed = hierarchy.flatten(stored("hierarchy"))
+    assert_matches_sql(refreshed, hierarchy_sql.HIERARCHY_REFRESH, small_dir)
     assert_matches_sql(stored("totals"), dashboard_sql.DASHBOARD_AFTER_REFRESH, small_dir)
 
 
@@ -65,7 +66,10 @@ def test_hierarchy_commands_work_on_each_others_output(run, stored, id_file):
     run("load-lookups --input ./saved --target ./hierarchy --skipped ./skipped")
     run("load-json --input ./saved --output ./loaded")
     assert stored("hierarchy").count() == remaining + stored("loaded").count()
-    run("refresh-from-replies --replies @ancestry_responses --nodes @org_nodes --target ./hierarchy --errors ./errors")
+    run(
+        "refresh-from-replies --replies @ancestry_responses --nodes @org_nodes"
+        " --target ./hierarchy --errors ./errors"
+    )
     assert stored("hierarchy").groupBy("projectid").count().where("count > 1").isEmpty()
 
 
@@ -99,22 +103,31 @@ def test_labels_are_updated_from_a_csv_sheet(spark, run, stored, small_dir, tmp_
     assert_matches_sql(label_merge.flatten(stored("resources")), labels_sql.LABEL_UPDATE, small_dir)
 
 
-@pytest.mark.parametrize(("setting", "rows"), [("", 2), ("--header", 1), ("--header ' yes'", 1), ("--header N", 2)])
+@pytest.mark.parametrize(
+    ("setting", "rows"), [("", 2), ("--header", 1), ("--header ' yes'", 1), ("--header N", 2)]
+)
 def test_the_header_setting(run, tmp_path, setting, rows):
-    (tmp_path / "old.csv").write_text("projectid,resource,resourceid,label,zone\np,project,p,a:b,\n")
+    header = "projectid,resource,resourceid,label,zone"
+    (tmp_path / "old.csv").write_text(f"{header}\np,project,p,a:b,\n")
     run(f"validate-labels --legacy-sheet ./old.csv --report ./report {setting}")
     assert exported_lines(tmp_path / "report")[0].endswith(f": {rows}")
 
 
-@pytest.mark.parametrize(("sheet", "message"), [("", "no label sheet"), ("--sheet ./x.csv", "not found")])
+@pytest.mark.parametrize(
+    ("sheet", "message"), [("", "no label sheet"), ("--sheet ./x.csv", "not found")]
+)
 def test_a_missing_sheet_ends_with_a_message(run, capsys, sheet, message):
     run(f"update-labels {sheet} --target ./t --report ./r --errors ./e", status=2)
     assert message in capsys.readouterr().err
 
 
 def test_members_are_loaded_from_a_query_file(run, stored, small_dir, tmp_path):
-    (tmp_path / "scores.sql").write_text("-- every score\nSELECT seq, id_no, modelCode, R_BB\nFROM log\n")
-    run("load-members --query ./scores.sql --view log=@member_scores --target ./cells --seed @member_cells")
+    query = "-- every score\nSELECT seq, id_no, modelCode, R_BB\nFROM log\n"
+    (tmp_path / "scores.sql").write_text(query)
+    run(
+        "load-members --query ./scores.sql --view log=@member_scores"
+        " --target ./cells --seed @member_cells"
+    )
     assert_matches_sql(members.as_hex(stored("cells")), members_sql.MEMBER_CELLS_LOAD, small_dir)
 
 
@@ -133,3 +146,37 @@ def test_a_named_query_takes_typed_parameters(run, stored, small_dir, capsys):
     run("list-queries")
     printed = capsys.readouterr()
     assert "not a valid day" in printed.err and "scan_ingest_day [day=2019-05-22]" in printed.out
+
+
+def test_arguments_can_be_kept_in_a_file_and_progress_goes_to_a_log(spark, tmp_path):
+    (tmp_path / "my sheet.csv").write_text("p,project,,,,,a:b\np,queue,,,,,a:b\n")
+    (tmp_path / "labels.args").write_text(
+        f"# the weekly sheet\n--sheet '{tmp_path}/my sheet.csv'\n--report {tmp_path}/report\n"
+    )
+    log = tmp_path / "run.log"
+    assert main(["--log-file", str(log), "validate-labels", f"@{tmp_path}/labels.args"], spark) == 0
+    assert "WARNING 1 of 2 label requests are invalid" in log.read_text()
+
+
+def test_sql_files_read_and_create_tables_of_the_catalog(spark, run, tmp_path, capsys):
+    (tmp_path / "types.sql").write_text("SELECT DISTINCT node_type FROM n WHERE node_type <> :skip")
+    run("show @org_nodes --save-as tree_copy")
+    run("sql ./types.sql --view n=table:tree_copy --set skip=project --save-as node_types")
+    assert sorted(spark.table("node_types").collect()) == [("folder",), ("organization",)]
+    run("show @org_nodes --save-as node_types", status=2)
+    run("show table:absent", status=2)
+    assert "no table named absent" in capsys.readouterr().err
+
+
+def test_consolidating_names_the_folder_for_other_tools(spark, run, stored, capsys):
+    for _ in range(2):
+        run("build-paths --nodes @org_nodes --output ./paths")
+    run("consolidate ./paths")
+    folders = dict(line.split("\t") for line in capsys.readouterr().out.splitlines())
+    assert spark.read.parquet(folders["current"]).count() == stored("paths").count()
+    assert folders["superseded"] < folders["current"]
+
+
+def test_a_stream_without_its_inbox_ends_with_a_message(run, capsys):
+    run("stream-moves --inbox ./absent --output ./job", status=2)
+    assert "inbox not found" in capsys.readouterr().err

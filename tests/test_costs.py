@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 from tallytree import schemas
 from tallytree.errors import TableExistsError
 from tallytree.jobs import reporting
-from tallytree.operators import accounts, attribution, dashboard, dimensions, finance, totals, trends
+from tallytree.operators import (
+    accounts,
+    attribution,
+    dashboard,
+    dimensions,
+    finance,
+    totals,
+    trends,
+)
 from tallytree.sources.inputs import load
 from tallytree.sources.tables import Table
 from tests.builders import NOON, bag, billing, charge, frame, stored_row
@@ -34,8 +42,9 @@ def test_the_dashboard_has_a_gross_line_per_row_and_a_line_per_named_credit(spar
         charge(5.0, project="unknown", credits=[]),
         charge(3.0, project=None, credits=[(None, -1.0)]),
     )
-    stored = frame(spark, schemas.HIERARCHY, [stored_row("p", "org", "A"), stored_row("p", "org", "B")])
-    assert bag(dashboard.lines(rows, stored), "cost_metric_type", "cost", "credit_amount", "svp") == bag(
+    stored = frame(spark, schemas.HIERARCHY, [stored_row("p", "org", top) for top in "AB"])
+    lines = dashboard.lines(rows, stored)
+    assert bag(lines, "cost_metric_type", "cost", "credit_amount", "svp") == bag(
         [
             (" Gross", 10, 0, "B"),
             ("promo", 0, -2, "B"),
@@ -46,25 +55,30 @@ def test_the_dashboard_has_a_gross_line_per_row_and_a_line_per_named_credit(spar
     )
 
 
-def test_the_stored_dashboard_keeps_nested_columns_and_one_copy_after_a_rerun(spark, tmp_path, bill):
+def test_the_dashboard_keeps_nested_columns_and_one_copy_after_a_rerun(spark, tmp_path, bill):
     output = Table(spark, str(tmp_path))
     uncredited = bill.where(F.col("credits").isNull())
     for _ in range(2):
         reporting.build_dashboard(uncredited, frame(spark, schemas.HIERARCHY, []), output)
     kept = uncredited.drop("credits", "ingest_date")
-    assert sorted(map(repr, output.read().select(kept.columns).collect())) == sorted(map(repr, kept.collect()))
+    stored = output.read().select(kept.columns)
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, kept.collect()))
 
 
 def test_decimal_costs_and_other_level_names_are_accepted(spark):
-    rows = billing(spark, charge(0.1), charge(0.2)).withColumn("cost", F.col("cost").cast("decimal(12,2)"))
+    rows = billing(spark, charge(0.1), charge(0.2))
+    rows = rows.withColumn("cost", F.col("cost").cast("decimal(12,2)"))
     stored = frame(spark, schemas.HIERARCHY, [stored_row("p", "org", *"ABCDE")])
-    lines = dashboard.lines(schemas.require_schema(rows, schemas.BILLING, ""), stored, list("vwxyz"))
+    checked = schemas.require_schema(rows, schemas.BILLING, "billing")
+    lines = dashboard.lines(checked, stored, list("vwxyz"))
     assert bag(totals.by_group(lines, "z")) == bag([("E", 2, 0.3)])
 
 
 def test_a_name_update_changes_only_its_own_level_and_keeps_other_names(spark):
-    schema = "projectid string, organization_id string, folder_level_1_id string, organization_name string"
-    updates = frame(spark, schemas.NAME_UPDATES, [(1, 1, "7", "old"), (2, 1, "7", "new"), (3, 1, "7", None)])
+    columns = ("projectid", "organization_id", "folder_level_1_id", "organization_name")
+    schema = ", ".join(f"{column} string" for column in columns)
+    renames = [(1, 1, "7", "old"), (2, 1, "7", "new"), (3, 1, "7", None)]
+    updates = frame(spark, schemas.NAME_UPDATES, renames)
     named = dimensions.apply_names(frame(spark, schema, [("p", "7", "7", "kept")]), updates)
     assert bag(named, "organization_name", "folder_level_1_name") == bag([("kept", "new")])
 
@@ -79,7 +93,9 @@ def test_naming_by_own_path_equals_joining_the_long_dimension_at_every_level(bil
     assert bag(joined) == bag(attribution.by_own_path(costs, names, levels))
 
 
-def test_a_stopped_dimension_build_is_completed_and_a_finished_one_is_protected(spark, tmp_path, bill, names):
+def test_a_stopped_dimension_build_is_completed_and_a_finished_one_is_protected(
+    spark, tmp_path, bill, names
+):
     stopped = reporting.DimensionTables(spark, str(tmp_path))
     stopped.wide.replace(dimensions.wide_dimension(dimensions.path_costs(bill), names))
     output, no_billing = reporting.DimensionTables(spark, str(tmp_path)), bill.limit(0)
@@ -92,28 +108,34 @@ def test_a_stopped_dimension_build_is_completed_and_a_finished_one_is_protected(
     assert output.pivot.read().isEmpty()
 
 
-def test_exported_files_are_sorted_by_project_and_a_large_project_spans_several(spark, tmp_path, configure, bill, names):
+def test_exported_files_are_sorted_by_project_and_a_large_project_spans_several(
+    spark, tmp_path, configure, bill, names
+):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    long = dimensions.long_dimension(dimensions.wide_dimension(dimensions.path_costs(bill), names))
-    reporting.export_sorted_report(bill, long, Table(spark, str(tmp_path)))
-    parts = [pq.read_table(part)["projectid"].to_pylist() for part in sorted(tmp_path.glob("v*/part-*"))]
+    wide = dimensions.wide_dimension(dimensions.path_costs(bill), names)
+    report = reporting.export_sorted_report(bill, wide, Table(spark, str(tmp_path)))
+    files = sorted(tmp_path.glob("v*/part-*"))
+    parts = [pq.read_table(file)["projectid"].to_pylist() for file in files]
     projects = [project for part in parts for project in part]
-    assert projects == sorted(projects)
+    assert projects == sorted(projects) == [row.projectid for row in report.collect()]
     largest = max(set(projects), key=projects.count)
     assert sum(largest in part for part in parts) > 1
 
 
 def test_shared_cost_goes_to_projects_with_positive_cost_or_stays_unallocated(spark):
     costs = {None: 12.0, "a": 1.0, "b": 3.0, "refunded": -5.0}
-    rows = [charge(cost, project) for project, cost in costs.items()] + [charge(-7.0, None, currency="EUR")]
-    assert bag(finance.allocate_shared_cost(billing(spark, *rows)), "projectid", "allocated") == bag(
+    rows = [charge(cost, project) for project, cost in costs.items()]
+    rows.append(charge(-7.0, None, currency="EUR"))
+    allocation = finance.allocate_shared_cost(billing(spark, *rows))
+    assert bag(allocation, "projectid", "allocated") == bag(
         [("a", 3), ("b", 9), ("refunded", 0), (None, -7)]
     )
 
 
 def test_a_charge_is_spread_over_the_days_it_covers_and_midnight_ends_the_day(spark):
     evening = datetime(2019, 3, 9, 18)
-    rows = billing(spark, charge(30.0, start=evening, hours=30), charge(1.0, start=evening, hours=-40))
+    backwards = charge(1.0, start=evening, hours=-40)
+    rows = billing(spark, charge(30.0, start=evening, hours=30), backwards)
     assert bag(finance.prorate_by_day(rows), "usage_date", "row_count", "cost") == bag(
         [(date(2019, 3, 9), 2, 7), (date(2019, 3, 10), 1, 24)]
     )
@@ -126,9 +148,8 @@ def test_a_spike_must_strictly_exceed_three_medians_in_exact_arithmetic(spark):
         for project, last in {"level": 0.300003, "spiking": 0.300004}.items()
         for day, cost in enumerate([*history, last])
     ]
-    assert bag(trends.spikes(billing(spark, *rows)), "projectid", "baseline", "history_days") == bag(
-        [("spiking", 0.100001, 8)]
-    )
+    spikes = trends.spikes(billing(spark, *rows))
+    assert bag(spikes, "projectid", "baseline", "history_days") == bag([("spiking", 0.100001, 8)])
 
 
 @given(st.lists(st.tuples(st.integers(0, 60), st.integers(0, 60)), min_size=30, max_size=60))
@@ -139,4 +160,5 @@ def test_connected_components_agree_with_merging_sets(spark, edges):
         merged = groups[one] | groups[other]
         groups |= dict.fromkeys(merged, merged)
     roots = accounts.connected_components(frame(spark, "one int, other int", edges))
-    assert bag(roots) == bag((node, min(group)) for node, group in groups.items() if node != min(group))
+    least = {node: min(group) for node, group in groups.items()}
+    assert bag(roots) == bag((node, root) for node, root in least.items() if node != root)

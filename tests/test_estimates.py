@@ -28,7 +28,8 @@ def exact(data_dir, statement):
 
 
 def test_quantiles_are_real_costs_close_to_their_rank(spark, data_dir):
-    groups = exact(data_dir, "SELECT service.id, currency, list(cost ORDER BY cost) FROM billing GROUP BY ALL")
+    statement = "SELECT service.id, currency, list(cost ORDER BY cost) FROM billing GROUP BY ALL"
+    groups = exact(data_dir, statement)
     rows = billing_plans.approx_cost_quantiles(spark, data_dir).collect()
     assert len(rows) == len(groups)
     for row in rows:
@@ -58,19 +59,22 @@ def test_frequent_labels_are_all_found_and_rare_ones_left_out(spark, data_dir):
     counts = exact(
         data_dir,
         """SELECT pair.key, pair.value, count(DISTINCT row_id)
-        FROM (SELECT row_id, unnest(labels) AS pair FROM (SELECT *, row_number() OVER () AS row_id FROM billing))
+        FROM (SELECT row_id, unnest(labels) AS pair
+            FROM (SELECT *, row_number() OVER () AS row_id FROM billing))
         WHERE pair.key IS NOT NULL AND pair.value IS NOT NULL GROUP BY ALL""",
     )
     total = load(spark, data_dir, "billing").count()
     rows = billing_plans.approx_frequent_labels(spark, data_dir).collect()
-    assert {pair for pair, count in counts.items() if count >= 0.005 * total} <= {row[:2] for row in rows}
+    frequent = {pair for pair, count in counts.items() if count >= 0.005 * total}
+    assert frequent <= {row[:2] for row in rows}
     for key, value, estimate, total_rows in rows:
         assert total_rows == total and counts[key, value] >= 0.004 * total
         assert abs(estimate - counts[key, value]) <= 0.001 * total
 
 
 def test_model_overlaps_are_close_to_the_sets(spark, data_dir):
-    listed = exact(data_dir, f"WITH {MEMBERS} SELECT modelcode, list(id_no) FROM latest GROUP BY ALL")
+    statement = f"WITH {MEMBERS} SELECT modelcode, list(id_no) FROM latest GROUP BY ALL"
+    listed = exact(data_dir, statement)
     members = {model: set(ids) for (model,), ids in listed.items()}
     rows = member_plans.approx_model_overlap(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == list(combinations(sorted(members), 2))
@@ -86,7 +90,8 @@ def test_model_overlap_stays_accurate_once_the_sketches_are_full(spark):
         F.lit("1").alias("r_bb"),
     )
     row = sketches.model_overlap(scores).first()
-    assert (row.union_estimate, row.shared_estimate) == pytest.approx((500_000, 100_000), abs=25_000)
+    estimates = (row.union_estimate, row.shared_estimate)
+    assert estimates == pytest.approx((500_000, 100_000), abs=25_000)
 
 
 def test_the_audit_sample_has_real_rows_the_right_weights_and_no_bias(spark, data_dir):
@@ -96,8 +101,10 @@ def test_the_audit_sample_has_real_rows_the_right_weights_and_no_bias(spark, dat
         FROM billing GROUP BY ALL""",
     )
     rows = billing_plans.billing_audit_sample(spark, data_dir).collect()
-    assert bag(row[:1] for row in rows) == {key: min(len(charges), 20) for key, charges in accounts.items()}
-    assert bag(row[:6] for row in rows) <= bag(key + row for key, charges in accounts.items() for row in charges)
+    sizes = {account: min(len(charges), 20) for account, charges in accounts.items()}
+    assert bag(row[:1] for row in rows) == sizes
+    population = bag(account + row for account, charges in accounts.items() for row in charges)
+    assert bag(row[:6] for row in rows) <= population
     for row in rows:
         size = len(accounts[row[:1]])
         assert (row.account_rows, row.weight) == (size, size / min(size, 20))
@@ -106,7 +113,8 @@ def test_the_audit_sample_has_real_rows_the_right_weights_and_no_bias(spark, dat
         ranks = []
         for row in rows:
             values, value = ordered[row[:1]], row[column + 1]
-            ranks.append((bisect_left(values, value) + bisect_right(values, value)) / 2 / len(values))
+            middle = (bisect_left(values, value) + bisect_right(values, value)) / 2
+            ranks.append(middle / len(values))
         assert abs(mean(ranks) - 0.5) <= 1.5 / len(rows) ** 0.5
 
 
@@ -126,4 +134,5 @@ def test_copies_of_a_row_are_drawn_as_often_as_separate_rows(spark):
     copies = drawn.groupBy("group").agg(F.count_if(F.col("value") == 0).alias("copies"))
     # Drawing 9 of 90 rows, 30 of them copies, is hypergeometric.
     expected = (3, 9 * (1 / 3) * (2 / 3) * (81 / 89))
-    assert tuple(copies.agg(F.avg("copies"), F.variance("copies")).first()) == pytest.approx(expected, abs=0.15)
+    found = copies.agg(F.avg("copies"), F.variance("copies")).first()
+    assert tuple(found) == pytest.approx(expected, abs=0.15)

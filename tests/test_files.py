@@ -18,7 +18,8 @@ def test_a_project_list_ignores_blanks_spaces_and_repeats(spark, tmp_path):
 
 
 def test_sheet_cells_go_by_position_and_stay_text(spark, tmp_path):
-    (tmp_path / "sheet.csv").write_text('any,header\np,project,007,,, z ,"k:a,""b""",extra\n\n,,,,,,\nshort\n')
+    text = 'any,header\np,project,007,,, z ,"k:a,""b""",extra\n\n,,,,,,\nshort\n'
+    (tmp_path / "sheet.csv").write_text(text)
     rows = sheets.read_sheet(spark, str(tmp_path), header=True)
     assert bag(rows) == bag(
         [
@@ -46,7 +47,8 @@ def test_rows_keep_their_order_across_files_and_splits(spark, tmp_path, configur
 def test_the_older_layout_has_the_label_before_the_zone(spark, tmp_path):
     (tmp_path / "old.csv").write_bytes(b"\r\np,compute engine,1234567890123456789,env:dev,z1\r\n")
     rows = sheets.read_legacy_sheet(spark, str(tmp_path), header=True).drop("row_no")
-    assert bag(rows) == bag([("p", "compute engine", "1234567890123456789", "", "", "z1", "env:dev")])
+    expected = ("p", "compute engine", "1234567890123456789", "", "", "z1", "env:dev")
+    assert bag(rows) == bag([expected])
 
 
 def test_a_written_sheet_reads_back_the_same(spark, tmp_path):
@@ -55,24 +57,30 @@ def test_a_written_sheet_reads_back_the_same(spark, tmp_path):
     assert bag(sheets.read_sheet(spark, str(tmp_path), multiline=True)) == bag([row])
 
 
-@pytest.mark.parametrize(("name", "message"), [(None, "no label sheet was given"), ("x", "not found")])
+@pytest.mark.parametrize(
+    ("name", "message"), [(None, "no label sheet was given"), ("x", "not found")]
+)
 def test_a_missing_sheet_is_reported_clearly(spark, tmp_path, name, message):
     with pytest.raises(InputError, match=message):
         sheets.read_sheet(spark, name and str(tmp_path / name))
 
 
 def test_a_saved_query_may_hold_comments_braces_and_parameters(spark, tmp_path):
-    (tmp_path / "query.sql").write_text("-- the large ones\nSELECT id, '{}' /* note */\nFROM numbers WHERE id > :low;\n")
+    text = "-- the large ones\nSELECT id, '{}' /* note */\nFROM numbers WHERE id > :low;\n"
+    (tmp_path / "query.sql").write_text(text)
     query = files.read_query(spark, str(tmp_path / "query.sql"))
-    assert bag(files.run_query(spark, query, {"numbers": spark.range(3)}, {"low": 1})) == bag([(2, "{}")])
+    rows = files.run_query(spark, query, {"numbers": spark.range(3)}, {"low": 1})
+    assert bag(rows) == bag([(2, "{}")])
 
 
 def test_json_is_loaded_under_the_schema_of_all_valid_lines(spark, tmp_path):
-    lines = ['{"n": 1, "a.b": [{"x": 1}, {"x": "1"}, null]}', '{"n": 2.5,\n"rare": true}', '{"cut": 1', "[1]", None]
+    valid = ['{"n": 1, "a.b": [{"x": 1}, {"x": "1"}, null]}', '{"n": 2.5,\n"rare": true}']
+    lines = [*valid, '{"cut": 1', "[1]", None]
     lines = frame(spark, schemas.LINES, [(line,) for line in lines])
     output = Table(spark, str(tmp_path))
     report = loading.load_json(lines, output)
     assert bag(report) == bag([("n", "double", 2), ("a.b.x", "string", 2), ("rare", "boolean", 1)])
-    assert output.read().orderBy("n").collect() == [([("1",), ("1",), None], 1.0, None), (None, 2.5, True)]
+    stored = output.read().orderBy("n").collect()
+    assert stored == [([("1",), ("1",), None], 1.0, None), (None, 2.5, True)]
     with pytest.raises(TableExistsError):
         loading.load_json(lines, output)

@@ -38,7 +38,8 @@ def test_strip_removes_every_unicode_space_and_nothing_else(spark):
     spaces = spaces.translate(dict.fromkeys(range(0x1C, 0x20)))
     zero_width = chr(0x200B)
     values = [f"{spaces}a b{spaces}", f"{zero_width}a", spaces, None]
-    assert evaluate(spark, "string", values, text.strip("value")) == ["a b", f"{zero_width}a", "", ""]
+    stripped = evaluate(spark, "string", values, text.strip("value"))
+    assert stripped == ["a b", f"{zero_width}a", "", ""]
 
 
 def test_a_setting_means_yes_only_if_it_starts_with_y(spark):
@@ -49,8 +50,10 @@ def test_a_setting_means_yes_only_if_it_starts_with_y(spark):
 def test_missing_levels_are_null_but_raw_segments_may_be_empty(spark):
     values = [None, "", "/10/", "//10//21"]
     assert evaluate(spark, "string", values, paths.level_id("value", 1)) == [None, None, None, "21"]
-    assert evaluate(spark, "string", values, paths.path_segment("value", 2)) == [None, None, "", "10"]
-    assert evaluate(spark, "string", values, paths.organization_id("value")) == [None, None, "10", "10"]
+    segments = evaluate(spark, "string", values, paths.path_segment("value", 2))
+    assert segments == [None, None, "", "10"]
+    organizations = evaluate(spark, "string", values, paths.organization_id("value"))
+    assert organizations == [None, None, "10", "10"]
 
 
 @pytest.mark.parametrize(("substring", "expected"), [(False, [True, False]), (True, [True, True])])
@@ -64,7 +67,8 @@ def test_a_date_range_includes_both_whole_days(spark):
     first, after = datetime(2019, 1, 1), datetime(2019, 1, 3)
     times = [(first - tick,), (first,), (after - tick,), (after,)]
     rows = frame(spark, "usage_start_time timestamp_ntz", times)
-    assert rows.where(dates.used_between(date(2019, 1, 1), date(2019, 1, 2))).collect() == times[1:3]
+    in_range = dates.used_between(date(2019, 1, 1), date(2019, 1, 2))
+    assert rows.where(in_range).collect() == times[1:3]
 
 
 def test_the_default_stamp_is_the_session_user_and_now_in_utc(spark):
@@ -77,19 +81,22 @@ def test_only_one_whole_valid_json_value_is_parsed(spark):
     # Broken documents, made up for the test.
     broken = ['{"a":"1"', '{"a":"1"} x', '{"a":"1"}}', '{"a":"1"},{}', "{'a':'1'}", '{"a":NaN}']
     broken += ['[{"a":"1"}]', '{"a":"1",}', "null", "3", "", None]
-    parsed = evaluate(spark, "string", [' {"a": "1"}\n', *broken], parse_json("value", "struct<a string>"))
+    values = [' {"a": "1"}\n', *broken]
+    parsed = evaluate(spark, "string", values, parse_json("value", "struct<a string>"))
     assert parsed == [("1",)] + [None] * len(broken)
 
 
 def test_whole_numbers_are_json_integers_or_strings_of_digits(spark):
     values = ["1", "-2", '"03"', '"-2"', "1.0", "1e2", '" 1"', '""', "true", "null", "1" + "0" * 20]
-    assert evaluate(spark, "string", values, whole_number(F.parse_json("value"))) == [1, -2, 3] + [None] * 8
+    numbers = evaluate(spark, "string", values, whole_number(F.parse_json("value")))
+    assert numbers == [1, -2, 3] + [None] * 8
 
 
 def test_the_last_of_a_repeated_json_key_wins(spark):
     parsed = maps.keep_last_of_each_key(parse_json("value", "map<string,string>"))
     entries = F.sort_array(F.map_entries(parsed))
-    assert evaluate(spark, "string", ['{"a":"1","b":"2","a":null}'], entries) == [[("a", None), ("b", "2")]]
+    found = evaluate(spark, "string", ['{"a":"1","b":"2","a":null}'], entries)
+    assert found == [[("a", None), ("b", "2")]]
 
 
 def test_overlay_prefers_new_values_and_removes_nothing(spark):

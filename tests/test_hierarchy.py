@@ -54,7 +54,8 @@ def follow(parents, node):
         if parent not in parents:
             return "missing_ancestor", parent, None
         if parent in seen:
-            return "in_cycle" if parent == node else "below_cycle", min(seen[seen.index(parent) :]), None
+            cycle = seen[seen.index(parent) :]
+            return "in_cycle" if parent == node else "below_cycle", min(cycle), None
         seen.append(parent)
     return "no_organization", seen[-1], len(seen) - 1
 
@@ -64,12 +65,14 @@ def follow(parents, node):
 @example([*range(1, 70), 0, *range(69, 140)])
 def test_the_walk_agrees_with_following_parents_one_by_one(spark, pointers):
     parents = {str(node): None if to is None else str(to) for node, to in enumerate(pointers)}
-    nodes = frame(spark, schemas.NODES, [(node, "folder", to, None) for node, to in parents.items()])
-    assert bag(tree.integrity(nodes)) == bag((node, "folder", *follow(parents, node)) for node in parents)
+    rows = [(node, "folder", parent, None) for node, parent in parents.items()]
+    expected = [(node, "folder", *follow(parents, node)) for node in parents]
+    assert bag(tree.integrity(frame(spark, schemas.NODES, rows))) == bag(expected)
 
 
 def test_a_refresh_replaces_resolved_projects_and_keeps_failed_ones(spark, tmp_path, nodes, ids):
-    old = [stored_row("deep", "old", "A"), stored_row("deep", "older"), *[stored_row("orphan", "old")] * 2]
+    old = [stored_row("deep", "old", "A"), stored_row("deep", "older")]
+    old += [stored_row("orphan", "old")] * 2
     target = stored_table(spark, tmp_path, *old)
     for _ in range(2):
         jobs.refresh(ids, nodes, target, str(tmp_path / "errors"), STAMP)
@@ -111,7 +114,8 @@ def test_exported_lookups_load_back_as_the_same_rows(spark, tmp_path, nodes, ids
 
 def test_lines_that_add_nothing_are_set_aside_as_given(spark, tmp_path):
     # Damaged lines, made up for the test.
-    lines = frame(spark, schemas.LINES, [(' {"project": "cut',), ('{"project": null}',), (" ",), (None,)])
+    damaged = [' {"project": "cut', '{"project": null}', " ", None]
+    lines = frame(spark, schemas.LINES, [(line,) for line in damaged])
     target = stored_table(spark, tmp_path)
     jobs.load_lookups(lines, target, str(tmp_path / "skipped"))
     assert target.read().isEmpty()
@@ -129,7 +133,8 @@ def test_deleting_reports_the_projects_that_were_stored(spark, tmp_path, ids):
 def test_drift_tells_every_kind_of_difference(spark, nodes):
     rows = [stored_row("deep", "example.org", "Retail", TRICKY_NAME), stored_row("gone", "")]
     rows += [stored_row("top", "example.org"), stored_row("top", "example.org", "Retail")]
-    assert dict(hierarchy.drift(frame(spark, schemas.HIERARCHY, rows), nodes).drop("stored_rows").collect()) == {
+    drift = hierarchy.drift(frame(spark, schemas.HIERARCHY, rows), nodes)
+    assert dict(drift.drop("stored_rows").collect()) == {
         "deep": "current",
         "top": "stale",
         "alone": "missing",
@@ -142,7 +147,16 @@ def test_drift_tells_every_kind_of_difference(spark, nodes):
 def test_paths_name_the_nearest_folder_and_its_parent(nodes):
     assert bag(tree.path_dimension(tree.project_chains(nodes))) == bag(
         [
-            ("deep", "example.org", TRICKY_NAME, "31", "/10/21/31", f"/Retail/{TRICKY_NAME}", "Retail", "21"),
+            (
+                "deep",
+                "example.org",
+                TRICKY_NAME,
+                "31",
+                "/10/21/31",
+                f"/Retail/{TRICKY_NAME}",
+                "Retail",
+                "21",
+            ),
             ("top", "example.org", None, None, "/10", "", None, None),
             ("alone", "", None, None, "/", "", None, None),
         ]

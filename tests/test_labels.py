@@ -4,12 +4,12 @@ import pytest
 
 from tallytree import schemas
 from tallytree.jobs import labels as jobs
-from tallytree.operators import label_merge, label_requests
+from tallytree.operators import label_audit, label_merge, label_requests
 from tallytree.plans import labels as plans
 from tallytree.sources.inputs import load
 from tallytree.sources.sheets import read_sheet
 from tallytree.sources.tables import Table
-from tests.builders import bag, exported_lines, frame
+from tests.builders import bag, billing, charge, exported_lines, frame
 
 SHEET = """\
 p1,project,,,,,tier:gold
@@ -37,7 +37,10 @@ ADDRESSES = [
 
 def test_an_update_reports_logs_and_applies_and_can_be_repeated(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text(SHEET)
-    resources = [("project", "p1", "", "", "", {"tier": "bronze", "owner": "ops"}), ("table", "p1", "d1", "t1", "", None)]
+    resources = [
+        ("project", "p1", "", "", "", {"tier": "bronze", "owner": "ops"}),
+        ("table", "p1", "d1", "t1", "", None),
+    ]
     target = Table(spark, str(tmp_path / "resources"), frame(spark, schemas.RESOURCES, resources))
     sheet = read_sheet(spark, str(tmp_path / "sheet.csv"))
     for _ in range(2):
@@ -65,8 +68,13 @@ def test_an_update_reports_logs_and_applies_and_can_be_repeated(spark, tmp_path)
 
 @pytest.mark.parametrize("labels", [{"env": "dev", "size": "8"}, {}, {"owner": "new"}])
 def test_each_kind_takes_any_number_of_labels_and_keeps_its_others(spark, labels):
-    resources = frame(spark, schemas.RESOURCES, [(*resource, {"owner": "old"}) for resource, _ in ADDRESSES])
-    requests = [(*cells, f"{key}:{resource[0]}-{value}") for resource, cells in ADDRESSES for key, value in labels.items()]
+    owned = [(*resource, {"owner": "old"}) for resource, _ in ADDRESSES]
+    resources = frame(spark, schemas.RESOURCES, owned)
+    requests = [
+        (*cells, f"{key}:{kind}-{value}")
+        for (kind, *_), cells in ADDRESSES
+        for key, value in labels.items()
+    ]
     sheet = frame(spark, schemas.LABEL_SHEET, [(n, *cells) for n, cells in enumerate(requests)])
     updated = label_merge.apply(resources, label_requests.check(sheet))
     assert dict(updated.select("kind", "labels").collect()) == {
@@ -76,7 +84,8 @@ def test_each_kind_takes_any_number_of_labels_and_keeps_its_others(spark, labels
 
 
 def test_the_result_depends_neither_on_partitioning_nor_on_applying_twice(spark, awkward_dir):
-    resources, sheet = load(spark, awkward_dir, "cloud_resources"), load(spark, awkward_dir, "label_sheet")
+    resources = load(spark, awkward_dir, "cloud_resources")
+    sheet = load(spark, awkward_dir, "label_sheet")
     once = label_merge.apply(resources, label_requests.check(sheet))
     twice = label_merge.apply(once, label_requests.check(sheet.repartition(7)))
     assert bag(label_merge.flatten(twice)) == bag(label_merge.flatten(once))
@@ -87,3 +96,30 @@ def test_the_report_has_one_line_for_every_rejected_row(spark, awkward_dir):
     lines = [line for (line,) in plans.write_validation_report(spark, awkward_dir).collect()]
     assert f"Invalid record count : {summary.invalid_count}" in lines
     assert len(lines) == 4 + summary.invalid_count
+
+
+def test_a_resource_inherits_only_the_labels_that_it_does_not_set(spark):
+    rows = [
+        ("project", "p", "", "", "", {"env": "prod", "team": "maps", "tier": "gold"}),
+        ("bucket", "p", "b", "", "", {"env": "test", "team": "maps", "pii": ""}),
+        ("bucket", "unknown", "c", "", "", None),
+    ]
+    labels = label_audit.inherited(frame(spark, schemas.RESOURCES, rows))
+    assert bag(labels, "label_key", "label_value", "origin") == bag(
+        [
+            ("env", "test", "overridden"),
+            ("team", "maps", "own"),
+            ("pii", "", "own"),
+            ("tier", "gold", "inherited"),
+        ]
+    )
+
+
+def test_billed_labels_drift_only_where_the_project_has_another_value(spark):
+    def labelled(cost, *teams):
+        return charge(cost, labels=[{"key": "team", "value": team} for team in teams])
+
+    rows = billing(spark, labelled(1.0, "maps"), labelled(2.0, "ads", "ads"), labelled(4.0, None))
+    project = frame(spark, schemas.RESOURCES, [("project", "p", "", "", "", {"team": "maps"})])
+    drift = label_audit.billed_drift(rows, project)
+    assert bag(drift, "billed_value", "project_value", "cost") == bag([("ads", "maps", 2)])

@@ -15,7 +15,8 @@ def documents(scores):
 
 
 def test_the_latest_value_wins_and_a_later_null_erases_nothing(spark):
-    rows = [(1, "m1", "b", "0.9"), (2, "m1", "a", "0.5"), (3, "m1", "b", "0.2"), (4, "m1", "b", None)]
+    rows = [(1, "m1", "b", "0.9"), (2, "m1", "a", "0.5"), (3, "m1", "b", "0.2")]
+    rows += [(4, "m1", "b", None)]
     rows += [(5, "m2", None, "0.1"), (6, "m2", "a", None), (7, None, "a", "0.3")]
     scores = frame(spark, schemas.MEMBER_SCORES, rows)
     assert documents(scores) == {"m1": '{"a":"0.5","b":"0.2"}', "m2": "{}"}
@@ -45,7 +46,8 @@ def test_a_source_query_must_return_the_three_text_columns(spark, tmp_path):
 
 def test_an_audience_keeps_everyone_tied_at_the_cut(spark):
     values = ["10", "9", "9.0", "9", "8.9999999", *["0"] * 16]
-    scores = frame(spark, schemas.MEMBER_SCORES, [(n, str(n), "a", v) for n, v in enumerate(values)])
+    rows = [(seq, str(seq), "a", value) for seq, value in enumerate(values)]
+    scores = frame(spark, schemas.MEMBER_SCORES, rows)
     assert bag(offers.audiences(scores), "id_no", "score_rank", "scored_members") == bag(
         [("0", 1, 21), ("1", 2, 21), ("2", 2, 21), ("3", 2, 21)]
     )

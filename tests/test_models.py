@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallytree import schemas
+from tallytree.errors import InputError
 from tallytree.jobs import labels as label_jobs
-from tallytree.models import anomalies, completion, environments, forecast, peers
+from tallytree.models import anomalies, catalogue, completion, environments, forecast, peers
 from tallytree.operators import label_merge, label_requests, offers
 from tallytree.sources.inputs import load
 from tallytree.sources.sheets import read_sheet
@@ -17,6 +18,12 @@ from tests.builders import NOON, bag, billing, charge, frame, stored_row
 END_OF_MAY = date(2019, 5, 31)
 
 
+def completed(scores):
+    """The predicted scores by member and model."""
+    predictions = completion.complete_scores(scores).toPandas()
+    return predictions.set_index(["id_no", "modelcode"]).sort_index()
+
+
 def test_the_forecast_beats_the_mean_and_ignores_later_usage(spark, large_dir):
     rows = load(spark, large_dir, "billing").where(
         "project.id IS NOT NULL AND service.id IS NOT NULL AND currency_conversion_rate > 0"
@@ -38,10 +45,12 @@ def test_the_forecast_follows_trend_and_weekday_and_is_never_negative(spark):
         return (100 + day) * (0.5 if (NOON + timedelta(day)).weekday() >= 5 else 1)
 
     rows = [charge(cost(day), start=NOON + timedelta(day)) for day in range(-99, 59)]
-    rows += [charge(-5.0, service={"id": "refunds"}), charge(start=datetime(2019, 6, 2), service={"id": "new"})]
+    rows.append(charge(-5.0, service={"id": "refunds"}))
+    rows.append(charge(start=datetime(2019, 6, 2), service={"id": "new"}))
     result = forecast.forecast_spend(billing(spark, *rows), END_OF_MAY).collect()
     assert {row.service_id for row in result} == {"service", "refunds"}
-    assert [row.forecast_usd for row in result] == pytest.approx([row.actual_usd for row in result], rel=0.2)
+    actual = [row.actual_usd for row in result]
+    assert [row.forecast_usd for row in result] == pytest.approx(actual, rel=0.2)
 
 
 def test_environments_are_predicted_far_better_than_by_the_commonest(spark, medium_dir):
@@ -51,7 +60,8 @@ def test_environments_are_predicted_far_better_than_by_the_commonest(spark, medi
     train, test = (projects[projects.data_split == split] for split in ("train", "test"))
     baseline = (test.actual_env == train.actual_env.mode()[0]).mean()
     assert (test.actual_env == test.predicted_env).mean() >= baseline + 0.25
-    assert set(projects.predicted_env) <= set(train.actual_env) and projects.confidence.between(0, 1).all()
+    assert set(projects.predicted_env) <= set(train.actual_env)
+    assert projects.confidence.between(0, 1).all()
     assert bag(result) == bag(environments.suggest(rows.repartition(5), resources))
 
 
@@ -65,7 +75,8 @@ def test_proposed_environments_form_a_sheet_that_labels_the_unlabelled(spark, sm
 
 @pytest.mark.parametrize(("labelled", "expected"), [("p1", (None, None)), ("pa", ("prod", 1.0))])
 def test_environments_with_no_or_one_training_project(spark, labelled, expected):
-    projects = [("project", labelled, "", "", "", {"env": "prod"}), ("project", "q", "", "", "", {"env": ""})]
+    envs = {labelled: "prod", "q": ""}
+    projects = [("project", name, "", "", "", {"env": env}) for name, env in envs.items()]
     rows = billing(spark, charge(project=labelled), charge(project="q"))
     result = environments.suggest(rows, frame(spark, schemas.RESOURCES, projects))
     assert bag(result, "predicted_env", "confidence") == bag([expected] * 2)
@@ -99,22 +110,36 @@ def test_equal_profiles_share_a_cluster_even_if_there_are_fewer_than_clusters(sp
 def test_completed_scores_beat_the_model_means_without_seeing_held_out_ones(spark, medium_dir):
     scores = load(spark, medium_dir, "member_scores")
     training = offers.numeric_scores(scores).where("seq % 10 != 0").toPandas()
-    result = completion.complete_scores(scores).toPandas().set_index(["id_no", "modelcode"]).sort_index()
+    result = completed(scores)
     assert len(result) == training.id_no.nunique() * training.modelcode.nunique() - len(training)
     assert result.predicted.between(training.score.min(), training.score.max()).all()
     held = result.dropna().reset_index()
     baseline = held.modelcode.map(training.groupby("modelcode").score.mean())
-    assert np.linalg.norm(held.predicted - held.held_out) <= 0.7 * np.linalg.norm(baseline - held.held_out)
+    error = np.linalg.norm(held.predicted - held.held_out)
+    assert error <= 0.7 * np.linalg.norm(baseline - held.held_out)
     blinded = scores.withColumn("r_bb", F.expr("if(seq % 10 = 0 AND r_bb IS NOT NULL, '9', r_bb)"))
-    again = completion.complete_scores(blinded).toPandas().set_index(["id_no", "modelcode"]).sort_index()
+    again = completed(blinded)
     assert np.allclose(again.predicted, result.predicted, atol=2e-6)
 
 
 def test_completion_copes_with_members_who_share_no_model(spark):
-    scores = frame(spark, schemas.MEMBER_SCORES, [(1, "m1", "a", "1"), (2, "m2", "b", "3"), (10, "m1", "b", "2")])
+    rows = [(1, "m1", "a", "1"), (2, "m2", "b", "3"), (10, "m1", "b", "2")]
+    scores = frame(spark, schemas.MEMBER_SCORES, rows)
     assert bag(completion.complete_scores(scores)) == bag([("m1", "b", 2, 3), ("m2", "a", None, 1)])
 
 
+def test_completion_copes_with_a_score_too_long_for_a_double(spark):
+    rows = [(1, "m1", "a", "9" * 400), (2, "m1", "b", "1"), (3, "m2", "a", "2")]
+    (row,) = completion.complete_scores(frame(spark, schemas.MEMBER_SCORES, rows)).collect()
+    assert row[:2] == ("m2", "b") and 1 <= row.predicted < np.inf
+
+
+def test_a_catalogue_that_is_not_small_is_refused_instead_of_collected(spark):
+    assert catalogue.collect_catalogue(spark.range(2, 0, -1), "ids") == [(1,), (2,)]
+    with pytest.raises(InputError, match="more than"):
+        catalogue.collect_catalogue(spark.range(catalogue.MAX_ENTRIES + 1), "ids")
+
+
 def test_a_real_departure_outranks_the_weekly_dip_that_all_peers_share(spark):
     rows = [
         charge(size * (0.2 if start.weekday() == 6 else 1), project, start=start)
@@ -122,7 +147,9 @@ def test_a_real_departure_outranks_the_weekly_dip_that_all_peers_share(spark):
         for start in (NOON + timedelta(day) for day in range(140))
     ]
     rows.append(charge(3.0, "small", start=NOON + timedelta(8)))
-    stored = frame(spark, schemas.HIERARCHY, [stored_row(p, "org", "A") for p in ("small", "medium", "large")])
-    first, second = anomalies.unusual_days(billing(spark, *rows), stored, count=2).orderBy("place").collect()
+    places = [stored_row(project, "org", "A") for project in ("small", "medium", "large")]
+    stored = frame(spark, schemas.HIERARCHY, places)
+    ranked = anomalies.unusual_days(billing(spark, *rows), stored, count=2)
+    first, second = ranked.orderBy("place").collect()
     assert (first.projectid, first.usage_date, first.actual_usd) == ("small", date(2019, 5, 9), 4)
     assert first.expected_usd == pytest.approx(1, rel=0.1) and first.score > 4 * abs(second.score)

@@ -1,19 +1,28 @@
 """Every named query that has a SQL statement returns exactly that statement's rows."""
 
+import re
+from functools import partial
+
 import pytest
 
 from tallytree.plans.catalog import named_queries
+from tests.builders import physical_plan
 from tests.comparison import assert_matches_sql, statement_of
 
 QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 
+# Pairing every row with every other, or calling Python once per row.
+UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
 # The queries with a step that could trip over an empty input: a loop, a fit or a file listing.
 SENSITIVE_TO_EMPTY = [
     *(name for name in QUERIES if name not in STATED),
     *(name for name in QUERIES if name.startswith("stream_")),
     "billing_ingest",
+    "commitment_plan",
     "daily_cost_merge",
+    "dormant_projects",
     "filter_under_ancestor",
     "hierarchy_refresh",
     "label_update",
@@ -21,28 +30,35 @@ SENSITIVE_TO_EMPTY = [
     "linked_billing_accounts",
     "load_ndjson",
     "member_cells_load",
+    "project_id_corrections",
     "total_cost",
 ]
 
 
-def check(spark, name, data_dir):
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(QUERIES[name]), data_dir)
+def check(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert not UNSCALABLE_STEPS.findall(physical_plan(result))
+    assert_matches_sql(result, statement_of(QUERIES[name]), data_dir)
+
+
+def check_empty(spark, data_dir, name):
+    if name in STATED:
+        check(spark, data_dir, name)
+    else:
+        report_head = 4 if name == "write_validation_report" else 0
+        assert len(QUERIES[name](spark, data_dir).collect()) == report_head
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+def test_on_realistic_tables(spark, small_dir, side_by_side, name):
+    side_by_side(partial(check, spark, small_dir))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_edge_cases_with_shuffled_joins(spark, awkward_dir, no_broadcast, name):
-    check(spark, name, awkward_dir)
+def test_on_edge_cases_with_shuffled_joins(spark, awkward_dir, no_broadcast, side_by_side, name):
+    side_by_side(partial(check, spark, awkward_dir))
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        report_head = 4 if name == "write_validation_report" else 0
-        assert len(QUERIES[name](spark, empty_dir).collect()) == report_head
+def test_on_empty_tables(spark, empty_dir, side_by_side, name):
+    side_by_side(partial(check_empty, spark, empty_dir))

@@ -1,11 +1,14 @@
 """Streams give the batch result however rows arrive, and however the job is stopped."""
 
+import json
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallytree import schemas
 from tallytree.plans import streams_sql
 from tallytree.plans.common_sql import GOOD_REPLIES, LABELS, REPLY_ENTRIES, SHEET_AS_GIVEN
 from tallytree.sources.inputs import load
@@ -18,7 +21,11 @@ from tests.comparison import assert_matches_sql
 
 # Each job with the table it streams, the tables it is given, and the result it must reach.
 JOBS = {
-    billing.DashboardTotals: ("billing", ["project_hierarchy"], streams_sql.STREAM_COST_WITH_HIERARCHY),
+    billing.DashboardTotals: (
+        "billing",
+        ["project_hierarchy"],
+        streams_sql.STREAM_COST_WITH_HIERARCHY,
+    ),
     billing.DistinctCharges: ("billing", [], streams_sql.STREAM_BILLING_DEDUP),
     billing.SlidingCost: ("billing", [], streams_sql.STREAM_SLIDING_COST),
     billing.BudgetAlerts: ("billing", [], streams_sql.STREAM_BUDGET_ALERTS),
@@ -26,7 +33,11 @@ JOBS = {
     labels.LabelUpdates: ("label_sheet", ["cloud_resources"], streams_sql.STREAM_LABEL_UPDATE),
     members.MemberDocuments: ("member_scores", [], streams_sql.STREAM_MEMBER_DOCUMENTS),
     hierarchy.ProjectMoves: ("ancestry_responses", [], streams_sql.STREAM_PROJECT_MOVES),
-    hierarchy.HierarchyRefresh: ("ancestry_responses", ["org_nodes", "project_hierarchy"], streams_sql.STREAM_HIERARCHY_REFRESH),
+    hierarchy.HierarchyRefresh: (
+        "ancestry_responses",
+        ["org_nodes", "project_hierarchy"],
+        streams_sql.STREAM_HIERARCHY_REFRESH,
+    ),
 }
 NEED_DAYS_IN_ORDER = (billing.DistinctCharges, billing.SlidingCost, billing.BudgetAlerts)
 
@@ -40,42 +51,56 @@ def deliveries(rows, job_type):
     return [numbered.where(F.col("part") == number).drop("part") for number in range(3)]
 
 
-@pytest.mark.parametrize("job_type", JOBS)
-def test_a_job_that_is_stopped_after_every_write_loses_and_doubles_nothing(
-    spark, awkward_dir, tmp_path, monkeypatch, job_type
-):
-    streamed, given, statement = JOBS[job_type]
-    inbox, write, stops = str(tmp_path / "inbox"), VersionedFolder.write, []
-
-    def open_job():
-        return job_type(spark, str(tmp_path / "job"), *[load(spark, awkward_dir, name) for name in given])
+@pytest.fixture
+def stops(monkeypatch):
+    """Stop a job after each write of its second batch or of a seed, and list those writes."""
+    write, stopped = VersionedFolder.write, []
 
-    def write_and_stop_in_second_batch(folder, writer, kind, tag=None):
+    def write_and_stop(folder, writer, kind, tag=None):
         version = write(folder, writer, kind, tag)
-        if tag.endswith(".1"):
-            stops.append(folder.path)
+        if tag is None or tag.endswith(".1"):
+            stopped.append((folder.path, tag))
             raise RuntimeError("stopped by the test")
         return version
 
+    monkeypatch.setattr(VersionedFolder, "write", write_and_stop)
+    return stopped
+
+
+def check_restarts(spark, data_dir, scratch, stops, job_type):
+    streamed, given, statement = JOBS[job_type]
+    inbox, output = (str(scratch / job_type.__name__ / name) for name in ("inbox", "job"))
+
+    def open_job():
+        return job_type(spark, output, *[load(spark, data_dir, name) for name in given])
+
     def run_until_caught_up():
         try:
             watch_folder(open_job(), inbox)
         except StreamingQueryException as error:
-            assert "stopped by the test" in str(error) and len(set(stops)) == len(stops)
+            writes = list(stops)
+            assert "stopped by the test" in str(error) and len(set(writes)) == len(writes)
             run_until_caught_up()
 
-    monkeypatch.setattr(VersionedFolder, "write", write_and_stop_in_second_batch)
-    for delivery in deliveries(load(spark, awkward_dir, streamed), job_type):
+    for delivery in deliveries(load(spark, data_dir, streamed), job_type):
         delivery.write.mode("append").parquet(inbox)
         run_until_caught_up()
-    assert stops
-    assert_matches_sql(open_job().result(), statement, awkward_dir)
+    assert any(table.startswith(output) and tag for table, tag in stops)
+    assert_matches_sql(open_job().result(), statement, data_dir)
+
+
+@pytest.mark.parametrize("job_type", JOBS)
+def test_a_job_that_is_stopped_after_every_write_loses_and_doubles_nothing(
+    spark, awkward_dir, tmp_path, stops, side_by_side, job_type
+):
+    side_by_side(partial(check_restarts, spark, awkward_dir, tmp_path, stops))
 
 
 def test_late_rows_are_set_aside_and_future_usage_makes_no_row_late(spark, tmp_path):
     today = NOON.date()
-    rows = [charge(1.0, start=NOON + timedelta(300), ingested=today), charge(2.0, ingested=today + timedelta(1))]
-    rows += [charge(4.0, ingested=today + timedelta(7)), charge(8.0, ingested=today + timedelta(8))]
+    rows = [charge(1.0, start=NOON + timedelta(300), ingested=today)]
+    days_late = {2.0: 1, 4.0: 7, 8.0: 8}
+    rows += [charge(cost, ingested=today + timedelta(days)) for cost, days in days_late.items()]
     job = billing.SlidingCost(spark, str(tmp_path))
     windows = replay(job, builders.billing(spark, *rows), "ingest_date", batches=4)
     assert bag(windows, "cost") == {(1.0,): 4, (6.0,): 4}
@@ -99,3 +124,24 @@ def test_every_bad_reply_is_logged_with_its_body(spark, awkward_dir, tmp_path):
     statement = f"""WITH {REPLY_ENTRIES}, {GOOD_REPLIES}
     SELECT DISTINCT * FROM ancestry_responses ANTI JOIN good_replies USING (response_id)"""
     assert_matches_sql(job.errors.read().drop("error"), statement, awkward_dir)
+
+
+def test_a_late_reply_withdraws_one_move_and_adds_another(spark, tmp_path):
+    def reply(response_id, hour, folder):
+        body = json.dumps({"ancestor": [{"resourceId": {"type": "folder", "id": folder}}]})
+        return response_id, "p", NOON + timedelta(hours=hour), body
+
+    rows = [reply(1, 0, "21"), reply(2, 9, "22"), reply(3, 5, "22")]
+    job = hierarchy.ProjectMoves(spark, str(tmp_path))
+    moves = replay(job, builders.frame(spark, schemas.REPLIES, rows), "response_id")
+    assert job.moves.version() == 3
+    assert bag(moves, "response_id", "old_path", "new_path") == bag([(3, "/21/", "/22/")])
+
+
+def test_an_alert_stands_after_a_refund_and_is_not_raised_again(spark, tmp_path):
+    days = [NOON.date() + timedelta(day) for day in range(3)]
+    rows = [charge(cost, ingested=day) for cost, day in zip([10.0, -9.0, 99.0], days)]
+    job = billing.BudgetAlerts(spark, str(tmp_path))
+    alerts = replay(job, builders.billing(spark, *rows), "ingest_date")
+    expected = [(10, days[0], 10), (100, days[2], 100)]
+    assert bag(alerts, "threshold", "alert_date", "spend") == bag(expected)

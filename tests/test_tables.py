@@ -87,6 +87,54 @@ def test_pending_upserts_are_folded_into_a_snapshot(table, pairs):
     assert len(list(Path(table.path).glob("v*-snapshot"))) == 2
 
 
+def test_an_upserted_key_with_very_many_rows_is_not_compared_pair_by_pair(spark, table, pairs):
+    table.create(pairs(("a", 0), ("b", 0)))
+    many = spark.range(300_000).selectExpr("'a' AS key", "int(id) AS value")
+    table.upsert(many, ["key"])
+    assert table.read().count() == 300_001
+
+
+def test_a_repeated_write_returns_what_the_first_one_stored(table, pairs):
+    table.create(pairs(("a", 1)))
+    for value in (2, 3):
+        assert bag(table.upsert(pairs(("b", value)), ["key"], tag="one")) == bag([("b", 2)])
+        assert bag(table.append(pairs(("c", value)), tag="two")) == bag([("c", 2)])
+    assert reopened(table) == bag([("a", 1), ("b", 2), ("c", 2)])
+
+
+def test_a_tag_is_matched_whole_and_cannot_reach_outside_the_table(table, pairs):
+    table.append(pairs(("a", 1)), "load-1")
+    assert table.has("load-1") and not table.has("1")
+    with pytest.raises(InputError, match="tag"):
+        table.append(pairs(("b", 2)), "../elsewhere")
+
+
+def test_appended_rows_take_the_columns_and_types_of_the_table(spark, table, pairs):
+    table.create(frame(spark, "value bigint, key string, note string", [(1, "a", "first")]))
+    table.append(pairs(("b", 2)))
+    assert reopened(table) == bag([(1, "a", "first"), (2, "b", None)])
+
+
+def test_consolidating_gives_plain_parquet_and_deletes_nothing(spark, table, pairs):
+    table.create(pairs(("a", 1), ("b", 1)))
+    table.upsert(pairs(("b", 2)), ["key"])
+    assert table.superseded() == []
+    current = table.consolidate()
+    assert bag(spark.read.parquet(current.path)) == bag([("a", 1), ("b", 2)])
+    assert table.consolidate() == current
+    assert len(table.superseded()) == 2 and len(list(Path(table.path).glob("v*"))) == 3
+
+
+def test_a_first_write_that_was_stopped_leaves_no_table(table, pairs):
+    unfinished = pairs(("half", 0)).write
+    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(f"{table.path}/v000000001-snapshot")
+    with pytest.raises(InputError, match="no table"):
+        reopened(table)
+    table.create(pairs(("a", 1)))
+    assert reopened(table) == bag([("a", 1)])
+
+
 def test_a_seeded_table_stands_alone_after_its_first_write(spark, tmp_path, pairs):
     table = Table(spark, str(tmp_path / "table"), seed=pairs(("a", 1), ("b", 1)))
     table.upsert(pairs(("b", 2)), ["key"])
@@ -136,7 +184,8 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
 def test_reloading_a_day_replaces_only_that_day_and_clears_its_quarantine(spark, tmp_path):
     landed = LandedBilling(spark, str(tmp_path))
     first = [charge(1.0, ingested=MAY_1), charge(2.0, ingested=MAY_2)]
-    bad = [charge(3.0, ingested=MAY_1, hours=-1), charge(4.0, ingested=MAY_2, currency_conversion_rate=0.0)]
+    bad = [charge(3.0, ingested=MAY_1, hours=-1)]
+    bad.append(charge(4.0, ingested=MAY_2, currency_conversion_rate=0.0))
     loading.ingest_billing(billing(spark, *first, *bad), landed)
     corrected = billing(spark, charge(9.0, ingested=MAY_1), charge(5.0, ingested=MAY_2))
     for _ in range(2):
@@ -146,7 +195,8 @@ def test_reloading_a_day_replaces_only_that_day_and_clears_its_quarantine(spark,
 
 
 def test_landed_billing_is_unchanged_and_a_day_filter_prunes_its_folders(spark, tmp_path):
-    export = billing(spark, *(charge(ingested=day, credits=[("promo", -1.0)]) for day in (MAY_1, MAY_2)))
+    rows = [charge(ingested=day, credits=[("promo", -1.0)]) for day in (MAY_1, MAY_2)]
+    export = billing(spark, *rows)
     loading.ingest_billing(export, LandedBilling(spark, str(tmp_path)))
     stored = read_table(spark, str(tmp_path), schemas.BILLING)
     assert stored.orderBy("ingest_date").collect() == export.collect()
@@ -156,7 +206,7 @@ def test_landed_billing_is_unchanged_and_a_day_filter_prunes_its_folders(spark,
 
 
 def test_merging_daily_cost_adds_late_rows_once_and_does_not_reread_old_days(spark, table):
-    old, late, unfinished = (charge(1.0, project=None, ingested=day) for day in (MAY_1, MAY_2, MAY_3))
+    old, late, unfinished = (charge(project=None, ingested=day) for day in (MAY_1, MAY_2, MAY_3))
     loading.merge_daily_cost(billing(spark, old), table)
     altered = old | {"cost": 1000.0}
     for _ in range(2):
