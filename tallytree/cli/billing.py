@@ -19,6 +19,7 @@ from tallytree.cli.options import (
     table_input,
 )
 from tallytree.jobs import loading, reporting
+from tallytree.operators.dashboard import LEVEL_NAMES
 from tallytree.operators.dimensions import LEVELS
 from tallytree.sources.files import read_lines
 from tallytree.sources.landing import LandedBilling
@@ -45,11 +46,16 @@ def merge_daily_cost(spark: SparkSession, args: Namespace) -> None:
     loading.merge_daily_cost(read_input(spark, args, "billing"), summary, args.before)
 
 
-@commands.command(_BILLING, table_input("hierarchy"), OUTPUT)
+@commands.command(
+    _BILLING,
+    table_input("hierarchy"),
+    OUTPUT,
+    option("--level-names", "a column name per folder level", nargs="+", default=LEVEL_NAMES),
+)
 def build_dashboard(spark: SparkSession, args: Namespace) -> None:
     """Build the dashboard table of gross and credit lines, placed in the hierarchy."""
     billing, stored = read_input(spark, args, "billing"), read_input(spark, args, "hierarchy")
-    reporting.build_dashboard(billing, stored, Table(spark, args.output))
+    reporting.build_dashboard(billing, stored, Table(spark, args.output), args.level_names)
 
 
 @commands.command(

@@ -16,6 +16,7 @@ from tallytree.cli.options import (
     read_input,
     table_input,
     target_of,
+    yes_or_no,
 )
 from tallytree.jobs import labels as jobs
 from tallytree.sources import sheets
@@ -35,7 +36,7 @@ def _sheet(parser: ArgumentParser) -> None:
         nargs="?",
         const=True,
         default=False,
-        type=lambda setting: setting.strip().lower().startswith("y"),
+        type=yes_or_no,
         metavar="Y|N",
         help="whether each CSV file starts with a header (default: no)",
     )

@@ -36,6 +36,7 @@ class Commands:
         self._declared: list[tuple[Handler, tuple[Option, ...]]] = []
 
     def command(self, *options: Option) -> Callable[[Handler], Handler]:
+        """Decorator: make a function of the session and the parsed arguments a command."""
         def declare(handler: Handler) -> Handler:
             self._declared.append((handler, options))
             return handler
@@ -43,6 +44,7 @@ class Commands:
         return declare
 
     def add_to(self, subparsers: Any) -> None:
+        """Give each command of the group its own parser."""
         for handler, options in self._declared:
             name, summary = handler.__name__.replace("_", "-"), handler.__doc__
             parser = subparsers.add_parser(name, help=summary, description=summary)
@@ -52,18 +54,22 @@ class Commands:
 
 
 def option(name: str, description: str, **settings: Any) -> Option:
+    """An argument that can be added to any number of commands; ``settings`` are argparse's."""
     return lambda parser: parser.add_argument(name, help=description, **settings)
 
 
 def flag(name: str, description: str) -> Option:
+    """An option without a value."""
     return option(name, description, action="store_true")
 
 
 def location(name: str, description: str, required: bool = True) -> Option:
+    """An option whose value is a path."""
     return option(name, description, required=required, metavar="PATH")
 
 
 def table_input(name: str, required: bool = True) -> Option:
+    """The option for one of the ``INPUTS``."""
     return location(f"--{name}", f"a table with the schema of {INPUTS[name]}", required)
 
 
@@ -73,6 +79,18 @@ def pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def yes_or_no(text: str) -> bool:
+    """Parse a hand-typed setting, which means yes if it starts with y or Y."""
+    return text.strip().lower().startswith("y")
+
+
+def true_or_false(text: str) -> bool:
+    """Parse ``true`` or ``false``, and nothing else."""
+    if text.lower() not in ("true", "false"):
+        raise ValueError("expected true or false")
+    return text.lower() == "true"
+
+
 def utc_time(text: str) -> datetime:
     """Parse an ISO time, which is taken as UTC unless it has an offset."""
     time = datetime.fromisoformat(text)
@@ -91,12 +109,15 @@ STAMP = (
 
 
 def read_input(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
+    """Read the table given for one of the ``INPUTS``, and check its schema."""
     return read_table(spark, getattr(args, name), schemas.TABLES[INPUTS[name]])
 
 
 def target_of(spark: SparkSession, args: Namespace) -> Table:
+    """The table named by the ``TARGET`` options."""
     return Table(spark, args.target, read_table(spark, args.seed) if args.seed else None)
 
 
 def stamp_of(args: Namespace) -> Stamp:
+    """The audit values given by the ``STAMP`` options."""
     return Stamp(args.user, args.time)

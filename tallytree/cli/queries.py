@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import inspect
 import textwrap
+import typing
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallytree.cli.options import OVERWRITE, Commands, location, option, pair
+from tallytree import schemas
+from tallytree.cli.options import OVERWRITE, Commands, flag, location, option, pair, true_or_false
 from tallytree.errors import InputError, TableExistsError
 from tallytree.plans.catalog import named_queries
 from tallytree.sources.files import read_query, run_query
-from tallytree.sources.inputs import read_table
+from tallytree.sources.inputs import load, read_table
 from tallytree.sources.tables import Table
 
 commands = Commands()
@@ -22,13 +24,26 @@ commands = Commands()
 _PAIRS = {"type": pair, "action": "append", "default": []}
 VIEWS = option("--view", "a table that the SQL may read", metavar="NAME=PATH", **_PAIRS)
 _PARAMETERS = option("--set", "a parameter of the query", metavar="NAME=VALUE", **_PAIRS)
+_DATA_HELP = "a folder that holds each input as <table>.parquet"
 _RESULT = (
+    option("--where", "keep only the rows that meet this SQL condition", metavar="CONDITION"),
+    flag("--count", "give the number of rows instead of the rows"),
+    option("--rows", "how many rows to show (default: 20)", type=int, default=20),
     location("--output", "store the result as a table instead of showing it", required=False),
     OVERWRITE,
     option("--save-as", "store the result as a new table of the catalog", metavar="NAME"),
-    option("--rows", "how many rows to show (default: 20)", type=int, default=20),
 )
-_PARSERS = {date: date.fromisoformat, tuple: lambda text: tuple(text.split(","))}
+
+# How a query's parameter is read from the command line, by its declared type.
+_PARSERS: dict[object, Callable[[str], object]] = {
+    str: str,
+    str | None: str,
+    int: int,
+    bool: true_or_false,
+    date: date.fromisoformat,
+    date | None: date.fromisoformat,
+    tuple[str, ...]: lambda text: tuple(text.split(",")),
+}
 
 
 @commands.command()
@@ -36,29 +51,36 @@ def list_queries(spark: SparkSession, args: Namespace) -> None:
     """List the named queries and their parameters."""
     for name, function in named_queries().items():
         settings = "".join(f" [{key}={value}]" for key, value in _defaults(function).items())
-        print(f"{name}{settings}\n{textwrap.indent(inspect.getdoc(function), '    ')}\n")
+        description = textwrap.indent(inspect.getdoc(function), "    ")
+        print(f"{name}{settings}\n{description}\n")
 
 
 @commands.command(
-    option("name", "see list-queries"),
-    location("--data", "a folder that holds each input as <table>.parquet"),
-    _PARAMETERS,
-    *_RESULT,
+    option("name", "see list-queries"), location("--data", _DATA_HELP), _PARAMETERS, *_RESULT
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query."""
-    function = named_queries().get(args.name)
-    if function is None:
-        raise InputError(f"there is no query named {args.name}")
+    function = _named_query(args.name)
     settings = {name: _parse(function, name, text) for name, text in args.set}
     _deliver(function(spark, args.data, **settings), args)
 
 
-@commands.command(option("file", "a file that holds one query"), VIEWS, _PARAMETERS, *_RESULT)
+@commands.command(
+    option("file", "a file that holds one query"),
+    VIEWS,
+    location("--data", _DATA_HELP, required=False),
+    option("--using", "inputs and named queries over --data to read", nargs="+", default=[]),
+    _PARAMETERS,
+    *_RESULT,
+)
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run the Spark SQL query kept in a file."""
+    text = read_query(spark, args.file)
+    if args.using and not args.data:
+        raise InputError("--using needs --data")
     views = {name: read_table(spark, path) for name, path in args.view}
-    _deliver(run_query(spark, read_query(spark, args.file), views, dict(args.set)), args)
+    views |= {name: _input_or_result(spark, args.data, name) for name in args.using}
+    _deliver(run_query(spark, text, views, dict(args.set)), args)
 
 
 @commands.command(option("table", "a table that a job wrote"), *_RESULT)
@@ -76,11 +98,30 @@ def consolidate(spark: SparkSession, args: Namespace) -> None:
         print("superseded", folder, sep="\t")
 
 
+def _named_query(name: str) -> Callable[..., DataFrame]:
+    function = named_queries().get(name)
+    if function is None:
+        raise InputError(f"there is no query named {name}")
+    return function
+
+
+def _input_or_result(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if name in schemas.TABLES:
+        return load(spark, data_dir, name)
+    return _named_query(name)(spark, data_dir)
+
+
 def _deliver(rows: DataFrame, args: Namespace) -> None:
+    """Narrow a result down as the options ask, then store or show it."""
+    spark = rows.sparkSession
+    if args.where:
+        rows = rows.where(args.where)
+    if args.count:
+        rows = rows.groupBy().count()
     if args.output:
-        Table(rows.sparkSession, args.output).create(rows, args.overwrite)
+        Table(spark, args.output).create(rows, args.overwrite)
     elif args.save_as:
-        if rows.sparkSession.catalog.tableExists(args.save_as):
+        if spark.catalog.tableExists(args.save_as):
             raise TableExistsError(f"the catalog already has a table named {args.save_as}")
         rows.write.format("parquet").saveAsTable(args.save_as)
     else:
@@ -93,12 +134,9 @@ def _defaults(function: Callable) -> dict[str, object]:
 
 
 def _parse(function: Callable, name: str, text: str) -> object:
-    """Read a parameter as the type of its default."""
-    defaults = _defaults(function)
-    if name not in defaults:
+    if name not in _defaults(function):
         raise InputError(f"{function.__name__} has no parameter {name}")
-    kind = type(defaults[name])
     try:
-        return _PARSERS.get(kind, kind)(text)
+        return _PARSERS[typing.get_type_hints(function)[name]](text)
     except ValueError as error:
         raise InputError(f"{text!r} is not a valid {name}: {error}") from error

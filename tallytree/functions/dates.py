@@ -23,13 +23,17 @@ def usage_month() -> Column:
     return F.trunc(usage_date(), "month").alias("usage_month")
 
 
-def used_between(first: date, last: date) -> Column:
-    """Whether usage started within these days, both included.
+def used_between(first: date | None, last: date | None) -> Column:
+    """Whether usage started within these days, both included. Either end may be left open.
 
     The bounds are put on the timestamp itself, so the Parquet reader can skip row groups.
     """
-    start = F.col("usage_start_time")
-    return (start >= timestamp(first)) & (start < timestamp(last + timedelta(days=1)))
+    start, within = F.col("usage_start_time"), F.lit(True)
+    if first is not None:
+        within &= start >= timestamp(first)
+    if last is not None:
+        within &= start < timestamp(last + timedelta(days=1))
+    return within
 
 
 def seconds_between(start: Column, end: Column) -> Column:

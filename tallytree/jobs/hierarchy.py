@@ -74,10 +74,10 @@ def load_lookups(
     read_stored(target)
     saves_nothing = F.col("projectid").isNull()
     # The lines are parsed once for both writes, and only those that are set aside keep their text.
-    text = F.when(saves_nothing, F.col("line"))
-    parsed = materialize(hierarchy.from_documents(lines).withColumn("line", text))
-    write_lines(parsed.where(strip("line") != "").select("line"), skipped)
-    target.append(parsed.where(~saves_nothing).drop("line").withColumns(stamp.columns()), load_id)
+    given = {"line": F.when(saves_nothing, F.col("line")), "at": F.monotonically_increasing_id()}
+    parsed = materialize(hierarchy.from_documents(lines).withColumns(given))
+    write_lines(parsed.where(strip("line") != "").orderBy("at").select("line"), skipped)
+    target.append(parsed.where(~saves_nothing).drop(*given).withColumns(stamp.columns()), load_id)
 
 
 def delete_projects(ids: DataFrame, target: Table, report: Table) -> None:

@@ -13,7 +13,7 @@ from tallytree.operators import charges, keyed, trends
 from tallytree.operators.profile import field_report
 from tallytree.sources.files import infer_json
 from tallytree.sources.landing import LandedBilling
-from tallytree.sources.scratch import materialize, scratch_scope
+from tallytree.sources.scratch import scratch_scope
 from tallytree.sources.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -43,13 +43,11 @@ def merge_daily_cost(billing: DataFrame, summary: Table, before: date | None = N
         return
 
     logger.info("merging the billing rows ingested after %s", merged_through)
-    unseen = billing.where(F.col("ingest_date") > F.lit(merged_through))
+    new = trends.daily_summary(billing.where(F.col("ingest_date") > F.lit(merged_through)))
     span = {"first_ingest_date": F.min, "last_ingest_date": F.max}
     with scratch_scope(summary.spark):
-        new = materialize(trends.daily_summary(unseen))
-        oldest_usage = new.select(F.min("usage_date")).scalar()
-        recent = summary.read().where(F.col("usage_date") >= oldest_usage)
-        summary.upsert(keyed.accumulate(recent, new, _SUMMARY_KEY, span), _SUMMARY_KEY)
+        totals = keyed.accumulate(summary.read(), new, _SUMMARY_KEY, "usage_date", span)
+        summary.upsert(totals, _SUMMARY_KEY)
 
 
 def load_json(lines: DataFrame, output: Table, overwrite: bool = False) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallytree import schemas
@@ -9,6 +11,7 @@ from tallytree.errors import TableExistsError
 from tallytree.functions.audit import NOW, Stamp
 from tallytree.jobs import hierarchy
 from tallytree.operators import attribution, dashboard, dimensions
+from tallytree.operators.dashboard import LEVEL_NAMES
 from tallytree.operators.dimensions import LEVELS
 from tallytree.sources.tables import Table
 
@@ -57,11 +60,16 @@ def build_dimensions(
     output.names.replace(dimensions.names_only(wide).withColumns(stamp.columns()), tag)
 
 
-def build_dashboard(billing: DataFrame, stored: DataFrame, output: Table) -> None:
-    """Store the dashboard's lines with their nested billing columns intact."""
+def build_dashboard(
+    billing: DataFrame, stored: DataFrame, output: Table, level_names: Sequence[str] = LEVEL_NAMES
+) -> None:
+    """Store the dashboard's lines with their nested billing columns intact.
+
+    There is a column for each of ``level_names``, from the top folder down.
+    """
     schemas.require_schema(billing, schemas.BILLING, "billing")
     schemas.require_schema(stored, schemas.HIERARCHY, "the hierarchy")
-    output.replace(dashboard.lines(billing, stored))
+    output.replace(dashboard.lines(billing, stored, level_names))
 
 
 def run_nightly(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallytree.functions.maps import collect_map
 from tallytree.functions.money import to_six_places
-from tallytree.models.catalogue import collect_catalogue
+from tallytree.operators.catalogue import collect_catalogue
 from tallytree.operators.offers import numeric_scores
 from tallytree.sources.scratch import materialize
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallytree.functions.billing import project_id, service_id
 from tallytree.functions.maps import collect_map
-from tallytree.models.catalogue import collect_catalogue
+from tallytree.operators.catalogue import collect_catalogue
 from tallytree.operators.joins import lookup
 from tallytree.sources.scratch import materialize
 

@@ -1,4 +1,4 @@
-"""Catalogues, such as the services or the offer models, which give a model its dimensions."""
+"""Catalogues, such as the services or the offer models, which stay small as the data grows."""
 
 from __future__ import annotations
 
@@ -14,5 +14,5 @@ def collect_catalogue(entries: DataFrame, what: str) -> list[Row]:
     """The rows of a catalogue in sorted order, after checking that it really is small."""
     found = entries.take(MAX_ENTRIES + 1)
     if len(found) > MAX_ENTRIES:
-        raise InputError(f"there are more than {MAX_ENTRIES} {what}, too many to fit a model to")
+        raise InputError(f"there are more than {MAX_ENTRIES} {what}, too many for a catalogue")
     return sorted(found)

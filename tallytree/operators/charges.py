@@ -55,12 +55,21 @@ def control_totals(screened: DataFrame) -> DataFrame:
 def with_fingerprint(billing: DataFrame) -> DataFrame:
     """Add a ``fingerprint`` that is equal for rows that differ in nothing but ``ingest_date``.
 
-    It is the SHA-256 of all the other columns, so a repeat can be recognised without shuffling or
-    reading back whole rows. A null list or struct differs from an empty one.
+    It is a 128-bit hash of all the other columns, so a repeat can be recognised without reading
+    back whole rows; among a trillion charges the chance of any collision is about 1 in 10^15. The
+    columns are hashed as JSON because Spark's hashes skip nulls, and so would confuse a null list
+    with an empty one.
     """
     charge = sorted(column for column in billing.columns if column != "ingest_date")
-    text = F.regexp_replace(F.to_json(F.struct(*charge), _LOSSLESS_JSON), _SIGN_OF_ZERO, "")
-    return with_columns_once(billing, {"fingerprint": F.unhex(F.sha2(text, 256))})
+    text = F.col("_text")
+    has_signed_zero = text.contains(":-0.0,") | text.contains(":-0.0}")
+    unsigned = F.when(has_signed_zero, F.regexp_replace(text, _SIGN_OF_ZERO, "")).otherwise(text)
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), text)), 16, "0") for seed in (1, 2)]
+    as_text = billing.withColumn("_text", F.to_json(F.struct(*charge), _LOSSLESS_JSON))
+    hashed = with_columns_once(
+        as_text.withColumn("_text", unsigned), {"fingerprint": F.unhex(F.concat(*halves))}
+    )
+    return hashed.drop("_text")
 
 
 def first_deliveries(billing: DataFrame, seen: DataFrame | None = None) -> DataFrame:
@@ -124,5 +133,8 @@ def sessions_within_reach(sessions: DataFrame, arrived: DataFrame) -> DataFrame:
     spans = arrived.groupBy(*WORKLOAD).agg(
         F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
     )
+    # One bound for all workloads lets the scan skip the sessions that ended long ago.
+    oldest = arrived.select(F.min("session_start")).scalar()
+    recent = sessions.where(F.col("session_end") >= oldest)
     meets = "session_end >= earliest AND session_start <= latest"
-    return join_groups(sessions, spans, WORKLOAD).where(meets).select(*sessions.columns)
+    return join_groups(recent, spans, WORKLOAD).where(meets).select(*sessions.columns)

@@ -71,7 +71,7 @@ def flatten_lines(placed: DataFrame, place: Sequence[str] = PLACE) -> DataFrame:
 
 def rollup(billing: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Subtotals per currency from the grand total (``depth`` 0) down to the last folder level."""
-    placed = _place(gross_and_credits(billing, project_id(), "currency"), hierarchy)
+    placed = _place(gross_and_credits(billing, project_id(), "currency"), pivot_levels(hierarchy))
     subtotals = [["currency", *PLACE[:depth]] for depth in range(len(PLACE) + 1)]
     depth = (len(PLACE) - F.bit_count(F.grouping_id())).alias("depth")
     totals = placed.groupingSets(subtotals, "currency", *PLACE).agg(
@@ -82,8 +82,9 @@ def rollup(billing: DataFrame, hierarchy: DataFrame) -> DataFrame:
 
 def monthly_totals(billing: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Projects, gross, credits and net per invoice month, currency and place."""
+    per_project = gross_and_credits(billing, project_id(), invoice_month(), "currency")
     totals = (
-        _place(gross_and_credits(billing, project_id(), invoice_month(), "currency"), hierarchy)
+        _place(per_project, pivot_levels(hierarchy))
         .groupBy("invoice_month", "currency", *PLACE)
         # A project has one entry per organization name, so it occurs once in a group.
         .agg(F.count("projectid").alias("project_count"), *add_up("gross", "credit_total"))
@@ -91,8 +92,11 @@ def monthly_totals(billing: DataFrame, hierarchy: DataFrame) -> DataFrame:
     return as_doubles(totals.select("*", net()))
 
 
-def daily_totals(billing: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Exact totals of the lines per usage day, top folder, currency and metric type."""
+def daily_totals(billing: DataFrame, entries: DataFrame) -> DataFrame:
+    """Exact totals of the lines per usage day, top folder, currency and metric type.
+
+    It takes the ``entries`` that ``pivot_levels`` gives, so that a stream pivots them only once.
+    """
     per_project = (
         ledger(billing)
         .groupBy(project_id(), usage_date(), "currency", "cost_metric_type")
@@ -103,7 +107,7 @@ def daily_totals(billing: DataFrame, hierarchy: DataFrame) -> DataFrame:
         )
     )
     return (
-        _place(per_project, hierarchy)
+        _place(per_project, entries)
         .groupBy(*DAILY_KEY)
         .agg(*add_up("line_count", "cost", "credit_amount"))
     )
@@ -157,6 +161,6 @@ def double_counted(billing: DataFrame, hierarchy: DataFrame) -> DataFrame:
     )
 
 
-def _place(per_project: DataFrame, hierarchy: DataFrame) -> DataFrame:
+def _place(per_project: DataFrame, entries: DataFrame) -> DataFrame:
     """Repeat totals per project for each of the project's entries, as ``lines`` repeats rows."""
-    return join_groups(per_project, pivot_levels(hierarchy), ["projectid"], "left")
+    return join_groups(per_project, entries, ["projectid"], "left")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.operators.joins import join_groups, lookup
+from tallytree.sources.scratch import materialize
 
 
 def stored_row_counts(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -30,13 +31,17 @@ def accumulate(
     stored: DataFrame,
     increments: DataFrame,
     key: Sequence[str],
+    day: str,
     combine: Mapping[str, Callable[[str], Column]] | None = None,
 ) -> DataFrame:
     """The new totals of the keys in ``increments``; other stored rows are not returned.
 
-    Every other column is summed, unless ``combine`` names another aggregate for it.
+    ``day`` is one of the key's columns, by which older stored rows are skipped in the scan. Every
+    column outside the key is summed, unless ``combine`` names another aggregate for it.
     """
-    touched = join_groups(stored, increments.select(*key), key, "left_semi")
+    increments = materialize(increments)
+    recent = stored.where(F.col(day) >= increments.select(F.min(day)).scalar())
+    touched = join_groups(recent, increments.select(*key), key, "left_semi")
     totals = [
         (combine or {}).get(field.name, F.sum)(field.name).cast(field.dataType).alias(field.name)
         for field in increments.schema

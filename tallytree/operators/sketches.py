@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallytree.functions.billing import service_id
 from tallytree.functions.dates import usage_month
 from tallytree.functions.paths import path_ids
+from tallytree.operators.catalogue import collect_catalogue
 from tallytree.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -70,26 +71,19 @@ def model_overlap(scores: DataFrame, log_size: int = 14) -> DataFrame:
     Members are read once, into one theta sketch per model. Only the sketches are paired, so that
     step depends on the catalogue of models and not on the number of members.
     """
-    sketches = (
+    sketches = materialize(
         scores.dropna(subset=["id_no", "modelcode", "r_bb"])
         .groupBy("modelcode")
         .agg(F.theta_sketch_agg(F.xxhash64("id_no"), log_size).alias("members"))
     )
-    sketches = materialize(sketches)
-    catalogue = sketches.agg(F.sort_array(F.collect_list("modelcode")).alias("models"))
-    later = F.slice("models", F.col("index") + 2, F.array_size("models"))
-    pairs = catalogue.select("models", F.posexplode("models").alias("index", "model_a")).select(
-        "model_a", F.explode(later).alias("model_b")
-    )
+    models = [code for (code,) in collect_catalogue(sketches.select("modelcode"), "offer models")]
+    later = F.filter(F.lit(models).cast("array<string>"), lambda code: code > F.col("model_a"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", log_size))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
-        pairs.join(sketches.toDF("model_a", "a"), "model_a")
+        sketches.toDF("model_a", "a")
+        .withColumn("model_b", F.explode(later))
         .join(sketches.toDF("model_b", "b"), "model_b")
-        .select(
-            "model_a",
-            "model_b",
-            either.alias("union_estimate"),
-            F.least(both, either).alias("shared_estimate"),
-        )
+        .select("model_a", "model_b", either.alias("union_estimate"), both.alias("shared_estimate"))
+        .withColumn("shared_estimate", F.least("shared_estimate", "union_estimate"))
     )

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.operators.joins import join_groups
+from tallytree.operators.joins import join_groups, lookup
 from tallytree.operators.tree import PROJECT
+from tallytree.sources.scratch import materialize
+
+_KEY = ["text", "gap"]
 
 
 def suggest_projects(ids: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -25,9 +28,9 @@ def suggest_projects(ids: DataFrame, nodes: DataFrame) -> DataFrame:
     unknown = ids.join(projects, "projectid", "left_anti")
     # Anything longer, such as a note pasted into the list, cannot be within one slip.
     longest = projects.select(F.max(F.length(F.lower("projectid"))) + 1).scalar()
-    probes = _probes(unknown.where(F.length(F.lower("projectid")) <= longest))
+    probes = materialize(_probes(unknown.where(F.length(F.lower("projectid")) <= longest)))
     closest = (
-        join_groups(probes, _index(projects), ["text", "gap"])
+        join_groups(probes, _index(projects, probes), _KEY)
         .groupBy("projectid")
         .agg(
             F.min(F.struct("slips", "least")).alias("first"),
@@ -42,13 +45,14 @@ def suggest_projects(ids: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _index(projects: DataFrame) -> DataFrame:
-    """The least and the greatest project under each key, however many share it."""
+def _index(projects: DataFrame, probes: DataFrame) -> DataFrame:
+    """The least and the greatest project under each key that is asked for, however many have it."""
     at = F.col("at")
     text = F.when(at == 0, F.col("spelling")).otherwise(_without(at))
+    filed = _places(projects, first=0).select("projectid", text.alias("text"), at.alias("gap"))
     return (
-        _places(projects, first=0)
-        .groupBy(text.alias("text"), at.alias("gap"))
+        lookup(filed, probes.select(*_KEY).distinct(), _KEY, "left_semi")
+        .groupBy(*_KEY)
         .agg(F.min("projectid").alias("least"), F.max("projectid").alias("greatest"))
     )
 

@@ -11,6 +11,7 @@ from tallytree.functions import dates, paths
 from tallytree.functions.billing import invoice_month, project_id, service_id, sku_id
 from tallytree.jobs import loading
 from tallytree.operators import attribution, charges, dimensions, sampling, sketches, totals, tree
+from tallytree.plans.folders import build_wide_dim
 from tallytree.sources.inputs import load
 from tallytree.sources.landing import LandedBilling
 from tallytree.sources.scratch import materialize, new_folder
@@ -74,11 +75,16 @@ def filter_min_depth(spark: SparkSession, data_dir: str, folders: int = 4) -> Da
     return _cost_rows(spark, data_dir).where(paths.has_folders("ancestry_numbers", folders))
 
 
-def filter_under_ancestor(spark: SparkSession, data_dir: str, ancestor_id: str = "") -> DataFrame:
-    """The cost rows under one organization or folder; by default, the busiest organization."""
+def filter_under_ancestor(
+    spark: SparkSession, data_dir: str, ancestor_id: str | None = None, substring: bool = False
+) -> DataFrame:
+    """The cost rows under one organization or folder; by default, the busiest organization.
+
+    Only a whole id of the path matches, unless ``substring`` is set.
+    """
     rows = _cost_rows(spark, data_dir)
     ancestor_id = ancestor_id or totals.busiest_organization(rows)
-    return rows.where(paths.is_under("ancestry_numbers", ancestor_id))
+    return rows.where(paths.is_under("ancestry_numbers", ancestor_id, substring))
 
 
 def path_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,11 +126,28 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def total_cost(spark: SparkSession, data_dir: str, ancestor_id: str = "") -> DataFrame:
-    """The gross cost of the whole bill, or of what lies under one organization or folder."""
-    rows = _cost_rows(spark, data_dir)
-    if ancestor_id:
+def total_cost(
+    spark: SparkSession,
+    data_dir: str,
+    project: str | None = None,
+    ancestor_id: str | None = None,
+    folder_name: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """The gross cost of the whole bill, or of the rows that meet all the conditions given.
+
+    An ancestor is looked for in each row's own path. A folder name is looked for in the long
+    dimension, as in ``cost_by_folder``. The cost is null if no row matches.
+    """
+    rows = _cost_rows(spark, data_dir).where(dates.used_between(first_day, last_day))
+    if project is not None:
+        rows = rows.where(F.col("projectid") == project)
+    if ancestor_id is not None:
         rows = rows.where(paths.is_under("ancestry_numbers", ancestor_id))
+    if folder_name is not None:
+        long = dimensions.long_dimension(build_wide_dim(spark, data_dir))
+        rows = attribution.by_long_dimension(rows, long.where(F.col("folder_name") == folder_name))
     return totals.by_group(rows)
 
 

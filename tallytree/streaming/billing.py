@@ -28,19 +28,22 @@ _WINDOW = ("organization_id", "currency", "window_start", "window_end")
 
 
 class DashboardTotals(StreamJob):
-    """Keeps the dashboard's daily totals per top folder in the table ``totals``."""
+    """Keeps the dashboard's daily totals per top folder in the table ``totals``.
+
+    Rows are placed by the ``hierarchy`` as it was when the job was created.
+    """
 
     SCHEMA = columns_of(BILLING, *_CHARGE, "project", "credits")
 
     def __init__(self, spark: SparkSession, path: str, hierarchy: DataFrame):
         super().__init__(spark, path)
-        self.hierarchy = hierarchy
+        self.entries = materialize(dashboard.pivot_levels(hierarchy))
         self.totals = self.table("totals")
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        totals = dashboard.daily_totals(batch, self.hierarchy)
+        totals = dashboard.daily_totals(batch, self.entries)
         if self.totals.exists():
-            totals = keyed.accumulate(self.totals.read(), materialize(totals), dashboard.DAILY_KEY)
+            totals = keyed.accumulate(self.totals.read(), totals, dashboard.DAILY_KEY, "usage_date")
         self.totals.upsert(totals, dashboard.DAILY_KEY, tag=tag)
 
     def result(self) -> DataFrame:

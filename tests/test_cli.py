@@ -180,3 +180,33 @@ def test_consolidating_names_the_folder_for_other_tools(spark, run, stored, caps
 def test_a_stream_without_its_inbox_ends_with_a_message(run, capsys):
     run("stream-moves --inbox ./absent --output ./job", status=2)
     assert "inbox not found" in capsys.readouterr().err
+
+
+def test_a_total_can_be_asked_for_in_three_ways_that_agree(spark, run, stored, small_dir, tmp_path):
+    folder = named_queries()["cost_by_folder"](spark, small_dir).dropna().first()
+    name, data = shlex.quote(folder.folder_name), f"--data {small_dir}"
+    (tmp_path / "total.sql").write_text(
+        "SELECT sum(cost) AS total_cost FROM billing JOIN build_dimensions"
+        " ON project.id = projectid WHERE folder_name = :name"
+    )
+    run(f"query total_cost {data} --set folder_name={name} --output ./named")
+    run(f"sql ./total.sql {data} --using billing build_dimensions --set name={name} --output ./sql")
+    totals = [stored(result).first().total_cost for result in ("named", "sql")]
+    assert totals == pytest.approx([folder.total_cost] * 2)
+
+
+def test_a_total_takes_an_ancestor_and_a_range_of_days(spark, run, stored, small_dir):
+    ancestor = named_queries()["total_cost_by_ancestor"](spark, small_dir).dropna().first()
+    run(
+        f"query total_cost --data {small_dir} --set ancestor_id={ancestor.ancestor_id}"
+        " --set first_day=2019-01-01 --set last_day=2019-05-21 --output ./range"
+    )
+    run(f"query total_cost --data {small_dir} --set project=nobody --output ./nothing")
+    assert stored("range").first().total_cost == ancestor.range_cost
+    assert stored("nothing").first() == (0, None)
+
+
+def test_any_result_can_be_filtered_and_counted(spark, run, stored, small_dir):
+    run("""show @org_nodes --where "node_type IN ('folder')" --count --output ./folders""")
+    folders = load(spark, small_dir, "org_nodes").where("node_type = 'folder'")
+    assert stored("folders").first() == (folders.count(),)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallytree import schemas
 from tallytree.errors import InputError
 from tallytree.jobs import labels as label_jobs
-from tallytree.models import anomalies, catalogue, completion, environments, forecast, peers
-from tallytree.operators import label_merge, label_requests, offers
+from tallytree.models import anomalies, completion, environments, forecast, peers
+from tallytree.operators import catalogue, label_merge, label_requests, offers
 from tallytree.sources.inputs import load
 from tallytree.sources.sheets import read_sheet
 from tests.builders import NOON, bag, billing, charge, frame, stored_row
