@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallytree import schemas
 from tallytree.cli.options import OVERWRITE, Commands, flag, location, option, pair, true_or_false
-from tallytree.errors import InputError, TableExistsError
+from tallytree.errors import InputError, TableExistsError, checking_sql
 from tallytree.plans.catalog import named_queries
 from tallytree.sources.files import read_query, run_query
 from tallytree.sources.inputs import load, read_table
@@ -115,7 +115,8 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
     """Narrow a result down as the options ask, then store or show it."""
     spark = rows.sparkSession
     if args.where:
-        rows = rows.where(args.where)
+        with checking_sql("the condition"):
+            rows = rows.where(args.where)
     if args.count:
         rows = rows.groupBy().count()
     if args.output:

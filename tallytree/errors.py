@@ -1,5 +1,10 @@
 """Errors that a user can put right by changing an argument or an input."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+
 
 class TallytreeError(Exception):
     """Base class of the errors below."""
@@ -15,3 +20,12 @@ class SchemaError(TallytreeError):
 
 class TableExistsError(TallytreeError):
     """A write would supersede a finished table and was not asked to."""
+
+
+@contextmanager
+def checking_sql(what: str) -> Iterator[None]:
+    """Report SQL that the user wrote, and that Spark cannot make sense of, as a wrong input."""
+    try:
+        yield
+    except AnalysisException as error:
+        raise InputError(f"{what} is not valid: {error}") from error

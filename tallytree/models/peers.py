@@ -14,7 +14,7 @@ from tallytree.operators.catalogue import collect_catalogue
 from tallytree.operators.joins import lookup
 from tallytree.sources.scratch import materialize
 
-_PROFILES_PER_TASK = 500_000
+_PROFILES_PER_TASK = 100_000
 
 
 def cluster_projects(billing: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:

@@ -60,8 +60,8 @@ def moved_folders(billing: DataFrame) -> DataFrame:
 
 def project_moves(sightings: DataFrame) -> DataFrame:
     """The distinct sightings (see ``replies.sightings``) whose path differs from the one before."""
-    hour = F.unix_date(F.col("fetched_at").cast("date")) * 24 + F.hour("fetched_at")
-    changes = run_starts(sightings, ["projectid"], reply_log.ORDER, "path", block=hour)
+    day = F.col("fetched_at").cast("date")
+    changes = run_starts(sightings, ["projectid"], reply_log.ORDER, "path", block=day)
     return changes.where(F.col("previous").isNotNull()).select(
         "response_id",
         "projectid",

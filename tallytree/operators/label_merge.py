@@ -48,24 +48,26 @@ def apply(resources: DataFrame, requests: DataFrame) -> DataFrame:
     return merged.select(*resources.columns)
 
 
+def with_history(resources: DataFrame) -> DataFrame:
+    """Add ``requested``, an as yet empty map from each label key to the request that set it."""
+    nothing = F.lit(None).cast("map<string, struct<row_no bigint, label_value string>>")
+    return resources.withColumn("requested", nothing)
+
+
 def apply_in_any_order(resources: DataFrame, requests: DataFrame) -> DataFrame:
     """Like ``apply`` for a part of a sheet, returning only the resources that it names.
 
-    ``resources`` also hold ``label_rows``, the ``row_no`` that set each label so far. A request
-    changes a label only if it is newer than that.
+    The resources come ``with_history``, and a request counts only if it is newer than the one that
+    has set its label so far.
     """
     by_target = _winners(requests).groupBy("target")
-    wanted = by_target.agg(
-        collect_map("label_key", "label_value").alias("wanted"),
-        collect_map("label_key", "row_no").alias("wanted_rows"),
-    )
-    winning = F.map_filter(
-        "wanted", lambda key, _: F.col("wanted_rows")[key] == F.col("label_rows")[key]
-    )
+    request = F.struct("row_no", "label_value")
+    wanted = by_target.agg(collect_map("label_key", request).alias("wanted"))
+    values = F.transform_values("requested", lambda _, newest: newest["label_value"])
     return (
         _match(resources, wanted, "inner")
-        .withColumn("label_rows", overlay_greatest("label_rows", "wanted_rows"))
-        .withColumn("labels", overlay("labels", winning))
+        .withColumn("requested", overlay_greatest("requested", "wanted"))
+        .withColumn("labels", overlay("labels", values))
         .select(*resources.columns)
     )
 
@@ -76,6 +78,17 @@ def flatten(resources: DataFrame, *extra: Column | str) -> DataFrame:
     return labels.select(*RESOURCE, "label_key", "label_value", *extra)
 
 
+def flatten_with_history(resources: DataFrame) -> DataFrame:
+    """Like ``flatten``, with the ``row_no`` that set each label; null if no request did."""
+    traced = F.map_zip_with(
+        "labels",
+        F.coalesce("requested", F.create_map()),
+        lambda _, value, request: F.struct(value.alias("text"), request["row_no"].alias("row_no")),
+    )
+    flat = flatten(resources.withColumn("labels", traced), "label_value.row_no")
+    return flat.withColumn("label_value", F.col("label_value.text"))
+
+
 def preview(resources: DataFrame, requests: DataFrame) -> DataFrame:
     """What ``apply`` would do to each requested label: add it, change it or leave it the same."""
     old, new = F.try_element_at("labels", F.col("label_key")), F.col("label_value")
@@ -150,7 +163,7 @@ def _match(resources: DataFrame, by_target: DataFrame, how: str) -> DataFrame:
 
 def _unmatched(requested: DataFrame, resources: DataFrame) -> DataFrame:
     """The requests or plans whose target is no resource, with the ``error`` that says why."""
-    existing = resources.select(target())
-    missing = requested.select("*", target()).join(existing, "target", "left_anti")
+    existing = resources.select(target()).distinct()
+    missing = join_groups(requested.select("*", target()), existing, ["target"], "left_anti")
     error = F.when(F.col("kind").isNull(), UNROUTED).otherwise(NOT_FOUND)
     return missing.drop("target").withColumn("error", error)

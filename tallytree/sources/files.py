@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallytree.errors import InputError
+from tallytree.errors import InputError, checking_sql
 from tallytree.functions.documents import parse_json
 from tallytree.sources.scratch import new_folder
 from tallytree.sources.versions import VersionedFolder
@@ -67,4 +67,5 @@ def run_query(
     """
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    return spark.sql(query, args=parameters)
+    with checking_sql("the query"):
+        return spark.sql(query, args=parameters)

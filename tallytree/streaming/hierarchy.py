@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytree.operators import hierarchy, history, replies
+from tallytree.operators.joins import lookup
 from tallytree.schemas import REPLIES
 from tallytree.sources.scratch import materialize
 from tallytree.streaming.job import StreamJob
@@ -56,7 +57,7 @@ class HierarchyRefresh(StreamJob):
     def process(self, batch: DataFrame, tag: str) -> None:
         lookups = materialize(replies.resolve(batch, self.nodes))
         failed = lookups.where(F.col("error").isNotNull()).select("response_id", "error")
-        self.errors.append(batch.join(failed, "response_id").distinct(), tag)
+        self.errors.append(lookup(batch, failed, ["response_id"], "inner").distinct(), tag)
 
         newest = replies.latest(lookups.where(F.col("error").isNull()))
         rows = hierarchy.to_rows(

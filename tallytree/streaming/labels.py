@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallytree.operators import label_merge, label_requests
 from tallytree.schemas import LABEL_SHEET
@@ -21,8 +20,7 @@ class LabelUpdates(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, resources: DataFrame):
         super().__init__(spark, path)
-        seed = resources.withColumn("label_rows", F.lit(None).cast("map<string,bigint>"))
-        self.resources = self.table("resources", seed)
+        self.resources = self.table("resources", label_merge.with_history(resources))
         self.errors = self.table("errors")
 
     def process(self, batch: DataFrame, tag: str) -> None:
@@ -32,5 +30,4 @@ class LabelUpdates(StreamJob):
         self.errors.append(label_merge.failed_requests(named, requests), tag)
 
     def result(self) -> DataFrame:
-        row_no = F.col("label_rows")[F.col("label_key")].alias("row_no")
-        return label_merge.flatten(self.resources.read(), row_no)
+        return label_merge.flatten_with_history(self.resources.read())

@@ -210,3 +210,11 @@ def test_any_result_can_be_filtered_and_counted(spark, run, stored, small_dir):
     run("""show @org_nodes --where "node_type IN ('folder')" --count --output ./folders""")
     folders = load(spark, small_dir, "org_nodes").where("node_type = 'folder'")
     assert stored("folders").first() == (folders.count(),)
+
+
+def test_a_mistake_in_the_users_sql_ends_with_a_message(run, tmp_path, capsys):
+    (tmp_path / "broken.sql").write_text("SELECT FROM WHERE (")
+    run("sql ./broken.sql", status=2)
+    run("show @org_nodes --where 'colour > 1'", status=2)
+    printed = capsys.readouterr().err
+    assert "the query is not valid" in printed and "the condition is not valid" in printed
