@@ -26,7 +26,8 @@ def usage_month() -> Column:
 def used_between(first: date | None, last: date | None) -> Column:
     """Whether usage started within these days, both included. Either end may be left open.
 
-    The bounds are put on the timestamp itself, so the Parquet reader can skip row groups.
+    The bounds are put on the timestamp itself, so Spark can hand them to the source. Its Parquet
+    reader skips row groups by dates and zoned timestamps, but not by timestamps without a zone.
     """
     start, within = F.col("usage_start_time"), F.lit(True)
     if first is not None:

@@ -122,19 +122,24 @@ def usage_intervals(billing: DataFrame) -> DataFrame:
 
 
 def join_sessions(sessions: DataFrame) -> DataFrame:
-    """Join the sessions of a workload that overlap or touch into unbroken runs."""
+    """Join the sessions of a workload that overlap or touch into unbroken runs.
+
+    Each run also gets its ``last_day``, because Spark can skip stored rows by a date.
+    """
     totals = ["row_count", "cost"]
     runs = merge_intervals(sessions, WORKLOAD, "session_start", "session_end", totals)
-    return runs.withColumn("cost", F.col("cost").cast(MONEY))
+    return runs.withColumns(
+        {"cost": F.col("cost").cast(MONEY), "last_day": F.col("session_end").cast("date")}
+    )
 
 
-def sessions_within_reach(sessions: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The sessions that new intervals could extend: those within their span for that workload."""
+def runs_within_reach(runs: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The runs that new intervals could extend: those within their span for that workload."""
     spans = arrived.groupBy(*WORKLOAD).agg(
         F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
     )
-    # One bound for all workloads lets the scan skip the sessions that ended long ago.
-    oldest = arrived.select(F.min("session_start")).scalar()
-    recent = sessions.where(F.col("session_end") >= oldest)
+    # One bound for all workloads lets the scan skip the runs that ended long ago.
+    first_day = arrived.select(F.min("session_start").cast("date")).scalar()
+    recent = runs.where(F.col("last_day") >= first_day)
     meets = "session_end >= earliest AND session_start <= latest"
-    return join_groups(recent, spans, WORKLOAD).where(meets).select(*sessions.columns)
+    return join_groups(recent, spans, WORKLOAD).where(meets).select(*arrived.columns)

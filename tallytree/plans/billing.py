@@ -26,6 +26,8 @@ def billing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row is quarantined if it ends before it starts or has no positive conversion rate. Every other
     row is landed unchanged, so the two counts add up to the export.
+
+    The command ``ingest-billing`` runs the same job against a stored table.
     """
     target = LandedBilling(spark, new_folder(spark))
     loading.ingest_billing(_billing(spark, data_dir), target)

@@ -18,6 +18,8 @@ def cost_with_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the table behind the cost dashboard. Every billing row gives one ' Gross' line and one
     line per named credit, so that cost and credits can be summed along any column. A project stored
     under two organization names has its lines twice; one that is not stored keeps them unplaced.
+
+    The command ``build-dashboard`` stores it, with billing's nested columns intact.
     """
     output = trial_table(spark)
     reporting.build_dashboard(*_billing_and_hierarchy(spark, data_dir), output)
@@ -29,6 +31,8 @@ def dashboard_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per invoice month, currency and place. Refreshed projects count once, under today's
     names; all others count as they were stored.
+
+    The command ``nightly`` runs both stages against stored tables.
     """
     billing, stored = _billing_and_hierarchy(spark, data_dir)
     ids = hierarchy.requested_ids(load(spark, data_dir, "project_list"))

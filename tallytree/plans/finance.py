@@ -113,6 +113,8 @@ def daily_cost_merge(spark: SparkSession, data_dir: str, day: date = REPORT_DAY)
 
     One row per project, currency and usage day, equal to a full rebuild. ``status`` says whether
     the merge kept, updated or inserted it.
+
+    The command ``merge-daily-cost`` runs the same job against a stored table.
     """
     billing, summary = load(spark, data_dir, "billing"), trial_table(spark)
     loading.merge_daily_cost(billing, summary, before=day)

@@ -20,6 +20,8 @@ def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long dimension, as stored together with the wide, pivoted and names-only ones.
 
     It has four rows per wide row, each with one level's folder and that folder's parent.
+
+    The command ``build-dimensions`` stores all four at a location of your choice.
     """
     output = reporting.DimensionTables(spark, new_folder(spark))
     reporting.build_dimensions(load(spark, data_dir, "billing"), _names(spark, data_dir), output)
@@ -125,6 +127,8 @@ def cost_by_level_joins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report of cost rows, named by the four folders they were billed under.
 
     Every row with a project and at least four folders appears once, however its project moved.
+
+    The command ``build-level-report`` stores it at a location of your choice.
     """
     output = trial_table(spark)
     reporting.build_level_report(load(spark, data_dir, "billing"), _names(spark, data_dir), output)
@@ -153,6 +157,8 @@ def sparse_level_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported report with each folder name in the column of its level, sorted by project.
 
     A cost row appears once per named folder of its project, with exactly one level column set.
+
+    The command ``export-sorted-report`` writes it to a location of your choice.
     """
     billing, wide = load(spark, data_dir, "billing"), materialize(build_wide_dim(spark, data_dir))
     return reporting.export_sorted_report(billing, wide, trial_table(spark))

@@ -23,6 +23,8 @@ def hierarchy_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each project that resolves gets one row, with its organization's name and its folders numbered
     from the top, in place of all it had. One that does not is logged and keeps its rows.
+
+    The command ``refresh-hierarchy`` runs the same job on a text file of ids, or on one id.
     """
     target = _target(spark, data_dir)
     jobs.refresh(*_ids_and_nodes(spark, data_dir), target, new_folder(spark), REFRESH_STAMP)
@@ -34,6 +36,8 @@ def hierarchy_refresh_from_responses(spark: SparkSession, data_dir: str) -> Data
 
     A reply gives ids, which are named from the tree. A project whose latest reply is unusable, or
     lists an ancestor that the tree lacks, is logged and keeps its rows.
+
+    The command ``refresh-from-replies`` runs the same job against a stored table.
     """
     target, errors = _target(spark, data_dir), new_folder(spark)
     jobs.refresh_from_replies(*_replies_and_nodes(spark, data_dir), target, errors, REFRESH_STAMP)
@@ -60,6 +64,8 @@ def load_hierarchy_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every line that is a JSON object with a project adds a row, even if the project is already
     stored. Other lines are set aside.
+
+    The command ``load-lookups`` runs the same job on newline-delimited JSON files.
     """
     lines, target = load(spark, data_dir, "hierarchy_dump"), _target(spark, data_dir)
     jobs.load_lookups(lines, target, new_folder(spark), LOAD_STAMP)
@@ -70,6 +76,8 @@ def delete_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after the listed projects have been deleted.
 
     Ids match exactly, and one that is not stored does nothing.
+
+    The command ``delete-projects`` runs the same job and keeps its report of what was stored.
     """
     target = _target(spark, data_dir)
     jobs.delete_projects(scan_project_ids(spark, data_dir), target, report=trial_table(spark))
@@ -80,6 +88,8 @@ def hierarchy_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table after each project has been reduced to its latest row.
 
     This repairs the repeats that appends leave behind, which make the dashboard count cost twice.
+
+    The command ``compact-hierarchy`` runs the same job against a stored table.
     """
     target = _target(spark, data_dir)
     jobs.compact(target)
@@ -147,6 +157,8 @@ def ancestry_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A document holds the project, its organization's name and its numbered folders. The export is
     newline-delimited, so it can be loaded into a hierarchy table later.
+
+    The command ``export-lookups`` writes it to a location of your choice.
     """
     return jobs.export_lookups(*_ids_and_nodes(spark, data_dir), new_folder(spark))
 
@@ -186,6 +198,8 @@ def load_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per field that holds a value in any valid line, with its dotted path, the type that fits
     all its values, and their number.
+
+    The command ``load-json`` runs the same job on any newline-delimited JSON files.
     """
     return loading.load_json(load(spark, data_dir, "hierarchy_dump"), trial_table(spark))
 

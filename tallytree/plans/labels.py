@@ -23,6 +23,8 @@ def label_update(spark: SparkSession, data_dir: str) -> DataFrame:
     Each valid request adds or replaces one label of the resource that it names, and the last
     request wins. Other labels survive and no resource is created. A resource without labels has one
     row with a null key.
+
+    The command ``update-labels`` runs the same job on a CSV sheet, with or without a header.
     """
     return _updated(spark, data_dir, load(spark, data_dir, "label_sheet"))
 
@@ -32,6 +34,8 @@ def label_update_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Files apply in the order of their upload ids, each with its own header setting. The older layout
     cannot name tables; otherwise the rules are those of ``label_update``.
+
+    The command ``update-labels`` takes such files as ``--legacy-sheet`` or ``--uploads``.
     """
     return _updated(spark, data_dir, sheet_from_uploads(load(spark, data_dir, "label_uploads")))
 
@@ -45,6 +49,8 @@ def label_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals at the head of the validation report.
 
     Every row with any cell counts, pasted headers too. The percentage is null for an empty sheet.
+
+    The command ``validate-labels`` writes the whole report for a CSV sheet.
     """
     return jobs.validate_sheet(load(spark, data_dir, "label_sheet"), new_folder(spark))
 
@@ -152,6 +158,8 @@ def suggest_env_label(spark: SparkSession, data_dir: str) -> DataFrame:
     The model sees times, services and sizes of charges, never names or other labels. ``data_split``
     tells the projects it learned from, those held out to test it, and those it proposes a label
     for.
+
+    The command ``propose-env-labels`` writes the sheet to a location of your choice.
     """
     billing = load(spark, data_dir, "billing")
     return jobs.propose_environments(billing, _resources(spark, data_dir), new_folder(spark))

@@ -17,6 +17,8 @@ def member_cells_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A document is a JSON object of a member's latest score per model, with sorted keys. It replaces
     the member's cell in the offers column, and all other cells keep their bytes.
+
+    The command ``load-members`` runs the same job with your own query file, family and qualifier.
     """
     target = trial_table(spark, load(spark, data_dir, "member_cells"))
     jobs.load_cells(scan_sql_file(spark, data_dir), target)

@@ -1,4 +1,7 @@
-"""Each streaming job, replayed over the stored history in several batches."""
+"""Each streaming job, replayed over the stored history in several batches.
+
+The ``stream-`` commands run the same jobs on a folder in which files arrive.
+"""
 
 from __future__ import annotations
 

@@ -33,6 +33,8 @@ def build_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The id path starts with the organization and the name path with the top folder. Projects whose
     chain does not reach the top are left out.
+
+    The command ``build-paths`` stores it, stamped with user and time.
     """
     output = trial_table(spark)
     jobs.build_path_dimension(load(spark, data_dir, "org_nodes"), output, REFRESH_STAMP)

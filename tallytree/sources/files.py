@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallytree.errors import InputError, checking_sql
 from tallytree.functions.documents import parse_json
@@ -44,7 +45,7 @@ def infer_json(lines: DataFrame) -> DataFrame:
     # Spark finds a schema from files. In valid JSON a line break can only be white space.
     staged = new_folder(spark)
     objects.select(F.translate("line", "\r\n", "  ")).write.text(staged)
-    return spark.read.json(staged)
+    return spark.read.json(staged, _without_decimals(spark.read.json(staged).schema))
 
 
 def read_query(spark: SparkSession, path: str | None) -> str:
@@ -69,3 +70,13 @@ def run_query(
         rows.createOrReplaceTempView(name)
     with checking_sql("the query"):
         return spark.sql(query, args=parameters)
+
+
+def _without_decimals(kind: T.DataType) -> T.DataType:
+    """Integers too long for a bigint are found as decimals; read them like any other number."""
+    if isinstance(kind, T.StructType):
+        fields = [T.StructField(field.name, _without_decimals(field.dataType)) for field in kind]
+        return T.StructType(fields)
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_without_decimals(kind.elementType))
+    return T.DoubleType() if isinstance(kind, T.DecimalType) else kind

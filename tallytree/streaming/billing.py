@@ -1,8 +1,8 @@
 """Streaming jobs over billing rows.
 
-Rows may come weeks late and must still count, so no watermark could ever retire most of this state.
-It is therefore kept in the stored tables: each batch is aggregated first, and then merged with only
-the stored rows that it touches.
+For all but ``SlidingCost``, rows may come weeks late and must still count, so no watermark could
+ever retire their state. It is therefore kept in the stored tables: each batch is aggregated first,
+and then merged with only the stored rows that it touches.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallytree.functions.billing import project_id, sku_id
-from tallytree.functions.dates import timestamp, usage_date
+from tallytree.functions.dates import usage_date
 from tallytree.functions.money import add_up, as_doubles, exact_sum
 from tallytree.functions.paths import organization_id
 from tallytree.operators import budgets, charges, dashboard, keyed
@@ -64,7 +64,8 @@ class DistinctCharges(StreamJob):
         self.charges = self.table("charges")
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        self.charges.append(charges.first_deliveries(batch, self._possible_originals(batch)), tag)
+        new = charges.first_deliveries(batch, self._possible_originals(batch))
+        self.charges.append(new.select("*", usage_date()), tag)
 
     def result(self) -> DataFrame:
         return self.charges.read().select(
@@ -79,11 +80,11 @@ class DistinctCharges(StreamJob):
         )
 
     def _possible_originals(self, batch: DataFrame) -> DataFrame | None:
-        """A repeat has its original's usage time, so older row groups need not be read."""
+        """A repeat has its original's usage day, so older row groups need not be read."""
         oldest = batch.select(F.min(usage_date())).first()[0] if self.charges.exists() else None
         if oldest is None:
             return None
-        return self.charges.read().where(F.col("usage_start_time") >= timestamp(oldest))
+        return self.charges.read().where(F.col("usage_date") >= F.lit(oldest))
 
 
 class SlidingCost(StreamJob):
@@ -184,10 +185,10 @@ class UsageSessions(StreamJob):
         arrived, absorbed = charges.usage_intervals(batch), None
         if self.sessions.exists():
             arrived = materialize(arrived)
-            absorbed = charges.sessions_within_reach(self.sessions.read(), arrived)
+            absorbed = charges.runs_within_reach(self.sessions.read(), arrived)
             arrived = arrived.unionByName(absorbed)
         key = [*WORKLOAD, "session_start"]
         self.sessions.upsert(charges.join_sessions(arrived), key, removed=absorbed, tag=tag)
 
     def result(self) -> DataFrame:
-        return as_doubles(self.sessions.read())
+        return as_doubles(self.sessions.read().drop("last_day"))

@@ -84,3 +84,8 @@ def test_json_is_loaded_under_the_schema_of_all_valid_lines(spark, tmp_path):
     assert stored == [([("1",), ("1",), None], 1.0, None), (None, 2.5, True)]
     with pytest.raises(TableExistsError):
         loading.load_json(lines, output)
+
+
+def test_an_integer_too_long_for_a_bigint_makes_its_field_a_double(spark, tmp_path):
+    lines = frame(spark, schemas.LINES, [('{"n": [1]}',), (f'{{"n": [{10**20}]}}',)])
+    assert bag(loading.load_json(lines, Table(spark, str(tmp_path)))) == bag([("n", "double", 2)])
