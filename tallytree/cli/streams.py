@@ -36,10 +36,17 @@ def stream_distinct_charges(spark: SparkSession, args: Namespace) -> None:
     _watch(billing.DistinctCharges(spark, args.output), args)
 
 
-@commands.command(*_FEED, option("--grace-days", "how late a row may be", type=int, default=7))
+@commands.command(
+    *_FEED,
+    option("--grace-days", "how late a row may be (default: 7)", type=int, default=7),
+    option("--partitions", "how many state stores; fixed by the first run", type=int),
+)
 def stream_sliding_cost(spark: SparkSession, args: Namespace) -> None:
     """Monitor each organization's spend over a sliding 24 hours."""
-    _watch(billing.SlidingCost(spark, args.output, grace_days=args.grace_days), args)
+    job = billing.SlidingCost(
+        spark, args.output, grace_days=args.grace_days, partitions=args.partitions
+    )
+    _watch(job, args)
 
 
 @commands.command(

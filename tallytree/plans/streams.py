@@ -38,7 +38,8 @@ def stream_sliding_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     Windows start every six hours. A row is too late if it is ingested more than seven days after
     its usage day; it is then kept in a side table.
     """
-    job = billing.SlidingCost(spark, new_folder(spark))
+    cores = spark.sparkContext.defaultParallelism
+    job = billing.SlidingCost(spark, new_folder(spark), partitions=cores)
     return replay(job, load(spark, data_dir, "billing"), "ingest_date")
 
 

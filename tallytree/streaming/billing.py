@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallytree.functions.billing import project_id, sku_id
 from tallytree.functions.dates import usage_date
@@ -21,7 +21,7 @@ from tallytree.operators import budgets, charges, dashboard, keyed
 from tallytree.operators.charges import WORKLOAD
 from tallytree.schemas import BILLING
 from tallytree.sources.scratch import materialize
-from tallytree.streaming.job import StreamJob, columns_of, for_each_batch
+from tallytree.streaming.job import StreamJob, columns_of, for_each_batch, state_partitions
 
 _CHARGE = ("usage_start_time", "cost", "currency", "ingest_date")
 _WINDOW = ("organization_id", "currency", "window_start", "window_end")
@@ -91,18 +91,31 @@ class SlidingCost(StreamJob):
     """Keeps each organization's spend per sliding day in ``windows``, and late rows in ``late``.
 
     Rows must arrive in the order of their ingestion days. Lateness is bounded here, so the open
-    windows live in Spark's state store and a watermark retires them.
+    windows live in Spark's state store, in a number of ``partitions``, and a watermark retires
+    them.
     """
 
     SCHEMA = BILLING
 
-    def __init__(self, spark: SparkSession, path: str, slide_hours: int = 6, grace_days: int = 7):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        slide_hours: int = 6,
+        grace_days: int = 7,
+        partitions: int | None = None,
+    ):
         super().__init__(spark, path)
         self.slide_hours = slide_hours
         self.grace_days = grace_days
+        self.partitions = partitions
         self.windows = self.table("windows")
         self.late = self.table("late")
 
+    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        with state_partitions(stream.sparkSession, self.partitions):
+            return super().start(stream, every)
+
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         is_late = F.datediff("ingest_date", usage_date()) > self.grace_days
         totals = self._window_totals(stream.where(~is_late))

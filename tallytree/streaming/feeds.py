@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tallytree.errors import InputError
+from tallytree.schemas import require_schema
 from tallytree.sources.filesystem import FileSystem
 from tallytree.sources.scratch import new_folder, scratch_scope
 from tallytree.streaming.job import StreamJob
@@ -20,8 +21,12 @@ def watch_folder(
     It polls at the interval ``every``, or else stops once it has caught up. A later run resumes
     from the job's checkpoint.
     """
-    if not FileSystem(job.spark, inbox).has_match(inbox):
+    files = FileSystem(job.spark, inbox)
+    if not files.has_match(inbox):
         raise InputError(f"inbox not found: {inbox}")
+    # Under a declared schema, the files of some other table would be read as rows of nulls.
+    if sample := next(files.glob(f"{inbox}/*.parquet"), None):
+        require_schema(job.spark.read.parquet(sample), job.SCHEMA, sample)
     reader = job.spark.readStream.schema(job.SCHEMA)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,3 +86,19 @@ def for_each_batch(
 def columns_of(schema: StructType, *names: str) -> StructType:
     """Some columns of a declared table, with their nested types."""
     return StructType([schema[name] for name in names])
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Give the queries started within the block this many state stores, and not the session's.
+
+    Spark makes one per shuffle partition and keeps that number for the life of the checkpoint. Each
+    store writes files in every batch, so a number that suits large batch jobs is far too high.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -1,6 +1,8 @@
 """The commands, run end to end on files."""
 
 import shlex
+import shutil
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +15,8 @@ from tallytree.sources.sheets import write_sheet
 from tests.builders import exported_lines
 from tests.comparison import assert_matches_sql
 
+EXAMPLES = Path(__file__).parents[1] / "examples"
+
 
 @pytest.fixture
 def run(spark, small_dir, tmp_path):
@@ -185,10 +189,7 @@ def test_a_stream_without_its_inbox_ends_with_a_message(run, capsys):
 def test_a_total_can_be_asked_for_in_three_ways_that_agree(spark, run, stored, small_dir, tmp_path):
     folder = named_queries()["cost_by_folder"](spark, small_dir).dropna().first()
     name, data = shlex.quote(folder.folder_name), f"--data {small_dir}"
-    (tmp_path / "total.sql").write_text(
-        "SELECT sum(cost) AS total_cost FROM billing JOIN build_dimensions"
-        " ON project.id = projectid WHERE folder_name = :name"
-    )
+    shutil.copy(EXAMPLES / "folder_cost.sql", tmp_path / "total.sql")
     run(f"query total_cost {data} --set folder_name={name} --output ./named")
     run(f"sql ./total.sql {data} --using billing build_dimensions --set name={name} --output ./sql")
     totals = [stored(result).first().total_cost for result in ("named", "sql")]
@@ -218,3 +219,9 @@ def test_a_mistake_in_the_users_sql_ends_with_a_message(run, tmp_path, capsys):
     run("show @org_nodes --where 'colour > 1'", status=2)
     printed = capsys.readouterr().err
     assert "the query is not valid" in printed and "the condition is not valid" in printed
+
+
+def test_a_stream_refuses_the_files_of_another_table(spark, run, small_dir, tmp_path, capsys):
+    load(spark, small_dir, "member_scores").write.parquet(str(tmp_path / "inbox"))
+    run("stream-moves --inbox ./inbox --output ./job", status=2)
+    assert "body is missing" in capsys.readouterr().err

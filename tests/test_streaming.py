@@ -101,10 +101,12 @@ def test_late_rows_are_set_aside_and_future_usage_makes_no_row_late(spark, tmp_p
     rows = [charge(1.0, start=NOON + timedelta(300), ingested=today)]
     days_late = {2.0: 1, 4.0: 7, 8.0: 8}
     rows += [charge(cost, ingested=today + timedelta(days)) for cost, days in days_late.items()]
-    job = billing.SlidingCost(spark, str(tmp_path))
+    job = billing.SlidingCost(spark, str(tmp_path), partitions=2)
     windows = replay(job, builders.billing(spark, *rows), "ingest_date", batches=4)
     assert bag(windows, "cost") == {(1.0,): 4, (6.0,): 4}
     assert bag(job.late.read(), "cost") == {(8.0,): 1}
+    assert len(list(tmp_path.glob("checkpoints/windows/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_every_request_without_effect_is_logged_once(spark, awkward_dir, tmp_path):
