@@ -33,6 +33,7 @@ _NODES = table_input("nodes")
 
 
 def _project_ids(parser: ArgumentParser) -> None:
+    """The options that name the projects: a file of ids, or a single one."""
     either = parser.add_mutually_exclusive_group(required=True)
     either.add_argument("--ids", metavar="PATH", help="a text file with one project id per line")
     either.add_argument("--project", metavar="ID", help="a single project id")

@@ -27,6 +27,7 @@ _REPORT = location("--report", "where to write the validation report")
 
 
 def _sheet(parser: ArgumentParser) -> None:
+    """The options that name a sheet, in any of its three forms."""
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--sheet", metavar="PATH", help="CSV files of seven cells")
     source.add_argument("--legacy-sheet", metavar="PATH", help="CSV files of five cells")

@@ -135,6 +135,7 @@ def _defaults(function: Callable) -> dict[str, object]:
 
 
 def _parse(function: Callable, name: str, text: str) -> object:
+    """Read the value of one of a query's optional parameters."""
     if name not in _defaults(function):
         raise InputError(f"{function.__name__} has no parameter {name}")
     try:

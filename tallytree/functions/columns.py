@@ -29,8 +29,9 @@ def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """``withColumns`` for costly expressions whose results are filtered on afterwards.
 
     The optimizer moves a filter below a projection by copying the projected expressions into it,
-    which would repeat a parse for every mention. It cannot do that through a generator.
+    which would repeat a parse for every mention. It cannot do that through a generator, so the
+    results are passed through one that yields a single row.
     """
-    fields = F.struct(*[value.alias(name) for name, value in columns.items()])
-    computed = rows.withColumn("_once", F.explode(F.array(fields)))
-    return computed.withColumns({name: F.col("_once")[name] for name in columns}).drop("_once")
+    computed = rows.withColumns(columns)
+    others = [name for name in computed.columns if name not in columns]
+    return computed.select(*others, F.inline(F.array(F.struct(*columns)))).select(computed.columns)

@@ -20,12 +20,18 @@ def or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def strip(text: ColumnOrName) -> Column:
-    """The text without its outer white space; null becomes ''."""
-    return F.btrim(or_empty(text), F.lit(WHITE_SPACE))
+def strip(column: str) -> Column:
+    """A column's text without its outer white space; null becomes ''.
 
+    Most cells are empty, or start and end with a visible ASCII character. Looking at those two
+    bytes first is several times faster than trimming every cell.
+    """
+    ends = f"substr(binary(`{column}`), 1, 1), substr(binary(`{column}`), -1, 1)"
+    is_clean = F.expr(f"`{column}` = '' OR least({ends}) > X'20' AND greatest({ends}) < X'7F'")
+    return F.when(is_clean, F.col(column)).otherwise(F.btrim(or_empty(column), F.lit(WHITE_SPACE)))
 
-def means_yes(setting: ColumnOrName) -> Column:
+
+def means_yes(setting: str) -> Column:
     """Whether a hand-typed setting starts with y or Y. A missing setting means no."""
     return F.substring(strip(setting), 1, 1).isin("y", "Y")
 

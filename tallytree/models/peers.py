@@ -46,6 +46,7 @@ def _rows_per_service(billing: DataFrame) -> DataFrame:
 
 
 def _profiles(counts: DataFrame, services: list[str]) -> DataFrame:
+    """Each project's shares of ``services``, as the list ``profile`` and as ``features``."""
     shares = F.transform(
         F.lit(services),
         lambda service: F.coalesce(F.col("counts")[service], F.lit(0)) / F.col("row_count"),

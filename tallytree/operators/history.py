@@ -117,6 +117,7 @@ def _charges_by_time(billing: DataFrame) -> DataFrame:
 
 
 def _reported_places(replies: DataFrame) -> DataFrame:
+    """The usable replies as timeline rows, each with the ``place`` that it reports."""
     place = F.struct(
         topmost("ancestors", ORGANIZATION)["id"].alias("organization_id"),
         topmost("ancestors", FOLDER)["id"].alias("folder_id"),

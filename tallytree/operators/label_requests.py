@@ -18,7 +18,8 @@ KIND_OF_TYPE = {
     "bigtable": "kv_instance",
     "bigquery": "dataset",
 }
-# The sub-types that address a table within a dataset, and the mark for a request without one.
+# The one type that has sub-types, those that address a table, and the mark for having none.
+TYPE_WITH_TABLES = "bigquery"
 TABLE_SUB_TYPES = ("table", "view")
 NO_SUB_TYPE = "_NULL_"
 
@@ -58,13 +59,11 @@ def normalize(sheet: DataFrame) -> DataFrame:
 
 def parse_labels(requests: DataFrame) -> DataFrame:
     """Split ``label`` into ``label_key`` and ``label_value``, both null unless it has one colon."""
-    key, value = F.substring_index("label", ":", 1), F.substring_index("label", ":", -1)
-    # With exactly one colon, the text before the first and after the last leave only the colon out.
-    well_formed = F.octet_length(key) + F.octet_length(value) + 1 == F.octet_length("label")
-    parts = {"label_key": key, "label_value": value}
-    return requests.withColumns(
-        {name: F.when(well_formed, strip(part)) for name, part in parts.items()}
+    sides = {"label_key": 1, "label_value": -1}
+    parts = requests.withColumns(
+        {name: F.substring_index("label", ":", side) for name, side in sides.items()}
     )
+    return parts.withColumns({name: F.when(_has_one_colon(), strip(name)) for name in sides})
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -72,26 +71,31 @@ def validate(requests: DataFrame) -> DataFrame:
 
     A type in the wrong case passes, is asked for no further cells, and later fails as unrouted.
     """
-    kind = _kind_of_type()
-    known_in_any_case = F.col("resource").rlike(rf"(?i)\A(?:{'|'.join(KIND_OF_TYPE)})\z")
+    resource = F.col("resource")
+    known_in_any_case = resource.rlike(rf"(?i)\A(?:{'|'.join(KIND_OF_TYPE)})\z")
 
     def lacks(cell: str) -> Column:
         return F.col(cell) == ""
 
-    reason = (
-        F.when(kind.isNull() & ~known_in_any_case, "unknown_resource")
-        .when(kind.isNotNull() & lacks("projectid"), "missing_projectid")
-        .when((kind != "project") & lacks("resourceid"), "missing_resourceid")
-        .when((kind == "instance") & lacks("zone"), "missing_zone")
-        .when((_kind() == "table") & lacks("sub_resource_id"), "missing_sub_resource_id")
-        .when(F.col("label_key").isNull(), "malformed_label")
+    missing_cell = (
+        F.when(lacks("projectid"), "missing_projectid")
+        .when(lacks("resourceid") & (resource != "project"), "missing_resourceid")
+        .when(lacks("zone") & (resource == "compute engine"), "missing_zone")
+        .when(lacks("sub_resource_id") & _names_table(), "missing_sub_resource_id")
     )
-    return requests.withColumn("reason", reason)
+    wrong_address = F.when(resource.isin(*KIND_OF_TYPE), missing_cell).when(
+        ~known_in_any_case, "unknown_resource"
+    )
+    wrong_label = F.when(~_has_one_colon(), "malformed_label")
+    return requests.withColumn("reason", F.coalesce(wrong_address, wrong_label))
 
 
 def route(requests: DataFrame) -> DataFrame:
     """Add the ``kind`` of resource that a request addresses, null if none fits exactly."""
-    return requests.withColumn("kind", _kind())
+    kinds = F.create_map(*[F.lit(text) for entry in KIND_OF_TYPE.items() for text in entry])
+    sub_type_fits = (F.col("resource") != TYPE_WITH_TABLES) | (F.col("sub_resource") == NO_SUB_TYPE)
+    kind = F.when(_names_table(), "table").when(sub_type_fits, F.try_element_at(kinds, "resource"))
+    return requests.withColumn("kind", kind)
 
 
 def valid(requests: DataFrame) -> DataFrame:
@@ -143,13 +147,9 @@ def last_requests(requests: DataFrame, *resource: Column | str) -> DataFrame:
     )
 
 
-def _kind_of_type() -> Column:
-    kinds = F.create_map(*[F.lit(text) for entry in KIND_OF_TYPE.items() for text in entry])
-    return F.try_element_at(kinds, F.col("resource"))
+def _has_one_colon() -> Column:
+    return F.expr("contains(label, ':') AND substring_index(label, ':', 2) = label")
 
 
-def _kind() -> Column:
-    kind, sub_type = _kind_of_type(), F.col("sub_resource")
-    is_dataset = kind == "dataset"
-    in_dataset = F.when(is_dataset & sub_type.isin(*TABLE_SUB_TYPES), "table")
-    return in_dataset.when(~is_dataset | (sub_type == NO_SUB_TYPE), kind)
+def _names_table() -> Column:
+    return (F.col("resource") == TYPE_WITH_TABLES) & F.col("sub_resource").isin(*TABLE_SUB_TYPES)

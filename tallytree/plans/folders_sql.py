@@ -7,6 +7,7 @@ _PREFIXES = ("organization", *(f"folder_level_{level}" for level in _LEVELS))
 
 
 def _for_levels(template: str, separator: str = ", ") -> str:
+    """Repeat SQL for each level ``n``, with its ``own`` and its ``parent``'s column prefix."""
     return separator.join(
         template.format(n=level, own=_PREFIXES[level], parent=_PREFIXES[level - 1])
         for level in _LEVELS
@@ -30,6 +31,7 @@ _CHARGE = "cost, usage_start_time, usage_end_time, projectid, project_name"
 
 
 def _dimensions(min_folders: int) -> str:
+    """The subqueries from billing up to the ``wide`` and the ``long`` dimension."""
     return f"""WITH {BILLED},
 names AS (
     SELECT level, id, arg_max(name, seq) AS name FROM name_updates
@@ -89,6 +91,7 @@ FROM billed JOIN long USING (projectid) WHERE level IN ('1', '2') GROUP BY folde
 
 
 def _level_joins(kind: str) -> str:
+    """The level report as one join per level, of the given kind."""
     join = """ JOIN folders f{n} ON f{n}.owner = projectid AND f{n}.organization_id = ids[1]
     AND f{n}.level = '{n}' AND f{n}.folder_id = ids[{n} + 1]"""
     return f"""{_DEEP},

@@ -121,6 +121,7 @@ def require_schema(rows: DataFrame, declared: T.StructType, source: str) -> Data
 
 
 def _differences(found: T.DataType, declared: T.DataType, path: str) -> Iterator[str]:
+    """Describe each place at or below ``path`` where the type found does not fit."""
     if isinstance(declared, T.StructType) and isinstance(found, T.StructType):
         present = {field.name.lower(): field.dataType for field in found}
         for field in declared:

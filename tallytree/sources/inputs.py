@@ -39,6 +39,7 @@ def _from_catalog(spark: SparkSession, name: str) -> DataFrame:
 
 
 def _from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read a path in whichever way its layout calls for."""
     folder = VersionedFolder(spark, path)
     latest = folder.latest()
     if latest is None:

@@ -49,6 +49,7 @@ class LandedBilling:
         return self._scan().where(F.col("area") == QUARANTINE).drop("area")
 
     def _scan(self) -> DataFrame:
+        """The current rows of both areas, with the partition columns."""
         folders = self._current_day_folders()
         if not folders:
             schema = StructType(list(BILLING)).add("reason", "string").add("area", "string")
@@ -58,6 +59,7 @@ class LandedBilling:
         return self.spark.read.options(**layout).parquet(*folders)
 
     def _current_day_folders(self) -> list[str]:
+        """For every day, its folders in the latest load that has any."""
         latest_load: dict[str, int] = {}
         folders = []
         for load in self._folder.finished():

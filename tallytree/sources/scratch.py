@@ -64,6 +64,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _application_folder(spark: SparkSession) -> str:
+    """The folder that this application works in, made on first use."""
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:

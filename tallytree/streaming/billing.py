@@ -136,6 +136,7 @@ class SlidingCost(StreamJob):
         return as_doubles(self.windows.read().groupBy(*_WINDOW).agg(*add_up("row_count", "cost")))
 
     def _window_totals(self, on_time: DataFrame) -> DataFrame:
+        """The streaming aggregate of rows and cost per organization, currency and window."""
         window = F.window("usage_start_time", "24 hours", f"{self.slide_hours} hours")
         # The watermark follows the windows, but never past the ingestion day: a charge for future
         # usage would otherwise push it ahead and have the rows of today dropped.

@@ -72,6 +72,7 @@ class HierarchyRefresh(StreamJob):
         return hierarchy.flatten(self.hierarchy.read().drop("response_id"))
 
     def _newer_than_stored(self, lookups: DataFrame) -> DataFrame:
+        """The lookups whose project has no row from the same reply or a later one."""
         applied = self.hierarchy.read().where(F.col("response_id").isNotNull())
         superseded = F.expr(
             """new.projectid = old.projectid

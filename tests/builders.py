@@ -77,10 +77,10 @@ def exported_lines(path: Path) -> list[str]:
     return [line for part in parts for line in part.read_text().splitlines()]
 
 
-def physical_plan(rows: DataFrame) -> str:
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     """The plan of a query; once it has been collected, the one that it ended with."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
+        rows.explain(mode)
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 

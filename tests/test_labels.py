@@ -123,3 +123,11 @@ def test_billed_labels_drift_only_where_the_project_has_another_value(spark):
     project = frame(spark, schemas.RESOURCES, [("project", "p", "", "", "", {"team": "maps"})])
     drift = label_audit.billed_drift(rows, project)
     assert bag(drift, "billed_value", "project_value", "cost") == bag([("ads", "maps", 2)])
+
+
+def test_a_label_needs_exactly_one_colon_and_either_side_may_be_empty(spark):
+    well_formed = {":": ("", ""), "é : b": ("é", "b"), ":b": ("", "b"), "a:": ("a", "")}
+    expected = well_formed | dict.fromkeys(["", "a", "::", "a::", ":a:", "a:b:c"], (None, None))
+    labels = frame(spark, "label string", [(label,) for label in expected])
+    parsed = label_requests.parse_labels(labels).collect()
+    assert {label: (key, value) for label, key, value in parsed} == expected

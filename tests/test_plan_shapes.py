@@ -1,12 +1,14 @@
 """What the physical plans must look like for the queries to be cheap on a large bill."""
 
+import re
+
 import pytest
 
 from tallytree.operators import charges, dashboard
 from tallytree.plans.catalog import named_queries
 from tallytree.sources.inputs import load
 from tallytree.sources.scratch import materialize
-from tests.builders import final_plan
+from tests.builders import final_plan, physical_plan
 
 QUERIES = named_queries()
 
@@ -73,3 +75,22 @@ def test_dropping_repeats_shuffles_the_new_rows_once(spark, small_dir, no_broadc
     seen = materialize(charges.with_fingerprint(billing.where("cost > 1")))
     # One shuffle is for the new rows, and one for the fingerprints that were seen.
     assert final_plan(charges.first_deliveries(billing, seen)).count("hashpartitioning") == 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "build_label_plan",
+        "cost_by_team_after_update",
+        "cost_ledger",
+        "invoice_totals",
+        "label_conflicts",
+        "merge_table_labels",
+        "missing_resources",
+    ],
+)
+def test_generated_methods_are_short_enough_to_be_compiled(spark, small_dir, configure, name):
+    # The JVM only interprets a method of more than 8,000 bytes, which is several times slower.
+    configure({"spark.sql.adaptive.enabled": "false"})
+    code = physical_plan(QUERIES[name](spark, small_dir), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
