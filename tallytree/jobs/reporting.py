@@ -13,6 +13,7 @@ from tallytree.jobs import hierarchy
 from tallytree.operators import attribution, dashboard, dimensions
 from tallytree.operators.dashboard import LEVEL_NAMES
 from tallytree.operators.dimensions import LEVELS
+from tallytree.sources.inputs import spread
 from tallytree.sources.tables import Table
 
 
@@ -69,7 +70,7 @@ def build_dashboard(
     """
     schemas.require_schema(billing, schemas.BILLING, "billing")
     schemas.require_schema(stored, schemas.HIERARCHY, "the hierarchy")
-    output.replace(dashboard.lines(billing, stored, level_names))
+    output.replace(dashboard.lines(spread(billing), stored, level_names))
 
 
 def run_nightly(

@@ -27,17 +27,21 @@ _TYPICAL_SPREAD_DAYS = 5
 _TYPICAL_VARIANCE = 1.0
 
 
-def unusual_days(billing: DataFrame, hierarchy: DataFrame, count: int = 10) -> DataFrame:
+def unusual_days(
+    billing: DataFrame, hierarchy: DataFrame, count: int = 10, material_usd: float = 1.0
+) -> DataFrame:
     """The ``count`` most unusual project days of each peer group, with the service behind each.
 
     ``score`` is the departure from ``expected_usd`` in the project's own standard deviations,
-    positive for overspend.
+    positive for overspend. Every day is learned from, but one that departs by less than
+    ``material_usd`` is not worth anybody's attention and is not ranked.
     """
     days = _scored_days(_with_expected_spend(_service_days(billing, hierarchy)))
     by_surprise = [F.abs("score").desc(), "projectid", "usage_date"]
     place = F.row_number().over(Window.partitionBy(*_PEERS).orderBy(*by_surprise))
     return (
-        days.withColumn("place", place)
+        days.where(F.abs(F.col("actual_usd") - F.col("expected_usd")) >= material_usd)
+        .withColumn("place", place)
         .where(F.col("place") <= count)
         .select(
             *_PEERS,

@@ -11,7 +11,7 @@ from tallytree.models import anomalies, forecast, peers
 from tallytree.operators import accounts, charges, finance, planning, trends
 from tallytree.plans.billing import REPORT_DAY
 from tallytree.plans.trial import trial_table
-from tallytree.sources.inputs import load
+from tallytree.sources.inputs import load, spread
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def redelivered_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are the same charge if they differ in nothing but their ingestion day. ``repeated_cost`` is
     the part of ``billed_cost`` that comes from every delivery after the first.
     """
-    return charges.redelivered(load(spark, data_dir, "billing"))
+    return charges.redelivered(spread(load(spark, data_dir, "billing")))
 
 
 def monthly_chargeback(spark: SparkSession, data_dir: str) -> DataFrame:

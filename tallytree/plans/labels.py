@@ -12,7 +12,7 @@ from tallytree.operators.label_merge import NOT_FOUND, RESOURCE
 from tallytree.plans.trial import trial_table
 from tallytree.schemas import SHEET_CELLS
 from tallytree.sources.files import read_lines
-from tallytree.sources.inputs import load
+from tallytree.sources.inputs import load, spread
 from tallytree.sources.scratch import new_folder
 from tallytree.sources.sheets import sheet_from_uploads
 
@@ -26,7 +26,7 @@ def label_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The command ``update-labels`` runs the same job on a CSV sheet, with or without a header.
     """
-    return _updated(spark, data_dir, load(spark, data_dir, "label_sheet"))
+    return _updated(spark, data_dir, spread(load(spark, data_dir, "label_sheet")))
 
 
 def label_update_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallytree import schemas
@@ -13,6 +14,10 @@ from tallytree.sources.versions import VersionedFolder
 
 CATALOG_PREFIX = "table:"
 
+# A task is worth relieving if it reads this many rows, and this many times a core's fair share.
+_HEAVY_TASK_ROWS = 250_000
+_HEAVY_TASK_SHARES = 3
+
 
 def read_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     """Read plain Parquet, a table that one of the jobs wrote, or ``table:NAME`` from the catalog.
@@ -32,6 +37,21 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name])
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a table's rows out to all cores if a few tasks would otherwise get most of them.
+
+    Parquet is split only between row groups, so an export with few and large groups leaves cores
+    idle. That matters before costly work on every row, such as writing nested columns. The check
+    reads only file footers, and a table with enough groups is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    per_task = scan.groupBy(F.spark_partition_id()).count()
+    largest, total = per_task.agg(F.max("count"), F.sum("count")).first()
+    if total and largest > max(_HEAVY_TASK_ROWS, _HEAVY_TASK_SHARES * total / cores):
+        return scan.repartition(cores)
+    return scan
+
+
 def _from_catalog(spark: SparkSession, name: str) -> DataFrame:
     if not spark.catalog.tableExists(name):
         raise InputError(f"there is no table named {name}")

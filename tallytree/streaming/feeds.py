@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType
 from tallytree.errors import InputError
 from tallytree.schemas import require_schema
 from tallytree.sources.filesystem import FileSystem
+from tallytree.sources.inputs import spread
 from tallytree.sources.scratch import new_folder, scratch_scope
 from tallytree.streaming.job import StreamJob
 
@@ -44,7 +45,7 @@ def replay(
     """
     spark = job.spark
     delivery = _slice_of(rows, by, batches) if in_order else F.pmod(F.hash(by), F.lit(batches))
-    rows = rows.select(*job.SCHEMA.names, delivery.alias("delivery"))
+    rows = spread(rows).select(*job.SCHEMA.names, delivery.alias("delivery"))
 
     with scratch_scope(spark):
         pending, inbox = new_folder(spark), new_folder(spark)

@@ -153,3 +153,12 @@ def test_a_real_departure_outranks_the_weekly_dip_that_all_peers_share(spark):
     first, second = ranked.orderBy("place").collect()
     assert (first.projectid, first.usage_date, first.actual_usd) == ("small", date(2019, 5, 9), 4)
     assert first.expected_usd == pytest.approx(1, rel=0.1) and first.score > 4 * abs(second.score)
+
+
+def test_a_departure_of_a_few_cents_is_not_ranked(spark):
+    costs = [0.001] * 20 + [0.5]
+    rows = billing(spark, *(charge(c, start=NOON + timedelta(n)) for n, c in enumerate(costs)))
+    nowhere = frame(spark, schemas.HIERARCHY, [])
+    assert anomalies.unusual_days(rows, nowhere).isEmpty()
+    ranked = anomalies.unusual_days(rows, nowhere, material_usd=0.1)
+    assert bag(ranked, "actual_usd") == bag([(0.5,)])

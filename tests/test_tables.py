@@ -11,7 +11,7 @@ from tallytree import schemas
 from tallytree.errors import InputError, SchemaError, TableExistsError
 from tallytree.jobs import loading
 from tallytree.sources import scratch, tables
-from tallytree.sources.inputs import read_table
+from tallytree.sources.inputs import read_table, spread
 from tallytree.sources.landing import LandedBilling
 from tallytree.sources.tables import Table
 from tests.builders import bag, billing, charge, final_plan, frame
@@ -166,6 +166,19 @@ def test_every_missing_or_mistyped_field_is_named(spark):
         schemas.require_schema(rows, schemas.BILLING, "billing")
 
 
+@pytest.mark.parametrize(
+    ("rows", "files", "dealt_out"), [(300_000, 1, True), (300_000, 64, False), (1000, 1, False)]
+)
+def test_only_a_large_table_with_too_few_row_groups_is_shuffled(
+    spark, tmp_path, monkeypatch, rows, files, dealt_out
+):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    spark.range(rows, numPartitions=files).write.parquet(str(tmp_path / "export"))
+    scan = read_table(spark, str(tmp_path / "export"))
+    result = spread(scan)
+    assert (result is not scan, result.count()) == (dealt_out, rows)
+
+
 def test_working_space_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(spark, pairs):
     kept = scratch.materialize(pairs(("a", 1)))
     with scratch.scratch_scope(spark):
