@@ -10,14 +10,14 @@ _UNDER = "under AS (SELECT *, unnest(list_distinct(ids)) AS ancestor_id FROM bil
 _TOTALS = "count(*) AS row_count, sum(amount)::DOUBLE AS total_cost"
 
 BILLING_INGEST = f"""WITH {BILLED},
-judged AS (
+checked AS (
     SELECT *, usage_end_time < usage_start_time OR coalesce(currency_conversion_rate, 0) <= 0 AS bad
     FROM billed)
 SELECT ingest_date, count(*) FILTER (NOT bad) AS loaded_rows,
     count(*) FILTER (bad) AS quarantined_rows,
     sum(if(bad, 0, amount))::DOUBLE AS loaded_cost,
     sum(if(bad, amount, 0))::DOUBLE AS quarantined_cost
-FROM judged GROUP BY ingest_date"""
+FROM checked GROUP BY ingest_date"""
 
 SCAN_BILLING = """
 SELECT billing_account_id, service.id AS service_id, sku.id AS sku_id, usage_start_time,

@@ -39,7 +39,7 @@ SELECT currency, (5 - bit_count(grouping(organization_name, svp, vp, sr_dir, dir
 FROM lines GROUP BY currency, ROLLUP (organization_name, svp, vp, sr_dir, dir)"""
 
 UNATTRIBUTED_COST = f"""{_LINES}, {BILLED},
-judged AS (
+checked AS (
     SELECT *, CASE WHEN projectid IS NULL THEN 'no_project'
         WHEN projectid NOT IN (SELECT projectid FROM levels) THEN 'not_in_hierarchy'
         WHEN projectid NOT IN (SELECT projectid FROM levels WHERE svp IS NOT NULL) THEN 'no_folder'
@@ -47,7 +47,7 @@ judged AS (
     FROM billed)
 SELECT billing_account_id, projectid, currency, reason, count(*) AS row_count,
     sum(amount)::DOUBLE AS cost, max(usage_start_time) AS last_usage
-FROM judged WHERE reason IS NOT NULL GROUP BY ALL"""
+FROM checked WHERE reason IS NOT NULL GROUP BY ALL"""
 
 DOUBLE_COUNTED_COST = f"""WITH {BILLED},
 projects AS (

@@ -46,7 +46,7 @@ def stream_sliding_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as each account's monthly spend reached the budget thresholds.
 
-    Spend is judged at the end of each ingestion day. An alert is raised once and stands even if
+    Spend is checked at the end of each ingestion day. An alert is raised once and stands even if
     refunds lower the spend again.
     """
     job = billing.BudgetAlerts(spark, new_folder(spark))

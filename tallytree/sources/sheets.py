@@ -16,7 +16,7 @@ from tallytree.schemas import LEGACY_SHEET_CELLS, SHEET_CELLS
 from tallytree.sources.files import EXPORT, locate
 from tallytree.sources.versions import VersionedFolder
 
-# Quotes inside a cell are doubled, and white space is kept for validation to judge.
+# Quotes inside a cell are doubled, and white space is left for validation to strip.
 CSV_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

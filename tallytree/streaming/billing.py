@@ -163,7 +163,7 @@ class SlidingCost(StreamJob):
 class BudgetAlerts(StreamJob):
     """Appends to ``alerts`` when an account's spend for a month first reaches a threshold.
 
-    Ingestion days must arrive in order and whole, since spend is judged at the end of each.
+    Ingestion days must arrive in order and whole, since spend is checked at the end of each.
     """
 
     SCHEMA = columns_of(BILLING, *_CHARGE, "billing_account_id")
