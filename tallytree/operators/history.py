@@ -10,15 +10,16 @@ from tallytree.functions.money import add_up, as_doubles, exact_sum
 from tallytree.functions.paths import path_ids
 from tallytree.operators import replies as reply_log
 from tallytree.operators.joins import join_groups
-from tallytree.operators.ordered import run_starts
+from tallytree.operators.ordered import run_starts, with_place_and_next
 from tallytree.operators.tree import FOLDER, ORGANIZATION, topmost
+from tallytree.sources.scratch import materialize
 
 
 def path_history(billing: DataFrame) -> DataFrame:
     """Each project's successive paths as numbered versions, with the times they were valid.
 
-    Of several paths at one moment the greatest counts. Only a project's actual moves reach the
-    window that numbers them.
+    Of several paths at one moment the greatest counts. Versions are found and numbered day by day,
+    so even a project whose path changes on every row is spread over many tasks.
     """
     path = F.col("project.ancestry_numbers")
     seen = (
@@ -26,15 +27,14 @@ def path_history(billing: DataFrame) -> DataFrame:
         .groupBy(project_id(), F.col("usage_start_time").alias("valid_from"))
         .agg(F.max(path).alias("ancestry_numbers"))
     )
-    month = F.trunc(F.col("valid_from").cast("date"), "month")
-    versions = run_starts(seen, ["projectid"], ["valid_from"], "ancestry_numbers", block=month)
-    in_time = Window.partitionBy("projectid").orderBy("valid_from")
-    return versions.select(
+    day = F.col("valid_from").cast("date")
+    versions = materialize(run_starts(seen, ["projectid"], ["valid_from"], "ancestry_numbers", day))
+    return with_place_and_next(versions, ["projectid"], "valid_from", day).select(
         "projectid",
-        F.row_number().over(in_time).alias("version"),
+        F.col("place").cast("int").alias("version"),
         "ancestry_numbers",
         "valid_from",
-        F.lead("valid_from").over(in_time).alias("valid_to"),
+        F.col("next").alias("valid_to"),
     )
 
 

@@ -36,6 +36,37 @@ def run_starts(
     )
 
 
+def with_place_and_next(
+    rows: DataFrame, keys: Sequence[str], order: str, block: Column
+) -> DataFrame:
+    """Add each row's ``place`` within its key, from 1, and the ``next`` row's value of ``order``.
+
+    ``order`` must be unique within a key. Only one summary row per block is put in order per key.
+    """
+    rows = rows.withColumn("_block", block)
+    across = Window.partitionBy(*keys).orderBy("_block")
+    blocks = (
+        rows.groupBy(*keys, "_block")
+        .agg(F.count("*").alias("_size"), F.min(order).alias("_first"))
+        .select(
+            *keys,
+            "_block",
+            (F.sum("_size").over(across) - F.col("_size")).alias("_before_block"),
+            F.lead("_first").over(across).alias("_after_block"),
+        )
+    )
+    in_block = Window.partitionBy(*keys, "_block").orderBy(order)
+    added = {
+        "place": F.col("_before_block") + F.row_number().over(in_block),
+        "next": F.coalesce(F.lead(order).over(in_block), "_after_block"),
+    }
+    return (
+        join_groups(rows, blocks, [*keys, "_block"])
+        .withColumns(added)
+        .drop("_block", "_before_block", "_after_block")
+    )
+
+
 def with_preceding_total(
     rows: DataFrame, keys: Sequence[str], order: Column, amount: str, block: Column
 ) -> DataFrame:

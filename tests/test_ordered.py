@@ -1,7 +1,7 @@
 """Work that is cut into blocks gives the same result as one pass over all rows in order."""
 
 from datetime import timedelta
-from itertools import accumulate
+from itertools import accumulate, count
 
 from hypothesis import example, given
 from hypothesis import strategies as st
@@ -34,6 +34,16 @@ def test_a_key_that_changes_on_every_row_is_not_gathered_in_one_task(spark, conf
     assert sum(sizes) == 20_000 and max(sizes) < 5_000
 
 
+@given(st.sets(st.integers(0, 99), min_size=1, max_size=40), st.integers(1, 20))
+def test_places_and_successors_carry_across_blocks_and_gaps(spark, positions, size):
+    entries = [(key, position) for key in (1, None) for position in positions]
+    rows = frame(spark, "key int, position int", entries)
+    found = ordered.with_place_and_next(rows, ["key"], "position", blocks_of(size))
+    in_order = sorted(positions)
+    expected = list(zip(count(1), in_order, [*in_order[1:], None]))
+    assert bag(found, "place", "position", "next") == bag(expected * 2)
+
+
 @given(st.lists(st.integers(0, 9), min_size=10, max_size=40), st.integers(1, 7))
 def test_preceding_totals_are_running_sums(spark, amounts, size):
     entries = [(key, *entry) for key in (1, None) for entry in enumerate(amounts)]
