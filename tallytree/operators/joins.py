@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ logger = logging.getLogger(__name__)
 PROBE_FRACTION = 0.01
 # Any key beyond this many holds under a thousandth of the rows and is joined without a salt.
 MAX_HOT_KEYS = 1000
+# Pieces are much smaller than a partition, so it does no harm when several land in the same one.
+PIECES_PER_PARTITION = 8
 
 
 def join_groups(
@@ -55,32 +58,43 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The share of the rows that each hot key holds, by the ``xxhash64`` of the key.
+
+    A key, null included, is hot if it would fill half of an even shuffle partition.
+    """
+    least = 0.5 / _partitions(rows)
+    probe = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
+    counts = probe.rollup("key").agg(F.count("*").alias("rows"))
+    heaviest = counts.orderBy(F.desc("rows"), F.asc_nulls_first("key")).take(MAX_HOT_KEYS + 1)
+    # The first row is the rollup's grand total.
+    shares = {entry.key: entry.rows / heaviest[0].rows for entry in heaviest[1:]}
+    return {key: share for key, share in shares.items() if share > least}
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _salted_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:
-    """Scatter each hot key's facts over all partitions and copy its dimension rows to each."""
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_key_hashes(facts, keys, share=0.5 / partitions)
+    """Cut each hot key's facts into pieces by its share, and copy its dimension rows to each."""
+    hot = hot_key_shares(facts, keys)
     logger.info("shuffling the join on %s, with %d hot keys salted", ", ".join(keys), len(hot))
     if not hot:
         return facts.join(dimension, list(keys), how)
-    is_hot = F.xxhash64(*keys).isin(hot)
+    counts = [math.ceil(share * _partitions(facts) * PIECES_PER_PARTITION) for share in hot.values()]
+    by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(counts))
+    pieces = F.try_element_at(by_key, F.xxhash64(*keys))
+    is_hot = F.xxhash64(*keys).isin(list(hot))
     # The salt must come out the same when a lost task is run again, so it is not random. The
     # partition id spreads even rows that are copies of each other.
     flat = [field.name for field in facts.schema if isinstance(field.dataType, AtomicType)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *flat), F.lit(partitions))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *flat), pieces)
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))
     return (
         facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
         .join(dimension.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
         .drop("_salt")
     )
-
-
-def _hot_key_hashes(facts: DataFrame, keys: Sequence[str], share: float) -> list[int]:
-    """The hashes of the keys, null included, that hold more than ``share`` of the facts."""
-    probe = facts.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
-    counts = probe.rollup("key").agg(F.count("*").alias("rows"))
-    heaviest = counts.orderBy(F.desc("rows"), F.asc_nulls_first("key")).take(MAX_HOT_KEYS + 1)
-    # The first row is the rollup's grand total.
-    return [entry.key for entry in heaviest[1:] if entry.rows > share * heaviest[0].rows]
