@@ -17,17 +17,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallytree.errors import InputError
-from tallytree.llm import arrays, recompression
+from tallytree.llm import arrays, claims, recompression
 from tallytree.llm.blocks import BLOCK_BYTES, SPANS, Block, Blocks
 
-_CLAIMS = pa.schema(
-    {"block": pa.int32(), "bucket": pa.int32()}
-    | dict.fromkeys(["signatures", "cores", "orders", "starts"], pa.binary())
-)
-_REPEATS = pa.schema({"block": pa.int32(), "starts": pa.binary()})
 _RESULT = pa.schema({"n_words": pa.int64(), "removed_spans": SPANS, "kept_text": pa.string()})
 # Windows are recompressed this many at a time, which keeps the arrays in the processor's cache.
 _STRETCH = 1 << 15
@@ -51,9 +45,8 @@ def remove_repeated_words(
         raise InputError("the length of a repeat must be at least one word")
     blocks = Blocks(docs, block_bytes)
     counts = blocks.count(lambda block: _Windows(block, length).cores())
-    claims = blocks.visit(counts, partial(_claim_windows, length), _CLAIMS)
-    repeats = claims.groupBy("bucket").applyInArrow(_later_claims, from_arrow_schema(_REPEATS))
-    return blocks.annotate(repeats, partial(_cut, length), _RESULT)
+    claimed = blocks.visit(counts, partial(_claim_windows, length), claims.CLAIMS)
+    return blocks.annotate(claims.judge(claimed).later, partial(_cut, length), _RESULT)
 
 
 class _Windows:
@@ -89,51 +82,28 @@ class _Windows:
 
 
 def _claim_windows(length: int, block: Block, counts: pa.Table) -> pa.Table:
-    """Send each window with a shared core to its signature's bucket, unless the block had it before.
-
-    The block's own repeats follow in one row without signatures.
-    """
+    """Claim each window that has a shared core, under its signature."""
     windows = _Windows(block, length)
     is_shared = block.counts(windows.cores(), counts) > 1
     shared = np.flatnonzero(is_shared[np.cumsum(windows.new_core) - 1])
-    signature = windows.signatures(shared)
-    in_order = np.lexsort((windows.core[shared], signature))
-    shared, signature = shared[in_order], signature[in_order]
-    core, row = windows.core[shared], windows.rows[shared]
-    order, start = block.order[row], windows.starts[shared].astype(np.int32)
-
-    new = arrays.changes(signature, core)
-    first = (new | arrays.changes(row)) & (order == order[arrays.first_of_run(new)])
-    columns = [values[first] for values in (signature, core, order, start)]
-    claims = block.to_buckets(_CLAIMS, block.bucket_of(columns[0]), *columns)
-    own = [np.sort(start[~first]).tobytes()]
-    return pa.concat_tables([claims, block.table(_CLAIMS, [block.number], *[[None]] * 3, own)])
-
-
-def _later_claims(claims: pa.Table) -> pa.Table:
-    """Tell each block which of its windows a smaller id has claimed too."""
-    settled = claims.filter(claims["signatures"].is_null()).select(_REPEATS.names)
-    claims = claims.drop_null()
-    signature, bounds = arrays.unpack(claims["signatures"], np.uint64)
-    core, _ = arrays.unpack(claims["cores"], np.uint64)
-    order, _ = arrays.unpack(claims["orders"], np.int64)
-    start, _ = arrays.unpack(claims["starts"], np.int32)
-    ranked = np.lexsort((order, core, signature))
-    earliest = ranked[arrays.first_of_run(arrays.changes(signature[ranked], core[ranked]))]
-    later = np.sort(ranked[order[ranked] > order[earliest]])
-    starts = arrays.pack(start[later], np.searchsorted(later, bounds))
-    found = pa.table([claims["block"], starts], schema=_REPEATS)
-    return pa.concat_tables([settled.cast(_REPEATS), found])
+    found = claims.Stretches(
+        start=windows.starts[shared],
+        windows=np.ones_like(shared),
+        row=windows.rows[shared],
+        group=windows.signatures(shared),
+        name=windows.core[shared],
+    )
+    return claims.claim(block, *claims.split_in_block(block, found, within_row=True))
 
 
 def _cut(length: int, block: Block, repeats: pa.Table) -> pa.Table:
     words = arrays.find_words(block.texts)
-    first = np.sort(arrays.unpack(repeats["starts"], np.int32)[0]).astype(np.int64)
-    kept = ~arrays.covered(*arrays.merge_ranges(first, first + length), len(words.starts))
-    # One unused number between rows keeps the spans of neighbouring rows apart.
-    spaced = first + np.searchsorted(words.bounds, first, "right") - 1
-    spaced_bounds = words.bounds + np.arange(len(words.bounds))
-    spans = arrays.span_lists(*arrays.merge_ranges(spaced, spaced + length), spaced_bounds)
+    start, windows = claims.read_verdicts(repeats)
+    end = start + windows + length - 1
+    kept = ~arrays.covered(*arrays.merge_ranges(start, end), len(words.starts))
+    # A kept place before each row holds the spans of neighbouring rows apart.
+    edges = np.flatnonzero(np.diff(np.insert(kept, words.bounds, True)))
+    spans = arrays.span_lists(edges[::2], edges[1::2], words.bounds + np.arange(len(words.bounds)))
     return pa.table([np.diff(words.bounds), spans, _joined(block, words, kept)], schema=_RESULT)
 
 

@@ -9,28 +9,29 @@ buckets and only where it can matter:
 
 * Each window picks an *anchor* within itself by content alone, so equal windows have equal anchors.
   Windows whose anchor no other document has are unique and are not ranked.
-* Consecutive windows with one anchor travel to its bucket as one *segment*. Equal segments have
-  equal ranks, so only the earliest document's are ranked.
+* Consecutive windows around one anchor form a *segment*. Equal segments would get equal ranks, so
+  only the earliest document's are ranked, and the others are known to be repeats.
 * An anchor that many documents hold is split: its windows are bucketed by their whole content.
 
-Hashes only choose buckets. Every removal rests on a comparison of the bytes themselves.
+Segments are recognised as equal by 128 bits of hash. Ranks come from the bytes themselves.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
-from typing import NamedTuple
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytree.errors import InputError
-from tallytree.llm import arrays
+from tallytree.llm import arrays, claims
 from tallytree.llm.blocks import BLOCK_BYTES, SPANS, Block, Blocks
+from tallytree.llm.claims import Stretches
 
 # The longest prefix that is ranked by comparing bytes; longer ones are ranked by doubling.
 SEED_BYTES = 16
@@ -43,7 +44,6 @@ _SEGMENTS = pa.schema(
     {
         "block": pa.int32(),
         "start": pa.int32(),
-        "end": pa.int32(),
         "bucket": pa.int64(),
         "order": pa.int64(),
         "content": pa.binary(),
@@ -52,18 +52,6 @@ _SEGMENTS = pa.schema(
 _RESULT = pa.schema({"removed_spans": SPANS, "kept_bytes": pa.binary()})
 
 
-class _Segments(NamedTuple):
-    """Runs of ``windows`` consecutive windows of one row that go to the same bucket."""
-
-    start: np.ndarray
-    windows: np.ndarray
-    row: np.ndarray
-    bucket: np.ndarray
-
-    def where(self, chosen: np.ndarray) -> _Segments:
-        return _Segments(*[values[chosen] for values in self])
-
-
 def remove_repeated_bytes(
     docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_BYTES, hot_anchor: int = HOT_ANCHOR
 ) -> DataFrame:
@@ -80,32 +68,20 @@ def remove_repeated_bytes(
     if length < 1:
         raise InputError("the length of a repeat must be at least one byte")
     blocks = Blocks(docs, block_bytes)
-    counts = blocks.count(lambda block: _once_per_row(_segments(block, length))[0])
-    shared = blocks.visit(counts, partial(_shared_segments, length, hot_anchor), _SEGMENTS)
-    return blocks.annotate(_repeated_ranges(shared, length), _cut, _RESULT)
-
-
-def _repeated_ranges(segments: DataFrame, length: int) -> DataFrame:
-    """``(block, start, end)`` of the bytes that repeated windows cover."""
-    in_bucket = Window.partitionBy("bucket")
-    earliest = F.min("order").over(Window.partitionBy("bucket", "content"))
-    judged = segments.repartition("bucket").withColumn(
-        "is_copy", F.coalesce(F.col("order") > earliest, F.lit(True))
-    )
-    contested = (
-        judged.where("NOT is_copy")
-        .withColumn("contested", F.min("order").over(in_bucket) < F.max("order").over(in_bucket))
-        .where("contested")
-    )
+    counts = blocks.count(lambda block: _once_per_row(_anchored(block, length))[0])
+    claimed = blocks.visit(counts, partial(_claim_segments, length, hot_anchor), claims.CLAIMS)
+    copies, rivals = claims.judge(claimed)
+    segments = blocks.visit(rivals, partial(_spell_out, length), _SEGMENTS)
     repeated = (
-        _rank_windows(contested, length)
+        _rank_windows(segments, length)
         .where("order > earliest")
         # The windows of a segment all overlap, so any of them cover one unbroken range.
         .groupBy("bucket", "segment", "block")
-        .agg(F.min("position").alias("start"), (F.max("position") + length).alias("end"))
+        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
+        .select("block", "first", "last")
     )
-    ranges = ["block", "start", "end"]
-    return judged.where("is_copy").select(ranges).unionByName(repeated.select(ranges))
+    removals = copies.unionByName(repeated, allowMissingColumns=True)
+    return blocks.annotate(removals, partial(_cut, length), _RESULT)
 
 
 def _rank_windows(segments: DataFrame, length: int) -> DataFrame:
@@ -116,9 +92,13 @@ def _rank_windows(segments: DataFrame, length: int) -> DataFrame:
     lengths = _prefix_lengths(length)
     in_bucket = Window.partitionBy("bucket")
     offsets = F.sequence(F.lit(0), F.octet_length("content") - lengths[0])
+    # A segment becomes dozens of rows, so its partitions must not be merged by their size in bytes.
+    partitions = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     suffixes = (
-        segments.withColumn("segment", F.row_number().over(in_bucket.orderBy("content")))
+        segments.repartition(partitions, "bucket")
+        .withColumn("segment", F.row_number().over(in_bucket.orderBy("content")))
         .withColumn("offset", F.explode(offsets))
+        .where(_is_part_of_window(lengths))
         .select(
             "bucket",
             "segment",
@@ -138,6 +118,15 @@ def _prefix_lengths(length: int) -> list[int]:
     return [length] if length <= SEED_BYTES else [*_prefix_lengths((length + 1) // 2), length]
 
 
+def _is_part_of_window(lengths: list[int]) -> Column:
+    """Whether the suffix at ``offset`` goes into the rank of any of its segment's windows."""
+    shifts = {0}
+    for ranked, doubled in pairwise(lengths):
+        shifts |= {shift + doubled - ranked for shift in shifts}
+    last_window = F.octet_length("content") - lengths[-1]
+    return reduce(or_, [(F.col("offset") - shift).between(0, last_window) for shift in shifts])
+
+
 def _without_unique(suffixes: DataFrame) -> DataFrame:
     """Sort by ``key``, replace it by its ``rank``, and drop the suffixes that stand alone."""
     by_key = Window.partitionBy("bucket").orderBy("key")
@@ -166,20 +155,25 @@ def _paired(suffixes: DataFrame, offset: int) -> DataFrame:
     )
 
 
-def _segments(block: Block, length: int) -> _Segments:
-    """Cut the windows of every text into runs that have the same anchor."""
+def _choices(length: int) -> int:
+    """At how many places of a window its anchor can start."""
+    return min(length // 2 + 1, _MOST_CHOICES)
+
+
+def _anchored(block: Block, length: int) -> Stretches:
+    """The runs of windows that have one anchor; ``group`` is its hash and ``name`` its place."""
     data, bounds = block.texts
-    choices = min(length // 2 + 1, _MOST_CHOICES)
-    anchor_bytes = length - choices + 1
-    anchors = _anchor_places(data, choices, min(anchor_bytes, 8))
+    anchor_bytes = length - _choices(length) + 1
+    anchors = _anchor_places(data, _choices(length), min(anchor_bytes, 8))
     window_ends = np.maximum(bounds[1:] - length, bounds[:-1])
     opens = arrays.changes(anchors)
     opens[bounds] = opens[window_ends] = True
     cuts = np.flatnonzero(opens[: bounds[-1] + 1])
-    start, row = cuts[:-1], np.repeat(np.arange(len(bounds) - 1), np.diff(cuts.searchsorted(bounds)))
-    whole = np.flatnonzero(start < window_ends[row])
-    bucket = arrays.fingerprints(data, anchors[start[whole]], anchor_bytes)
-    return _Segments(start[whole], np.diff(cuts)[whole], row[whole], bucket)
+    row = np.repeat(np.arange(len(bounds) - 1), np.diff(cuts.searchsorted(bounds)))
+    whole = np.flatnonzero(cuts[:-1] < window_ends[row])
+    place = anchors[cuts[whole]].astype(np.int64)
+    anchor = arrays.fingerprints(data, place, anchor_bytes)
+    return Stretches(cuts[whole], np.diff(cuts)[whole], row[whole], anchor, place)
 
 
 def _anchor_places(data: np.ndarray, choices: int, width: int) -> np.ndarray:
@@ -202,66 +196,71 @@ def _anchor_places(data: np.ndarray, choices: int, width: int) -> np.ndarray:
     return places
 
 
-def _once_per_row(segments: _Segments) -> tuple[np.ndarray, np.ndarray]:
-    """The anchors without repeats within a row, and which of them each segment has."""
-    by_anchor = np.argsort(segments.bucket, kind="stable")
-    new = arrays.changes(segments.bucket[by_anchor], segments.row[by_anchor])
+def _once_per_row(runs: Stretches) -> tuple[np.ndarray, np.ndarray]:
+    """The anchors without repeats within a row, and which of them each run has."""
+    by_anchor = np.argsort(runs.group + runs.row.astype(np.uint64))
+    new = arrays.changes(runs.group[by_anchor], runs.row[by_anchor])
     index = np.empty(len(by_anchor), np.int64)
     index[by_anchor] = np.cumsum(new) - 1
-    return segments.bucket[by_anchor[new]], index
+    return runs.group[by_anchor[new]], index
 
 
-def _shared_segments(length: int, hot_anchor: int, block: Block, answers: pa.Table) -> pa.Table:
-    """The segments whose anchor another document has too.
+def _claim_segments(length: int, hot_anchor: int, block: Block, counts: pa.Table) -> pa.Table:
+    """Claim the segments whose anchor another document has too."""
+    runs = _anchored(block, length)
+    anchors, index = _once_per_row(runs)
+    holders = block.counts(anchors, counts)[index]
+    split = partial(claims.split_in_block, block, within_row=False)
+    is_hot = holders > hot_anchor
+    firsts, later = split(_segments(block, runs.where((holders > 1) & ~is_hot), length))
+    hot, later_hot = split(_segments(block, runs.where(is_hot), length))
+
+    start, source = arrays.expand(hot.start, hot.windows)
+    content = arrays.fingerprints(block.texts.data, start, length)
+    singles = Stretches(start, np.ones_like(start), hot.row[source], content, hot.group[source])
+    first_singles, later_singles = split(singles)
+    later = later.joined(later_hot).joined(later_singles)
+    return claims.claim(block, firsts.joined(first_singles), later)
+
 
-    Those that an earlier document of this block holds are already known to be copies. They are
-    merged and sent without order or content, so a passage travels once per block.
+def _segments(block: Block, runs: Stretches, length: int) -> Stretches:
+    """Halve each run, so that its bucket can be chosen by more bytes than the anchor's.
+
+    The earlier windows all hold some ``margin`` before the anchor, and the later ones after it.
     """
-    segments = _segments(block, length)
-    anchors, index = _once_per_row(segments)
-    holders = block.counts(anchors, answers)[index]
-    segments, is_hot = segments.where(holders > 1), holders[holders > 1] > hot_anchor
-    content, is_copy = _compare_in_block(block, segments, length)
+    choices = _choices(length)
+    margin, anchor, end = choices // 2, runs.name, runs.start + runs.windows
+    middle = np.clip(anchor - margin + 1, runs.start, end)
+
+    def half(start: np.ndarray, end: np.ndarray, common: np.ndarray, size: int) -> Stretches:
+        part = Stretches(start, end - start, runs.row, common, common).where(start < end)
+        return part._replace(
+            group=arrays.fingerprints(block.texts.data, part.group, size),
+            name=arrays.fingerprints(block.texts.data, part.start, part.windows + length - 1),
+        )
 
-    hot = segments.where(is_hot & ~is_copy)
-    start, source = arrays.expand(hot.start, hot.windows)
-    bucket = arrays.fingerprints(block.texts.data, start, length)
-    singles = _Segments(start, np.ones_like(start), hot.row[source], bucket)
-    single_content, single_is_copy = _compare_in_block(block, singles, length)
-
-    segments = _Segments(*map(np.concatenate, zip(segments, singles)))
-    sent = np.concatenate([~is_hot & ~is_copy, ~single_is_copy])
-    firsts, copies = segments.where(sent), segments.where(np.append(is_copy, single_is_copy))
-    starts, ends = arrays.merge_ranges(copies.start, copies.start + copies.windows + length - 1)
-    anywhere, nothing = starts + (block.number << 32), pa.nulls(len(starts))
-    undecided = block.table(
-        _SEGMENTS,
-        firsts.start,
-        firsts.start + firsts.windows + length - 1,
-        firsts.bucket.view(np.int64),
-        block.order[firsts.row],
-        pa.concat_arrays([content, single_content]).filter(sent),
-    )
-    decided = block.table(_SEGMENTS, starts, ends, anywhere, nothing, nothing)
-    return pa.concat_tables([undecided, decided])
+    earlier = half(runs.start, middle, anchor - margin, length - choices + 1 + margin)
+    return earlier.joined(half(middle, end, anchor, length - margin + 1))
 
 
-def _compare_in_block(block: Block, segments: _Segments, length: int) -> tuple[pa.Array, np.ndarray]:
-    """The bytes of each segment, and whether a smaller id in the block has the same."""
-    sizes = segments.windows + length - 1
+def _spell_out(length: int, block: Block, rivals: pa.Table) -> pa.Table:
+    """A row with its bytes for each segment that is to be ranked."""
+    data, bounds = block.texts
+    start, windows = claims.read_verdicts(rivals)
+    sizes = windows + length - 1
     widest = int(sizes.max(initial=1))
-    from_start = sliding_window_view(np.pad(block.texts.data, (0, widest)), widest)[segments.start]
+    from_start = sliding_window_view(np.pad(data, (0, widest)), widest)[start]
     content = arrays.pack(from_start[np.arange(widest) < sizes[:, None]], arrays.bounds_of(sizes))
-    kind = content.dictionary_encode().indices.to_numpy()
-    order = block.order[segments.row]
-    earliest = np.full(len(kind), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, kind, order)
-    return content, order > earliest[kind]
+    order = block.order[np.searchsorted(bounds, start, "right") - 1]
+    return block.table(_SEGMENTS, start, arrays.unpack(rivals["group"], np.int64)[0], order, content)
 
 
-def _cut(block: Block, ranges: pa.Table) -> pa.Table:
+def _cut(length: int, block: Block, removals: pa.Table) -> pa.Table:
     data, bounds = block.texts
-    starts, ends = arrays.merge_ranges(ranges["start"].to_numpy(), ranges["end"].to_numpy())
+    start, windows = claims.read_verdicts(removals.select(["start", "windows"]).drop_null())
+    first, last = (removals[name].drop_null().to_numpy() for name in ("first", "last"))
+    last = np.append(start + windows - 1, last)
+    starts, ends = arrays.merge_ranges(np.append(start, first), last + length)
     kept = ~arrays.covered(starts, ends, bounds[-1])
     kept[bounds[1:] - 1] = False
     removed_before = arrays.bounds_of(ends - starts)[np.searchsorted(starts, bounds)]
