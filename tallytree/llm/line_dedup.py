@@ -98,9 +98,8 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The lines to remove from each document that loses any."""
     lines = (
         docs.select(*_document_key(), F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-        .withColumn("raw", F.btrim("raw", F.lit(_BLANKS)))
-        .where("raw != ''")
-        .withColumn("content", F.lower("raw"))
+        .withColumn("content", F.btrim("raw", F.lit(_BLANKS)))
+        .where("content != ''")
         .withColumn("line", F.xxhash64("content"))
     )
     places = settle(_with_bands(lines, similarity).select(*_PLACE, "line", "bands"))
@@ -132,7 +131,7 @@ def _shingles(content: str, chars: int) -> Column:
         starts = F.sequence(F.lit(1), last, F.lit(4))
         return F.transform(starts, lambda at: F.xxhash64(F.substring(wide, at, F.lit(4 * chars))))
 
-    return let(F.encode(content, "UTF-32"), hashes)
+    return let(F.encode(F.lower(content), "UTF-32"), hashes)
 
 
 def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -153,8 +152,11 @@ def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     def key(band: int) -> Column:
         near = F.col(f"near_{band}")
         rotated = F.concat(F.slice("ring", F.col(f"start_{band}"), F.size("ring")), "ring")
-        following = F.when(F.size(near) >= rows, near).otherwise(F.array_distinct(rotated))
-        return F.xxhash64(F.slice(following, 1, rows))
+        # ``let`` keeps the keys out of whole-stage code, where they make one method that is too
+        # long for the JVM to compile.
+        far = F.slice(F.array_distinct(rotated), 1, let(F.lit(rows), lambda count: count))
+        following = F.when(F.size(near) >= rows, F.slice(near, 1, rows)).otherwise(far)
+        return F.xxhash64(following)
 
     return (
         lines.withColumn("ring", F.sort_array(_shingles("content", similarity.shingle_chars)))
@@ -168,32 +170,23 @@ def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _bucketed(places: DataFrame) -> DataFrame:
     """``(line, buckets, centrality)`` for each distinct line that shares a band with another.
 
-    Nearly all bands are unique, and one shuffle drops those. Hot bands are scattered in it and pass
-    unseen. A line is the more central, the fuller its buckets are.
+    Nearly all bands are unique, and one shuffle drops those. Hot bands go round that shuffle. A line
+    is the more central, the fuller its buckets are.
     """
-    members = places.select("digest", "number", "line", F.explode("bands").alias("bucket"))
+    members = places.select("line", F.explode("bands").alias("bucket")).dropna()
     is_hot = F.xxhash64("bucket").isin(list(hot_key_shares(members, ["bucket"])))
-    scattered = F.when(is_hot, F.xxhash64("digest", "number")).otherwise(F.col("bucket"))
-    together = Window.partitionBy("target")
-    was_hot = F.col("hot_bucket").isNotNull()
-    is_shared = was_hot | (F.min("line").over(together) < F.max("line").over(together))
-    crowd = F.when(was_hot, 2**40).otherwise(F.count("*").over(together))
-    return (
-        members.select(
-            "line", scattered.alias("target"), F.when(is_hot, F.col("bucket")).alias("hot_bucket")
-        )
-        .withColumns({"is_shared": is_shared, "crowd": crowd})
+    dealt = members.where(~is_hot).repartition("bucket")
+    shared = (
+        dealt.groupBy("bucket")
+        .agg(F.count("*").alias("crowd"), (F.min("line") < F.max("line")).alias("is_shared"))
         .where("is_shared")
-        .withColumn("bucket", F.coalesce("hot_bucket", "target"))
+    )
+    in_shared = dealt.join(shared.hint("shuffle_hash"), "bucket").drop("is_shared")
+    return (
+        in_shared.unionByName(members.where(is_hot).withColumn("crowd", F.lit(2**40)))
+        .distinct()
         .groupBy("line")
-        .agg(F.collect_set(F.struct("bucket", "crowd")).alias("shared"))
-        .select(
-            "line",
-            F.col("shared.bucket").alias("buckets"),
-            F.aggregate("shared.crowd", F.lit(0.0), lambda total, one: total + F.log(one)).alias(
-                "centrality"
-            ),
-        )
+        .agg(F.collect_list("bucket").alias("buckets"), F.sum(F.log("crowd")).alias("centrality"))
     )
 
 
@@ -241,14 +234,15 @@ def _bitmaps(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     word = F.pmod(F.shiftright("shingle", 6), F.lit(_BITMAP_WORDS))
     bit = F.expr("shiftleft(1L, CAST(shingle & 63 AS INT))")
     parities = [
-        F.bit_xor(F.when(F.col("word") == number, F.col("bit")).otherwise(0)).alias(f"bits_{number}")
+        F.expr(f"bit_or(if(word = {number}, bits, 0)) AS bits_{number}")
         for number in range(_BITMAP_WORDS)
     ]
     return (
         lines.select("line", shingle.alias("shingle"))
-        .select("line", word.alias("word"), bit.alias("bit"))
+        .groupBy("line", word.alias("word"))
+        .agg(F.count("*").alias("shingles"), F.bit_xor(bit).alias("bits"))
         .groupBy("line")
-        .agg(F.count("*").alias("size"), *parities)
+        .agg(F.sum("shingles").alias("size"), *parities)
     )
 
 
