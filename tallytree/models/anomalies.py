@@ -2,12 +2,13 @@
 
 The logarithm of a project's daily spend on a service is modelled as the project's own level plus
 its peers' effect for that weekday. Peers are the projects under the same top folder. A project with
-little history borrows its peers' level and spread, and a day never counts towards its own norm.
+little history borrows its peers' level and spread. Levels and spreads are medians, so unusual days
+do not hide each other. Days without charges are filled in, so an outage is seen as well as a spike.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallytree.functions.billing import project_id, service_id
@@ -15,6 +16,7 @@ from tallytree.functions.dates import usage_date
 from tallytree.functions.money import exact_sum, in_dollars, to_six_places
 from tallytree.operators.hierarchy import latest_places
 from tallytree.operators.joins import join_groups
+from tallytree.operators.ordered import with_preceding_total
 from tallytree.sources.scratch import materialize
 
 _PEERS = ["organization_name", "top_folder"]
@@ -25,99 +27,141 @@ _NO_WEEKDAY_EFFECT_DAYS = 10
 _TYPICAL_SPREAD_DAYS = 5
 # The variance of log spend that is assumed until a project shows its own.
 _TYPICAL_VARIANCE = 1.0
+# The standard deviation of a normal distribution, in median absolute deviations.
+_DEVIATIONS = 1.4826
+# Below this share of the expected spend the scale is linear, so it reaches zero and refunds.
+_NEGLIGIBLE_SHARE = 0.005
+# A service that a project uses on this share of its days is missed on the others.
+_STEADY_SHARE = 0.9
 
 
-def unusual_days(
-    billing: DataFrame, hierarchy: DataFrame, count: int = 10, material_usd: float = 1.0
-) -> DataFrame:
-    """The ``count`` most unusual project days of each peer group, with the service behind each.
+def unusual_days(billing: DataFrame, hierarchy: DataFrame, min_score: float = 3.0) -> DataFrame:
+    """Every project day that departs by ``min_score`` or more, with the service behind it.
 
     ``score`` is the departure from ``expected_usd`` in the project's own standard deviations,
-    positive for overspend. Every day is learned from, but one that departs by less than
-    ``material_usd`` is not worth anybody's attention and is not ranked.
+    positive for overspend. ``place`` ranks the days within their peer group.
     """
-    days = _scored_days(_with_expected_spend(_service_days(billing, hierarchy)))
-    by_surprise = [F.abs("score").desc(), "projectid", "usage_date"]
-    place = F.row_number().over(Window.partitionBy(*_PEERS).orderBy(*by_surprise))
-    return (
-        days.where(F.abs(F.col("actual_usd") - F.col("expected_usd")) >= material_usd)
-        .withColumn("place", place)
-        .where(F.col("place") <= count)
-        .select(
-            *_PEERS,
-            "place",
-            "projectid",
-            "usage_date",
-            *[to_six_places(amount).alias(amount) for amount in ("actual_usd", "expected_usd")],
-            "score",
-            "main_service_id",
-        )
+    days = _scored(_project_days(_with_expected_spend(_service_days(billing, hierarchy))))
+    unusual = materialize(days.where(F.abs("score") >= min_score).withColumn("one", F.lit(1)))
+    calm = -F.abs("score")
+    order = F.struct(calm, "projectid", "usage_date")
+    return with_preceding_total(unusual, _PEERS, order, "one", F.floor(calm * 1000)).select(
+        *_PEERS,
+        (F.col("preceding") + 1).alias("place"),
+        "projectid",
+        "usage_date",
+        *[to_six_places(amount).alias(amount) for amount in ("actual_usd", "expected_usd")],
+        "score",
+        "main_service_id",
     )
 
 
 def _service_days(billing: DataFrame, hierarchy: DataFrame) -> DataFrame:
-    """Positive dollar spend per project, service and day, with the series' length and level."""
+    """Dollar spend per project, service and day, with the series' days of spend and their level."""
     spend = (
         billing.where(F.col("project.id").isNotNull())
         .groupBy(project_id(), service_id(), usage_date())
         .agg(exact_sum(in_dollars("cost")).cast("double").alias("spend"))
-        .where(F.col("spend") > 0)
     )
     of_series = Window.partitionBy("projectid", "service_id")
     return materialize(
         spend.join(latest_places(hierarchy), "projectid", "left").withColumns(
             {
                 "weekday": F.weekday("usage_date"),
-                "days": F.count("*").over(of_series),
-                "level": F.avg(F.log("spend")).over(of_series),
+                "days": F.count(F.log("spend")).over(of_series),
+                "level": F.median(F.log("spend")).over(of_series),
             }
         )
     )
 
 
 def _with_expected_spend(days: DataFrame) -> DataFrame:
-    """Add what each service day was ``expected`` to cost, judging by the series' other days."""
+    """Add what each service day was ``expected`` to cost; null for a series without any spend."""
     cell = [*_PEERS, "service_id", "weekday"]
     observed = F.log("spend")
     whole_week = Window.partitionBy(*_PEERS, "service_id")
+    peer_level = F.try_divide(F.sum("total").over(whole_week), F.sum("size").over(whole_week))
     norms = (
         days.groupBy(*cell)
         .agg(
-            F.count("*").alias("size"),
+            F.count(observed).alias("size"),
             F.sum(observed).alias("total"),
-            F.sum(observed - F.col("level")).alias("lift"),
+            F.coalesce(F.sum(observed - F.col("level")), F.lit(0)).alias("lift"),
         )
         .select(
             *cell,
             (F.col("lift") / (F.col("size") + _NO_WEEKDAY_EFFECT_DAYS)).alias("weekday_effect"),
-            (F.sum("total").over(whole_week) / F.sum("size").over(whole_week)).alias("peer_level"),
+            peer_level.alias("peer_level"),
         )
     )
-    other_days = F.col("level") * F.col("days") - observed
-    level = (other_days + _PEER_LEVEL_DAYS * F.col("peer_level")) / (
-        F.col("days") - 1 + _PEER_LEVEL_DAYS
+    # A day is no evidence for its own norm.
+    own_days = F.col("days") - 1
+    level = (own_days * F.col("level") + _PEER_LEVEL_DAYS * F.col("peer_level")) / (
+        own_days + _PEER_LEVEL_DAYS
     )
     expected = F.exp(level + F.col("weekday_effect"))
     return join_groups(days, norms, cell, "left").withColumn("expected", expected)
 
 
-def _scored_days(service_days: DataFrame) -> DataFrame:
-    """Sum each project's days over its services, and ``score`` them against its other days."""
+def _project_days(service_days: DataFrame) -> DataFrame:
+    """Actual and expected spend for every day from a project's first to its last."""
+    of_project = Window.partitionBy("projectid")
+    of_series = Window.partitionBy("projectid", "service_id")
+    # One shuffle serves all steps. A project has at most a row per service and day.
+    spanned = service_days.repartition("projectid").withColumns(
+        {name: end("usage_date").over(of_project) for name, end in [("first", F.min), ("last", F.max)]}
+    )
+    is_steady = F.col("days") >= _STEADY_SHARE * (F.datediff("last", "first") + 1)
     excess = F.abs(F.col("spend") - F.col("expected"))
-    # One shuffle serves both steps. A project has at most a row per service and day.
     days = (
-        service_days.repartition("projectid")
-        .groupBy("projectid", "usage_date", *_PEERS)
+        _with_idle_days(spanned, of_series, is_steady)
+        .groupBy("projectid", "usage_date", "last", *_PEERS)
         .agg(
-            F.sum("spend").alias("actual_usd"),
-            F.sum("expected").alias("expected_usd"),
+            F.sum("spend").alias("spend"),
+            # Nothing is expected of charges that lack a conversion rate.
+            F.sum(F.when(F.isnotnull("spend"), F.col("expected"))).alias("expected"),
             F.max_by("service_id", F.struct(excess, "service_id")).alias("main_service_id"),
         )
     )
-    departure = F.log(F.col("actual_usd") / F.col("expected_usd"))
-    of_project = Window.partitionBy("projectid")
-    squares = F.sum(departure**2).over(of_project) - departure**2
-    variance = (squares + _TYPICAL_SPREAD_DAYS * _TYPICAL_VARIANCE) / (
-        F.count("*").over(of_project) - 1 + _TYPICAL_SPREAD_DAYS
+    filled = _with_idle_days(days, of_project, F.lit(True))
+    return filled.withColumnsRenamed({"spend": "actual_usd", "expected": "expected_usd"})
+
+
+def _with_idle_days(days: DataFrame, series: WindowSpec, wanted: Column) -> DataFrame:
+    """Follow each day by those that its series then skips, with no spend and its usual expectation."""
+    before_next = F.date_sub(F.lead("usage_date").over(series.orderBy("usage_date")), 1)
+    until = F.when(wanted, F.coalesce(before_next, "last")).otherwise(F.col("usage_date"))
+    is_idle = F.col("day") > F.col("usage_date")
+    return (
+        days.withColumns({"until": until, "usual": F.median("expected").over(series)})
+        .withColumn("day", F.explode(F.sequence("usage_date", "until")))
+        .withColumns(
+            {
+                "spend": F.when(is_idle, 0.0).otherwise(F.col("spend")),
+                "expected": F.when(is_idle, F.col("usual")).otherwise(F.col("expected")),
+                "usage_date": F.col("day"),
+            }
+        )
+        .drop("until", "usual", "day")
     )
-    return days.withColumn("score", to_six_places(departure / F.sqrt(variance)))
+
+
+def _scored(days: DataFrame) -> DataFrame:
+    """Add the ``score``. A day without spend is unusual only where such days are rare."""
+    of_project = Window.partitionBy("projectid")
+    from_nothing = F.asinh(F.lit(1 / _NEGLIGIBLE_SHARE))
+    departure = F.asinh(F.try_divide("actual_usd", "expected_usd") / _NEGLIGIBLE_SHARE) - from_nothing
+    has_spend = F.col("actual_usd") > 0
+
+    def variance(squares: Column, other_days: Column) -> Column:
+        prior = _TYPICAL_SPREAD_DAYS * _TYPICAL_VARIANCE
+        return (squares + prior) / (other_days + _TYPICAL_SPREAD_DAYS)
+
+    busy = F.when(has_spend, F.abs(departure))
+    other_busy = F.count(busy).over(of_project) - 1
+    when_busy = variance(other_busy * (_DEVIATIONS * F.median(busy).over(of_project)) ** 2, other_busy)
+    # One idle day is assumed besides those seen, so it takes a week of history to miss another.
+    others = F.sum(departure**2).over(of_project) - departure**2 + from_nothing**2
+    when_idle = variance(others, F.count(departure).over(of_project) - 1)
+    spread = F.sqrt(F.when(has_spend, when_busy).otherwise(when_idle))
+    return days.withColumn("score", to_six_places(departure / spread))

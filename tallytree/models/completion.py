@@ -1,14 +1,14 @@
 """Predicting the offer scores that members lack, by factor analysis.
 
 A member's scores are modelled as each offer model's mean, plus a few personal factors, plus noise.
-The fit needs only the covariances between offer models. Every task sums these up for its own
-members in a matrix as large as the catalogue of models, so the fit does not iterate over the
-members, and a model that has scored everybody is no heavier than any other.
+The fit is expectation maximisation on the cluster: each step infers every member's factors from the
+models' loadings, and then every model's loadings from sums over its members. Both stay tables, and
+the sums are partial aggregates, so a model that has scored everybody is no heavier than any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from tallytree.functions.maps import collect_map
 from tallytree.functions.money import to_six_places
-from tallytree.operators.catalogue import collect_catalogue
+from tallytree.operators.joins import every_pair, lookup
 from tallytree.operators.offers import numeric_scores
 from tallytree.sources.scratch import materialize
 
-_FIT_STEPS = 50
+_FIT_STEPS = 10
 # No model is taken to be less noisy than this share of the average variance.
 _MIN_NOISE_SHARE = 0.1
 # A score may have any number of digits. Beyond this, sums of its squares would overflow.
@@ -34,99 +34,93 @@ def complete_scores(scores: DataFrame, factors: int = 4, hold_out_every: int = 1
     Scores whose ``seq`` is a multiple of ``hold_out_every`` are not learned from. They are returned
     as ``held_out``, to measure the error on. No prediction leaves the range of the training scores.
     """
-    members = materialize(_split_scores(numeric_scores(scores), hold_out_every))
-    by_model = members.select(F.explode("training")).groupBy("key")
-    catalogue = collect_catalogue(
-        by_model.agg(F.avg("value"), F.min("value"), F.max("value")), "offer models"
+    is_held_out = F.col("seq") % hold_out_every == 0
+    known = materialize(numeric_scores(scores))
+    training = known.where(~is_held_out).withColumn("value", F.least("score", F.lit(_MAX_SCORE)))
+    means = materialize(training.groupBy("modelcode").agg(F.avg("value").alias("mean")))
+    centred = lookup(training, means, ["modelcode"]).withColumn("residual", F.expr("value - mean"))
+    lowest, highest, unit = centred.agg(F.min("score"), F.max("score"), F.stddev_pop("residual")).first()
+    residuals = centred.withColumn("residual", F.col("residual") / (unit or 1))
+
+    models = _starting_models(means, factors)
+    for _ in range(_FIT_STEPS):
+        models = materialize(_refitted(_inferred(residuals, models, factors), factors))
+
+    own = known.groupBy("id_no").agg(
+        F.collect_list(F.when(~is_held_out, F.col("modelcode"))).alias("trained"),
+        collect_map(F.when(is_held_out, F.col("modelcode")), "score").alias("held_out"),
     )
-    if not catalogue:
-        schema = "id_no string, modelcode string, held_out double, predicted double"
-        return scores.sparkSession.createDataFrame([], schema)
-    codes, means, lows, highs = map(list, zip(*catalogue))
-    models, mean = F.lit(codes), np.minimum(means, _MAX_SCORE)
-
-    known = F.transform(models, lambda code: F.coalesce(F.col("training")[code], F.lit(np.nan)))
-    members = members.withColumn("known", known)
-    loadings, noise = _fit_factors(*_covariances(members, mean), factors)
-    in_range = F.least(F.greatest(to_six_places("score"), F.lit(min(lows))), F.lit(max(highs)))
-    # The outer form keeps Spark from running the model a second time to test for empty lists.
-    each_model = F.posexplode_outer("expected").alias("index", "score")
+    members = _inferred(residuals, models, factors).select("id_no", "personal").join(own, "id_no")
+    lift = sum(F.col("personal")[index] * F.col("loadings")[index] for index in range(factors))
+    predicted = to_six_places(F.col("mean") + F.lit(unit) * lift)
     return (
-        members.withColumn("expected", _predictor(mean, loadings, noise)("known"))
-        .select("id_no", "held_out", each_model)
-        .where(~F.isnan("score"))
-        .withColumn("modelcode", models[F.col("index")])
-        .withColumn("held_out", F.col("held_out")[F.col("modelcode")])
-        .select("id_no", "modelcode", "held_out", in_range.alias("predicted"))
+        every_pair(members, models.join(means, "modelcode"), "modelcode", block_rows=1024)
+        .where(~F.array_contains("trained", F.col("modelcode")))
+        .select(
+            "id_no",
+            "modelcode",
+            F.col("held_out")[F.col("modelcode")].alias("held_out"),
+            F.least(F.greatest(predicted, F.lit(lowest)), F.lit(highest)).alias("predicted"),
+        )
     )
 
 
-def _split_scores(scores: DataFrame, hold_out_every: int) -> DataFrame:
-    """Per member with any training score, maps of the ``training`` and the ``held_out`` scores."""
-    is_held_out = F.col("seq") % hold_out_every == 0
-    members = scores.groupBy("id_no").agg(
-        collect_map(F.when(~is_held_out, F.col("modelcode")), "score").alias("training"),
-        collect_map(F.when(is_held_out, F.col("modelcode")), "score").alias("held_out"),
+def _starting_models(means: DataFrame, factors: int) -> DataFrame:
+    """One factor that all models share, and others with small loadings drawn from the model's code."""
+    drawn = [F.hash("modelcode", F.lit(index)) / 2.0**32 for index in range(1, factors)]
+    loadings = F.array(F.lit(0.5), *drawn).alias("loadings")
+    return means.select("modelcode", loadings, F.lit(_MIN_NOISE_SHARE).alias("noise"))
+
+
+def _inferred(residuals: DataFrame, models: DataFrame, factors: int) -> DataFrame:
+    """Per member the ``scored`` models, and the mean and the second moments of the factors."""
+    loading, noise = F.col("loadings"), F.col("noise")
+    cells = [divmod(cell, factors) for cell in range(factors**2)]
+    precision = [F.sum(loading[row] * loading[column] / noise) for row, column in cells]
+    pull = [F.sum(loading[row] * F.col("residual") / noise) for row in range(factors)]
+    solved = (
+        lookup(residuals, models, ["modelcode"])
+        .groupBy("id_no")
+        .agg(
+            F.collect_list(F.struct("modelcode", "residual")).alias("scored"),
+            F.array(precision).alias("matrix"),
+            F.array(pull).alias("vector"),
+        )
+        .withColumn("solved", _solver(factors)("matrix", "vector"))
     )
-    return members.where(F.size("training") > 0)
-
-
-def _covariances(members: DataFrame, mean: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The covariance of each two models over the members who have both, and how many those are."""
-    size = len(mean)
-
-    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products, support = np.zeros((size, size)), np.zeros((size, size))
-        for batch in batches:
-            known = batch["known"].flatten().to_numpy().reshape(-1, size)
-            deviations = np.minimum(known, _MAX_SCORE) - mean
-            present = (~np.isnan(deviations)).astype(float)
-            deviations = np.nan_to_num(deviations)
-            products += deviations.T @ deviations
-            support += present.T @ present
-        yield pa.record_batch(
-            {"cell": np.arange(size**2), "products": products.ravel(), "support": support.ravel()}
+    mean, covariance = F.col("solved.solution"), F.col("solved.inverse")
+    moments = [covariance[cell] + mean[row] * mean[column] for cell, (row, column) in enumerate(cells)]
+    return solved.select("id_no", "scored", mean.alias("personal"), F.array(moments).alias("moments"))
+
+
+def _refitted(members: DataFrame, factors: int) -> DataFrame:
+    """Each model's ``loadings`` on its members' factors, and the variance they leave as ``noise``."""
+    residual = F.col("residual")
+    solved = (
+        members.select("personal", "moments", F.inline("scored"))
+        .groupBy("modelcode")
+        .agg(
+            F.array([F.sum(F.col("moments")[cell]) for cell in range(factors**2)]).alias("matrix"),
+            F.array([F.sum(F.col("personal")[i] * residual) for i in range(factors)]).alias("vector"),
+            F.sum(residual * residual).alias("squares"),
+            F.count("*").alias("members"),
         )
+        .withColumn("loadings", _solver(factors)("matrix", "vector")["solution"])
+    )
+    explained = sum(F.col("loadings")[index] * F.col("vector")[index] for index in range(factors))
+    noise = F.greatest((F.col("squares") - explained) / F.col("members"), F.lit(_MIN_NOISE_SHARE))
+    return solved.select("modelcode", "loadings", noise.alias("noise"))
 
-    sums = members.select("known").mapInArrow(sum_up, "cell long, products double, support double")
-    totals = np.array(sorted(sums.groupBy("cell").sum("products", "support").collect()))
-    products, support = (totals[:, column].reshape(size, size) for column in (1, 2))
-    return products / np.maximum(support, 1), support
 
+def _solver(size: int) -> Callable[[str, str], Column]:
+    """A function that gives the ``inverse`` of ``matrix + I`` and its product with ``vector``."""
 
-def _fit_factors(
-    covariance: np.ndarray, support: np.ndarray, factors: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Loadings whose product approximates the covariances, and the variance they leave as noise.
+    def solve(matrices: pa.Array, vectors: pa.Array) -> pa.Array:
+        inverse = np.linalg.inv(matrices.flatten().to_numpy().reshape(-1, size, size) + np.eye(size))
+        solution = inverse @ vectors.flatten().to_numpy().reshape(-1, size, 1)
+        rows = np.arange(len(inverse) + 1, dtype=np.int32)
+        parts = [(rows * size**2, inverse.ravel()), (rows * size, solution.ravel())]
+        lists = [pa.ListArray.from_arrays(*part) for part in parts]
+        return pa.StructArray.from_arrays(lists, ["inverse", "solution"])
 
-    A covariance is trusted as far as members support it; the fit itself fills in the rest.
-    """
-    trust = np.minimum(support / max(np.quantile(support, 0.9), 1), 1)
-    np.fill_diagonal(trust, 0)
-    explained = np.zeros_like(covariance)
-    for _ in range(_FIT_STEPS):
-        strengths, directions = np.linalg.eigh(trust * covariance + (1 - trust) * explained)
-        loadings = directions[:, -factors:] * np.sqrt(np.maximum(strengths[-factors:], 0))
-        explained = loadings @ loadings.T
-    variance = covariance.diagonal()
-    floor = max(_MIN_NOISE_SHARE * variance.mean(), 1e-12)
-    return loadings, np.maximum(variance - explained.diagonal(), floor)
-
-
-def _predictor(
-    mean: np.ndarray, loadings: np.ndarray, noise: np.ndarray
-) -> Callable[[str], Column]:
-    """A function from a member's known scores to the expected others, each NaN where absent."""
-    size, factors = loadings.shape
-    evidence = np.einsum("mi,mj->mij", loadings, loadings).reshape(size, -1) / noise[:, None]
-
-    def predict(known: pa.Array) -> pa.Array:
-        deviations = np.minimum(known.flatten().to_numpy().reshape(-1, size), _MAX_SCORE) - mean
-        present = ~np.isnan(deviations)
-        precision = (present @ evidence).reshape(-1, factors, factors)
-        pull = np.nan_to_num(deviations) / noise @ loadings
-        personal = np.linalg.solve(precision + np.eye(factors), pull[..., None])[..., 0]
-        expected = np.where(present, np.nan, mean + personal @ loadings.T)
-        return pa.ListArray.from_arrays(np.arange(len(expected) + 1) * size, expected.ravel())
-
-    return F.arrow_udf(predict, "array<double>")
+    return F.arrow_udf(solve, "inverse array<double>, solution array<double>")

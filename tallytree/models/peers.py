@@ -3,64 +3,77 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallytree.functions.billing import project_id, service_id
-from tallytree.functions.maps import collect_map
-from tallytree.operators.catalogue import collect_catalogue
 from tallytree.operators.joins import lookup
-from tallytree.sources.scratch import materialize
+from tallytree.operators.ordered import with_place_and_next
+from tallytree.sources.scratch import materialize, new_folder
 
-_PROFILES_PER_TASK = 100_000
 
-
-def cluster_projects(billing: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
+def cluster_projects(
+    billing: DataFrame, clusters: int = 6, seed: int = 1, tasks: int = 32
+) -> DataFrame:
     """Each project's ``cluster_id`` and its squared distance to that cluster's mean profile.
 
-    A project's profile is the share of its billing rows that each service has.
+    A project's profile is the share of its billing rows that each service has. Profiles are sparse,
+    so there may be any number of services. The fit runs in ``tasks`` tasks, each with the projects
+    of some hashes; like ``seed``, that number decides where it starts.
     """
-    counts = materialize(_rows_per_service(billing))
-    used = counts.select(F.explode(F.map_keys("counts"))).distinct()
-    services = [service for (service,) in collect_catalogue(used, "services")]
-    if not services:
+    uses = billing.groupBy(project_id(), service_id()).count().dropna()
+    row_count = F.sum("count").over(Window.partitionBy("projectid"))
+    shares = materialize(uses.withColumns({"row_count": row_count, "share": uses["count"] / row_count}))
+    services = materialize(_numbered(shares.select("service_id").distinct()))
+    if not (size := services.count()):
         nothing = {"cluster_id": F.lit(0), "squared_distance": F.lit(0.0)}
-        return counts.drop("counts").withColumns(nothing)
+        return shares.select("projectid", "row_count").withColumns(nothing)
 
-    profiles = _profiles(counts, services)
-    # The starting centres are drawn per partition, so the layout is made to follow from the data.
-    tasks = counts.count() // _PROFILES_PER_TASK + 1
+    profiles = _profiles(lookup(shares, services, ["service_id"]), size)
     training = profiles.repartition(tasks, "projectid").sortWithinPartitions("projectid")
     model = KMeans(k=clusters, seed=seed, maxIter=50, predictionCol="cluster_id").fit(training)
-    return _with_distance(model.transform(profiles))
+    return _with_distance(materialize(model.transform(profiles).drop("features")), shares)
 
 
-def _rows_per_service(billing: DataFrame) -> DataFrame:
-    """Per project, its ``row_count`` and a map of its ``counts`` by service."""
-    uses = billing.groupBy(project_id(), service_id()).count().dropna()
-    return uses.groupBy("projectid").agg(
-        F.sum("count").alias("row_count"), collect_map("service_id", "count").alias("counts")
-    )
+def _numbered(services: DataFrame) -> DataFrame:
+    """Give each service an ``index`` from 0, in the order of their hashes."""
+    ordered = services.withColumn("order", F.struct(F.hash("service_id"), "service_id"))
+    placed = with_place_and_next(ordered, [], "order", F.shiftright(F.hash("service_id"), 22))
+    return placed.select("service_id", (F.col("place") - 1).cast("int").alias("index"))
+
 
+def _profiles(shares: DataFrame, size: int) -> DataFrame:
+    """Each project's shares as the sparse vector ``features``.
 
-def _profiles(counts: DataFrame, services: list[str]) -> DataFrame:
-    """Each project's shares of ``services``, as the list ``profile`` and as ``features``."""
-    shares = F.transform(
-        F.lit(services),
-        lambda service: F.coalesce(F.col("counts")[service], F.lit(0)) / F.col("row_count"),
+    SQL cannot make a vector, but it can write the fields in which Spark stores one.
+    """
+    entries = F.sort_array(F.collect_list(F.struct("index", "share")))
+    sparse = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(size).alias("size"),
+        entries["index"].alias("indices"),
+        entries["share"].alias("values"),
     )
-    profiles = counts.select("projectid", "row_count", shares.alias("profile"))
-    return profiles.withColumn("features", array_to_vector(F.col("profile")))
+    spark, path = shares.sparkSession, new_folder(shares.sparkSession)
+    shares.groupBy("projectid").agg(sparse.alias("features")).write.parquet(path)
+    schema = StructType().add("projectid", "string").add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(path)
 
 
-def _with_distance(assigned: DataFrame) -> DataFrame:
+def _with_distance(assigned: DataFrame, shares: DataFrame) -> DataFrame:
     """Measure from the mean of each cluster as assigned, which the fit only comes close to."""
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    centres = assigned.groupBy("cluster_id").agg(mean.alias("centre"))
-    gaps = F.zip_with("profile", "centre", lambda own, centre: own - centre)
-    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-    return lookup(assigned, centres, ["cluster_id"]).select(
-        "projectid", "row_count", "cluster_id", distance.alias("squared_distance")
+    shares = shares.join(assigned, "projectid")
+    sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("projects"))
+    totals = shares.groupBy("cluster_id", "service_id").agg(F.sum("share").alias("total"))
+    mean = F.expr("total / projects").alias("mean")
+    centres = materialize(lookup(totals, sizes, ["cluster_id"]).select("cluster_id", "service_id", mean))
+    lengths = centres.groupBy("cluster_id").agg(F.sum(F.col("mean") ** 2).alias("squared_length"))
+    # The services that a project does not use add the rest of the centre's squared length.
+    unused = F.greatest(F.max("squared_length") - F.sum(F.col("mean") ** 2), F.lit(0.0))
+    return (
+        lookup(shares, centres.join(lengths, "cluster_id"), ["cluster_id", "service_id"])
+        .groupBy("projectid", "row_count", "cluster_id")
+        .agg((F.sum((F.col("share") - F.col("mean")) ** 2) + unused).alias("squared_distance"))
     )

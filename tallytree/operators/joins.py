@@ -48,10 +48,23 @@ def lookup(
     if not fits_broadcast(dimension):
         dimension = materialize(dimension)
         if not fits_broadcast(dimension):
-            return _salted_join(facts, dimension, keys, how)
+            return salted_join(facts, dimension, keys, how)
     return facts.join(F.broadcast(dimension), list(keys), how)
 
 
+def every_pair(rows: DataFrame, entries: DataFrame, key: str, block_rows: int) -> DataFrame:
+    """Each of ``rows`` with each of ``entries``, for reports that are defined on all such pairs.
+
+    The entries are dealt by their unique ``key`` into blocks of about ``block_rows``, and each row
+    looks up every block. Neither side has to fit into one task.
+    """
+    blocks = max(1, math.ceil(entries.count() / block_rows))
+    by_block = entries.groupBy(F.pmod(F.hash(key), F.lit(blocks)).alias("_block"))
+    packed = by_block.agg(F.collect_list(F.struct(*entries.columns)).alias("_entries"))
+    asking = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return lookup(asking, packed, ["_block"], "inner").select(*rows.columns, F.inline("_entries"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -72,11 +85,7 @@ def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return {key: share for key, share in shares.items() if share > least}
 
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _salted_join(
+def salted_join(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:
     """Cut each hot key's facts into pieces by its share, and copy its dimension rows to each."""
@@ -98,3 +107,7 @@ def _salted_join(
         .join(dimension.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
         .drop("_salt")
     )
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

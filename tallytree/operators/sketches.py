@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallytree.functions.billing import service_id
 from tallytree.functions.dates import usage_month
 from tallytree.functions.paths import path_ids
-from tallytree.operators.catalogue import collect_catalogue
+from tallytree.operators.joins import every_pair
 from tallytree.sources.scratch import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -76,14 +76,13 @@ def model_overlap(scores: DataFrame, log_size: int = 14) -> DataFrame:
         .groupBy("modelcode")
         .agg(F.theta_sketch_agg(F.xxhash64("id_no"), log_size).alias("members"))
     )
-    models = [code for (code,) in collect_catalogue(sketches.select("modelcode"), "offer models")]
-    later = F.filter(F.lit(models).cast("array<string>"), lambda code: code > F.col("model_a"))
+    cores = scores.sparkSession.sparkContext.defaultParallelism
+    spread_out = sketches.toDF("model_a", "a").repartition(cores, "model_a")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", log_size))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return (
-        sketches.toDF("model_a", "a")
-        .withColumn("model_b", F.explode(later))
-        .join(sketches.toDF("model_b", "b"), "model_b")
+        every_pair(spread_out, sketches.toDF("model_b", "b"), "model_b", block_rows=16)
+        .where(F.col("model_a") < F.col("model_b"))
         .select("model_a", "model_b", either.alias("union_estimate"), both.alias("shared_estimate"))
         .withColumn("shared_estimate", F.least("shared_estimate", "union_estimate"))
     )

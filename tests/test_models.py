@@ -7,10 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallytree import schemas
-from tallytree.errors import InputError
 from tallytree.jobs import labels as label_jobs
 from tallytree.models import anomalies, completion, environments, forecast, peers
-from tallytree.operators import catalogue, label_merge, label_requests, offers
+from tallytree.operators import label_merge, label_requests, offers
 from tallytree.sources.inputs import load
 from tallytree.sources.sheets import read_sheet
 from tests.builders import NOON, bag, billing, charge, frame, stored_row
@@ -134,10 +133,22 @@ def test_completion_copes_with_a_score_too_long_for_a_double(spark):
     assert row[:2] == ("m2", "b") and 1 <= row.predicted < np.inf
 
 
-def test_a_catalogue_that_is_not_small_is_refused_instead_of_collected(spark):
-    assert catalogue.collect_catalogue(spark.range(2, 0, -1), "ids") == [(1,), (2,)]
-    with pytest.raises(InputError, match="more than"):
-        catalogue.collect_catalogue(spark.range(catalogue.MAX_ENTRIES + 1), "ids")
+def test_completion_takes_thousands_of_models(spark):
+    scores = spark.range(2500).selectExpr(
+        "10 * id + 1 AS seq", "string(id % 2) AS id_no", "string(id) AS modelcode", "string(id) AS r_bb"
+    )
+    expected = [(str(1 - model % 2), str(model), None, model) for model in range(2500)]
+    assert bag(completion.complete_scores(scores)) == bag(expected)
+
+
+def test_clustering_takes_thousands_of_services(spark):
+    rows = spark.range(30_000).selectExpr(
+        "named_struct('id', string(id % 20)) AS project",
+        "named_struct('id', string(if(id < 2500, id + 2, id % 2))) AS service",
+    )
+    found = peers.cluster_projects(rows, clusters=2).collect()
+    assert len({(int(row.projectid) % 2, row.cluster_id) for row in found}) == 2
+    assert len(found) == 20 and {row.cluster_id for row in found} == {0, 1}
 
 
 def test_a_real_departure_outranks_the_weekly_dip_that_all_peers_share(spark):
@@ -149,16 +160,34 @@ def test_a_real_departure_outranks_the_weekly_dip_that_all_peers_share(spark):
     rows.append(charge(3.0, "small", start=NOON + timedelta(8)))
     places = [stored_row(project, "org", "A") for project in ("small", "medium", "large")]
     stored = frame(spark, schemas.HIERARCHY, places)
-    ranked = anomalies.unusual_days(billing(spark, *rows), stored, count=2)
-    first, second = ranked.orderBy("place").collect()
-    assert (first.projectid, first.usage_date, first.actual_usd) == ("small", date(2019, 5, 9), 4)
-    assert first.expected_usd == pytest.approx(1, rel=0.1) and first.score > 4 * abs(second.score)
-
-
-def test_a_departure_of_a_few_cents_is_not_ranked(spark):
-    costs = [0.001] * 20 + [0.5]
-    rows = billing(spark, *(charge(c, start=NOON + timedelta(n)) for n, c in enumerate(costs)))
-    nowhere = frame(spark, schemas.HIERARCHY, [])
-    assert anomalies.unusual_days(rows, nowhere).isEmpty()
-    ranked = anomalies.unusual_days(rows, nowhere, material_usd=0.1)
-    assert bag(ranked, "actual_usd") == bag([(0.5,)])
+    (only,) = anomalies.unusual_days(billing(spark, *rows), stored).collect()
+    assert (only.projectid, only.usage_date, only.actual_usd) == ("small", date(2019, 5, 9), 4)
+    assert only.expected_usd == pytest.approx(1, rel=0.1)
+
+
+def test_every_spike_outage_and_refund_is_reported_and_no_ordinary_day(spark):
+    costs = {
+        "spiky": [500.0 if day % 5 == 1 and day < 125 else 10.0 for day in range(140)],
+        "outage": [1000.0] * 30 + [None] + [1000.0] * 30,
+        "refund": [50.0] * 30 + [-20.0] + [50.0] * 30,
+        "cents": [0.001] * 20 + [0.5],
+        "now and then": [5.0, None, None] * 20,
+        "half out": [900.0] * 30 + [None] + [900.0] * 30,
+    }
+    rows = [
+        charge(cost, project, start=NOON + timedelta(day))
+        for project, daily in costs.items()
+        for day, cost in enumerate(daily)
+        if cost
+    ]
+    other = {"service": {"id": "other"}}
+    rows += [charge(2.0, "half out", start=NOON + timedelta(day), **other) for day in range(61)]
+    found = anomalies.unusual_days(billing(spark, *rows), frame(spark, schemas.HIERARCHY, []))
+    ranked = found.orderBy("place").collect()
+    expected = [("outage", 0), ("refund", -20), ("cents", 0.5), ("half out", 2)]
+    assert bag((row.projectid, row.actual_usd) for row in ranked) == bag(
+        expected + [("spiky", 500)] * 25
+    )
+    assert [row.place for row in ranked] == list(range(1, 30))
+    assert ranked == sorted(ranked, key=lambda row: -abs(row.score))
+    assert {row.main_service_id for row in ranked} == {"service"}
