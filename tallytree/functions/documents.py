@@ -12,27 +12,37 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# From the last match on: whole strings and punctuation, and then a number.
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def parse_json(text: ColumnOrName, schema: str) -> Column:
     """The parsed value if the whole text is one valid JSON value of that schema, otherwise null.
 
     On its own, ``from_json`` returns what precedes a cut and ignores what follows the first value.
-    Parsing the text inside an envelope makes errors of both.
+    Parsing the text inside a list makes errors of both. A text could close that list itself, so it
+    must also be valid as the member of an object; only a single value is valid in both places.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
         f"items array<{schema}>, closed boolean, corrupt string",
         _STRICT,
     )
+    as_member = F.concat(F.lit('{"item":'), text, F.lit(',"closed":true}'))
+    is_member = F.from_json(as_member, "closed boolean", _STRICT)["closed"]
 
     def only_item(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["corrupt"].isNull()
-        return F.when(whole & (F.array_size(parsed["items"]) == 1), F.get(parsed["items"], 0))
+        whole = parsed["closed"] & parsed["corrupt"].isNull() & (F.array_size(parsed["items"]) == 1)
+        return F.when(whole & is_member, F.get(parsed["items"], 0))
 
     return let(envelope, only_item)
 
 
+def replace_numbers(document: ColumnOrName, replacement: str) -> Column:
+    """Rewrite every number in valid JSON text; ``$2`` in ``replacement`` is its spelling."""
+    return F.regexp_replace(document, _UP_TO_NUMBER, f"$1{replacement}")
+
+
 def whole_number(value: Column) -> Column:
     """A variant as a bigint if it is a JSON integer or a string of digits, otherwise null."""
     kind = F.schema_of_variant(value)

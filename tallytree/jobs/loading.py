@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallytree import schemas
 from tallytree.operators import charges, keyed, trends
 from tallytree.operators.profile import field_report
-from tallytree.sources.files import infer_json
+from tallytree.sources.json_lines import infer_json
 from tallytree.sources.landing import LandedBilling
 from tallytree.sources.scratch import scratch_scope
 from tallytree.sources.tables import Table

@@ -15,13 +15,25 @@ def field_report(rows: DataFrame) -> DataFrame:
     """Every scalar field that holds a value: its dotted path, its type and its number of values.
 
     Lists add no step to a path, and each of their elements counts. One scan covers all fields.
+    A field that was loaded from JSON is reported under its original key.
     """
     entries = [
         F.struct(F.lit(path), F.lit(kind.simpleString()), F.sum(F.size(F.array_compact(values))))
         for path, kind, values in _leaves(F.array(F.struct("*")), rows.schema, ())
     ]
     report = rows.agg(F.count("*"), F.array(*entries).cast(_REPORT).alias("fields"))
-    return report.select(F.inline("fields")).where(F.col("value_count") > 0)
+    # A key with a dot in it can have the same path as a nested one.
+    kinds = F.sort_array(F.collect_set("field_type"))
+    mixed = F.when(kinds == F.lit(["bigint", "double"]), "double").otherwise("string")
+    return (
+        report.select(F.inline("fields"))
+        .where(F.col("value_count") > 0)
+        .groupBy("field_path")
+        .agg(
+            F.when(F.size(kinds) == 1, kinds[0]).otherwise(mixed).alias("field_type"),
+            F.sum("value_count").alias("value_count"),
+        )
+    )
 
 
 def _leaves(
@@ -30,7 +42,9 @@ def _leaves(
     """Descend from ``values``, a list of all that one row holds at ``path``, to the scalars."""
     if isinstance(kind, StructType):
         for field in kind:
-            yield from _leaves(values[field.name], field.dataType, (*path, field.name))
+            key = field.metadata.get("key", field.name)
+            step = () if key is None else (key,)
+            yield from _leaves(values[field.name], field.dataType, (*path, *step))
     elif isinstance(kind, ArrayType):
         yield from _leaves(F.flatten(F.array_compact(values)), kind.elementType, path)
     else:

@@ -1,4 +1,4 @@
-"""Text files: lists, logs, newline-delimited JSON and saved queries."""
+"""Text files: lists, logs and saved queries."""
 
 from __future__ import annotations
 
@@ -7,11 +7,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallytree.errors import InputError, checking_sql
-from tallytree.functions.documents import parse_json
-from tallytree.sources.scratch import new_folder
 from tallytree.sources.versions import VersionedFolder
 
 EXPORT = "export"
@@ -38,16 +35,6 @@ def write_lines(lines: DataFrame, path: str) -> str:
     return VersionedFolder(lines.sparkSession, path).write(lines.write.format("text"), EXPORT).path
 
 
-def infer_json(lines: DataFrame) -> DataFrame:
-    """One row per line that is a valid JSON object, under a schema found from all such lines."""
-    spark = lines.sparkSession
-    objects = lines.where(parse_json("line", "struct<unused string>").isNotNull())
-    # Spark finds a schema from files. In valid JSON a line break can only be white space.
-    staged = new_folder(spark)
-    objects.select(F.translate("line", "\r\n", "  ")).write.text(staged)
-    return spark.read.json(staged, _without_decimals(spark.read.json(staged).schema))
-
-
 def read_query(spark: SparkSession, path: str | None) -> str:
     """The text of a query kept in a file, with the line breaks that end its comments."""
     files = spark.read.text(locate(spark, path, "query file"), wholetext=True).take(2)
@@ -70,13 +57,3 @@ def run_query(
         rows.createOrReplaceTempView(name)
     with checking_sql("the query"):
         return spark.sql(query, args=parameters)
-
-
-def _without_decimals(kind: T.DataType) -> T.DataType:
-    """Integers too long for a bigint are found as decimals; read them like any other number."""
-    if isinstance(kind, T.StructType):
-        fields = [T.StructField(field.name, _without_decimals(field.dataType)) for field in kind]
-        return T.StructType(fields)
-    if isinstance(kind, T.ArrayType):
-        return T.ArrayType(_without_decimals(kind.elementType))
-    return T.DoubleType() if isinstance(kind, T.DecimalType) else kind

@@ -22,24 +22,35 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Complete cells, and then a quoted one that does not end.
+_UP_TO_OPEN_QUOTE = r'\A((?:(?:"(?:[^"]|"")*+"|(?!"))[^,]*+,)*+)"(?:[^"]|"")*+\z'
 
 
 def read_sheet(
-    spark: SparkSession, path: str | None, header: bool = False, multiline: bool = False
+    spark: SparkSession, path: str | None, header: bool = False, multiline: bool = True
 ) -> DataFrame:
     """Read seven-cell CSV files, in name order. Cells go by position, whatever a header says.
 
-    ``multiline`` allows line breaks inside quoted cells, at the price of one task per file.
+    A quoted cell may hold line breaks, at the price of one task per file. Turn ``multiline`` off
+    only for large files that are known to have none.
     """
-    reader = spark.read.options(**CSV_DIALECT, header=header, multiLine=multiline)
+    # Left to itself, the parser would guess the line end from a cell and rewrite it in all others.
+    reader = spark.read.options(**CSV_DIALECT, header=header, multiLine=multiline, lineSep="\n")
     rows = reader.csv(locate(spark, path, "label sheet"), schema=_as_text(SHEET_CELLS))
-    return _number_rows(rows).select("row_no", *[or_empty(c).alias(c) for c in SHEET_CELLS])
+    # The carriage return of a CRLF is then left over, at the end of a row's last cell.
+    cells = [F.regexp_replace(or_empty(cell), r"\r\z", "").alias(cell) for cell in SHEET_CELLS]
+    return _number_rows(rows.where(F.concat_ws("", *SHEET_CELLS) != "\r")).select("row_no", *cells)
 
 
 def read_legacy_sheet(spark: SparkSession, path: str | None, header: bool = False) -> DataFrame:
-    """Read five-cell CSV files, in name order. ``header`` drops the first line of each."""
+    """Read five-cell CSV files, in name order. ``header`` drops the first line of each.
+
+    This layout has one row per line. A cell whose quote is still open at the end of its line has
+    been cut, so it is read as empty and is never applied.
+    """
     lines = _number_rows(spark.read.text(locate(spark, path, "label sheet")))
-    return _parse_legacy_lines(lines, F.col("value"), is_header=F.col("opens_file") & F.lit(header))
+    whole_cells = F.regexp_replace("value", _UP_TO_OPEN_QUOTE, '$1""')
+    return _parse_legacy_lines(lines, whole_cells, is_header=F.col("opens_file") & F.lit(header))
 
 
 def sheet_from_uploads(uploads: DataFrame) -> DataFrame:

@@ -54,7 +54,19 @@ def test_the_older_layout_has_the_label_before_the_zone(spark, tmp_path):
 def test_a_written_sheet_reads_back_the_same(spark, tmp_path):
     row = (1, " p", "project", "", 'a"b', "c,d", "e\\", "k:line\nbreak")
     sheets.write_sheet(frame(spark, schemas.LABEL_SHEET, [row]), str(tmp_path))
-    assert bag(sheets.read_sheet(spark, str(tmp_path), multiline=True)) == bag([row])
+    assert bag(sheets.read_sheet(spark, str(tmp_path))) == bag([row])
+
+
+def test_line_breaks_in_cells_are_kept_and_those_between_rows_are_not(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_bytes(b'p,project,,,,,"k:a\r\nb"\r\n\r\nq,project\r\nr,,,,,,k:v\r\n')
+    rows = sheets.read_sheet(spark, str(tmp_path))
+    expected = [(1, "project", "k:a\r\nb"), (2, "project", ""), (3, "", "k:v")]
+    assert bag(rows, "row_no", "resource", "label") == bag(expected)
+
+
+def test_a_cut_cell_of_the_older_layout_is_not_taken_for_a_label(spark, tmp_path):
+    (tmp_path / "old.csv").write_text('p,project,,"k:a\nb",\nq,project,5",",k:""a"""\n')
+    assert bag(sheets.read_legacy_sheet(spark, str(tmp_path)), "label") == {("",): 2, (',k:"a"',): 1}
 
 
 @pytest.mark.parametrize(
@@ -89,3 +101,32 @@ def test_json_is_loaded_under_the_schema_of_all_valid_lines(spark, tmp_path):
 def test_an_integer_too_long_for_a_bigint_makes_its_field_a_double(spark, tmp_path):
     lines = frame(spark, schemas.LINES, [('{"n": [1]}',), (f'{{"n": [{10**20}]}}',)])
     assert bag(loading.load_json(lines, Table(spark, str(tmp_path)))) == bag([("n", "double", 2)])
+
+
+@pytest.mark.parametrize(
+    ("lines", "report", "stored"),
+    [
+        (['{"n":1.50}', '{"n":""}'], [("n", "string", 2)], [("1.50",), ("",)]),
+        (
+            ['{"p":"a"}', '{"P":true}'],
+            [("p", "string", 1), ("P", "boolean", 1)],
+            [(None, "a"), (True, None)],
+        ),
+        (['{"a":1}', '{"a":[2,3]}'], [("a", "bigint", 3)], [([1],), ([2, 3],)]),
+        (
+            ['{"f":{"n":"A"}}', '{"f":[{"n":"B"}]}'],
+            [("f.n", "string", 2)],
+            [([("A",)],), ([("B",)],)],
+        ),
+        (
+            ['{"f":{"n":1}}', '{"f":7,"f.n":0.5}', '{"f":1}],"x":[1', '{"f":NaN}'],
+            [("f", "bigint", 1), ("f.n", "double", 2)],
+            [((1, None), None), ((None, 7), 0.5)],
+        ),
+    ],
+)
+def test_no_value_is_lost_to_the_schema(spark, tmp_path, lines, report, stored):
+    output = Table(spark, str(tmp_path))
+    given = frame(spark, schemas.LINES, [(line,) for line in lines]).coalesce(1)
+    assert bag(loading.load_json(given, output)) == bag(report)
+    assert output.read().collect() == stored

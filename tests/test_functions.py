@@ -1,5 +1,6 @@
 """Column expressions."""
 
+import json
 import random
 import sys
 from datetime import UTC, date, datetime, timedelta
@@ -86,6 +87,26 @@ def test_only_one_whole_valid_json_value_is_parsed(spark):
     assert parsed == [("1",)] + [None] * len(broken)
 
 
+def test_validity_agrees_with_a_strict_parser(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # Damaged documents, made up for the test, some of which try to close an envelope around them.
+    pieces = [*'{}[],:" 1\\', '"x":', '],"x":[1', ',"x":1', '],"closed":true}', ',"closed":true}']
+    draw, texts = random.Random(1), []
+    for _ in range(5000):
+        parts = ["{", '"a":', '"1"', ",", '"b":', "[", "{}", "]", "}"]
+        for _ in range(draw.randint(0, 3)):
+            at = draw.choice([len(parts), draw.randint(0, len(parts))])
+            parts[at : at + draw.randint(0, 1)] = draw.choices(pieces, k=draw.randint(0, 2))
+        texts.append("".join(parts))
+    parsed = parse_json("value", "struct<a string>").isNotNull()
+    assert evaluate(spark, "string", texts, parsed) == list(map(is_object, texts))
+
+
 def test_whole_numbers_are_json_integers_or_strings_of_digits(spark):
     values = ["1", "-2", '"03"', '"-2"', "1.0", "1e2", '" 1"', '""', "true", "null", "1" + "0" * 20]
     numbers = evaluate(spark, "string", values, whole_number(F.parse_json("value")))
