@@ -5,11 +5,9 @@ Each application makes one folder of its own there and removes that folder when
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +22,13 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
+    """The folder that every executor can reach. A local session may leave it to its warehouse."""
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
     if context.master == "local" or context.master.startswith("local["):
-        # All tasks run in this process, so its own temporary folder is shared.
-        return Path(tempfile.gettempdir()).as_uri()
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     raise InputError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
 
 

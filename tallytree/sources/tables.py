@@ -7,8 +7,9 @@ that, so it is also the only one to replace when moving to a table format that h
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,12 @@ SNAPSHOT, APPEND, CHANGES = "snapshot", "append", "changes"
 
 # This many upserts are folded into a snapshot before the next is made, which keeps reads cheap.
 MAX_PENDING_UPSERTS = 16
+# Appends cost a read no more than a folder each, so many more of them may wait.
+MAX_PENDING_APPENDS = 256
+# The rows of a clustered table are kept in the order of this many hash buckets.
+BUCKETS = 4096
+
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 class Table:
@@ -30,12 +37,22 @@ class Table:
 
     ``append`` and ``upsert`` write only the new rows. They return them as stored, by that call or
     by an earlier one with the same tag, so that further steps need not compute them again.
+
+    Rows with the same value of ``cluster`` are stored together, so that ``read_near`` can skip the
+    others. That value must follow from the key of any upsert.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        seed: DataFrame | None = None,
+        cluster: Column | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._seed = seed
+        self._bucket = None if cluster is None else F.pmod(F.xxhash64(cluster), F.lit(BUCKETS))
         self._folder = VersionedFolder(spark, path)
         # Reading back what this object wrote need not run a job to find the schema.
         self._written_schemas: dict[int, StructType] = {}
@@ -59,15 +76,20 @@ class Table:
         A table that does not exist yet is an error, or else empty with the columns of ``like``.
         """
         if live := self._live():
-            rows = self._scan([version for version in live if version.kind != CHANGES])
-            changes = [version for version in live if version.kind == CHANGES]
-            return _apply_changes(rows, self._scan(changes)) if changes else rows
+            return self._merged(live)
         if self._seed is not None:
             return self._seed
         if like is not None:
             return like.limit(0)
         raise InputError(f"there is no table at {self.path}")
 
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """At least the rows whose ``cluster`` value occurs in ``keys``, read from their buckets only."""
+        if self._bucket is None or not (live := self._live()):
+            return self.read()
+        touched = [bucket for (bucket,) in keys.select(self._bucket).distinct().collect()]
+        return self._merged(live, touched)
+
     def refuse_if_finished(self, unless: bool = False) -> None:
         """Guard a finished table against being superseded by accident."""
         if self.exists() and not unless:
@@ -83,15 +105,22 @@ class Table:
         if not self.has(tag):
             self._write(rows, SNAPSHOT, tag)
 
+    def replace_if_changed(self, rows: DataFrame) -> None:
+        """``replace``, unless the table holds just these rows. Mostly their number settles that."""
+        stored = self.read() if self.version() else None
+        probes = (lambda table: table.dtypes, lambda table: table.count(), _checksum)
+        if stored is None or any(probe(stored) != probe(rows) for probe in probes):
+            self.replace(rows)
+
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows`` under the table's columns and types, creating the table if need be."""
         version = self._folder.find(tag)
         if version is None and not self.exists():
             version = self._write(rows, SNAPSHOT, tag)
         elif version is None:
-            latest = self._folder.latest()
-            if latest is None or latest.kind == CHANGES:
-                latest = self.consolidate()
+            live = self._live()
+            must_fold = not live or live[-1].kind == CHANGES or len(live) > MAX_PENDING_APPENDS
+            latest = self.consolidate() if must_fold else live[-1]
             version = self._write(rows.to(self._scan([latest]).schema), APPEND, tag)
         return self._scan([version])
 
@@ -138,12 +167,27 @@ class Table:
                 break
         return live[::-1]
 
-    def _scan(self, versions: list[Version]) -> DataFrame:
+    def _merged(self, live: list[Version], buckets: list[int] | None = None) -> DataFrame:
+        rows = self._scan([version for version in live if version.kind != CHANGES], buckets)
+        changes = [version for version in live if version.kind == CHANGES]
+        return _apply_changes(rows, self._scan(changes, buckets)) if changes else rows
+
+    def _scan(self, versions: list[Version], buckets: list[int] | None = None) -> DataFrame:
         known = self._written_schemas.get(versions[0].number)
         reader = self.spark.read.schema(known) if known else self.spark.read
-        return reader.parquet(*[version.path for version in versions])
+        rows = reader.parquet(*[version.path for version in versions])
+        # A tool that does not know the clustering, such as ``consolidate``, writes no buckets.
+        if buckets is not None:
+            if "_bucket" not in rows.columns:
+                rows = rows.withColumn("_bucket", self._bucket)
+            rows = rows.where(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        return rows.drop("_bucket")
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> Version:
+        if self._bucket is not None:
+            rows = rows.withColumn("_bucket", self._bucket)
+            rows = rows.hint("rebalance", "_bucket") if kind == SNAPSHOT else rows
+            rows = rows.sortWithinPartitions("_bucket")
         version = self._folder.write(rows.write.format("parquet"), kind, tag)
         if kind == SNAPSHOT:
             self._written_schemas.clear()
@@ -151,6 +195,13 @@ class Table:
         return version
 
 
+def _checksum(rows: DataFrame) -> Decimal | None:
+    """A sum over the rows that depends on every value and on no order."""
+    exact_times = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXX"}
+    digest = F.xxhash64(F.to_json(F.struct("*"), exact_times))
+    return rows.agg(F.sum(digest.cast("decimal(28,0)"))).first()[0]
+
+
 def _as_changes(
     rows: DataFrame, removed: DataFrame | None, key: Sequence[str], order: int
 ) -> DataFrame:

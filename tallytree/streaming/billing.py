@@ -167,6 +167,7 @@ class BudgetAlerts(StreamJob):
     """
 
     SCHEMA = columns_of(BILLING, *_CHARGE, "billing_account_id")
+    NEEDS_WHOLE_DAYS = True
 
     def __init__(
         self, spark: SparkSession, path: str, thresholds: Sequence[int] = budgets.THRESHOLDS

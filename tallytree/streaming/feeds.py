@@ -22,6 +22,8 @@ def watch_folder(
     It polls at the interval ``every``, or else stops once it has caught up. A later run resumes
     from the job's checkpoint.
     """
+    if files_per_batch is not None and job.NEEDS_WHOLE_DAYS:
+        raise InputError("this job cannot limit its files per batch, since that could split a day")
     files = FileSystem(job.spark, inbox)
     if not files.has_match(inbox):
         raise InputError(f"inbox not found: {inbox}")

@@ -26,11 +26,11 @@ class ProjectMoves(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.moves = self.table("moves")
-        self.sightings = self.table("sightings")
+        self.sightings = self.table("sightings", cluster=F.col("projectid"))
 
     def process(self, batch: DataFrame, tag: str) -> None:
         arrived = self.sightings.append(replies.sightings(batch), tag)
-        nearby = materialize(history.affected_sightings(self.sightings.read(), arrived))
+        nearby = materialize(history.affected_sightings(self.sightings.read_near(arrived), arrived))
         moves = history.project_moves(nearby)
         self.moves.upsert(moves, ["response_id"], removed=nearby.where("affected"), tag=tag)
 
@@ -51,7 +51,7 @@ class HierarchyRefresh(StreamJob):
         super().__init__(spark, path)
         self.nodes = nodes
         seed = stored.withColumn("response_id", F.lit(None).cast("bigint"))
-        self.hierarchy = self.table("hierarchy", seed)
+        self.hierarchy = self.table("hierarchy", seed, cluster=F.col("projectid"))
         self.errors = self.table("errors")
 
     def process(self, batch: DataFrame, tag: str) -> None:
@@ -73,7 +73,7 @@ class HierarchyRefresh(StreamJob):
 
     def _newer_than_stored(self, lookups: DataFrame) -> DataFrame:
         """The lookups whose project has no row from the same reply or a later one."""
-        applied = self.hierarchy.read().where(F.col("response_id").isNotNull())
+        applied = self.hierarchy.read_near(lookups).where(F.col("response_id").isNotNull())
         superseded = F.expr(
             """new.projectid = old.projectid
             AND (new.fetched_at, new.response_id) <= (old.create_timestamp, old.response_id)"""

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,9 @@ class StreamJob(ABC):
     SCHEMA: ClassVar[StructType]
     """The columns that the job needs of its input."""
 
+    NEEDS_WHOLE_DAYS: ClassVar[bool] = False
+    """Whether a batch must hold all the rows of its ingestion days."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -41,9 +44,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has found so far. It needs at least one batch to have been processed."""
 
-    def table(self, name: str, seed: DataFrame | None = None) -> Table:
+    def table(
+        self, name: str, seed: DataFrame | None = None, cluster: Column | None = None
+    ) -> Table:
         """One of the job's stored tables."""
-        return Table(self.spark, f"{self.path}/{name}", seed)
+        return Table(self.spark, f"{self.path}/{name}", seed, cluster)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries, by the name of their checkpoint."""

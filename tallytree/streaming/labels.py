@@ -20,12 +20,13 @@ class LabelUpdates(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, resources: DataFrame):
         super().__init__(spark, path)
-        self.resources = self.table("resources", label_merge.with_history(resources))
+        seed = label_merge.with_history(resources)
+        self.resources = self.table("resources", seed, cluster=label_merge.target())
         self.errors = self.table("errors")
 
     def process(self, batch: DataFrame, tag: str) -> None:
         requests = materialize(label_requests.check(batch))
-        updated = label_merge.apply_in_any_order(self.resources.read(), requests)
+        updated = label_merge.apply_in_any_order(self.resources.read_near(requests), requests)
         named = self.resources.upsert(updated, label_merge.RESOURCE, tag=tag)
         self.errors.append(label_merge.failed_requests(named, requests), tag)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallytree.operators import members
 from tallytree.operators.members import CELL_ADDRESS, OFFERS, CellColumn
@@ -22,13 +23,14 @@ class MemberDocuments(StreamJob):
         super().__init__(spark, path)
         self.column = column
         self.cells = self.table("cells")
-        self.members = self.table("members")
+        self.members = self.table("members", cluster=F.col("id_no"))
 
     def process(self, batch: DataFrame, tag: str) -> None:
         arrived = members.gather(batch)
         if self.members.exists():
             ids = batch.select("id_no").distinct()
-            arrived = members.catch_up(arrived, self.members.read().join(ids, "id_no", "left_semi"))
+            known = self.members.read_near(ids).join(ids, "id_no", "left_semi")
+            arrived = members.catch_up(arrived, known)
         changed = self.members.upsert(arrived, ["id_no"], tag=tag)
         cells = members.to_cells(members.documents(changed), self.column)
         self.cells.upsert(cells, CELL_ADDRESS, tag=tag)

@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -88,3 +89,23 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended with."""
     rows.collect()
     return physical_plan(rows)
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest task of the last stage has."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def measured(rows: DataFrame, node_name: str, metric: str) -> int:
+    """Run a query and add up one of Spark's metrics over the plan nodes of one kind."""
+
+    def total(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(node_name) else 0
+        return own + sum(total(node.children().apply(i)) for i in range(node.children().size()))
+
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return total(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)

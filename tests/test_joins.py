@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallytree.operators.joins import join_groups, lookup
-from tests.builders import bag, final_plan, frame
+from tests.builders import bag, final_plan, frame, largest_share
 
 ROWS = 60_000
 
@@ -26,11 +26,6 @@ def digest(rows):
     return rows.agg(F.count("*"), F.sum(F.hash(*sorted(rows.columns)))).first()
 
 
-def largest_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("hot_key", [7, 1500, None])
 def test_salting_changes_no_row(spark, no_broadcast, hot_key, how):

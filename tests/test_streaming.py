@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallytree import schemas
+from tallytree.errors import InputError
 from tallytree.plans import streams_sql
 from tallytree.plans.common_sql import GOOD_REPLIES, LABELS, REPLY_ENTRIES, SHEET_AS_GIVEN
 from tallytree.sources.inputs import load
@@ -147,3 +148,8 @@ def test_an_alert_stands_after_a_refund_and_is_not_raised_again(spark, tmp_path)
     alerts = replay(job, builders.billing(spark, *rows), "ingest_date")
     expected = [(10, days[0], 10), (100, days[2], 100)]
     assert bag(alerts, "threshold", "alert_date", "spend") == bag(expected)
+
+
+def test_budget_alerts_refuse_batches_that_could_split_a_day(spark, tmp_path):
+    with pytest.raises(InputError, match="split a day"):
+        watch_folder(billing.BudgetAlerts(spark, str(tmp_path)), str(tmp_path), files_per_batch=1)

@@ -14,7 +14,7 @@ from tallytree.sources import scratch, tables
 from tallytree.sources.inputs import read_table, spread
 from tallytree.sources.landing import LandedBilling
 from tallytree.sources.tables import Table
-from tests.builders import bag, billing, charge, final_plan, frame
+from tests.builders import bag, billing, charge, final_plan, frame, measured
 
 MAY_1, MAY_2, MAY_3 = (date(2019, 5, day) for day in (1, 2, 3))
 
@@ -87,6 +87,25 @@ def test_pending_upserts_are_folded_into_a_snapshot(table, pairs):
     assert len(list(Path(table.path).glob("v*-snapshot"))) == 2
 
 
+def test_pending_appends_are_folded_into_a_snapshot(table, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_APPENDS", 2)
+    for step in range(5):
+        table.append(pairs(("a", step)))
+    assert reopened(table) == bag(("a", step) for step in range(5))
+    assert len(table.superseded()) == 3
+
+
+def test_one_key_of_a_clustered_table_is_read_without_the_rest(spark, tmp_path, pairs):
+    seed = spark.range(1_000_000).selectExpr("string(id) AS key", "0 AS value")
+    table = Table(spark, str(tmp_path), seed, cluster=F.col("key"))
+    table.upsert(pairs(("7", 1)), ["key"], removed=pairs(("8", 0)))
+    near = table.read_near(pairs(("7", 0), ("8", 0)))
+    assert 0 < measured(near, "Scan parquet", "numOutputRows") < 100_000
+    assert bag(near.where("key IN ('7', '8')")) == bag([("7", 1)])
+    Table(spark, table.path).consolidate()
+    assert ("7", 1) in bag(table.read_near(pairs(("7", 0))))
+
+
 def test_an_upserted_key_with_very_many_rows_is_not_compared_pair_by_pair(spark, table, pairs):
     table.create(pairs(("a", 0), ("b", 0)))
     many = spark.range(300_000).selectExpr("'a' AS key", "int(id) AS value")
