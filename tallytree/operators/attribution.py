@@ -14,6 +14,7 @@ from tallytree.functions.paths import has_folders, organization_id, path_ids
 from tallytree.operators import dimensions
 from tallytree.operators.dimensions import LEVELS
 from tallytree.operators.joins import lookup
+from tallytree.sources.scratch import materialize
 
 _PROJECT_PATH = ["projectid", "ancestry_numbers"]
 _CHARGE = ["cost", "usage_start_time", "usage_end_time", "projectid", "project_name"]
@@ -50,12 +51,13 @@ def sorted_by_sparse_levels(costs: DataFrame, wide: DataFrame) -> DataFrame:
 
     The folder's name stands in the column of its level, and the other level columns are null. Rows
     are sorted first and repeated per level afterwards, which shuffles a fraction of the report.
+    The joined rows are stored once, so sampling and sorting them do not read billing again.
     """
     levels = dimensions.folder_levels(wide)
     placed = _attach(costs.select("cost", "projectid"), dimensions.names_only(wide), ["projectid"])
     names = F.array(*map(dimensions.name_column, levels))
     return (
-        _sort_by_project(placed)
+        _sort_by_project(materialize(placed))
         .select("*", F.posexplode(names).alias("level", "folder_name"))
         .where(F.col("folder_name").isNotNull())
         .select("cost", "projectid", "organization_name", "folder_name", _level_of_position())

@@ -9,7 +9,7 @@ from tallytree.functions.billing import project_id
 from tallytree.functions.money import add_up, as_doubles, exact_sum
 from tallytree.functions.paths import path_ids
 from tallytree.operators import replies as reply_log
-from tallytree.operators.joins import join_groups
+from tallytree.operators.joins import lookup
 from tallytree.operators.ordered import run_starts, with_place_and_next
 from tallytree.operators.tree import FOLDER, ORGANIZATION, topmost
 from tallytree.sources.scratch import materialize
@@ -80,7 +80,7 @@ def affected_sightings(sightings: DataFrame, arrived: DataFrame) -> DataFrame:
     earliest = arrived.groupBy("projectid").agg(F.min("fetched_at").alias("earliest"))
     affected_id = F.when(F.col("fetched_at") >= F.col("earliest"), F.col("response_id"))
     return (
-        join_groups(sightings, earliest, ["projectid"])
+        lookup(sightings, earliest, ["projectid"], "inner")
         .groupBy("projectid", affected_id.alias("affected_id"))
         .agg(F.max(F.struct(*reply_log.ORDER, "path")).alias("last"))
         .select("projectid", "last.*", F.isnotnull("affected_id").alias("affected"))

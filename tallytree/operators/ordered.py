@@ -99,19 +99,32 @@ def merge_intervals(
 ) -> DataFrame:
     """Join the intervals of a key that overlap or touch, adding up ``totals``.
 
-    Intervals that start on the same day are joined first, and the results then across days.
+    Intervals that start on the same day are joined first. Only two results of a day can belong with
+    those of other days: all that an earlier day reaches over, and the one that ends last.
     """
 
-    def merge(part: DataFrame, group: Sequence[str]) -> DataFrame:
-        in_order = Window.partitionBy(*group).orderBy(start)
-        reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    def merge(part: DataFrame, carried: Column) -> DataFrame:
+        in_order = Window.partitionBy(*keys, "_day").orderBy(start)
+        before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        reach = F.greatest(F.max(end).over(before), carried)
         opens = F.when(F.coalesce(F.col(start) > reach, F.lit(True)), F.col(start))
         return (
             part.withColumn("_opens", opens)
-            .withColumn(start, F.max("_opens").over(in_order))
-            .groupBy(*group, start)
-            .agg(F.max(end).alias(end), *[F.sum(name).alias(name) for name in totals])
+            .withColumn("_opens", F.max("_opens").over(in_order))
+            .groupBy(*keys, "_day", "_opens")
+            .agg(
+                F.min(start).alias(start),
+                F.max(end).alias(end),
+                *[F.sum(name).alias(name) for name in totals],
+                F.max("_last_end").alias("_last_end"),
+            )
         )
 
-    daily = merge(rows.withColumn("_day", F.col(start).cast("date")), [*keys, "_day"])
-    return merge(daily, keys)
+    rows = rows.withColumn("_day", F.col(start).cast("date"))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*keys, "_day").agg(F.max(end).alias("_last_end"))
+    days = days.withColumn("_carried", F.max("_last_end").over(earlier))
+    daily = merge(join_groups(rows, days, [*keys, "_day"]), F.col("_carried"))
+    is_settled = F.isnotnull("_opens") & (F.col(end) < F.col("_last_end"))
+    across = daily.withColumn("_day", F.when(is_settled, F.col("_day")))
+    return merge(across, F.lit(None)).drop("_day", "_opens", "_last_end")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytree.functions.billing import service_id, sku_id
-from tallytree.functions.dates import usage_date, usage_month
+from tallytree.functions.dates import usage_date, usage_month, used_between
 from tallytree.functions.money import MONEY, as_doubles, exact_sum, ratio
 from tallytree.sources.scratch import materialize
 
@@ -47,9 +47,9 @@ def commitments(billing: DataFrame, discount_percent: int = 30, days: int = 60)
     the daily spend over the bill's last ``days``. Services with nothing to save are left out.
     """
     series = [*_ACCOUNT, "service_id"]
-    last_day = billing.select(F.max(usage_date())).scalar()
+    first_day = billing.select(F.date_sub(F.max(usage_date()), days - 1)).first()[0]
     daily = (
-        billing.where(F.datediff(last_day, usage_date()) < days)
+        billing.where(used_between(first_day, None))
         .groupBy(*_ACCOUNT, service_id(), usage_date())
         .agg(exact_sum("cost").alias("spend"))
         .where(F.col("spend") > 0)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallytree.functions.billing import project_id, sku_id
-from tallytree.operators.joins import join_groups
+from tallytree.operators.joins import lookup
+
+# A group's rows fall into this many buckets by their content.
+_BUCKETS = 1024
 
 
 def audit_sample(billing: DataFrame, size: int = 20, seed: int = 1) -> DataFrame:
@@ -25,35 +28,46 @@ def audit_sample(billing: DataFrame, size: int = 20, seed: int = 1) -> DataFrame
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows per group, uniformly and without replacement; adds ``group_rows``.
 
-    Every row gets a random arrival time from a hash of its content, and the first to arrive are
-    drawn. Copies of a row are separate candidates, but only their ``size`` earliest can matter,
-    and those times are generated directly however many copies there are.
+    A group's rows are thought of as lined up by a hash of their content, and positions in that line
+    are drawn. Counts per bucket tell where each position falls, so only the rows of the buckets that
+    are hit are ever shuffled. Copies of a row are separate candidates.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     # The hash skips nulls, so it is told where they are.
     content = [part for name in rows.columns for part in (F.col(name), F.isnull(name))]
-    candidates = (
-        distinct.withColumn("_content", F.xxhash64(F.lit(seed), *content))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)))))
-        .withColumn("_arrival", _arrival(F.col("_content"), F.col("_copy"), F.col("_copies")))
+    bucket = F.pmod(F.xxhash64(*content), F.lit(_BUCKETS))
+    bucketed = rows.withColumns({"_group": F.struct(*keys), "_bucket": bucket})
+    place = ["_group", "_bucket"]
+
+    counts = bucketed.groupBy(*place).agg(F.count("*").alias("_rows"))
+    totals = counts.withColumn("group_rows", F.sum("_rows").over(Window.partitionBy("_group")))
+    drawn = totals.withColumn("_positions", _draw(F.xxhash64(F.lit(seed), "_group"), size))
+    hits = _hit(drawn, Window.partitionBy("_group").orderBy("_bucket")).drop("_rows")
+
+    distinct = (
+        lookup(bucketed, hits, place, "inner")
+        .groupBy(*place, "group_rows", "_positions", *rows.columns)
+        .agg(F.count("*").alias("_rows"))
     )
-    # Each task keeps only its own earliest rows of a group, so a large group is never gathered.
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("_arrival", "_content"))
-    drawn = candidates.withColumn("_place", place).where(F.col("_place") <= size)
-    totals = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"))
-    return join_groups(drawn.select(*rows.columns), totals, keys)
+    chosen = _hit(distinct, Window.partitionBy(*place).orderBy(*rows.columns))
+    return chosen.withColumn("_each", F.explode("_positions")).select(*rows.columns, "group_rows")
 
 
-def _arrival(content: Column, copy: Column, copies: Column) -> Column:
-    """The time of the ``copy``-th earliest of ``copies`` independent exponential arrivals.
+def _draw(seed: Column, size: int) -> Column:
+    """Up to ``size`` different positions below ``group_rows``, by Floyd's algorithm."""
 
-    The wait for each next arrival is exponential too, at the rate of the copies still to come.
-    """
+    def extend(chosen: Column, last: Column) -> Column:
+        pick = F.pmod(F.xxhash64(seed, last), last + 1)
+        return F.array_append(chosen, F.when(F.array_contains(chosen, pick), last).otherwise(pick))
+
+    total = F.col("group_rows")
+    steps = F.sequence(F.greatest(total - size, F.lit(0)), total - 1)
+    return F.aggregate(F.slice(steps, 1, size), F.array().cast("array<bigint>"), extend)
 
-    def wait(step: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(content, step), 11) + 1) / 2.0**53
-        return -F.log(uniform) / (copies - step + 1)
 
-    steps = F.sequence(F.lit(1), copy)
-    all_waits = F.aggregate(steps, F.lit(0.0), lambda time, step: time + wait(step))
-    return F.when(copy == 1, wait(copy)).otherwise(all_waits)
+def _hit(parts: DataFrame, in_line: WindowSpec) -> DataFrame:
+    """The parts in which any of ``_positions`` fall, with those counted from the part's start."""
+    start = F.sum("_rows").over(in_line) - F.col("_rows")
+    shifted = F.transform("_positions", lambda position: position - F.col("_start"))
+    own = F.filter(shifted, lambda position: (position >= 0) & (position < F.col("_rows")))
+    located = parts.withColumn("_start", start).withColumn("_positions", own).drop("_start")
+    return located.where(F.size("_positions") > 0)
