@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,7 @@ from tallytree.cli.options import (
     stamp_of,
     table_input,
 )
+from tallytree.errors import InputError
 from tallytree.jobs import loading, reporting
 from tallytree.operators.dashboard import LEVEL_NAMES
 from tallytree.operators.dimensions import LEVELS
@@ -95,3 +97,13 @@ def load_json(spark: SparkSession, args: Namespace) -> None:
     report = loading.load_json(lines, Table(spark, args.output), args.overwrite)
     for field in report.collect():
         print(*field, sep="\t")
+
+
+@commands.command(_BILLING, OUTPUT, location("--secret-file", "a local file that holds the secret"))
+def export_masked(spark: SparkSession, args: Namespace) -> None:
+    """Store a copy of the bill with stable tokens in place of its ids."""
+    file = Path(args.secret_file)
+    secret = file.read_text("utf-8").rstrip("\r\n") if file.is_file() else ""
+    if not secret:
+        raise InputError(f"there is no secret in {file}")
+    reporting.export_masked(read_input(spark, args, "billing"), Table(spark, args.output), secret)

@@ -118,6 +118,13 @@ def build_paths(spark: SparkSession, args: Namespace) -> None:
     jobs.build_path_dimension(read_input(spark, args, "nodes"), output, stamp_of(args))
 
 
+@commands.command(_NODES, table_input("replies"), OUTPUT)
+def repair_tree(spark: SparkSession, args: Namespace) -> None:
+    """Store a copy of the tree with its broken branches mended from ancestry replies."""
+    nodes, replies = read_input(spark, args, "nodes"), read_input(spark, args, "replies")
+    jobs.repair_tree(nodes, replies, Table(spark, args.output))
+
+
 def _read_ids(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.project is None:
         return hierarchy.requested_ids(read_lines(spark, args.ids, "project list"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,7 @@ from tallytree.cli.options import (
 )
 from tallytree.jobs import labels as jobs
 from tallytree.sources import sheets
+from tallytree.sources.tables import Table
 
 commands = Commands()
 
@@ -41,7 +42,12 @@ def _sheet(parser: ArgumentParser) -> None:
         metavar="Y|N",
         help="whether each CSV file starts with a header (default: no)",
     )
-    parser.add_argument("--multiline", action="store_true", help="allow line breaks in cells")
+    parser.add_argument(
+        "--multiline",
+        action=BooleanOptionalAction,
+        default=True,
+        help="whether cells may hold line breaks; without them, a large file is read in parallel",
+    )
 
 
 @commands.command(_sheet, *TARGET, _REPORT, ERRORS)
@@ -68,6 +74,15 @@ def propose_env_labels(spark: SparkSession, args: Namespace) -> None:
     jobs.propose_environments(billing, resources, args.output, args.min_confidence)
 
 
+@commands.command(
+    table_input("resources"), OUTPUT, location("--set-aside", "where to store the other labels")
+)
+def export_labels(spark: SparkSession, args: Namespace) -> None:
+    """Back up all labels as a sheet, and set aside those that a sheet cannot express."""
+    resources = read_input(spark, args, "resources")
+    jobs.export_labels(resources, args.output, Table(spark, args.set_aside))
+
+
 def _read_sheet(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.uploads:
         return sheets.sheet_from_uploads(read_input(spark, args, "uploads"))

@@ -1,4 +1,4 @@
-"""The command that loads member documents."""
+"""Commands that store member documents and score histories."""
 
 from __future__ import annotations
 
@@ -6,11 +6,21 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tallytree.cli.options import TARGET, Commands, location, option, target_of
+from tallytree.cli.options import (
+    OUTPUT,
+    TARGET,
+    Commands,
+    location,
+    option,
+    read_input,
+    table_input,
+    target_of,
+)
 from tallytree.cli.queries import VIEWS
 from tallytree.jobs import members as jobs
 from tallytree.operators.members import OFFERS, CellColumn
 from tallytree.sources.inputs import read_table
+from tallytree.sources.tables import Table
 
 commands = Commands()
 
@@ -31,3 +41,9 @@ def load_members(spark: SparkSession, args: Namespace) -> None:
     views = {name: read_table(spark, path) for name, path in args.view}
     scores = jobs.source_rows(spark, views, args.query)
     jobs.load_cells(scores, target_of(spark, args), CellColumn(args.family, args.qualifier))
+
+
+@commands.command(table_input("scores"), OUTPUT)
+def store_score_history(spark: SparkSession, args: Namespace) -> None:
+    """Store each member's score rows in order, marked as current or replaced."""
+    jobs.store_histories(read_input(spark, args, "scores"), Table(spark, args.output))

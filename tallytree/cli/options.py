@@ -26,6 +26,7 @@ INPUTS = {
     "names": "name_updates",
     "resources": "cloud_resources",
     "uploads": "label_uploads",
+    "scores": "member_scores",
 }
 
 

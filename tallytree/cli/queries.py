@@ -39,6 +39,7 @@ _PARSERS: dict[object, Callable[[str], object]] = {
     str: str,
     str | None: str,
     int: int,
+    float: float,
     bool: true_or_false,
     date: date.fromisoformat,
     date | None: date.fromisoformat,

@@ -22,15 +22,16 @@ def refresh(
 ) -> DataFrame:
     """Look up the listed projects, upsert those that resolve and log the others under ``errors``.
 
-    A project that fails keeps its stored rows. Old rows go and new ones come in a single write, so
-    a stop never leaves a project without any. Without a ``target`` the projects are only resolved.
-    Returns the lookups.
+    A project that fails keeps its stored rows. Only the new rows are written, and they supersede
+    the old ones at once, so a stop never leaves a project without any. Without a ``target`` the
+    projects are only resolved. Returns the lookups.
     """
-    stored = None if target is None else read_stored(target)
+    if target is not None:
+        read_stored(target)
     lookups = materialize(hierarchy.look_up(ids, nodes))
     write_lines(hierarchy.error_lines(lookups), errors)
     if target is not None:
-        target.replace(_upserted(stored, lookups, stamp))
+        _upsert(target, lookups, stamp)
     return lookups
 
 
@@ -41,10 +42,10 @@ def refresh_from_replies(
 
     Only the latest replies are parsed, and an older one never stands in. Returns the lookups.
     """
-    stored = read_stored(target)
+    read_stored(target)
     lookups = materialize(replies.resolve(replies.latest(reply_log), nodes))
     write_lines(hierarchy.error_lines(lookups), errors)
-    target.replace(_upserted(stored, lookups, stamp))
+    _upsert(target, lookups, stamp)
     return lookups
 
 
@@ -97,11 +98,17 @@ def build_path_dimension(nodes: DataFrame, output: Table, stamp: Stamp = NOW) ->
     output.replace(tree.path_dimension(tree.project_chains(nodes)).withColumns(stamp.columns()))
 
 
+def repair_tree(nodes: DataFrame, reply_log: DataFrame, output: Table) -> DataFrame:
+    """Store the tree as mended from the replies; return it with what was done to each node."""
+    mended = materialize(tree.repair(nodes, replies.last_known_parents(reply_log)))
+    output.replace(mended.drop("action", "sound"))
+    return mended
+
+
 def read_stored(target: Table) -> DataFrame:
     """The table's rows, after checking that it exists and has the nested schema."""
     return schemas.require_schema(target.read(), schemas.HIERARCHY, target.path)
 
 
-def _upserted(stored: DataFrame, lookups: DataFrame, stamp: Stamp) -> DataFrame:
-    rows = hierarchy.to_rows(lookups).withColumns(stamp.columns())
-    return keyed.upsert(stored, rows, ["projectid"])
+def _upsert(target: Table, lookups: DataFrame, stamp: Stamp) -> None:
+    target.upsert(hierarchy.to_rows(lookups).withColumns(stamp.columns()), ["projectid"])

@@ -19,17 +19,18 @@ logger = logging.getLogger(__name__)
 
 
 def update_labels(sheet: DataFrame, target: Table, report: str, errors: str) -> None:
-    """Write the validation ``report``, log what cannot be applied, then apply everything else.
+    """Write the validation ``report``, apply what can be applied, and log the rest.
 
-    No bad row stops the run. The resources change in one write, and applying a sheet again changes
-    nothing, so a stopped run is simply repeated.
+    No bad row stops the run. Only the resources that the sheet names are written, all at once, and
+    applying a sheet again changes nothing, so a stopped run is simply repeated.
     """
     resources = schemas.require_schema(target.read(), schemas.RESOURCES, target.path)
     with scratch_scope(target.spark):
         requests = materialize(label_requests.trimmed(label_requests.check(sheet)))
         _write_report(requests, report)
-        write_lines(label_merge.error_lines(label_merge.failed_plans(resources, requests)), errors)
-        target.replace(label_merge.apply(resources, requests))
+        updated = label_merge.apply(resources, requests, only_named=True)
+        named = target.upsert(updated, label_merge.RESOURCE)
+        write_lines(label_merge.error_lines(label_merge.failed_plans(named, requests)), errors)
 
 
 def validate_sheet(sheet: DataFrame, report: str) -> DataFrame:
@@ -47,6 +48,18 @@ def report_failures(sheet: DataFrame, resources: DataFrame, errors: str) -> Data
     return failed.withColumn("label_count", F.size("labels").cast("bigint")).drop("labels")
 
 
+def export_labels(resources: DataFrame, output: str, set_aside: Table) -> DataFrame:
+    """Write the labels as a sheet that restores them, and ``set_aside`` those that none could.
+
+    Returns all labels, each with its sheet row and whether it was ``exported``.
+    """
+    labels = materialize(label_merge.as_requests(resources))
+    write_sheet(labels.where("exported"), output)
+    others = labels.where("NOT exported")
+    set_aside.replace(others.select(*label_merge.RESOURCE, "label_key", "label_value"))
+    return labels.drop("label_value")
+
+
 def propose_environments(
     billing: DataFrame, resources: DataFrame, output: str, min_confidence: float = 0.0
 ) -> DataFrame:

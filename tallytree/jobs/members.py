@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallytree import schemas
-from tallytree.operators import keyed, members
+from tallytree.operators import members
 from tallytree.operators.members import CELL_ADDRESS, OFFERS, CellColumn
 from tallytree.sources.files import read_query, run_query
 from tallytree.sources.scratch import materialize, scratch_scope
@@ -32,11 +32,18 @@ def source_rows(
 def load_cells(scores: DataFrame, target: Table, column: CellColumn = OFFERS) -> None:
     """Put each member's document into ``column``, creating the table if need be.
 
-    All other cells keep their bytes. Files are sorted by address, as a bulk import wants them.
+    Only these cells are written, in files sorted by address as a bulk import wants them. All other
+    cells keep their bytes.
     """
     cells = members.to_cells(members.documents(members.gather(scores)), column)
-    stored = schemas.require_schema(target.read(like=cells), schemas.CELLS, target.path)
+    schemas.require_schema(target.read(like=cells), schemas.CELLS, target.path)
     with scratch_scope(target.spark):
-        # The upsert and the sort each read the new cells twice, so they are built only once.
-        updated = keyed.upsert(stored, materialize(cells), CELL_ADDRESS)
-        target.replace(updated.orderBy(*CELL_ADDRESS))
+        # The sort reads the cells twice, so they are built first.
+        target.upsert(materialize(cells).orderBy(*CELL_ADDRESS), CELL_ADDRESS)
+
+
+def store_histories(scores: DataFrame, output: Table) -> None:
+    """Store all members' score histories, in files sorted by member and time."""
+    schemas.require_schema(scores, schemas.MEMBER_SCORES, "the scores")
+    with scratch_scope(output.spark):
+        output.replace(materialize(members.histories(scores)).orderBy("id_no", "place"))

@@ -10,7 +10,7 @@ from tallytree import schemas
 from tallytree.errors import TableExistsError
 from tallytree.functions.audit import NOW, Stamp
 from tallytree.jobs import hierarchy
-from tallytree.operators import attribution, dashboard, dimensions
+from tallytree.operators import attribution, dashboard, dimensions, masking
 from tallytree.operators.dashboard import LEVEL_NAMES
 from tallytree.operators.dimensions import LEVELS
 from tallytree.sources.inputs import spread
@@ -66,11 +66,12 @@ def build_dashboard(
 ) -> None:
     """Store the dashboard's lines with their nested billing columns intact.
 
-    There is a column for each of ``level_names``, from the top folder down.
+    There is a column for each of ``level_names``, from the top folder down. A rerun that would
+    store the same lines writes nothing, so it leaves one copy.
     """
     schemas.require_schema(billing, schemas.BILLING, "billing")
     schemas.require_schema(stored, schemas.HIERARCHY, "the hierarchy")
-    output.replace(dashboard.lines(spread(billing), stored, level_names))
+    output.replace_if_changed(dashboard.lines(spread(billing), stored, level_names))
 
 
 def run_nightly(
@@ -103,3 +104,9 @@ def export_sorted_report(billing: DataFrame, wide: DataFrame, output: Table) ->
     report = attribution.sorted_by_sparse_levels(attribution.cost_rows(billing), wide)
     output.replace(report)
     return report
+
+
+def export_masked(billing: DataFrame, output: Table, secret: str) -> None:
+    """Store a copy of the bill with tokens for its ids. The secret is not stored or logged."""
+    schemas.require_schema(billing, schemas.BILLING, "billing")
+    output.replace(masking.mask_billing(spread(billing), secret))

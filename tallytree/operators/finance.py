@@ -156,5 +156,39 @@ def prorate_by_day(billing: DataFrame) -> DataFrame:
     )
 
 
+def month_end_close(billing: DataFrame) -> DataFrame:
+    """Net cost per account and month as ``used`` and as ``invoiced``, and what lies between them.
+
+    ``invoiced = used + carried_in - carried_out - uninvoiced``, where cost is carried if its invoice
+    is of another month than its usage, and uninvoiced if it names no valid month. ``open_balance``
+    is all that was used and not invoiced up to and including the month.
+    """
+    account = ["billing_account_id", "currency"]
+    totals = billing.groupBy(*account, usage_month(), invoice_month()).agg(
+        (exact_sum("cost") + exact_sum(credit_amount())).alias("net")
+    )
+    is_month = F.col("invoice_month").rlike(r"\A(19|[2-9][0-9])[0-9]{2}(0[1-9]|1[0-2])\z")
+    year, number = F.substring("invoice_month", 1, 4), F.substring("invoice_month", 5, 2)
+    billed_month = F.when(is_month, F.make_date(year.cast("int"), number.cast("int"), F.lit(1)))
+    months = F.array_distinct(F.array_compact(F.array("usage_month", "billed_month")))
+    used, invoiced = F.equal_null("month", "usage_month"), F.equal_null("month", "billed_month")
+    parts = {
+        "used": used,
+        "carried_in": invoiced & ~used,
+        "carried_out": ~invoiced & F.isnotnull("billed_month"),
+        "uninvoiced": F.isnull("billed_month"),
+        "invoiced": invoiced,
+    }
+    sums = [F.sum(F.when(part, F.col("net")).otherwise(0)).alias(name) for name, part in parts.items()]
+    so_far = Window.partitionBy(*account).orderBy("month")
+    return as_doubles(
+        totals.withColumn("billed_month", billed_month)
+        .withColumn("month", F.explode(months))
+        .groupBy(*account, "month")
+        .agg(*sums)
+        .withColumn("open_balance", F.sum(F.col("used") - F.col("invoiced")).over(so_far))
+    )
+
+
 def _cost_where(condition: Column) -> Column:
     return exact_sum(F.when(condition, F.col("cost")).otherwise(0))

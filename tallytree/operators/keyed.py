@@ -1,4 +1,4 @@
-"""Deletes, upserts and running totals by key."""
+"""Deletes and running totals by key."""
 
 from __future__ import annotations
 
@@ -22,11 +22,6 @@ def delete(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(stored, keys, keys.columns, "left_anti").select(*stored.columns)
 
 
-def upsert(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table with ``rows`` in place of every stored row that has one of their keys."""
-    return delete(stored, rows.select(*key)).unionByName(rows, allowMissingColumns=True)
-
-
 def accumulate(
     stored: DataFrame,
     increments: DataFrame,

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tallytree.functions.maps import collect_map, overlay, overlay_greatest
 from tallytree.functions.text import one_line
 from tallytree.operators import label_requests
-from tallytree.operators.joins import join_groups
+from tallytree.operators.joins import lookup, salted_join
 from tallytree.operators.label_requests import PLANNED_RESOURCE
+from tallytree.schemas import SHEET_CELLS
+from tallytree.sources.scratch import materialize
 
 RESOURCE = ["kind", "projectid", "resourceid", "sub_resource_id", "zone"]
 
@@ -35,17 +37,20 @@ def target() -> Column:
     """What a resource or a routed request is matched on; fields that do not count are blank."""
     fields = []
     for field in RESOURCE[1:]:
-        kinds = [kind for kind, found_by in FOUND_BY.items() if field in found_by]
-        fields.append(F.when(F.col("kind").isin(kinds), F.col(field)).otherwise("").alias(field))
+        kinds = [kind for kind, found_by in FOUND_BY.items() if field not in found_by]
+        fields.append(F.when(F.col("kind").isin(kinds), "").otherwise(F.col(field)).alias(field))
     return F.struct(*fields, "kind").alias("target")
 
 
-def apply(resources: DataFrame, requests: DataFrame) -> DataFrame:
-    """The resources with the last request for each label applied. No resource is created."""
+def apply(resources: DataFrame, requests: DataFrame, only_named: bool = False) -> DataFrame:
+    """The resources with the last request for each label applied. No resource is created.
+
+    With ``only_named``, the resources that no request names are left out.
+    """
     by_target = _winners(requests).groupBy("target")
     wanted = by_target.agg(collect_map("label_key", "label_value").alias("wanted"))
-    merged = _match(resources, wanted, "left").withColumn("labels", overlay("labels", "wanted"))
-    return merged.select(*resources.columns)
+    matched = _look_up(resources, wanted, "inner" if only_named else "left")
+    return matched.withColumn("labels", overlay("labels", "wanted")).select(*resources.columns)
 
 
 def with_history(resources: DataFrame) -> DataFrame:
@@ -65,7 +70,7 @@ def apply_in_any_order(resources: DataFrame, requests: DataFrame) -> DataFrame:
     wanted = by_target.agg(collect_map("label_key", request).alias("wanted"))
     values = F.transform_values("requested", lambda _, newest: newest["label_value"])
     return (
-        _match(resources, wanted, "inner")
+        _look_up(resources, wanted, "inner")
         .withColumn("requested", overlay_greatest("requested", "wanted"))
         .withColumn("labels", overlay("labels", values))
         .select(*resources.columns)
@@ -97,7 +102,7 @@ def preview(resources: DataFrame, requests: DataFrame) -> DataFrame:
         .when(F.map_contains_key("labels", F.col("label_key")), "change")
         .otherwise("add")
     )
-    return _match(resources, _winners(requests), "inner").select(
+    return _per_label(resources, _winners(requests)).select(
         *RESOURCE,
         "label_key",
         old.alias("old_value"),
@@ -122,17 +127,19 @@ def conflicts(resources: DataFrame, requests: DataFrame) -> DataFrame:
         F.max_by("label_value", "last_row").alias("winning_value"),
         F.max("last_row").alias("winning_row_no"),
     )
-    return _match(resources.select(*RESOURCE), labels.where(F.col("value_count") > 1), "inner")
+    return _per_label(resources.select(*RESOURCE), labels.where(F.col("value_count") > 1))
 
 
 def failed_plans(resources: DataFrame, requests: DataFrame) -> DataFrame:
     """The planned resources that cannot be updated, with their ``labels`` and the ``error``."""
-    planned = (
-        label_requests.last_requests(label_requests.valid(requests), *PLANNED_RESOURCE, "kind")
-        .groupBy(*PLANNED_RESOURCE, "kind")
+    failed = _unmatched(label_requests.valid(requests).drop("given"), resources)
+    plan = [*PLANNED_RESOURCE, "kind"]
+    return (
+        label_requests.last_requests(failed, *plan, "error")
+        .groupBy(*plan, "error")
         .agg(collect_map("label_key", "label_value").alias("labels"))
+        .select(*plan, "labels", "error")
     )
-    return _unmatched(planned, resources)
 
 
 def failed_requests(resources: DataFrame, requests: DataFrame) -> DataFrame:
@@ -142,6 +149,29 @@ def failed_requests(resources: DataFrame, requests: DataFrame) -> DataFrame:
     return rejected.unionByName(unmatched.select("row_no", "given.*", "error"))
 
 
+def as_requests(resources: DataFrame) -> DataFrame:
+    """Each label as a sheet row, with ``exported``: whether that row restores it and nothing else.
+
+    The row is put through the real checks, so it fails for whatever a sheet would change or reject.
+    """
+    types = label_requests.KIND_OF_TYPE
+    type_of_kind = {kind: name for name, kind in types.items()}
+    type_of_kind["table"] = label_requests.TYPE_WITH_TABLES
+    cells = {
+        "resource": F.coalesce(*[F.when(F.col("kind") == k, name) for k, name in type_of_kind.items()]),
+        "sub_resource": F.when(F.col("kind") == "table", "table").otherwise(""),
+        "label": F.concat("label_key", F.lit(":"), "label_value"),
+    }
+    shared = resources.groupBy(target()).count().where("count > 1")
+    labels = flatten(_look_up(resources, shared, "left"), target(), F.isnull("count").alias("alone"))
+    rows = labels.where(F.isnotnull("label_key")).withColumns(cells)
+    checked = label_requests.check(rows.select(F.struct("*").alias("own"), *SHEET_CELLS))
+    restores = F.expr("label_key = own.label_key AND label_value = own.label_value AND own.alone")
+    exported = F.isnull("reason") & (target() == F.col("own.target")) & restores
+    flagged = checked.select("own.*", exported.eqNullSafe(True).alias("exported"))
+    return flagged.select("kind", *SHEET_CELLS[:-1], "label_key", "label", "label_value", "exported")
+
+
 def error_lines(failed: DataFrame) -> DataFrame:
     """One pipe-delimited log ``line`` per failed plan."""
     fields = ["resource", "projectid", "resourceid", "zone", F.to_json("labels"), "error"]
@@ -157,13 +187,26 @@ def _winners(requests: DataFrame) -> DataFrame:
     return label_requests.last_requests(_routed(requests), target())
 
 
-def _match(resources: DataFrame, by_target: DataFrame, how: str) -> DataFrame:
-    return join_groups(resources.select("*", target()), by_target, ["target"], how).drop("target")
+def _look_up(resources: DataFrame, by_target: DataFrame, how: str) -> DataFrame:
+    """Join rows that are unique by target. For a small sheet the resources are not shuffled."""
+    return lookup(resources.select("*", target()), by_target, ["target"], how).drop("target")
+
+
+def _per_label(resources: DataFrame, labels: DataFrame) -> DataFrame:
+    """Join labels to their resources; one target may have a large share of all labels."""
+    labels = materialize(labels)
+    named = _named(resources, labels).select("*", target())
+    joined = salted_join(labels, named, ["target"], "inner")
+    return joined.select(*resources.columns, *labels.drop("target").columns)
+
+
+def _named(resources: DataFrame, targeted: DataFrame) -> DataFrame:
+    return _look_up(resources, targeted.select("target").distinct(), "left_semi")
 
 
 def _unmatched(requested: DataFrame, resources: DataFrame) -> DataFrame:
-    """The requests or plans whose target is no resource, with the ``error`` that says why."""
-    existing = resources.select(target()).distinct()
-    missing = join_groups(requested.select("*", target()), existing, ["target"], "left_anti")
-    error = F.when(F.col("kind").isNull(), UNROUTED).otherwise(NOT_FOUND)
-    return missing.drop("target").withColumn("error", error)
+    """The requests whose target is no resource, with the ``error`` that says why."""
+    routed = requested.where(F.isnotnull("kind")).select("*", target())
+    missing = lookup(routed, resources.select(target()), ["target"], "left_anti").drop("target")
+    unrouted = requested.where(F.isnull("kind")).withColumn("error", F.lit(UNROUTED))
+    return unrouted.unionByName(missing.withColumn("error", F.lit(NOT_FOUND)))

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallytree.functions.columns import with_columns_once
-from tallytree.functions.documents import parse_json
+from tallytree.functions.columns import let, with_columns_once
+from tallytree.functions.documents import parse_json, replace_numbers
 from tallytree.functions.maps import collect_map, keep_last_of_each_key, overlay_greatest
+from tallytree.operators.ordered import with_place_and_next
+from tallytree.sources.scratch import materialize
 
 CELL_ADDRESS = ["row_key", "family", "qualifier"]
 
@@ -53,6 +55,25 @@ def gather(scores: DataFrame) -> DataFrame:
     )
 
 
+def histories(scores: DataFrame) -> DataFrame:
+    """Each member's distinct rows, with their ``place`` in time and their ``status``.
+
+    A score is 'current', or 'replaced' by the row ``replaced_by``; a row that lacks a model or a
+    value is 'unusable'. Rows are numbered in ranges of ``seq``, so no task holds a long history.
+    """
+    rows = materialize(keyed_rows(scores).select("id_no", "seq", "modelcode", "r_bb").distinct())
+    block = F.shiftright("seq", 16)
+    is_usable = F.isnotnull("modelcode") & F.isnotnull("r_bb")
+    by_model = rows.withColumn("model", F.when(is_usable, F.col("modelcode")))
+    followed = with_place_and_next(by_model, ["id_no", "model"], "seq", block).select(
+        *rows.columns, F.when(is_usable, F.col("next")).alias("replaced_by")
+    )
+    status = F.when(~is_usable, "unusable").when(F.isnull("replaced_by"), "current")
+    return with_place_and_next(materialize(followed), ["id_no"], "seq", block).select(
+        "id_no", "place", *rows.columns[1:], status.otherwise("replaced").alias("status"), "replaced_by"
+    )
+
+
 def catch_up(arrived: DataFrame, known: DataFrame) -> DataFrame:
     """The gathered members of ``arrived``, completed by what was gathered for them before."""
     before = known.select(
@@ -111,6 +132,11 @@ def stored_scores(cells: DataFrame, column: CellColumn = OFFERS) -> DataFrame:
     )
 
 
+def stored_strings(cells: DataFrame, column: CellColumn = OFFERS) -> DataFrame:
+    """``(id_no, modelcode, r_bb)`` for the stored values, with null for those that are numbers."""
+    return _stored(cells, column, "null").select("id_no", F.explode("stored").alias("modelcode", "r_bb"))
+
+
 def changes(scores: DataFrame, cells: DataFrame, column: CellColumn = OFFERS) -> DataFrame:
     """The scores that a load would add to, change in or remove from the stored documents."""
     compared = F.map_zip_with(
@@ -134,9 +160,18 @@ def _values() -> Column:
     return F.transform_values("scores", lambda _, latest: latest["r_bb"])
 
 
-def _stored(cells: DataFrame, column: CellColumn) -> DataFrame:
-    """Each stored document as a map, null if it is not one valid JSON object."""
-    parsed = with_columns_once(
-        from_cells(cells, column), {"stored": parse_json("document", "map<string,string>")}
+def _stored(cells: DataFrame, column: CellColumn, numbers: str = '"$2"') -> DataFrame:
+    """Each stored document as a map of texts, null if it is not one valid JSON object.
+
+    The parser would respell a number, 0.50 as 0.5. A document that may hold one is therefore parsed
+    again with ``numbers`` in their place, by default their spelling in quotes.
+    """
+    kind = "map<string,string>"
+    parsed = with_columns_once(from_cells(cells, column), {"stored": parse_json("document", kind)})
+    stored = keep_last_of_each_key(F.col("stored"))
+    again = let(F.from_json(replace_numbers("document", numbers), kind), keep_last_of_each_key)
+    exact = F.map_zip_with(
+        stored, again, lambda _, first, second: F.when(first.rlike(r"\A[\[{]"), first).otherwise(second)
     )
-    return parsed.select("id_no", keep_last_of_each_key(F.col("stored")).alias("stored"))
+    may_hold_number = F.isnotnull("stored") & F.col("document").rlike(r":\s*-?[0-9]")
+    return parsed.select("id_no", F.when(may_hold_number, exact).otherwise(stored).alias("stored"))

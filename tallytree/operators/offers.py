@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallytree.functions.money import ratio
 from tallytree.operators.joins import lookup
-from tallytree.operators.members import latest_values
+from tallytree.operators.members import latest_values, stored_strings
 from tallytree.operators.ordered import with_preceding_total
 from tallytree.sources.scratch import materialize
 
@@ -45,8 +46,7 @@ def audiences(scores: DataFrame, one_in: int = 10) -> DataFrame:
     """
     members = materialize(numeric_scores(scores).drop("seq"))
     counts = members.groupBy("modelcode", "score").agg(F.count("*").alias("members"))
-    band = -F.rint(F.coalesce(F.log("score"), F.lit(float("-inf"))) * _BANDS)
-    ranks = with_preceding_total(counts, ["modelcode"], F.desc("score"), "members", band)
+    ranks = with_preceding_total(counts, ["modelcode"], F.desc("score"), "members", _band())
     chosen = ranks.where(F.col("preceding") * one_in < F.col("total")).select(
         "modelcode",
         "score",
@@ -56,3 +56,40 @@ def audiences(scores: DataFrame, one_in: int = 10) -> DataFrame:
     return lookup(members, chosen, ["modelcode", "score"], "inner").select(
         "modelcode", "id_no", "score", "score_rank", "scored_members"
     )
+
+
+def score_drift(scores: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per model, how its latest scores differ from those in the stored documents.
+
+    ``max_gap`` is the exact Kolmogorov-Smirnov distance between the two, null if either is empty.
+    It is found from the number of members per distinct score, so members are never sorted.
+    """
+    stored = stored_strings(cells).where(F.col("r_bb").rlike(PLAIN_NUMBER))
+    old = stored.select("modelcode", F.col("r_bb").try_cast("double").alias("score"), F.lit("old"))
+    new = numeric_scores(scores).select("modelcode", "score", F.lit("new").alias("side"))
+    sides = ["old", "new"]
+    by_score = new.union(old).groupBy("modelcode", "score")
+    counts = materialize(by_score.agg(*[F.count_if(F.col("side") == one).alias(one) for one in sides]))
+
+    def mean(side: str) -> Column:
+        return F.try_divide(F.sum(F.when(F.col(side) > 0, F.col(side) * F.col("score"))), F.sum(side))
+
+    totals = materialize(
+        counts.groupBy("modelcode").agg(
+            *[F.sum(side).alias(f"{side}_count") for side in sides],
+            *[mean(side).alias(f"{side}_mean") for side in sides],
+        )
+    )
+    # Both fractions are scaled to whole numbers, so that their running difference is exact.
+    old_count, new_count = (F.col(f"{side}_count").cast("decimal(18,0)") for side in sides)
+    steps = lookup(counts, totals, ["modelcode"]).withColumn(
+        "step", F.col("old") * new_count - F.col("new") * old_count
+    )
+    gaps = with_preceding_total(steps, ["modelcode"], F.desc("score"), "step", _band())
+    widest = ratio(F.max(F.abs("preceding")), old_count * new_count)
+    return gaps.groupBy(*totals.columns).agg(widest.alias("max_gap"))
+
+
+def _band() -> Column:
+    """A number that never falls as the score does."""
+    return -F.rint(F.coalesce(F.log("score"), F.lit(float("-inf"))) * _BANDS)

@@ -83,3 +83,16 @@ def sightings(replies: DataFrame) -> DataFrame:
     # The empty pieces put a slash at both ends, and null ids are skipped.
     path = F.concat_ws("/", F.lit(""), F.reverse(containers["id"]), F.lit(""))
     return usable(replies).select(*_REPLY, path.alias("path"))
+
+
+def last_known_parents(replies: DataFrame) -> DataFrame:
+    """``(node_id, node_type, parent_id)`` of every id in any reply, from the latest to list it."""
+    entries = parse(replies).select(*ORDER, "ancestors", F.posexplode("ancestors").alias("hop", "entry"))
+    parent = F.get("ancestors", F.col("hop") + 1)["id"].alias("parent_id")
+    seen = F.struct(*ORDER, "hop", F.col("entry.type").alias("node_type"), parent)
+    return (
+        entries.where("entry.type IS NOT NULL AND entry.id IS NOT NULL")
+        .groupBy(F.col("entry.id").alias("node_id"))
+        .agg(F.max(seen).alias("last"))
+        .select("node_id", "last.node_type", "last.parent_id")
+    )

@@ -136,6 +136,36 @@ def integrity(nodes: DataFrame) -> DataFrame:
     )
 
 
+def repair(nodes: DataFrame, known: DataFrame) -> DataFrame:
+    """Mend the branches that do not hang under an organization, from ``known`` parents.
+
+    Such a node takes its known parent, and known nodes that the tree then refers to but lacks are
+    added, at any depth. ``action`` is 'kept', 'reparented' or 'added', and ``sound`` tells whether
+    the node hangs under an organization afterwards.
+    """
+    known = materialize(known)
+    top = F.coalesce(F.try_element_at("ancestors", F.lit(-1)), own_entry())
+    is_sound = F.isnull("error") & (top["type"] == ORGANIZATION)
+    offers = known.select("node_id", F.struct("parent_id").alias("offer"))
+    moves = ~is_sound & F.isnotnull("offer") & ~F.equal_null("parent_id", "offer.parent_id")
+    mended = resolve(nodes).join(offers, "node_id", "left").select(
+        "node_id",
+        "node_type",
+        F.when(moves, F.col("offer.parent_id")).otherwise(F.col("parent_id")).alias("parent_id"),
+        "display_name",
+        F.when(moves, "reparented").otherwise("kept").alias("action"),
+    )
+    spare = known.join(nodes, "node_id", "left_anti").withColumn("action", F.lit("added"))
+    candidates = materialize(mended.unionByName(spare, allowMissingColumns=True))
+
+    # One walk over all spare nodes shows which of them the tree's own nodes come to hang under.
+    walked = resolve(candidates).join(candidates.select("node_id", "action"), "node_id")
+    own = walked.where("action != 'added'")
+    needed = own.select(F.explode("ancestors.id").alias("node_id")).distinct()
+    added = walked.where("action = 'added'").join(needed, "node_id", "left_semi")
+    return own.unionByName(added).select(*candidates.columns, is_sound.alias("sound"))
+
+
 def _sound_projects(nodes: DataFrame) -> DataFrame:
     projects = nodes.where(F.col("node_type") == PROJECT)
     return resolve(nodes, projects).where(F.col("error").isNull())

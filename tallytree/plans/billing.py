@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallytree.functions import dates, paths
 from tallytree.functions.billing import invoice_month, project_id, service_id, sku_id
-from tallytree.jobs import loading
+from tallytree.jobs import loading, reporting
 from tallytree.operators import attribution, charges, dimensions, sampling, sketches, totals, tree
 from tallytree.plans.folders import build_wide_dim
+from tallytree.plans.trial import trial_table
 from tallytree.sources.inputs import load
 from tallytree.sources.landing import LandedBilling
 from tallytree.sources.scratch import materialize, new_folder
@@ -104,16 +105,44 @@ def path_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def path_substring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct path cut in two: its organization, and the folders that follow it."""
+def path_substring(
+    spark: SparkSession, data_dir: str, position: int = 2, length: int = 12
+) -> DataFrame:
+    """Each distinct path with a fixed slice of it, and cut in two after its organization.
+
+    ``position`` counts from 1. The default slice is the organization if its id has twelve digits.
+    """
     return _distinct_paths(spark, data_dir).withColumns(
         {
+            "path_slice": F.substring("ancestry_numbers", position, length),
             "organization_id": paths.organization_id("ancestry_numbers"),
             "folder_part": paths.folder_part("ancestry_numbers"),
         }
     )
 
 
+def masked_cost_export(spark: SparkSession, data_dir: str, secret: str = "demo-key") -> DataFrame:
+    """The bill with stable tokens in place of account, project, organization and folder ids.
+
+    The default secret protects nothing. The command ``export-masked`` takes yours from a file.
+    """
+    output = trial_table(spark)
+    reporting.export_masked(_billing(spark, data_dir), output, secret)
+    return output.read().select(
+        F.col("billing_account_id").alias("account_token"),
+        F.col("project.id").alias("project_token"),
+        F.col("project.ancestry_numbers").alias("masked_path"),
+        service_id(),
+        sku_id(),
+        "usage_start_time",
+        "usage_end_time",
+        "cost",
+        "currency",
+        invoice_month(),
+        "ingest_date",
+    )
+
+
 def usage_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of billing rows and their gross cost per usage day and currency."""
     return totals.by_group(_billing(spark, data_dir), dates.usage_date(), "currency")

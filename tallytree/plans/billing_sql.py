@@ -47,7 +47,7 @@ SELECT DISTINCT ancestry_numbers, string_split(ancestry_numbers, '/')[2] AS orga
 FROM billed"""
 
 PATH_SUBSTRING = f"""WITH {BILLED}
-SELECT DISTINCT ancestry_numbers, ids[1] AS organization_id,
+SELECT DISTINCT ancestry_numbers, ancestry_numbers[2:13] AS path_slice, ids[1] AS organization_id,
     if(len(ids) > 0, regexp_replace(ancestry_numbers, '^/*[^/]+', ''), NULL) AS folder_part
 FROM billed"""
 

@@ -162,11 +162,17 @@ def project_usage_clusters(spark: SparkSession, data_dir: str, clusters: int = 6
     return peers.cluster_projects(load(spark, data_dir, "billing"), clusters)
 
 
-def unusual_project_spend(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """Under each top folder, the project days that depart furthest from their norm.
+def unusual_project_spend(spark: SparkSession, data_dir: str, min_score: float = 3.0) -> DataFrame:
+    """The project days that depart from their norm, spikes and outages alike.
 
     The norm is learned per service from the project's other days and its peers' weekly pattern.
-    ``score`` is in standard deviations, and ``main_service_id`` is where to start looking.
+    ``score`` is in standard deviations, ``place`` ranks the days under their top folder, and
+    ``main_service_id`` is where to start looking.
     """
     billing, stored = load(spark, data_dir, "billing"), load(spark, data_dir, "project_hierarchy")
-    return anomalies.unusual_days(billing, stored, count)
+    return anomalies.unusual_days(billing, stored, min_score)
+
+
+def usage_invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each account's usage for a month differs from its invoice, and the balance still open."""
+    return finance.month_end_close(load(spark, data_dir, "billing"))

@@ -186,3 +186,23 @@ SELECT billing_account_id, currency, item[1] AS service_id, level::DOUBLE AS dai
 FROM outcomes WHERE gain > 0
 QUALIFY row_number() OVER (
     PARTITION BY billing_account_id, currency, item ORDER BY gain DESC, level) = 1"""
+
+USAGE_INVOICE_RECONCILIATION = """WITH charges AS (
+    SELECT billing_account_id, currency, date_trunc('month', usage_start_time)::DATE AS used_in,
+        CASE WHEN regexp_full_match(invoice.month, '[0-9]{6}') AND invoice.month >= '1900'
+            THEN try_cast(invoice.month[:4] || '-' || invoice.month[5:] || '-01' AS DATE)
+        END AS billed_in,
+        cost::DECIMAL(28, 6) + coalesce(list_sum(
+            [c.amount::DECIMAL(28, 6) FOR c IN credits IF c.name IS NOT NULL]), 0) AS net
+    FROM billing),
+entries AS (
+    SELECT *, used_in AS month, net AS used, 0 AS invoiced FROM charges
+    UNION ALL
+    SELECT *, billed_in, 0, net FROM charges WHERE billed_in IS NOT NULL)
+SELECT billing_account_id, currency, month, sum(used)::DOUBLE AS used,
+    sum(if(used_in != billed_in, invoiced, 0))::DOUBLE AS carried_in,
+    sum(if(used_in != billed_in, used, 0))::DOUBLE AS carried_out,
+    sum(if(billed_in IS NULL, used, 0))::DOUBLE AS uninvoiced, sum(invoiced)::DOUBLE AS invoiced,
+    (sum(sum(used - invoiced)) OVER (PARTITION BY billing_account_id, currency ORDER BY month))::DOUBLE
+        AS open_balance
+FROM entries GROUP BY billing_account_id, currency, month"""

@@ -202,11 +202,18 @@ def route_label_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlay_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each resource's number of labels before and after the sheet is laid over them."""
-    count = F.greatest(F.size("labels"), F.lit(0))
-    resources = _resources(spark, data_dir).withColumn("labels_before", count)
-    updated = label_merge.apply(resources, _requests(spark, data_dir))
-    return updated.select(*RESOURCE, "labels_before", count.alias("labels_after"))
+    """Each label's value before and after the sheet is laid over the resources."""
+    resources = _resources(spark, data_dir).withColumn("before", F.col("labels"))
+    flat = label_merge.flatten(label_merge.apply(resources, _requests(spark, data_dir)), "before")
+    return flat.withColumn("old_value", F.try_element_at("before", "label_key")).drop("before")
+
+
+def label_sheet_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every label as a row of a backup sheet, and whether a sheet can express it.
+
+    The command ``export-labels`` writes the sheet, and the other labels, where you choose.
+    """
+    return jobs.export_labels(_resources(spark, data_dir), new_folder(spark), trial_table(spark))
 
 
 def merge_project_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,8 @@ MERGE_DATASET_LABELS = f"{LABEL_UPDATE} WHERE kind = 'dataset'"
 MERGE_TABLE_LABELS = f"{LABEL_UPDATE} WHERE kind = 'table'"
 
 OVERLAY_LABELS = f"""{_SHEET}
-SELECT {RESOURCE}, coalesce(cardinality(labels), 0)::INT AS labels_before,
-    count(label_key)::INT AS labels_after
-FROM cloud_resources JOIN updated USING ({RESOURCE}) GROUP BY ALL"""
+SELECT {RESOURCE}, label_key, label_value, labels[label_key] AS old_value
+FROM cloud_resources JOIN updated USING ({RESOURCE})"""
 
 LABEL_CHANGE_PREVIEW = f"""{_SHEET}
 SELECT {RESOURCE}, label_key, labels[label_key] AS old_value, label_value AS new_value,

@@ -43,9 +43,25 @@ def key_member_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_by_member(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's number of scored models and latest sequence number."""
-    gathered = members.gather(_scores(spark, data_dir))
-    return gathered.select("id_no", F.size("scores").alias("model_count"), "last_seq")
+    """Each member's gathered rows: the latest of every model, as a JSON list in model order."""
+    entries = F.sort_array(F.map_entries("scores"))
+    rows = F.transform(
+        entries, lambda one: F.struct(one.key.alias("modelcode"), one.value.seq, one.value.r_bb)
+    )
+    gathered = rows.cast("array<struct<modelcode string, seq bigint, r_bb string>>")
+    return members.gather(_scores(spark, data_dir)).select(
+        "id_no", F.size("scores").alias("model_count"), "last_seq", F.to_json(gathered).alias("rows")
+    )
+
+
+def member_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All of each member's rows in order, with the later row that replaced each score.
+
+    The command ``store-score-history`` writes it to a location of your choice.
+    """
+    output = trial_table(spark)
+    jobs.store_histories(_scores(spark, data_dir), output)
+    return output.read()
 
 
 def member_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +91,11 @@ def member_score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.changes(_scores(spark, data_dir), load(spark, data_dir, "member_cells"))
 
 
+def model_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each offer model's new scores have moved from those in the store."""
+    return offers.score_drift(_scores(spark, data_dir), load(spark, data_dir, "member_cells"))
+
+
 def top_offers_per_member(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Each member's highest-scoring offer models.
 

@@ -39,7 +39,23 @@ WRITE_CELLS = f"WITH {MEMBERS} SELECT id_no, document FROM member_objects"
 
 MEMBER_DOCUMENTS = f"WITH {MEMBERS} SELECT id_no, document, last_seq FROM member_objects"
 
-GROUP_BY_MEMBER = f"WITH {MEMBERS} SELECT id_no, model_count, last_seq FROM member_objects"
+GROUP_BY_MEMBER = f"""WITH {MEMBERS}, gathered AS (
+    SELECT id_no, list({{modelcode: modelcode, seq: seq, r_bb: r_bb}} ORDER BY modelcode) AS entries
+    FROM (SELECT id_no, modelcode, max(seq) AS seq, arg_max(r_bb, seq) AS r_bb FROM member_scores
+        WHERE modelcode IS NOT NULL AND r_bb IS NOT NULL GROUP BY ALL)
+    GROUP BY id_no)
+SELECT id_no, model_count, last_seq, coalesce(to_json(entries)::VARCHAR, '[]') AS rows
+FROM member_objects LEFT JOIN gathered USING (id_no)"""
+
+MEMBER_SCORE_HISTORY = """WITH followed AS (
+    SELECT *, modelcode IS NOT NULL AND r_bb IS NOT NULL AS usable,
+        lead(seq) OVER (PARTITION BY id_no, modelcode, r_bb IS NULL ORDER BY seq) AS next_seq
+    FROM (SELECT DISTINCT * FROM member_scores WHERE id_no IS NOT NULL))
+SELECT id_no, row_number() OVER (PARTITION BY id_no ORDER BY seq) AS place, seq, modelcode, r_bb,
+    CASE WHEN NOT usable THEN 'unusable' WHEN next_seq IS NULL THEN 'current' ELSE 'replaced' END
+        AS status,
+    if(usable, next_seq, NULL) AS replaced_by
+FROM followed"""
 
 SCAN_SQL_FILE = "SELECT seq, id_no, modelcode, r_bb FROM member_scores"
 

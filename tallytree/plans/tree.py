@@ -19,6 +19,15 @@ def ancestor_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree.closure(load(spark, data_dir, "org_nodes"))
 
 
+def tree_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree after its broken branches have been mended from the log of ancestry replies.
+
+    The command ``repair-tree`` writes the mended tree to a location of your choice.
+    """
+    nodes, replies = load(spark, data_dir, "org_nodes"), load(spark, data_dir, "ancestry_responses")
+    return jobs.repair_tree(nodes, replies, trial_table(spark))
+
+
 def tree_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node, checked for cycles, missing parents and a missing organization.
 

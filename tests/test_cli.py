@@ -101,7 +101,7 @@ def test_dimensions_and_reports_are_not_overwritten_by_accident(run, stored, sma
 def test_labels_are_updated_from_a_csv_sheet(spark, run, stored, small_dir, tmp_path):
     write_sheet(load(spark, small_dir, "label_sheet").orderBy("row_no"), str(tmp_path / "sheet"))
     run(
-        "update-labels --sheet ./sheet --multiline --target ./resources --seed @cloud_resources"
+        "update-labels --sheet ./sheet --target ./resources --seed @cloud_resources"
         " --report ./report --errors ./errors"
     )
     assert_matches_sql(label_merge.flatten(stored("resources")), labels_sql.LABEL_UPDATE, small_dir)

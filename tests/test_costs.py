@@ -63,6 +63,10 @@ def test_the_dashboard_keeps_nested_columns_and_one_copy_after_a_rerun(spark, tm
     kept = uncredited.drop("credits", "ingest_date")
     stored = output.read().select(kept.columns)
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, kept.collect()))
+    assert len(list(tmp_path.iterdir())) == 1
+    dearer = uncredited.withColumn("cost", F.col("cost") + 1)
+    reporting.build_dashboard(dearer, frame(spark, schemas.HIERARCHY, []), output)
+    assert bag(output.read(), "cost") == bag(dearer, "cost")
 
 
 def test_decimal_costs_and_other_level_names_are_accepted(spark):

@@ -161,3 +161,12 @@ def test_paths_name_the_nearest_folder_and_its_parent(nodes):
             ("alone", "", None, None, "/", "", None, None),
         ]
     )
+
+
+def test_refreshing_one_project_writes_only_its_row(spark, tmp_path):
+    seed = frame(spark, schemas.HIERARCHY, [stored_row(name, "old") for name in "abc"])
+    nodes = frame(spark, schemas.TABLES["org_nodes"], [("a", "project", None, None)])
+    target = Table(spark, str(tmp_path / "table"), seed)
+    jobs.refresh(frame(spark, "projectid string", [("a",)]), nodes, target, str(tmp_path / "log"))
+    assert spark.read.parquet(str(max((tmp_path / "table").iterdir()))).count() == 1
+    assert bag(target.read(), *PLACE[:2]) == bag([("a", ""), ("b", "old"), ("c", "old")])

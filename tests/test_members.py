@@ -36,6 +36,7 @@ def test_a_load_replaces_only_the_cells_of_its_own_column(spark, tmp_path):
     for _ in range(2):
         jobs.load_cells(scores, target, members.CellColumn("f", "q"))
     assert bag(target.read()) == bag([*others, (b"m", b"f", b"q", b'{"a":"1"}')])
+    assert spark.read.parquet(str(max(tmp_path.iterdir()))).count() == 1
 
 
 def test_a_source_query_must_return_the_three_text_columns(spark, tmp_path):
