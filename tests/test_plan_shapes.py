@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from tallytree.operators import charges, dashboard
+from tallytree.operators import charges, dashboard, label_merge, label_requests, sampling
 from tallytree.plans.catalog import named_queries
 from tallytree.sources.inputs import load
 from tallytree.sources.scratch import materialize
-from tests.builders import final_plan, physical_plan
+from tests.builders import final_plan, measured, physical_plan
 
 QUERIES = named_queries()
 
@@ -55,9 +55,23 @@ def test_filters_and_nested_fields_reach_the_scan(spark, small_dir, name, pushed
     assert pushed in scan
 
 
-@pytest.mark.parametrize(
-    "name", ["billing_audit_sample", "top_offers_per_member", "top_projects_per_folder"]
-)
+def test_a_sample_shuffles_a_small_part_of_a_large_group(spark):
+    rows = spark.range(500_000, numPartitions=4).selectExpr("'account' AS key", "id")
+    drawn = sampling.sample_per_group(rows, ["key"], size=20, seed=1)
+    assert 0 < measured(drawn, "Exchange", "shuffleRecordsWritten") < 25_000
+
+
+def test_the_sorted_report_is_made_without_reading_billing_again(spark, small_dir):
+    assert not billing_scans(final_plan(QUERIES["sparse_level_columns"](spark, small_dir)))
+
+
+def test_a_small_sheet_is_applied_without_shuffling_the_resources(spark, medium_dir):
+    requests = label_requests.check(load(spark, medium_dir, "label_sheet").where("row_no < 20"))
+    updated = label_merge.apply(load(spark, medium_dir, "cloud_resources"), requests)
+    assert measured(updated, "Exchange", "shuffleRecordsWritten") < 50
+
+
+@pytest.mark.parametrize("name", ["top_offers_per_member", "top_projects_per_folder"])
 def test_each_task_keeps_only_its_own_leaders_before_the_shuffle(spark, small_dir, name):
     plan = final_plan(QUERIES[name](spark, small_dir))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
