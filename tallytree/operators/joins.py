@@ -71,13 +71,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_key_shares(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+def hot_key_shares(
+    rows: DataFrame, keys: Sequence[str], fraction: float = PROBE_FRACTION
+) -> dict[int, float]:
     """The share of the rows that each hot key holds, by the ``xxhash64`` of the key.
 
     A key, null included, is hot if it would fill half of an even shuffle partition.
     """
     least = 0.5 / _partitions(rows)
-    probe = rows.select(F.xxhash64(*keys).alias("key")).sample(PROBE_FRACTION, seed=0)
+    probe = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
     counts = probe.rollup("key").agg(F.count("*").alias("rows"))
     heaviest = counts.orderBy(F.desc("rows"), F.asc_nulls_first("key")).take(MAX_HOT_KEYS + 1)
     # The first row is the rollup's grand total.
