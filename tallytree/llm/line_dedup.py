@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,11 +20,14 @@ from tallytree.functions.columns import let, with_columns_once
 from tallytree.llm import corpus
 from tallytree.llm.components import connected_components, united, with_root
 from tallytree.llm.steps import outcome, settle
-from tallytree.operators.joins import hot_key_shares, join_groups
+from tallytree.operators.joins import PROBE_FRACTION, hot_key_shares, join_groups
 
 _BLANKS = " \t\v\f\r"
 # Where a line stands: the document, then the number of the line within it.
 _PLACE = ("order", "digest", "number")
+# About this many hashes are tried for each bin of a signature, which leaves 2% of the bins empty.
+_TRIES_PER_BIN = 4
+_ROUND_WIDTH = 2**32
 # The bitmap that rules pairs out has this many 64-bit words.
 _BITMAP_WORDS = 16
 # A bucket is searched in slices of about this many lines, which go to different tasks.
@@ -35,12 +39,12 @@ class LineSimilarity:
     """Lines are linked if the Jaccard index of their shingles reaches ``percent``.
 
     A pair with index ``j`` shares a band with probability about ``1 - (1 - j ** rows) ** bands``:
-    by default 99.5% at the threshold and 99.998% at 0.9.
+    by default 99.8% at the threshold and 99.9997% at 0.9.
     """
 
     percent: int = 80
     shingle_chars: int = 8
-    bands: int = 10
+    bands: int = 12
     rows: int = 4
 
     def __post_init__(self):
@@ -96,97 +100,143 @@ def _with_removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The lines to remove from each document that loses any."""
-    lines = (
+    suspects = settle(_suspects(docs, similarity))
+    candidates = suspects.where("buckets IS NOT NULL")
+    forest = connected_components(_verified(_central_pairs(candidates), candidates, similarity))
+    remaining = _remaining_pairs(with_root(candidates, forest, "line", "root"), similarity)
+    forest = united(forest, _verified(remaining, candidates, similarity))
+
+    rooted = settle(with_root(suspects.select("line", "first"), forest, "line", "root"))
+    firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    keepers = join_groups(rooted.drop("first"), firsts, ["root"])
+    later = join_groups(_lines(docs), keepers, ["line"]).where(F.struct(*_PLACE) > F.col("first"))
+    numbers = F.sort_array(F.collect_set("number"))
+    return later.groupBy("order", "digest").agg(numbers.alias("removed_lines"))
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank: its place, its ``content`` and the hash of that, ``line``."""
+    return (
         docs.select(*_document_key(), F.posexplode(F.split("text", "\n")).alias("number", "raw"))
         .withColumn("content", F.btrim("raw", F.lit(_BLANKS)))
         .where("content != ''")
         .withColumn("line", F.xxhash64("content"))
     )
-    places = settle(_with_bands(lines, similarity).select(*_PLACE, "line", "bands"))
-    contents = lines.select("line", "content")
-    candidates = settle(_bucketed(places).join(contents, "line").dropDuplicates(["line"]))
 
-    forest = connected_components(_verified(_central_pairs(candidates), candidates, similarity))
-    remaining = _remaining_pairs(with_root(candidates, forest, "line", "root"), similarity)
-    forest = united(forest, _verified(remaining, candidates, similarity))
 
-    rooted = with_root(places.drop("bands"), forest, "line", "root")
-    place = F.struct(*_PLACE)
-    firsts = rooted.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    repeated = settle(firsts.where("copies > 1"))
-    later = rooted.join(repeated, "root").where(place > F.col("first"))
-    numbers = F.sort_array(F.collect_set("number"))
-    return later.groupBy("order", "digest").agg(numbers.alias("removed_lines"))
+def _suspects(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The distinct lines that have ``copies`` or share ``buckets``, each with its ``first`` place."""
+    distinct = _lines(docs).groupBy("line").agg(
+        F.min("content").alias("content"),
+        F.min(F.struct(*_PLACE)).alias("first"),
+        F.count("*").alias("copies"),
+    )
+    probe = _lines(docs.sample(PROBE_FRACTION, seed=0)).dropDuplicates(["line"])
+    hot = hot_key_shares(_bands(probe, similarity), ["bucket"], fraction=1.0)
+    # This condition always holds. Naming every column lets both readers share one shuffle of lines.
+    members = _bands(distinct.where("first IS NOT NULL AND copies > 0"), similarity)
+    is_candidate = F.isnotnull("buckets")
+    return (
+        distinct.join(_bucketed(members, list(hot)), "line", "left")
+        .where(is_candidate | (F.col("copies") > 1))
+        .withColumn("content", F.when(is_candidate, F.col("content")))
+    )
 
 
 def _document_key() -> list[Column]:
     return [corpus.id_order().alias("order"), F.xxhash64("text").alias("digest")]
 
 
-def _shingles(content: str, chars: int) -> Column:
-    """The hash of every shingle. In UTF-32 a character is found without reading up to it."""
+def _wide(content: str) -> Column:
+    """A line in lower case and in UTF-32, where a character is found without reading up to it."""
+    return F.encode(F.lower(content), "UTF-32")
 
-    def hashes(wide: Column) -> Column:
-        last = F.greatest(F.length(wide) - 4 * chars + 1, F.lit(1))
-        starts = F.sequence(F.lit(1), last, F.lit(4))
-        return F.transform(starts, lambda at: F.xxhash64(F.substring(wide, at, F.lit(4 * chars))))
 
-    return let(F.encode(F.lower(content), "UTF-32"), hashes)
+def _each_shingle(wide: Column, chars: int, convert: Callable[[Column], Column]) -> Column:
+    """``convert`` applied to the bytes of every shingle, repeats included."""
 
+    def shingles(bound: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(bound) - 4 * chars + 1, F.lit(1)), F.lit(4))
+        return F.transform(starts, lambda at: convert(F.substring(bound, at, F.lit(4 * chars))))
 
-def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Add ``bands``, each the hash of a line's ``rows`` smallest shingles under one permutation.
+    return let(wide, shingles)
 
-    The permutations are rotations of one hash function, so a single sort serves them all: a band's
-    minima are the distinct hashes that follow its origin, round the ring of 64-bit numbers.
-    """
-    bands, rows = range(similarity.bands), similarity.rows
-    origins = [F.lit(band * 2**64 // len(bands) - 2**63).cast("long") for band in bands]
 
-    def start(band: int) -> Column:
-        return (F.array_position("with_origins", origins[band]) - band).cast("int")
+def _shingles(content: str, chars: int) -> Column:
+    return _each_shingle(_wide(content), chars, F.xxhash64)
 
-    def nearest(band: int) -> Column:
-        return F.array_distinct(F.slice("ring", F.col(f"start_{band}"), 2 * rows))
 
-    def key(band: int) -> Column:
-        near = F.col(f"near_{band}")
-        rotated = F.concat(F.slice("ring", F.col(f"start_{band}"), F.size("ring")), "ring")
-        # ``let`` keeps the keys out of whole-stage code, where they make one method that is too
-        # long for the JVM to compile.
-        far = F.slice(F.array_distinct(rotated), 1, let(F.lit(rows), lambda count: count))
-        following = F.when(F.size(near) >= rows, F.slice(near, 1, rows)).otherwise(far)
-        return F.xxhash64(following)
+def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """``(line, bucket)`` for every band of a binned MinHash ("fast similarity sketching").
 
+    In each round every shingle is hashed to one of the signature's bins, and a bin keeps the lowest
+    hash of the earliest round. A few tries per bin fill them all, so a short line takes several
+    rounds, and a long line passes on only its low hashes. Nothing is shuffled.
+    """
+    rows, bins = similarity.rows, similarity.bands * similarity.rows
+    tries, size = _TRIES_PER_BIN * bins, F.col("size")
+    shingle = F.substring("wide", F.col("start"), F.lit(4 * similarity.shingle_chars))
+    value = F.col("round") * _ROUND_WIDTH + F.col("hash").bitwiseAND(_ROUND_WIDTH - 1)
+    high_bits = F.shiftrightunsigned("hash", 32)
+    # With the row in front, XOR makes each minimum that of its own bin, or else of a neighbour's.
+    ranked = F.shiftleft(F.shiftright(high_bits, 16) % rows, 48) + value
+    minima = [F.min(F.col("ranked").bitwiseXOR(row << 48)) for row in range(rows)]
+    last_start = F.greatest(F.length("wide") - 4 * similarity.shingle_chars + 1, F.lit(1))
     return (
-        lines.withColumn("ring", F.sort_array(_shingles("content", similarity.shingle_chars)))
-        .withColumn("with_origins", F.sort_array(F.concat("ring", F.array(origins))))
-        .withColumns({f"start_{band}": start(band) for band in bands})
-        .withColumns({f"near_{band}": nearest(band) for band in bands})
-        .withColumn("bands", F.array_distinct(F.array([key(band) for band in bands])))
+        _laid_out(lines, similarity.shingle_chars)
+        .withColumn("size", F.ceil(last_start / F.col("stride")))
+        .withColumn("round", F.explode(F.sequence(F.lit(0), F.ceil(tries / size) - 1)))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, "stride")))
+        .withColumn("hash", F.xxhash64("round", shingle))
+        .where(value * size < tries * _ROUND_WIDTH)
+        .select("line", (high_bits % similarity.bands).alias("band"), ranked.alias("ranked"))
+        .groupBy("line", "band")
+        .agg(F.xxhash64(*minima).alias("bucket"))
+        .drop("band")
     )
 
 
-def _bucketed(places: DataFrame) -> DataFrame:
-    """``(line, buckets, centrality)`` for each distinct line that shares a band with another.
+def _laid_out(lines: DataFrame, chars: int) -> DataFrame:
+    """Each line as ``wide`` bytes in which a shingle starts every ``stride`` bytes.
 
-    Nearly all bands are unique, and one shuffle drops those. Hot bands go round that shuffle. A line
-    is the more central, the fuller its buckets are.
+    Tries are wasted on a line that repeats itself. If shingles from several of its places have
+    occurred before in it, it is replaced by its distinct shingles, laid end to end.
     """
-    members = places.select("line", F.explode("bands").alias("bucket")).dropna()
-    is_hot = F.xxhash64("bucket").isin(list(hot_key_shares(members, ["bucket"])))
-    dealt = members.where(~is_hot).repartition("bucket")
-    shared = (
-        dealt.groupBy("bucket")
-        .agg(F.count("*").alias("crowd"), (F.min("line") < F.max("line")).alias("is_shared"))
-        .where("is_shared")
+    last = F.length("content") - chars + 1
+    places = [F.greatest((last * share).cast("int"), F.lit(1)) for share in (0.4, 0.7, 1)]
+    repeats = [F.instr("content", F.substring("content", at, F.lit(chars))) < at for at in places]
+    whole, is_repetitive = _wide("content"), F.col("repeats") > 1
+    distinct = F.unhex(F.array_join(F.array_distinct(_each_shingle(whole, chars, F.hex)), ""))
+    return lines.withColumn("repeats", sum(one.cast("int") for one in repeats)).select(
+        "line",
+        F.when(is_repetitive, distinct).otherwise(whole).alias("wide"),
+        F.when(is_repetitive, 4 * chars).otherwise(4).alias("stride"),
     )
-    in_shared = dealt.join(shared.hint("shuffle_hash"), "bucket").drop("is_shared")
+
+
+def _bucketed(members: DataFrame, hot: list[int]) -> DataFrame:
+    """``(line, buckets, centrality)`` for each line that shares a band with another.
+
+    Nearly all bands are unique, and one shuffle drops those. The ``hot`` ones are scattered in it
+    and pass unseen. A line is the more central, the fuller its buckets are.
+    """
+    is_hot = F.xxhash64("bucket").isin(hot)
+    dealt = members.select(
+        "line",
+        F.when(is_hot, F.xxhash64("bucket", "line")).otherwise(F.col("bucket")).alias("target"),
+        F.when(is_hot, F.col("bucket")).alias("hot_bucket"),
+    ).repartition("target")
+    crowd = F.when(F.count("hot_bucket") > 0, 2**40).otherwise(F.count("*")).alias("crowd")
+    # Here too both readers name every column, so that the signatures are computed once.
+    sizes = dealt.groupBy("target").agg(crowd, F.max("line").alias("any"))
+    shared = sizes.where("crowd > 1 AND any IS NOT NULL")
     return (
-        in_shared.unionByName(members.where(is_hot).withColumn("crowd", F.lit(2**40)))
-        .distinct()
+        dealt.join(shared.hint("shuffle_hash"), "target")
         .groupBy("line")
-        .agg(F.collect_list("bucket").alias("buckets"), F.sum(F.log("crowd")).alias("centrality"))
+        .agg(
+            F.collect_list(F.coalesce("hot_bucket", "target")).alias("buckets"),
+            F.sum(F.log("crowd")).alias("centrality"),
+        )
     )
 
 
@@ -203,7 +253,8 @@ def _remaining_pairs(candidates: DataFrame, similarity: LineSimilarity) -> DataF
     mixed = (
         members.groupBy("bucket")
         .agg(
-            (F.min("root") < F.max("root")).alias("is_mixed"),
+            # The two lines of a smaller bucket have already met.
+            ((F.min("root") < F.max("root")) & (F.count("*") > 2)).alias("is_mixed"),
             F.max_by("root", "centrality").alias("main_root"),
             F.ceil(F.count("*") / _SLICE_LINES).alias("slices"),
         )

@@ -2,7 +2,9 @@
 
 from itertools import combinations
 
-from tallytree.llm.line_dedup import remove_repeated_lines, repeated_lines
+from tallytree.llm import line_dedup, queries
+from tallytree.llm.line_dedup import LineSimilarity, remove_repeated_lines, repeated_lines
+from tests.builders import final_plan
 from tests.llm.corpora import CLASHING, components, edited, frame, prose
 
 
@@ -59,5 +61,10 @@ def test_nulls_ties_and_very_long_texts(spark):
     assert all(row[name] == name for row in found for name in CLASHING)
 
 
+def test_lines_are_shuffled_and_signed_only_once(spark, small_dir, no_broadcast):
+    suspects = line_dedup._suspects(queries.documents(spark, small_dir), LineSimilarity())
+    assert final_plan(suspects).count("ReusedExchange") == 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert repeated_lines(frame(spark, [])).count() == 0
