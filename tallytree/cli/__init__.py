@@ -12,11 +12,14 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 from tallytree.cli import billing, hierarchy, labels, members, queries, streams
+from tallytree.cli.options import Commands
 from tallytree.errors import TallytreeError
 from tallytree.session import build_session
 
 logger = logging.getLogger("tallytree")
 
+GROUPS = [module.commands for module in (queries, billing, hierarchy, labels, members, streams)]
+
 
 class _Parser(argparse.ArgumentParser):
     """Reads a file of arguments the way a shell would, with quotes and comments."""
@@ -25,9 +28,13 @@ class _Parser(argparse.ArgumentParser):
         return shlex.split(arg_line, comments=True)
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    groups: Sequence[Commands] = GROUPS,
+) -> int:
     """Run one command. Returns 0, or 2 after reporting a mistake in the arguments or the inputs."""
-    args = _build_parser().parse_args(argv)
+    args = _build_parser(groups).parse_args(argv)
     with _logging_to(args.log_file):
         try:
             args.run(spark or build_session(), args)
@@ -39,7 +46,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
-def _build_parser() -> argparse.ArgumentParser:
+def _build_parser(groups: Sequence[Commands]) -> argparse.ArgumentParser:
     parser = _Parser(
         prog="tallytree",
         description="Cloud cost attribution, resource hierarchies and label upkeep on Spark.",
@@ -48,8 +55,8 @@ def _build_parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--log-file", metavar="PATH", help="log here instead of to standard error")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for module in (queries, billing, hierarchy, labels, members, streams):
-        module.commands.add_to(subparsers)
+    for group in groups:
+        group.add_to(subparsers)
     return parser
 
 

@@ -109,7 +109,10 @@ def _project_days(service_days: DataFrame) -> DataFrame:
     of_series = Window.partitionBy("projectid", "service_id")
     # One shuffle serves all steps. A project has at most a row per service and day.
     spanned = service_days.repartition("projectid").withColumns(
-        {name: end("usage_date").over(of_project) for name, end in [("first", F.min), ("last", F.max)]}
+        {
+            "first": F.min("usage_date").over(of_project),
+            "last": F.max("usage_date").over(of_project),
+        }
     )
     is_steady = F.col("days") >= _STEADY_SHARE * (F.datediff("last", "first") + 1)
     excess = F.abs(F.col("spend") - F.col("expected"))
@@ -128,7 +131,7 @@ def _project_days(service_days: DataFrame) -> DataFrame:
 
 
 def _with_idle_days(days: DataFrame, series: WindowSpec, wanted: Column) -> DataFrame:
-    """Follow each day by those that its series then skips, with no spend and its usual expectation."""
+    """Follow each day by those that its series skips, with no spend and the usual expectation."""
     before_next = F.date_sub(F.lead("usage_date").over(series.orderBy("usage_date")), 1)
     until = F.when(wanted, F.coalesce(before_next, "last")).otherwise(F.col("usage_date"))
     is_idle = F.col("day") > F.col("usage_date")
@@ -150,7 +153,8 @@ def _scored(days: DataFrame) -> DataFrame:
     """Add the ``score``. A day without spend is unusual only where such days are rare."""
     of_project = Window.partitionBy("projectid")
     from_nothing = F.asinh(F.lit(1 / _NEGLIGIBLE_SHARE))
-    departure = F.asinh(F.try_divide("actual_usd", "expected_usd") / _NEGLIGIBLE_SHARE) - from_nothing
+    share = F.try_divide("actual_usd", "expected_usd")
+    departure = F.asinh(share / _NEGLIGIBLE_SHARE) - from_nothing
     has_spend = F.col("actual_usd") > 0
 
     def variance(squares: Column, other_days: Column) -> Column:
@@ -159,7 +163,8 @@ def _scored(days: DataFrame) -> DataFrame:
 
     busy = F.when(has_spend, F.abs(departure))
     other_busy = F.count(busy).over(of_project) - 1
-    when_busy = variance(other_busy * (_DEVIATIONS * F.median(busy).over(of_project)) ** 2, other_busy)
+    typical = _DEVIATIONS * F.median(busy).over(of_project)
+    when_busy = variance(other_busy * typical**2, other_busy)
     # One idle day is assumed besides those seen, so it takes a week of history to miss another.
     others = F.sum(departure**2).over(of_project) - departure**2 + from_nothing**2
     when_idle = variance(others, F.count(departure).over(of_project) - 1)

@@ -39,7 +39,8 @@ def complete_scores(scores: DataFrame, factors: int = 4, hold_out_every: int = 1
     training = known.where(~is_held_out).withColumn("value", F.least("score", F.lit(_MAX_SCORE)))
     means = materialize(training.groupBy("modelcode").agg(F.avg("value").alias("mean")))
     centred = lookup(training, means, ["modelcode"]).withColumn("residual", F.expr("value - mean"))
-    lowest, highest, unit = centred.agg(F.min("score"), F.max("score"), F.stddev_pop("residual")).first()
+    extent = centred.agg(F.min("score"), F.max("score"), F.stddev_pop("residual"))
+    lowest, highest, unit = extent.first()
     residuals = centred.withColumn("residual", F.col("residual") / (unit or 1))
 
     models = _starting_models(means, factors)
@@ -66,7 +67,7 @@ def complete_scores(scores: DataFrame, factors: int = 4, hold_out_every: int = 1
 
 
 def _starting_models(means: DataFrame, factors: int) -> DataFrame:
-    """One factor that all models share, and others with small loadings drawn from the model's code."""
+    """One factor that all models share, and others with loadings drawn from the model's code."""
     drawn = [F.hash("modelcode", F.lit(index)) / 2.0**32 for index in range(1, factors)]
     loadings = F.array(F.lit(0.5), *drawn).alias("loadings")
     return means.select("modelcode", loadings, F.lit(_MIN_NOISE_SHARE).alias("noise"))
@@ -89,19 +90,19 @@ def _inferred(residuals: DataFrame, models: DataFrame, factors: int) -> DataFram
         .withColumn("solved", _solver(factors)("matrix", "vector"))
     )
     mean, covariance = F.col("solved.solution"), F.col("solved.inverse")
-    moments = [covariance[cell] + mean[row] * mean[column] for cell, (row, column) in enumerate(cells)]
-    return solved.select("id_no", "scored", mean.alias("personal"), F.array(moments).alias("moments"))
+    moments = F.array([covariance[cell] + mean[i] * mean[j] for cell, (i, j) in enumerate(cells)])
+    return solved.select("id_no", "scored", mean.alias("personal"), moments.alias("moments"))
 
 
 def _refitted(members: DataFrame, factors: int) -> DataFrame:
-    """Each model's ``loadings`` on its members' factors, and the variance they leave as ``noise``."""
-    residual = F.col("residual")
+    """Each model's ``loadings`` on its members' factors, and the variance left as ``noise``."""
+    residual, personal = F.col("residual"), F.col("personal")
     solved = (
         members.select("personal", "moments", F.inline("scored"))
         .groupBy("modelcode")
         .agg(
             F.array([F.sum(F.col("moments")[cell]) for cell in range(factors**2)]).alias("matrix"),
-            F.array([F.sum(F.col("personal")[i] * residual) for i in range(factors)]).alias("vector"),
+            F.array([F.sum(personal[row] * residual) for row in range(factors)]).alias("vector"),
             F.sum(residual * residual).alias("squares"),
             F.count("*").alias("members"),
         )
@@ -116,7 +117,8 @@ def _solver(size: int) -> Callable[[str, str], Column]:
     """A function that gives the ``inverse`` of ``matrix + I`` and its product with ``vector``."""
 
     def solve(matrices: pa.Array, vectors: pa.Array) -> pa.Array:
-        inverse = np.linalg.inv(matrices.flatten().to_numpy().reshape(-1, size, size) + np.eye(size))
+        square = matrices.flatten().to_numpy().reshape(-1, size, size)
+        inverse = np.linalg.inv(square + np.eye(size))
         solution = inverse @ vectors.flatten().to_numpy().reshape(-1, size, 1)
         rows = np.arange(len(inverse) + 1, dtype=np.int32)
         parts = [(rows * size**2, inverse.ravel()), (rows * size, solution.ravel())]

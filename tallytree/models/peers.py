@@ -25,7 +25,8 @@ def cluster_projects(
     """
     uses = billing.groupBy(project_id(), service_id()).count().dropna()
     row_count = F.sum("count").over(Window.partitionBy("projectid"))
-    shares = materialize(uses.withColumns({"row_count": row_count, "share": uses["count"] / row_count}))
+    counted = uses.withColumn("row_count", row_count)
+    shares = materialize(counted.withColumn("share", F.col("count") / F.col("row_count")))
     services = materialize(_numbered(shares.select("service_id").distinct()))
     if not (size := services.count()):
         nothing = {"cluster_id": F.lit(0), "squared_distance": F.lit(0.0)}
@@ -68,7 +69,8 @@ def _with_distance(assigned: DataFrame, shares: DataFrame) -> DataFrame:
     sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("projects"))
     totals = shares.groupBy("cluster_id", "service_id").agg(F.sum("share").alias("total"))
     mean = F.expr("total / projects").alias("mean")
-    centres = materialize(lookup(totals, sizes, ["cluster_id"]).select("cluster_id", "service_id", mean))
+    centres = lookup(totals, sizes, ["cluster_id"]).select("cluster_id", "service_id", mean)
+    centres = materialize(centres)
     lengths = centres.groupBy("cluster_id").agg(F.sum(F.col("mean") ** 2).alias("squared_length"))
     # The services that a project does not use add the rest of the centre's squared length.
     unused = F.greatest(F.max("squared_length") - F.sum(F.col("mean") ** 2), F.lit(0.0))

@@ -159,9 +159,9 @@ def prorate_by_day(billing: DataFrame) -> DataFrame:
 def month_end_close(billing: DataFrame) -> DataFrame:
     """Net cost per account and month as ``used`` and as ``invoiced``, and what lies between them.
 
-    ``invoiced = used + carried_in - carried_out - uninvoiced``, where cost is carried if its invoice
-    is of another month than its usage, and uninvoiced if it names no valid month. ``open_balance``
-    is all that was used and not invoiced up to and including the month.
+    ``invoiced = used + carried_in - carried_out - uninvoiced``. Cost is carried if its invoice is
+    of another month than its usage, and uninvoiced if it names no valid month. ``open_balance`` is
+    all that was used and not invoiced up to and including the month.
     """
     account = ["billing_account_id", "currency"]
     totals = billing.groupBy(*account, usage_month(), invoice_month()).agg(
@@ -179,7 +179,7 @@ def month_end_close(billing: DataFrame) -> DataFrame:
         "uninvoiced": F.isnull("billed_month"),
         "invoiced": invoiced,
     }
-    sums = [F.sum(F.when(part, F.col("net")).otherwise(0)).alias(name) for name, part in parts.items()]
+    sums = [F.sum(F.when(on, F.col("net")).otherwise(0)).alias(name) for name, on in parts.items()]
     so_far = Window.partitionBy(*account).orderBy("month")
     return as_doubles(
         totals.withColumn("billed_month", billed_month)

@@ -95,7 +95,8 @@ def salted_join(
     logger.info("shuffling the join on %s, with %d hot keys salted", ", ".join(keys), len(hot))
     if not hot:
         return facts.join(dimension, list(keys), how)
-    counts = [math.ceil(share * _partitions(facts) * PIECES_PER_PARTITION) for share in hot.values()]
+    all_pieces = _partitions(facts) * PIECES_PER_PARTITION
+    counts = [math.ceil(share * all_pieces) for share in hot.values()]
     by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(counts))
     pieces = F.try_element_at(by_key, F.xxhash64(*keys))
     is_hot = F.xxhash64(*keys).isin(list(hot))

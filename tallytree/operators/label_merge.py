@@ -158,18 +158,22 @@ def as_requests(resources: DataFrame) -> DataFrame:
     type_of_kind = {kind: name for name, kind in types.items()}
     type_of_kind["table"] = label_requests.TYPE_WITH_TABLES
     cells = {
-        "resource": F.coalesce(*[F.when(F.col("kind") == k, name) for k, name in type_of_kind.items()]),
+        "resource": F.coalesce(
+            *[F.when(F.col("kind") == kind, name) for kind, name in type_of_kind.items()]
+        ),
         "sub_resource": F.when(F.col("kind") == "table", "table").otherwise(""),
         "label": F.concat("label_key", F.lit(":"), "label_value"),
     }
     shared = resources.groupBy(target()).count().where("count > 1")
-    labels = flatten(_look_up(resources, shared, "left"), target(), F.isnull("count").alias("alone"))
+    alone = F.isnull("count").alias("alone")
+    labels = flatten(_look_up(resources, shared, "left"), target(), alone)
     rows = labels.where(F.isnotnull("label_key")).withColumns(cells)
     checked = label_requests.check(rows.select(F.struct("*").alias("own"), *SHEET_CELLS))
     restores = F.expr("label_key = own.label_key AND label_value = own.label_value AND own.alone")
     exported = F.isnull("reason") & (target() == F.col("own.target")) & restores
     flagged = checked.select("own.*", exported.eqNullSafe(True).alias("exported"))
-    return flagged.select("kind", *SHEET_CELLS[:-1], "label_key", "label", "label_value", "exported")
+    address = ["kind", *SHEET_CELLS[:-1]]
+    return flagged.select(*address, "label_key", "label", "label_value", "exported")
 
 
 def error_lines(failed: DataFrame) -> DataFrame:

@@ -38,8 +38,9 @@ def mask_billing(billing: DataFrame, secret: str) -> DataFrame:
 def _padded_key(billing: DataFrame, secret: str) -> Column:
     """The two pads, passed as data: a literal would show in the plan, and so in the event log."""
     key = secret.encode()
-    key = (hashlib.sha256(key).digest() if len(key) > _BLOCK_BYTES else key).ljust(_BLOCK_BYTES, b"\0")
-    pads = [bytes(byte ^ pad for byte in key) for pad in _PADS]
+    if len(key) > _BLOCK_BYTES:
+        key = hashlib.sha256(key).digest()
+    pads = [bytes(byte ^ pad for byte in key.ljust(_BLOCK_BYTES, b"\0")) for pad in _PADS]
     return billing.sparkSession.createDataFrame([(pads,)], "pads array<binary>").scalar()
 
 

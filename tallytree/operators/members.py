@@ -70,7 +70,11 @@ def histories(scores: DataFrame) -> DataFrame:
     )
     status = F.when(~is_usable, "unusable").when(F.isnull("replaced_by"), "current")
     return with_place_and_next(materialize(followed), ["id_no"], "seq", block).select(
-        "id_no", "place", *rows.columns[1:], status.otherwise("replaced").alias("status"), "replaced_by"
+        "id_no",
+        "place",
+        *rows.columns[1:],
+        status.otherwise("replaced").alias("status"),
+        "replaced_by",
     )
 
 
@@ -134,7 +138,8 @@ def stored_scores(cells: DataFrame, column: CellColumn = OFFERS) -> DataFrame:
 
 def stored_strings(cells: DataFrame, column: CellColumn = OFFERS) -> DataFrame:
     """``(id_no, modelcode, r_bb)`` for the stored values, with null for those that are numbers."""
-    return _stored(cells, column, "null").select("id_no", F.explode("stored").alias("modelcode", "r_bb"))
+    stored = _stored(cells, column, numbers="null")
+    return stored.select("id_no", F.explode("stored").alias("modelcode", "r_bb"))
 
 
 def changes(scores: DataFrame, cells: DataFrame, column: CellColumn = OFFERS) -> DataFrame:
@@ -171,7 +176,7 @@ def _stored(cells: DataFrame, column: CellColumn, numbers: str = '"$2"') -> Data
     stored = keep_last_of_each_key(F.col("stored"))
     again = let(F.from_json(replace_numbers("document", numbers), kind), keep_last_of_each_key)
     exact = F.map_zip_with(
-        stored, again, lambda _, first, second: F.when(first.rlike(r"\A[\[{]"), first).otherwise(second)
+        stored, again, lambda _, old, new: F.when(old.rlike(r"\A[\[{]"), old).otherwise(new)
     )
     may_hold_number = F.isnotnull("stored") & F.col("document").rlike(r":\s*-?[0-9]")
     return parsed.select("id_no", F.when(may_hold_number, exact).otherwise(stored).alias("stored"))

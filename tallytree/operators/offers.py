@@ -69,10 +69,12 @@ def score_drift(scores: DataFrame, cells: DataFrame) -> DataFrame:
     new = numeric_scores(scores).select("modelcode", "score", F.lit("new").alias("side"))
     sides = ["old", "new"]
     by_score = new.union(old).groupBy("modelcode", "score")
-    counts = materialize(by_score.agg(*[F.count_if(F.col("side") == one).alias(one) for one in sides]))
+    members = [F.count_if(F.col("side") == side).alias(side) for side in sides]
+    counts = materialize(by_score.agg(*members))
 
     def mean(side: str) -> Column:
-        return F.try_divide(F.sum(F.when(F.col(side) > 0, F.col(side) * F.col("score"))), F.sum(side))
+        total = F.sum(F.when(F.col(side) > 0, F.col(side) * F.col("score")))
+        return F.try_divide(total, F.sum(side))
 
     totals = materialize(
         counts.groupBy("modelcode").agg(

@@ -87,7 +87,8 @@ def sightings(replies: DataFrame) -> DataFrame:
 
 def last_known_parents(replies: DataFrame) -> DataFrame:
     """``(node_id, node_type, parent_id)`` of every id in any reply, from the latest to list it."""
-    entries = parse(replies).select(*ORDER, "ancestors", F.posexplode("ancestors").alias("hop", "entry"))
+    each_entry = F.posexplode("ancestors").alias("hop", "entry")
+    entries = parse(replies).select(*ORDER, "ancestors", each_entry)
     parent = F.get("ancestors", F.col("hop") + 1)["id"].alias("parent_id")
     seen = F.struct(*ORDER, "hop", F.col("entry.type").alias("node_type"), parent)
     return (

@@ -29,8 +29,8 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int)
     """Draw ``size`` rows per group, uniformly and without replacement; adds ``group_rows``.
 
     A group's rows are thought of as lined up by a hash of their content, and positions in that line
-    are drawn. Counts per bucket tell where each position falls, so only the rows of the buckets that
-    are hit are ever shuffled. Copies of a row are separate candidates.
+    are drawn. Counts per bucket tell where each position falls, so only the rows of the buckets
+    that are hit are ever shuffled. Copies of a row are separate candidates.
     """
     # The hash skips nulls, so it is told where they are.
     content = [part for name in rows.columns for part in (F.col(name), F.isnull(name))]

@@ -203,6 +203,6 @@ SELECT billing_account_id, currency, month, sum(used)::DOUBLE AS used,
     sum(if(used_in != billed_in, invoiced, 0))::DOUBLE AS carried_in,
     sum(if(used_in != billed_in, used, 0))::DOUBLE AS carried_out,
     sum(if(billed_in IS NULL, used, 0))::DOUBLE AS uninvoiced, sum(invoiced)::DOUBLE AS invoiced,
-    (sum(sum(used - invoiced)) OVER (PARTITION BY billing_account_id, currency ORDER BY month))::DOUBLE
-        AS open_balance
+    (sum(sum(used - invoiced))
+        OVER (PARTITION BY billing_account_id, currency ORDER BY month))::DOUBLE AS open_balance
 FROM entries GROUP BY billing_account_id, currency, month"""

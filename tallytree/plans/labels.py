@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallytree.functions.text import means_yes, strip
 from tallytree.jobs import labels as jobs
 from tallytree.operators import label_audit, label_merge, label_requests
-from tallytree.operators.label_merge import NOT_FOUND, RESOURCE
+from tallytree.operators.label_merge import NOT_FOUND
 from tallytree.plans.trial import trial_table
 from tallytree.schemas import SHEET_CELLS
 from tallytree.sources.files import read_lines

@@ -50,7 +50,10 @@ def group_by_member(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     gathered = rows.cast("array<struct<modelcode string, seq bigint, r_bb string>>")
     return members.gather(_scores(spark, data_dir)).select(
-        "id_no", F.size("scores").alias("model_count"), "last_seq", F.to_json(gathered).alias("rows")
+        "id_no",
+        F.size("scores").alias("model_count"),
+        "last_seq",
+        F.to_json(gathered).alias("rows"),
     )
 
 

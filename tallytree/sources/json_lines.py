@@ -1,8 +1,8 @@
 """Newline-delimited JSON read under a schema that can hold every value in it.
 
-Spark's own inference drops a value that does not fit the type it guessed, and takes keys that differ
-in case for one. Here all lines are first walked for their paths and types, and then fitted to the
-schema that these call for:
+Spark's own inference drops a value that does not fit the type it guessed, and takes keys that
+differ in case for one. Here all lines are first walked for their paths and types, and then fitted
+to the schema that these call for:
 
 * A field with values of several types is text, and its numbers keep their spelling. Integers among
   other numbers are doubles.
@@ -38,7 +38,8 @@ def infer_json(lines: DataFrame) -> DataFrame:
     """One row per line that is a valid JSON object, under a schema found from all such lines."""
     lines = lines.select(F.col("line").cast("binary")).dropna()
     root = _Shape()
-    for path, lists, kind in lines.mapInArrow(_survey, from_arrow_schema(_FINDINGS)).distinct().collect():
+    findings = lines.mapInArrow(_survey, from_arrow_schema(_FINDINGS)).distinct()
+    for path, lists, kind in findings.collect():
         shape = root
         for key in path:
             shape = shape.fields.setdefault(key, _Shape())
@@ -51,7 +52,8 @@ def infer_json(lines: DataFrame) -> DataFrame:
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_struct_array(pa.array(map(root.fitted, _objects(batch)), row_type))
+            rows = [root.fitted(value) for value in _objects(batch)]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     return lines.mapInArrow(fit, schema)
 
@@ -77,7 +79,7 @@ class _Shape:
 
     @cached_property
     def keys(self) -> list[str | None]:
-        """The keys of the struct's fields. None stands for the field of values that are no objects."""
+        """The keys of the struct's fields. None stands for the field of all other values."""
         return sorted(self.fields) + [None] * bool(self.scalar or not self.fields)
 
     def spark_type(self) -> T.DataType:
@@ -99,9 +101,11 @@ class _Shape:
         if value is None:
             return None
         if depth < self.lists:
-            return [self.fitted(one, depth + 1) for one in (value if type(value) is list else [value])]
+            elements = value if type(value) is list else [value]
+            return [self.fitted(element, depth + 1) for element in elements]
         if type(value) is dict:
-            return tuple(self.fields[key].fitted(value[key]) if key in value else None for key in self.keys)
+            members = {key: self.fields[key].fitted(member) for key, member in value.items()}
+            return tuple(map(members.get, self.keys))
         if self.scalar == "string":
             value = json.dumps(value) if type(value) is bool else _encodable(value)
         elif self.scalar != "boolean":

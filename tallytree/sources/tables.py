@@ -84,7 +84,7 @@ class Table:
         raise InputError(f"there is no table at {self.path}")
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        """At least the rows whose ``cluster`` value occurs in ``keys``, read from their buckets only."""
+        """The rows in the buckets of the ``cluster`` values that occur in ``keys``."""
         if self._bucket is None or not (live := self._live()):
             return self.read()
         touched = [bucket for (bucket,) in keys.select(self._bucket).distinct().collect()]

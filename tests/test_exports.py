@@ -50,7 +50,8 @@ def test_a_backup_restores_the_labels_that_a_sheet_can_express(spark, tmp_path):
         ("queue", "p", "r", "", "", {"k": "unknown kind"}),
     ]
     sheet, report, errors, aside, target = (str(tmp_path / name) for name in "abcde")
-    rows = labels.export_labels(frame(spark, schemas.RESOURCES, resources), sheet, Table(spark, aside))
+    labelled = frame(spark, schemas.RESOURCES, resources)
+    rows = labels.export_labels(labelled, sheet, Table(spark, aside))
     assert bag(rows, "exported") == {(True,): 4, (False,): 7}
     assert bag(Table(spark, aside).read(), "label_key", "label_value") >= bag(bad.items())
 

@@ -58,7 +58,8 @@ def test_a_written_sheet_reads_back_the_same(spark, tmp_path):
 
 
 def test_line_breaks_in_cells_are_kept_and_those_between_rows_are_not(spark, tmp_path):
-    (tmp_path / "sheet.csv").write_bytes(b'p,project,,,,,"k:a\r\nb"\r\n\r\nq,project\r\nr,,,,,,k:v\r\n')
+    text = b'p,project,,,,,"k:a\r\nb"\r\n\r\nq,project\r\nr,,,,,,k:v\r\n'
+    (tmp_path / "sheet.csv").write_bytes(text)
     rows = sheets.read_sheet(spark, str(tmp_path))
     expected = [(1, "project", "k:a\r\nb"), (2, "project", ""), (3, "", "k:v")]
     assert bag(rows, "row_no", "resource", "label") == bag(expected)
@@ -66,7 +67,8 @@ def test_line_breaks_in_cells_are_kept_and_those_between_rows_are_not(spark, tmp
 
 def test_a_cut_cell_of_the_older_layout_is_not_taken_for_a_label(spark, tmp_path):
     (tmp_path / "old.csv").write_text('p,project,,"k:a\nb",\nq,project,5",",k:""a"""\n')
-    assert bag(sheets.read_legacy_sheet(spark, str(tmp_path)), "label") == {("",): 2, (',k:"a"',): 1}
+    rows = sheets.read_legacy_sheet(spark, str(tmp_path))
+    assert bag(rows, "label") == {("",): 2, (',k:"a"',): 1}
 
 
 @pytest.mark.parametrize(

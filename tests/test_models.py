@@ -135,7 +135,10 @@ def test_completion_copes_with_a_score_too_long_for_a_double(spark):
 
 def test_completion_takes_thousands_of_models(spark):
     scores = spark.range(2500).selectExpr(
-        "10 * id + 1 AS seq", "string(id % 2) AS id_no", "string(id) AS modelcode", "string(id) AS r_bb"
+        "10 * id + 1 AS seq",
+        "string(id % 2) AS id_no",
+        "string(id) AS modelcode",
+        "string(id) AS r_bb",
     )
     expected = [(str(1 - model % 2), str(model), None, model) for model in range(2500)]
     assert bag(completion.complete_scores(scores)) == bag(expected)

@@ -48,7 +48,8 @@ def test_the_conflicts_of_one_resource_are_spread(rows):
 def test_the_sessions_of_one_workload_are_spread(rows):
     start = F.timestamp_seconds(F.col("id") * 300).cast("timestamp_ntz")
     intervals = rows.withColumns({"start": start, "end": start + F.expr("INTERVAL 1 MINUTE")})
-    assert largest_share(ordered.merge_intervals(intervals, ["projectid"], "start", "end", [])) < 0.1
+    sessions = ordered.merge_intervals(intervals, ["projectid"], "start", "end", [])
+    assert largest_share(sessions) < 0.1
 
 
 def test_the_sightings_of_one_project_are_spread(rows, monkeypatch):

@@ -97,7 +97,11 @@ OTHER_TABLES = {
     "member_cells": [(key, b"offers", b"category", value) for key, value in DOCUMENTS.items()],
 }
 
-ROLLED_UP = {("Acme", "Retail", "Web"): (14, -3, 11), ("Old", "Retail"): (14, -3, 11), (): (4, 0, 4)}
+ROLLED_UP = {
+    ("Acme", "Retail", "Web"): (14, -3, 11),
+    ("Old", "Retail"): (14, -3, 11),
+    (): (4, 0, 4),
+}
 BELOW_WEB = [("31", "21"), ("31", "22"), ("41", "31"), ("51", "41")]
 A, B = (("project", name, "", "", "") for name in "ab")
 
@@ -146,7 +150,11 @@ EXPECTED = {
         *[(folder, 28, 28, 1, 0) for folder in ("31", "41")],
         ("51", 28, 0, 0, 28),
     ],
-    "org_cost_window": [("a", TODAY, "10", 17), ("a", BEFORE, "10", 17), ("b", "/10/22/", "10", 17)],
+    "org_cost_window": [
+        ("a", TODAY, "10", 17),
+        ("a", BEFORE, "10", 17),
+        ("b", "/10/22/", "10", 17),
+    ],
     "cost_by_wide_dim cost organization_name folder_level_1_name folder_level_4_name": [
         (cost, "Acme", top, "Prod") for cost in (10, 4) for top in ("Retail", None)
     ],
