@@ -102,7 +102,8 @@ class Blocks:
             return block.rows.select(["text", "others"]).append_column("added", added)
 
         kept = self._rows.select("text", "others").schema.fields
-        extended = self._visit(answers, extend, StructType(kept).add("added", from_arrow_schema(schema)))
+        with_added = StructType(kept).add("added", from_arrow_schema(schema))
+        extended = self._visit(answers, extend, with_added)
         columns = {
             name: F.col("text").cast("string") if name.lower() == "text" else F.col("others")[name]
             for name in self._columns

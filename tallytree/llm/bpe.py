@@ -65,7 +65,7 @@ def load_tokenizer(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Tok
 def serialise_model(tokens: Sequence[bytes]) -> bytes:
     """The SentencePiece ``ModelProto`` of tokens in rank order."""
     if len(tokens) > MAX_TOKENS or not {bytes([byte]) for byte in range(256)} <= set(tokens):
-        raise InputError(f"a vocabulary must hold every single byte and at most {MAX_TOKENS} tokens")
+        raise InputError(f"a vocabulary must hold every byte and at most {MAX_TOKENS} tokens")
     # Field numbers and enumeration values of the public SentencePiece model format.
     pieces, trainer_spec, normalizer_spec = 1, 2, 3
     piece, score, piece_type, unknown = 1, 2, 3, 2
@@ -143,7 +143,7 @@ class _Encoder:
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
     def _packed_ids(self, pre_tokens: list[str]) -> list[bytes]:
-        """The ids of each pre-token. One that is a token stays whole, even if no merges lead to it."""
+        """Each pre-token's ids. One that is a token stays whole, even if no merges lead to it."""
         if not pre_tokens:
             return []
         pieces = [_as_piece(pre_token.encode()) for pre_token in pre_tokens]

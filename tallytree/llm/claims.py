@@ -23,14 +23,16 @@ _PACKED = {
     "start": np.int32,
     "windows": np.int32,
 }
-CLAIMS = pa.schema({"block": pa.int32(), "bucket": pa.int32()} | dict.fromkeys(_PACKED, pa.binary()))
+CLAIMS = pa.schema(
+    {"block": pa.int32(), "bucket": pa.int32()} | dict.fromkeys(_PACKED, pa.binary())
+)
 _VERDICTS = pa.schema(
     {"block": pa.int32(), "start": pa.binary(), "windows": pa.binary(), "group": pa.binary()}
 )
 
 
 class Stretches(NamedTuple):
-    """Runs of ``windows`` consecutive windows of a row, equal if ``group`` and ``name`` both are."""
+    """Runs of consecutive ``windows`` of a row, equal if ``group`` and ``name`` both are."""
 
     start: np.ndarray
     windows: np.ndarray
@@ -59,7 +61,7 @@ class Verdicts(NamedTuple):
 
 
 def split_in_block(block: Block, found: Stretches, within_row: bool) -> tuple[Stretches, Stretches]:
-    """The block's first stretches and its later ones. A repeat ``within_row`` may count as later."""
+    """The block's first stretches and its later ones, with or without repeats ``within_row``."""
     found = found.where(_ranked(found.group, found.name, found.start))
     new, order = arrays.changes(found.group, found.name), block.order[found.row]
     is_first = order == order[arrays.first_of_run(new)]
@@ -69,7 +71,7 @@ def split_in_block(block: Block, found: Stretches, within_row: bool) -> tuple[St
 
 
 def claim(block: Block, firsts: Stretches, later: Stretches) -> pa.Table:
-    """Send each first stretch to its group's bucket. The later ones follow in one row of their own."""
+    """Send each first stretch to its group's bucket, and the later ones in a row of their own."""
     firsts = firsts.where(np.argsort(firsts.group, kind="stable"))
     values = firsts.group, firsts.name, block.order[firsts.row], firsts.start, firsts.windows
     packed = [one.astype(kind) for one, kind in zip(values, _PACKED.values())]
@@ -82,7 +84,8 @@ def claim(block: Block, firsts: Stretches, later: Stretches) -> pa.Table:
 def judge(claims: DataFrame) -> Verdicts:
     """Compare the claims of all blocks."""
     verdicts = claims.groupBy("bucket").applyInArrow(_judge_bucket, from_arrow_schema(_VERDICTS))
-    return Verdicts(verdicts.where("group IS NULL").drop("group"), verdicts.where("group IS NOT NULL"))
+    is_rival = verdicts["group"].isNotNull()
+    return Verdicts(verdicts.where(~is_rival).drop("group"), verdicts.where(is_rival))
 
 
 def read_verdicts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +97,9 @@ def read_verdicts(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def _judge_bucket(claims: pa.Table) -> pa.Table:
     tables = [claims.filter(claims["group"].is_null()).select(_VERDICTS.names).cast(_VERDICTS)]
     claims = claims.drop_null()
-    group, name, order, start, windows = [arrays.unpack(claims[n], k)[0] for n, k in _PACKED.items()]
+    group, name, order, start, windows = [
+        arrays.unpack(claims[column], kind)[0] for column, kind in _PACKED.items()
+    ]
     _, bounds = arrays.unpack(claims["start"], np.int32)
 
     ranked = _ranked(group, name, order)

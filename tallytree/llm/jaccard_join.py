@@ -101,7 +101,7 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each of the ``similarity_groups``, the one with the smallest id, unchanged."""
+    """Keep, unchanged, the row with the smallest id in each of the ``similarity_groups``."""
     blocks = Blocks(docs, similarity.block_bytes)
     grouped = outcome(docs.sparkSession, lambda: _grouped(blocks, similarity))
     later = grouped.where(_place() > F.col("first")).select("block", "row")
@@ -117,7 +117,7 @@ def similarity_join(docs: DataFrame, similarity: Similarity = Similarity()) -> J
     """Every link, as a pair of classes; a class is the documents with one set of shingles.
 
     A class is named by its smallest id, and ``class_a`` is the smaller of a pair. Rows are treated
-    as in ``similarity_groups``. Unlike groups, pairs grow with the square of a crowd of near copies.
+    as in ``similarity_groups``. Unlike groups, pairs grow with the square of a crowd's size.
     """
     sets = _sets(Blocks(docs.select("doc_id", "text"), similarity.block_bytes), similarity)
     linkable = sets.where("leaf IS NOT NULL")
@@ -219,7 +219,7 @@ def _descend(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         for side in ("a", "b"):
             first = F.col(side).cast("long") * _FAN_OUT
             children = pairs.withColumn(side, F.explode(F.sequence(first, first + _FAN_OUT - 1)))
-            named = nodes.select("tree", F.col("number").alias(side), F.struct("*").alias(f"of_{side}"))
+            named = nodes.select("tree", "number", F.struct("*")).toDF("tree", side, f"of_{side}")
             pairs = children.join(named, ["tree", side])
         possible = pairs.where("a <= b").where(_may_link(F.col("of_a"), F.col("of_b"), similarity))
         pairs = settle(possible.select("tree", "a", "b"))
@@ -252,11 +252,12 @@ def _parents(nodes: DataFrame) -> DataFrame:
 
 
 def _may_link(a: Column, b: Column, similarity: Similarity) -> Column:
-    """Whether two nodes can hold a link. Tokens share bits here, and ``collisions`` allows for it."""
+    """Whether two nodes can hold a link. ``collisions`` allows for tokens that share a bit."""
     both = F.zip_with(a.bitmap, b.bitmap, lambda ours, theirs: F.bit_count(ours.bitwiseAND(theirs)))
     bits = F.aggregate(both, F.lit(0), lambda total, count: total + count)
     overlap = F.least(bits + F.least(a.collisions, b.collisions), a.most_shared, b.most_shared)
-    unsettled = F.least(a.lowest_label, b.lowest_label) < F.greatest(a.highest_label, b.highest_label)
+    lowest_label = F.least(a.lowest_label, b.lowest_label)
+    unsettled = lowest_label < F.greatest(a.highest_label, b.highest_label)
     needed = similarity.percent * (a.smallest + b.smallest)
     return unsettled & ((100 + similarity.percent) * overlap >= needed)
 
@@ -264,7 +265,7 @@ def _may_link(a: Column, b: Column, similarity: Similarity) -> Column:
 def _links(
     tiles: DataFrame, pairs: DataFrame, similarity: Similarity, spanning: bool = True
 ) -> DataFrame:
-    """The links between leaves within the tile pairs; if ``spanning``, only enough to connect them."""
+    """The links within the tile pairs; if ``spanning``, only enough to connect their leaves."""
     named = tiles.select("tree", "tile", "leaves")
     itself = named.toDF("tree", "a", "of_a").join(pairs.where("a = b"), ["tree", "a"])
     others = pairs.where("a != b")
@@ -312,7 +313,7 @@ def _describe_sets(similarity: Similarity, block: Block, answers: pa.Table) -> p
 
 
 def _signatures(tiles: pa.Array) -> pa.Array:
-    """Each tile's bitmap, the most tokens of a set that share a bit, and the most tokens of a set."""
+    """Each tile's bitmap, and the most tokens that any of its sets has, and has on taken bits."""
     bitmaps, collisions, most_shared = [], [], []
     for tile in tiles:
         tokens, bounds = arrays.unpack(tile.values, np.uint64)
@@ -332,9 +333,9 @@ def _search_tiles(
     for batch in batches:
         found = [np.zeros((2, 0), np.int64)]
         for first, second in zip(*batch.columns):
-            our_leaves, ours = _read_tile(first.values)
-            their_leaves, theirs = _read_tile(second.values) if second.is_valid else (our_leaves, ours)
-            links = [[our_leaves[a], their_leaves[b]] for a, b in similar_sets(ours, theirs, percent)]
+            ids, ours = _read_tile(first.values)
+            other_ids, theirs = _read_tile(second.values) if second.is_valid else (ids, ours)
+            links = [[ids[a], other_ids[b]] for a, b in similar_sets(ours, theirs, percent)]
             if links:
                 found.append(spanning_links(*np.hstack(links)) if spanning else np.hstack(links))
         yield pa.record_batch(list(np.hstack(found)), schema=_LINKS)

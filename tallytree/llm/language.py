@@ -81,7 +81,7 @@ class LanguageModels:
     ceilings: dict[str, float]
 
     def probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
-        """For each language, the probability of the last code point of each row after the others."""
+        """For each language, the probability of each row's last code point after its others."""
         levels = [
             [np.unique(_hashes(part), return_inverse=True) for part in (tail, tail[:, :-1])]
             for tail in (grams[:, -length:] for length in range(1, self.order + 1))
@@ -145,7 +145,8 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
     cross-entropy; so is every text if no language is known. Rows are judged one by one, so ids,
     repeated rows and other columns make no difference, and an empty table stays empty.
     """
-    judged = corpus.with_computed(docs, corpus.text_bytes(), lambda: partial(_judge, models), _RESULT)
+    judge = partial(_judge, models)
+    judged = corpus.with_computed(docs, corpus.text_bytes(), lambda: judge, _RESULT)
     language = F.when(F.col("rejected"), UNDETERMINED).otherwise(F.col("best_language"))
     return judged.withColumn("language", language)
 
@@ -166,7 +167,7 @@ def _estimate(counts: DataFrame, order: int, max_grams: int) -> LanguageModels:
     kept = weights.join(least_seen, "lang").where("seen >= least_seen")
     fetched = kept.select("lang", "gram", "weight").toArrow().sort_by("gram")
     languages = sorted(fetched["lang"].unique().to_pylist())
-    models = {name: _character_model(fetched.filter(pc.field("lang") == name)) for name in languages}
+    models = {one: _character_model(fetched.filter(pc.field("lang") == one)) for one in languages}
     return LanguageModels(order, models, {})
 
 
@@ -272,7 +273,8 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         labels = pa.table(batch).group_by(["lang", "held_back"], use_threads=False).aggregate([])
         for lang, held_back in zip(*labels.columns):
             alike = pc.and_(pc.equal(batch["lang"], lang), pc.equal(batch["held_back"], held_back))
-            parts = [_counts_of(texts, order) for texts in arrays.slices(batch["text"].filter(alike))]
+            texts = batch["text"].filter(alike)
+            parts = [_counts_of(piece, order) for piece in arrays.slices(texts)]
             by_gram = pa.concat_tables(parts).group_by("gram", use_threads=False)
             totals = by_gram.aggregate([("count", "sum")])
             label = [pa.repeat(value, len(totals)) for value in (lang, held_back)]

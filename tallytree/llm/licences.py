@@ -86,7 +86,7 @@ def scan_licences(docs: DataFrame, notices: Mapping[str, str] = NOTICES) -> Data
     """Add what each whole text says about its licence; ``notices`` maps phrases to labels.
 
     ``n_words``     runs of ASCII letters, digits and non-ASCII characters
-    ``notices``     every place of a phrase, nested ones too: its first ``word`` from 0 and ``label``
+    ``notices``     every place of a phrase, nested ones too, with its first ``word`` from 0
     ``tags``        every SPDX tag: its expression in ``postfix`` (null if malformed) and ``terms``
     ``licences``    the labels of the notices and the families in the tags, distinct and sorted
     ``terms``       the hardest terms among the tags, or without a valid tag among the notices
@@ -141,7 +141,8 @@ class _Scanner:
         tagged = {family_of(name) for found in evaluations for name in found.identifiers}
         statements = _outermost(notices)
         terms = [found.terms for found in evaluations] or _granted(statements)
-        doubt = (1 - TAG_CONFIDENCE) ** len(evaluations) * (1 - NOTICE_CONFIDENCE) ** len(statements)
+        doubt = (1 - TAG_CONFIDENCE) ** len(evaluations)
+        doubt *= (1 - NOTICE_CONFIDENCE) ** len(statements)
         return {
             "n_words": len(words),
             "notices": notices,

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallytree.errors import InputError
@@ -125,7 +125,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _suspects(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The distinct lines that have ``copies`` or share ``buckets``, each with its ``first`` place."""
+    """The distinct lines that have ``copies`` or share ``buckets``, with their ``first`` place."""
     distinct = _lines(docs).groupBy("line").agg(
         F.min("content").alias("content"),
         F.min(F.struct(*_PLACE)).alias("first"),
@@ -156,7 +156,8 @@ def _each_shingle(wide: Column, chars: int, convert: Callable[[Column], Column])
     """``convert`` applied to the bytes of every shingle, repeats included."""
 
     def shingles(bound: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(bound) - 4 * chars + 1, F.lit(1)), F.lit(4))
+        last = F.greatest(F.length(bound) - 4 * chars + 1, F.lit(1))
+        starts = F.sequence(F.lit(1), last, F.lit(4))
         return F.transform(starts, lambda at: convert(F.substring(bound, at, F.lit(4 * chars))))
 
     return let(wide, shingles)
@@ -269,7 +270,7 @@ def _remaining_pairs(candidates: DataFrame, similarity: LineSimilarity) -> DataF
 
     # Each shingle that only one of two lines has flips one bit, so the bits that differ are a lower
     # bound on such shingles; similar lines have only so many of them.
-    differing = sum(F.expr(f"bit_count(a.bits_{word} ^ b.bits_{word})") for word in range(_BITMAP_WORDS))
+    differing = sum(F.expr(f"bit_count(a.bits_{n} ^ b.bits_{n})") for n in range(_BITMAP_WORDS))
     allowed = (F.col("a.size") + F.col("b.size")) * (100 - similarity.percent)
     once = F.expr("b.root = b.main_root OR a.root < b.root")
     return (

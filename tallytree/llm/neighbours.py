@@ -1,7 +1,7 @@
 """Nearest neighbours by inner product, as a block matrix join on 8-bit vectors.
 
-Queries and candidates are dealt into blocks, and Spark brings each block of queries to each block of
-candidates. Their product is taken on int8 codes, tile by tile, with a bound on what rounding can
+Queries and candidates are dealt into blocks, and Spark brings each block of queries to each block
+of candidates. Their product is taken on int8 codes, tile by tile, with a bound on what rounding can
 have changed. Only pairs that might be among a query's best are recomputed in double precision, and
 heaps merge the best of the blocks. The bounds are strict, so the result equals a full search.
 """
@@ -139,7 +139,8 @@ def _search(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         if length not in by_length:
             continue
         their_rows, theirs = by_length[length]
-        best_of = partial(_search_tile, their_rows["vec_id"].to_numpy(), theirs, quantise(theirs), k)
+        ids = their_rows["vec_id"].to_numpy()
+        best_of = partial(_search_tile, ids, theirs, quantise(theirs), k)
         height = max(1, _TILE_PAIRS // len(theirs))
         for top in range(0, len(ours), height):
             tile = rows[top : top + height].select(["query_block", "block", "query_id", "digest"])

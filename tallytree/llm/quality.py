@@ -2,7 +2,7 @@
 
 Spark first runs every rule on a sample and adds up its time and what it rejects. The rules are then
 ordered by rejections per second, each judged on the documents that the earlier ones let through.
-The order decides only how long the work takes: a document is kept if and only if it passes them all.
+The order decides only how long the work takes: a document is kept exactly if it passes them all.
 """
 
 from __future__ import annotations
@@ -103,7 +103,7 @@ RULES: dict[str, Rule] = {
     "few_letters": lambda doc: 2 * doc.count_of(_DIGITS_AND_MARKS) > doc.word_chars,
     "shouting": lambda doc: 2 * doc.n_capital_words > doc.n_words,
     "word_length": lambda doc: not 2 * doc.n_words <= doc.word_chars <= 20 * doc.n_words,
-    "broken_encoding": lambda doc: 100 * doc.data.count("�".encode()) > len(doc.data),
+    "broken_encoding": lambda doc: 100 * doc.data.count("\ufffd".encode()) > len(doc.data),
 }
 
 

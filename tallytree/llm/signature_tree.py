@@ -25,7 +25,7 @@ class Tile(NamedTuple):
 
 
 class _Nodes(NamedTuple):
-    """One level of a tree: each node's tokens OR-combined, and the ranges over the sets below it."""
+    """One level of a tree: each node's OR-combined tokens, and the ranges of the sets below it."""
 
     bitmaps: np.ndarray
     smallest: np.ndarray
@@ -78,12 +78,15 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[linked], nodes[root[linked]]
 
 
-def _may_link(ours: _Nodes, a: np.ndarray, theirs: _Nodes, b: np.ndarray, percent: int) -> np.ndarray:
+def _may_link(
+    ours: _Nodes, a: np.ndarray, theirs: _Nodes, b: np.ndarray, percent: int
+) -> np.ndarray:
     overlap = np.bitwise_count(ours.bitmaps[a] & theirs.bitmaps[b]).sum(axis=1, dtype=np.int64)
     overlap = np.minimum(overlap, np.minimum(ours.most_shared[a], theirs.most_shared[b]))
     lowest = np.minimum(ours.lowest_label[a], theirs.lowest_label[b])
     unsettled = lowest < np.maximum(ours.highest_label[a], theirs.highest_label[b])
-    return unsettled & ((100 + percent) * overlap >= percent * (ours.smallest[a] + theirs.smallest[b]))
+    needed = percent * (ours.smallest[a] + theirs.smallest[b])
+    return unsettled & ((100 + percent) * overlap >= needed)
 
 
 def _trees(left: Tile, right: Tile) -> tuple[list[_Nodes], list[_Nodes]]:

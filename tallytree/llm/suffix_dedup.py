@@ -130,7 +130,7 @@ def _is_part_of_window(lengths: list[int]) -> Column:
 def _without_unique(suffixes: DataFrame) -> DataFrame:
     """Sort by ``key``, replace it by its ``rank``, and drop the suffixes that stand alone."""
     by_key = Window.partitionBy("bucket").orderBy("key")
-    tied = (F.lag("key").over(by_key) == F.col("key")) | (F.lead("key").over(by_key) == F.col("key"))
+    tied = F.col("key").isin(F.lag("key").over(by_key), F.lead("key").over(by_key))
     ranked = suffixes.withColumns({"rank": F.dense_rank().over(by_key), "tied": tied})
     return ranked.where("tied").drop("key", "tied")
 
@@ -252,7 +252,8 @@ def _spell_out(length: int, block: Block, rivals: pa.Table) -> pa.Table:
     from_start = sliding_window_view(np.pad(data, (0, widest)), widest)[start]
     content = arrays.pack(from_start[np.arange(widest) < sizes[:, None]], arrays.bounds_of(sizes))
     order = block.order[np.searchsorted(bounds, start, "right") - 1]
-    return block.table(_SEGMENTS, start, arrays.unpack(rivals["group"], np.int64)[0], order, content)
+    bucket, _ = arrays.unpack(rivals["group"], np.int64)
+    return block.table(_SEGMENTS, start, bucket, order, content)
 
 
 def _cut(length: int, block: Block, removals: pa.Table) -> pa.Table:

@@ -18,8 +18,10 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, name):
     path = Path(os.environ["TOKENIZER_DIR"], name)
     entries = map(bytes.split, path.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    other = tiktoken.Encoding(name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    chance, marks = random.Random(1), "ab1 \t\n\r'sé▁語😀\x00\x1c\x1f\x85\xa0 ​﻿²٣.-"
+    other = tiktoken.Encoding(
+        name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    chance, marks = random.Random(1), "ab1 \t\n\r'sé▁語😀\x00\x1c\x1f\x85\xa0 \u200b\ufeff²٣.-"
     texts = ["".join(chance.choices(marks, k=300)) for _ in range(40)]
     texts += ["<unk> <|endoftext|> <s>", "it's  we'll\n\n ", "=" * 3000, "ab" * 4000]
     texts += ["\n".join(token.decode(errors="ignore") for token in ranks)]

@@ -32,7 +32,7 @@ def links(sets: list[frozenset], percent: int) -> list[tuple[int, int]]:
 def drifting_documents() -> list[tuple[int, str]]:
     """A chain in which each text is similar only to its neighbours."""
     words = prose(40, 400).split()
-    return [(1000 + 7 * step % 40, " ".join(words[4 * step : 4 * step + 100])) for step in range(40)]
+    return [(1000 + 7 * n % 40, " ".join(words[4 * n : 4 * n + 100])) for n in range(40)]
 
 
 @pytest.mark.parametrize("similarity", [Similarity(90, 3, tile_leaves=3), Similarity(80, 5)])

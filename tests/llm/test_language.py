@@ -32,7 +32,7 @@ def test_probabilities_add_up_to_one(models, context):
 def test_languages_are_told_apart_and_strangers_rejected(spark, models):
     cases = [(prose(-1, 300, parts).upper(), lang) for lang, parts in SYLLABLES.items()] * 2
     cases += [(prose(-2, 200_000, SYLLABLES["two"]), "two"), (prose(1, 40, "xy zw qe"), "und")]
-    cases += [(None, "und"), ("", "und"), ("12 + 3 ́", "und")]
+    cases += [(None, "und"), ("", "und"), ("12 + 3 \u0301", "und")]
     docs = frame(spark, [(None, text, 0) for text, _ in cases], ", language int")
     found = identify_language(docs, models).collect()
     assert [row.language for row in found] == [lang for _, lang in cases]

@@ -16,10 +16,10 @@ from tests.llm.corpora import CLASHING, frame
         ("mit */", "mit", Terms.PERMISSIVE),
         ("mit or gpl-2.0+ and sspl-1.0", "mit gpl-2.0+ sspl-1.0 and or", Terms.PERMISSIVE),
         ("(mit or gpl-2.0) and sspl-1.0", "mit gpl-2.0 or sspl-1.0 and", Terms.RESTRICTED),
-        ("gpl-2.0 with gcc-exception and mit", "gpl-2.0 gcc-exception with mit and", Terms(2)),
+        ("gpl with exception and mit", "gpl exception with mit and", Terms.WEAK_COPYLEFT),
         ("cc-by-nc-4.0) more prose or less", "cc-by-nc-4.0", Terms.RESTRICTED),
         ("licenseref-own.", "licenseref-own", Terms.UNKNOWN),
-        pytest.param("(" * 5000 + "cc0-1.0" + ")" * 5000, "cc0-1.0", Terms.PUBLIC_DOMAIN, id="deep"),
+        pytest.param("(" * 5000 + "cc0" + ")" * 5000, "cc0", Terms.PUBLIC_DOMAIN, id="deep"),
     ],
 )
 def test_expressions_follow_precedence(expression, postfix, terms):

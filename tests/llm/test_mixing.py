@@ -25,7 +25,8 @@ def test_full_sources_pass_their_excess_on(spark, no_broadcast):
     targets = {"Z": 200, "a": 1600, "b": 800, None: 400, "é": 0}
     assert {row.source: row.target for row in rows} == pytest.approx(targets)
     for source, target in targets.items():
-        assert abs(sum(row.copies * row.size for row in rows if row.source == source) - target) <= 10
+        taken = sum(row.copies * row.size for row in rows if row.source == source)
+        assert abs(taken - target) <= 10
     assert len(rows) == docs.count() and all(0 <= row.copies <= 2 for row in rows)
 
     mixed = mix_sources(docs.repartition(5), standard_mix()).collect()

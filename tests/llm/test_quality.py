@@ -15,7 +15,7 @@ JUNK = {
     "few_letters": " ".join(str(1000 + 7 * number) for number in range(100)),
     "shouting": GOOD.upper(),
     "word_length": " ".join(word * 8 for word in GOOD.split()),
-    "broken_encoding": GOOD.replace("é", "�"),
+    "broken_encoding": GOOD.replace("é", "\ufffd"),
 }
 
 

@@ -17,7 +17,8 @@ def test_a_report_equals_its_sql(spark, small_dir, name):
     for table in ("documents", "embeddings"):
         database.execute(f"CREATE VIEW {table} AS FROM '{small_dir}/{table}.parquet'")
     expected = database.execute(getattr(queries_sql, name.upper())).fetchall()
-    assert sorted(map(tuple, getattr(queries, name)(spark, small_dir).collect())) == sorted(expected)
+    found = getattr(queries, name)(spark, small_dir).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
 
 
 def test_every_stage_takes_effect(spark):
