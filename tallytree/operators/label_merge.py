@@ -38,7 +38,7 @@ def target() -> Column:
     fields = []
     for field in RESOURCE[1:]:
         kinds = [kind for kind, found_by in FOUND_BY.items() if field not in found_by]
-        fields.append(F.when(F.col("kind").isin(kinds), "").otherwise(F.col(field)).alias(field))
+        fields.append(F.when(~F.col("kind").isin(kinds), F.col(field)).otherwise("").alias(field))
     return F.struct(*fields, "kind").alias("target")
 
 
