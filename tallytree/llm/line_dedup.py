@@ -31,7 +31,7 @@ _ROUND_WIDTH = 2**32
 # The bitmap that rules pairs out has this many 64-bit words.
 _BITMAP_WORDS = 16
 # A bucket is searched in slices of about this many lines, which go to different tasks.
-_SLICE_LINES = 128
+_SLICE_LINES = 1024
 
 
 @dataclass(frozen=True)
@@ -250,7 +250,8 @@ def _central_pairs(candidates: DataFrame) -> DataFrame:
 
 def _remaining_pairs(candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs that share a bucket, lie in different components and may be similar."""
-    members = candidates.select("line", "root", "centrality", F.explode("buckets").alias("bucket"))
+    slim = candidates.select("line", "root", "centrality", "buckets")
+    members = slim.withColumn("bucket", F.explode("buckets"))
     mixed = (
         members.groupBy("bucket")
         .agg(
@@ -272,10 +273,12 @@ def _remaining_pairs(candidates: DataFrame, similarity: LineSimilarity) -> DataF
     # bound on such shingles; similar lines have only so many of them.
     differing = sum(F.expr(f"bit_count(a.bits_{n} ^ b.bits_{n})") for n in range(_BITMAP_WORDS))
     allowed = (F.col("a.size") + F.col("b.size")) * (100 - similarity.percent)
-    once = F.expr("b.root = b.main_root OR a.root < b.root")
+    may_link = differing * (100 + similarity.percent) <= allowed
+    one_way = F.expr("b.root = b.main_root OR a.root < b.root")
+    first_meeting = F.array_min(F.array_intersect("a.buckets", "b.buckets")) == F.col("bucket")
     return (
         outsiders.join(sliced, ["bucket", "slice"])
-        .where(once & (differing * (100 + similarity.percent) <= allowed))
+        .where(one_way & may_link & first_meeting)
         .select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
     )
 
