@@ -17,6 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     partial aggregates, and in joins that adaptive execution splits.
     """
     links = settle(_between_trees(links))
+    if links.isEmpty():
+        return links.toDF("node", "root")
     forest = _compressed(links)
     while not (links := settle(_between_trees(_by_root(links, forest)))).isEmpty():
         forest = settle(_grafted(forest, _compressed(links)))
@@ -31,7 +33,8 @@ def united(forest: DataFrame, links: DataFrame) -> DataFrame:
 def with_root(rows: DataFrame, forest: DataFrame, node: str, name: str) -> DataFrame:
     """Set the column ``name`` to the root of ``node``, which is its own root if it has no row."""
     roots = forest.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
-    joined = rows.join(roots, F.col(node) == F.col("_node"), "left")
+    # A null-safe join shuffles both sides afresh, which lets Spark split a large tree's partition.
+    joined = rows.join(roots, F.col(node).eqNullSafe(F.col("_node")), "left")
     return joined.withColumn(name, F.coalesce("_root", node)).drop("_node", "_root")
 
 

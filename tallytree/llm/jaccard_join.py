@@ -157,8 +157,9 @@ def _grouped(blocks: Blocks, similarity: Similarity) -> DataFrame:
 
 
 def _sets(blocks: Blocks, similarity: Similarity) -> DataFrame:
-    counts = blocks.count(lambda block: _shingle_sets(block, similarity.shingle_words)[0])
-    return settle(blocks.visit(counts, partial(_describe_sets, similarity), _SETS))
+    width, percent = similarity.shingle_words, similarity.percent
+    counts = blocks.count(lambda block: _shingle_sets(block, width)[0])
+    return settle(blocks.visit(counts, partial(_describe_sets, width, percent), _SETS))
 
 
 def _leaves(sets: DataFrame) -> DataFrame:
@@ -295,11 +296,11 @@ def _shingle_sets(block: Block, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct], arrays.bounds_of(np.bincount(row[distinct], minlength=len(counts)))
 
 
-def _describe_sets(similarity: Similarity, block: Block, answers: pa.Table) -> pa.Table:
+def _describe_sets(width: int, percent: int, block: Block, answers: pa.Table) -> pa.Table:
     """Each row's size and, if it can be linked, its leaf, its shared shingles and their rarest."""
-    shingles, bounds = _shingle_sets(block, similarity.shingle_words)
+    shingles, bounds = _shingle_sets(block, width)
     holders, sizes = block.counts(shingles, answers), np.diff(bounds)
-    least_overlap = np.maximum(-(-similarity.percent * sizes // 100), 1)
+    least_overlap = np.maximum(-(-percent * sizes // 100), 1)
     spare = np.diff(arrays.bounds_of(holders > 1)[bounds]) - least_overlap
     leaves, tokens, rarest = ([None] * len(sizes) for _ in range(3))
     for row in np.flatnonzero(spare >= 0):
