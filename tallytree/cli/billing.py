@@ -13,6 +13,7 @@ from tallytree.cli.options import (
     OVERWRITE,
     STAMP,
     Commands,
+    flag,
     location,
     option,
     read_input,
@@ -40,12 +41,15 @@ def ingest_billing(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.command(
-    _BILLING, OUTPUT, option("--before", "the first day to hold back", type=date.fromisoformat)
+    _BILLING,
+    OUTPUT,
+    option("--before", "the first day to hold back", type=date.fromisoformat),
+    flag("--rebuild", "start again from all days, after a merged day has been reloaded"),
 )
 def merge_daily_cost(spark: SparkSession, args: Namespace) -> None:
     """Merge the newly ingested days into the daily cost summary."""
     summary = Table(spark, args.output)
-    loading.merge_daily_cost(read_input(spark, args, "billing"), summary, args.before)
+    loading.merge_daily_cost(read_input(spark, args, "billing"), summary, args.before, args.rebuild)
 
 
 @commands.command(

@@ -29,15 +29,18 @@ def ingest_billing(export: DataFrame, target: LandedBilling, day: date | None =
     target.write(charges.screen(export), gather_days=day is None)
 
 
-def merge_daily_cost(billing: DataFrame, summary: Table, before: date | None = None) -> None:
+def merge_daily_cost(
+    billing: DataFrame, summary: Table, before: date | None = None, rebuild: bool = False
+) -> None:
     """Add the ingestion days that the summary has not seen yet, stopping short of ``before``.
 
     The summary itself tells how far it has come, so no day is read or added twice. Days must be
-    complete when they are merged; use ``before`` to hold back one that is still arriving.
+    complete when they are merged; use ``before`` to hold back one that is still arriving. After a
+    merged day has been corrected, ``rebuild`` the summary from all days.
     """
     if before is not None:
         billing = billing.where(F.col("ingest_date") < F.lit(before))
-    merged_through = _last_ingest_date(summary)
+    merged_through = None if rebuild else _last_ingest_date(summary)
     if merged_through is None:
         summary.replace(trends.daily_summary(billing))
         return

@@ -225,3 +225,22 @@ def test_a_stream_refuses_the_files_of_another_table(spark, run, small_dir, tmp_
     load(spark, small_dir, "member_scores").write.parquet(str(tmp_path / "inbox"))
     run("stream-moves --inbox ./inbox --output ./job", status=2)
     assert "body is missing" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "export-masked --billing @billing --secret-file ./secret --output ./result",
+        "export-labels --resources @cloud_resources --set-aside ./result --output ./sheet",
+        "repair-tree --nodes @org_nodes --replies @ancestry_responses --output ./result",
+        "store-score-history --scores @member_scores --output ./result",
+    ],
+)
+def test_an_export_stores_its_table(run, stored, tmp_path, line):
+    (tmp_path / "secret").write_text("made up for the test\n")
+    run(line)
+    assert stored("result").columns
+
+
+def test_masking_needs_a_secret(run):
+    run("export-masked --billing @billing --secret-file ./absent --output ./result", status=2)

@@ -94,6 +94,13 @@ def test_model_overlap_stays_accurate_once_the_sketches_are_full(spark):
     assert estimates == pytest.approx((500_000, 100_000), abs=25_000)
 
 
+def test_model_overlap_pairs_thousands_of_models(spark):
+    scores = spark.range(2001).selectExpr("'m' AS id_no", "string(id) AS modelcode", "'1' AS r_bb")
+    pairs = sketches.model_overlap(scores)
+    assert pairs.count() == 2001 * 2000 // 2
+    assert bag(pairs.where("model_a = '998'")) == bag([("998", "999", 1, 1)])
+
+
 def test_the_audit_sample_has_real_rows_the_right_weights_and_no_bias(spark, data_dir):
     accounts = exact(
         data_dir,

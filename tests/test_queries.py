@@ -4,9 +4,9 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallytree.plans.catalog import named_queries
-from tests.builders import physical_plan
 from tests.comparison import assert_matches_sql, statement_of
 
 QUERIES = named_queries()
@@ -35,9 +35,25 @@ SENSITIVE_TO_EMPTY = [
 ]
 
 
+def assert_scalable(rows):
+    assert not UNSCALABLE_STEPS.findall(rows._jdf.queryExecution().sparkPlan().toString())
+
+
+@pytest.fixture
+def checked_writes(monkeypatch):
+    """A job does its work in its writes, so their plans are checked too."""
+    start_write = DataFrameWriter.__init__
+
+    def check_and_start(writer, rows):
+        assert_scalable(rows)
+        start_write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", check_and_start)
+
+
 def check(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
-    assert not UNSCALABLE_STEPS.findall(physical_plan(result))
+    assert_scalable(result)
     assert_matches_sql(result, statement_of(QUERIES[name]), data_dir)
 
 
@@ -50,7 +66,7 @@ def check_empty(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, small_dir, side_by_side, name):
+def test_on_realistic_tables(spark, small_dir, checked_writes, side_by_side, name):
     side_by_side(partial(check, spark, small_dir))
 
 

@@ -244,3 +244,5 @@ def test_merging_daily_cost_adds_late_rows_once_and_does_not_reread_old_days(spa
     for _ in range(2):
         loading.merge_daily_cost(billing(spark, altered, late, unfinished), table, before=MAY_3)
     assert bag(table.read(), "row_count", "cost", "last_ingest_date") == bag([(2, 2, MAY_2)])
+    loading.merge_daily_cost(billing(spark, altered, late), table, rebuild=True)
+    assert bag(table.read(), "row_count", "cost") == bag([(2, 1001)])
