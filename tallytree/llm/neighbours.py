@@ -194,6 +194,7 @@ def _merge(lists: pa.Table, k: int) -> pa.Table:
         by_query[*query].append(zip(ids, scores))
     rows = []
     for query, ordered in by_query.items():
-        best = islice(heapq.merge(*ordered, key=lambda found: (-found[1], found[0])), k)
-        rows.append(dict(zip(_LISTS.names, [*query, *zip(*best)])))
+        merged = heapq.merge(*ordered, key=lambda found: (-found[1], found[0]))
+        if best := list(islice(merged, k)):
+            rows.append(dict(zip(_LISTS.names, [*query, *zip(*best)])))
     return pa.Table.from_pylist(rows, _LISTS)
