@@ -3,8 +3,8 @@
 NEAREST_EMBEDDINGS = """
 WITH usable AS (
     SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
-      AND len(list_filter(embedding, x -> x != 0)) > 0
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+      AND len(list_filter(embedding, lambda x: x != 0)) > 0
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector) AS score
     FROM usable q JOIN usable c ON q.vec_id != c.vec_id
