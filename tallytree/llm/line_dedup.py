@@ -117,8 +117,9 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank: its place, its ``content`` and the hash of that, ``line``."""
     return (
-        docs.select(*_document_key(), F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-        .withColumn("content", F.btrim("raw", F.lit(_BLANKS)))
+        docs.select(*_document_key(), "text")
+        .select("order", "digest", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+        .withColumn("content", _once(F.btrim("raw", F.lit(_BLANKS))))
         .where("content != ''")
         .withColumn("line", F.xxhash64("content"))
     )
@@ -144,7 +145,16 @@ def _suspects(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _document_key() -> list[Column]:
-    return [corpus.id_order().alias("order"), F.xxhash64("text").alias("digest")]
+    return [corpus.id_order().alias("order"), _once(F.xxhash64("text")).alias("digest")]
+
+
+def _once(value: Column) -> Column:
+    """``value``, computed where it stands.
+
+    Spark copies an expression into later filters and defers it into the loop of an ``explode``,
+    unless it seems to depend on the partition.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)
 
 
 def _wide(content: str) -> Column:
@@ -188,7 +198,7 @@ def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .withColumn("size", F.ceil(last_start / F.col("stride")))
         .withColumn("round", F.explode(F.sequence(F.lit(0), F.ceil(tries / size) - 1)))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, "stride")))
-        .withColumn("hash", F.xxhash64("round", shingle))
+        .withColumn("hash", _once(F.xxhash64("round", shingle)))
         .where(value * size < tries * _ROUND_WIDTH)
         .select("line", (high_bits % similarity.bands).alias("band"), ranked.alias("ranked"))
         .groupBy("line", "band")
@@ -200,12 +210,16 @@ def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _laid_out(lines: DataFrame, chars: int) -> DataFrame:
     """Each line as ``wide`` bytes in which a shingle starts every ``stride`` bytes.
 
-    Tries are wasted on a line that repeats itself. If shingles from several of its places have
+    Tries are wasted on a line that repeats itself. If pieces from several of its places have
     occurred before in it, it is replaced by its distinct shingles, laid end to end.
     """
-    last = F.length("content") - chars + 1
+    data, width = F.col("content").cast("binary"), 2 * chars
+    last = F.octet_length("content") - width + 1
     places = [F.greatest((last * share).cast("int"), F.lit(1)) for share in (0.4, 0.7, 1)]
-    repeats = [F.instr("content", F.substring("content", at, F.lit(chars))) < at for at in places]
+    repeats = [
+        F.contains(F.substr(data, F.lit(1), at + width - 2), F.substr(data, at, F.lit(width)))
+        for at in places
+    ]
     whole, is_repetitive = _wide("content"), F.col("repeats") > 1
     distinct = F.unhex(F.array_join(F.array_distinct(_each_shingle(whole, chars, F.hex)), ""))
     return lines.withColumn("repeats", sum(one.cast("int") for one in repeats)).select(
@@ -310,9 +324,14 @@ def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarit
     # A central line is in many pairs, so the costly comparisons are dealt out evenly first.
     partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = {name: _shingles(name, similarity.shingle_chars) for name in ("of_a", "of_b")}
-    common, either = F.size(F.array_intersect(*sets)), F.size(F.array_union(*sets))
-    compared = with_columns_once(
-        pairs.repartition(partitions, "a", "b").withColumns(sets),
-        {"similar": 100 * common.cast("long") >= similarity.percent * either.cast("long")},
+    common = F.col("common").cast("long")
+    # Counting repeats can only overstate the union, so a pair that passes with them needs no more.
+    surely = 100 * common >= similarity.percent * (F.size("of_a") + F.size("of_b") - common)
+    exactly = 100 * common >= similarity.percent * F.size(F.array_union(*sets)).cast("long")
+    return (
+        pairs.repartition(partitions, "a", "b")
+        .withColumns(sets)
+        .withColumn("common", _once(F.size(F.array_intersect(*sets))))
+        .where(surely | exactly)
+        .select("a", "b")
     )
-    return compared.where("similar").select("a", "b")
