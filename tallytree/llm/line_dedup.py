@@ -19,7 +19,7 @@ from tallytree.errors import InputError
 from tallytree.functions.columns import let, with_columns_once
 from tallytree.llm import corpus
 from tallytree.llm.components import connected_components, united, with_root
-from tallytree.llm.steps import outcome, settle
+from tallytree.llm.steps import outcome, setting, settle
 from tallytree.operators.joins import PROBE_FRACTION, hot_key_shares, join_groups
 
 _BLANKS = " \t\v\f\r"
@@ -100,7 +100,9 @@ def _with_removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The lines to remove from each document that loses any."""
-    suspects = settle(_suspects(docs, similarity))
+    # The aggregates here have far more groups than this small first-level map could hold.
+    with setting(docs.sparkSession, "spark.sql.codegen.aggregate.map.twolevel.enabled", "false"):
+        suspects = settle(_suspects(docs, similarity))
     candidates = suspects.where("buckets IS NOT NULL")
     forest = connected_components(_verified(_central_pairs(candidates), candidates, similarity))
     remaining = _remaining_pairs(with_root(candidates, forest, "line", "root"), similarity)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,12 +39,18 @@ def with_running_total(
     return summed.drop("range")
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the steps that run within the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
-        rows.write.parquet(path)
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        spark.conf.set(name, before)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
