@@ -38,7 +38,7 @@ def infer_json(lines: DataFrame) -> DataFrame:
     """One row per line that is a valid JSON object, under a schema found from all such lines."""
     lines = lines.select(F.col("line").cast("binary")).dropna()
     root = _Shape()
-    findings = lines.mapInArrow(_survey, from_arrow_schema(_FINDINGS)).distinct()
+    findings = lines.mapInArrow(_find_paths, from_arrow_schema(_FINDINGS)).distinct()
     for path, lists, kind in findings.collect():
         shape = root
         for key in path:
@@ -138,7 +138,7 @@ def _encodable(text: str) -> str:
     return text if text.isascii() else text.encode(errors="replace").decode()
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found = {one for batch in batches for value in _objects(batch) for one in _walk(value, (), 0)}
     yield pa.RecordBatch.from_struct_array(pa.array(list(found), pa.struct(_FINDINGS)))
 
