@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallytree.errors import InputError
@@ -234,21 +234,20 @@ def _laid_out(lines: DataFrame, chars: int) -> DataFrame:
 def _bucketed(members: DataFrame, hot: list[int]) -> DataFrame:
     """``(line, buckets, centrality)`` for each line that shares a band with another.
 
-    Nearly all bands are unique, and one shuffle drops those. The ``hot`` ones are scattered in it
-    and pass unseen. A line is the more central, the fuller its buckets are.
+    Nearly all bands are unique, and one sorted shuffle drops those. The ``hot`` ones are scattered
+    in it and pass uncounted, so no task holds them. A line is the more central, the fuller its
+    buckets are.
     """
     is_hot = F.xxhash64("bucket").isin(hot)
     dealt = members.select(
         "line",
         F.when(is_hot, F.xxhash64("bucket", "line")).otherwise(F.col("bucket")).alias("target"),
         F.when(is_hot, F.col("bucket")).alias("hot_bucket"),
-    ).repartition("target")
-    crowd = F.when(F.count("hot_bucket") > 0, 2**40).otherwise(F.count("*")).alias("crowd")
-    # Here too both readers name every column, so that the signatures are computed once.
-    sizes = dealt.groupBy("target").agg(crowd, F.max("line").alias("any"))
-    shared = sizes.where("crowd > 1 AND any IS NOT NULL")
+    )
+    counted = F.count("*").over(Window.partitionBy("target"))
     return (
-        dealt.join(shared.hint("shuffle_hash"), "target")
+        dealt.withColumn("crowd", F.when(F.isnull("hot_bucket"), counted).otherwise(2**40))
+        .where("crowd > 1")
         .groupBy("line")
         .agg(
             F.collect_list(F.coalesce("hot_bucket", "target")).alias("buckets"),

@@ -2,6 +2,8 @@
 
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from tallytree.llm import line_dedup, queries
 from tallytree.llm.line_dedup import LineSimilarity, remove_repeated_lines, repeated_lines
 from tests.builders import final_plan
@@ -63,7 +65,29 @@ def test_nulls_ties_and_very_long_texts(spark):
 
 def test_lines_are_shuffled_and_signed_only_once(spark, small_dir, no_broadcast):
     suspects = line_dedup._suspects(queries.documents(spark, small_dir), LineSimilarity())
-    assert final_plan(suspects).count("ReusedExchange") == 2
+    plan = final_plan(suspects)
+    assert plan.count("Scan parquet") == plan.count("ReusedExchange") == 1
+    assert plan.count("hashpartitioning(target") == 1
+
+
+def test_lines_just_above_the_threshold_are_found_and_those_below_stay(spark):
+    pairs = [(line := prose(seed, 40 + seed % 30), edited(line, seed, 3)) for seed in range(1500)]
+    texts = ["\n".join(pair) for pair in pairs]
+    similar = {doc for doc, text in enumerate(texts) if removed_by_brute_force([text]) == [[1]]}
+    assert 300 < len(similar) < 1200
+    cleaned = repeated_lines(frame(spark, list(enumerate(texts))))
+    found = {row.doc_id for row in cleaned.where("size(removed_lines) > 0").collect()}
+    assert found <= similar and len(found) >= 0.99 * len(similar)
+
+
+def test_scattering_a_hot_bucket_loses_none_of_its_lines(spark):
+    bucket = F.expr("CASE WHEN id < 300 THEN -1 WHEN id < 600 THEN id DIV 2 ELSE id END")
+    members = spark.range(900).select(F.col("id").alias("line"), bucket.alias("bucket"))
+    crowded = members.select(F.xxhash64("bucket")).first()[0]
+    expected = {line: [-1 if line < 300 else line // 2] for line in range(600)}
+    for hot in ([], [crowded]):
+        found = line_dedup._bucketed(members, hot).collect()
+        assert {row.line: row.buckets for row in found} == expected
 
 
 def test_an_empty_table_stays_empty(spark):
