@@ -25,6 +25,7 @@ from tallytree.jobs import loading, reporting
 from tallytree.operators.dashboard import LEVEL_NAMES
 from tallytree.operators.dimensions import LEVELS
 from tallytree.sources.files import read_lines
+from tallytree.sources.inputs import is_landed
 from tallytree.sources.landing import LandedBilling
 from tallytree.sources.tables import Table
 
@@ -44,12 +45,17 @@ def ingest_billing(spark: SparkSession, args: Namespace) -> None:
     _BILLING,
     OUTPUT,
     option("--before", "the first day to hold back", type=date.fromisoformat),
-    flag("--rebuild", "start again from all days, after a merged day has been reloaded"),
+    flag("--rebuild", "start again from all days, after a merged day has been corrected"),
 )
 def merge_daily_cost(spark: SparkSession, args: Namespace) -> None:
     """Merge the newly ingested days into the daily cost summary."""
     summary = Table(spark, args.output)
-    loading.merge_daily_cost(read_input(spark, args, "billing"), summary, args.before, args.rebuild)
+    if is_landed(spark, args.billing):
+        landed = LandedBilling(spark, args.billing)
+        loading.merge_landed_cost(landed, summary, args.before, args.rebuild)
+    else:
+        billing = read_input(spark, args, "billing")
+        loading.merge_daily_cost(billing, summary, args.before, args.rebuild)
 
 
 @commands.command(

@@ -30,19 +30,22 @@ def ingest_billing(export: DataFrame, target: LandedBilling, day: date | None =
 
 
 def merge_daily_cost(
-    billing: DataFrame, summary: Table, before: date | None = None, rebuild: bool = False
+    billing: DataFrame,
+    summary: Table,
+    before: date | None = None,
+    rebuild: bool = False,
+    tag: str | None = None,
 ) -> None:
     """Add the ingestion days that the summary has not seen yet, stopping short of ``before``.
 
     The summary itself tells how far it has come, so no day is read or added twice. Days must be
     complete when they are merged; use ``before`` to hold back one that is still arriving. After a
-    merged day has been corrected, ``rebuild`` the summary from all days.
+    merged day has been corrected, ``rebuild`` the summary from all days. ``tag`` names the write.
     """
-    if before is not None:
-        billing = billing.where(F.col("ingest_date") < F.lit(before))
+    billing = _ingested_before(billing, before)
     merged_through = None if rebuild else _last_ingest_date(summary)
     if merged_through is None:
-        summary.replace(trends.daily_summary(billing))
+        summary.replace(trends.daily_summary(billing), tag)
         return
 
     logger.info("merging the billing rows ingested after %s", merged_through)
@@ -50,7 +53,32 @@ def merge_daily_cost(
     span = {"first_ingest_date": F.min, "last_ingest_date": F.max}
     with scratch_scope(summary.spark):
         totals = keyed.accumulate(summary.read(), new, _SUMMARY_KEY, "usage_date", span)
-        summary.upsert(totals, _SUMMARY_KEY)
+        summary.upsert(totals, _SUMMARY_KEY, tag=tag)
+
+
+def merge_landed_cost(
+    landed: LandedBilling, summary: Table, before: date | None = None, rebuild: bool = False
+) -> None:
+    """``merge_daily_cost``, which rebuilds by itself if an older day was reloaded or landed late.
+
+    Each write is tagged with its last day and the latest load up to that day. Any further load of
+    those days changes the tag that is looked for, so noticing it reads no charges. It must not run
+    while a load is being landed.
+    """
+
+    def tag_through(day: date) -> str:
+        return f"load-{landed.last_load(day)}-through-{day}"
+
+    merged_through = _last_ingest_date(summary)
+    if merged_through is not None and not summary.has(tag_through(merged_through)):
+        logger.warning("days up to %s were landed anew; rebuilding the summary", merged_through)
+        rebuild = True
+    billing = _ingested_before(landed.loaded(), before)
+    last_day = billing.agg(F.max("ingest_date")).first()[0]
+    if last_day is not None and last_day == merged_through and not rebuild:
+        return
+    tag = None if last_day is None else tag_through(last_day)
+    merge_daily_cost(billing, summary, rebuild=rebuild, tag=None if summary.has(tag) else tag)
 
 
 def load_json(lines: DataFrame, output: Table, overwrite: bool = False) -> DataFrame:
@@ -66,5 +94,9 @@ def load_json(lines: DataFrame, output: Table, overwrite: bool = False) -> DataF
     return field_report(output.read())
 
 
+def _ingested_before(billing: DataFrame, day: date | None) -> DataFrame:
+    return billing if day is None else billing.where(F.col("ingest_date") < F.lit(day))
+
+
 def _last_ingest_date(summary: Table) -> date | None:
     return summary.read().agg(F.max("last_ingest_date")).first()[0] if summary.exists() else None

@@ -37,6 +37,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{data_dir}/{name}.parquet", schemas.TABLES[name])
 
 
+def is_landed(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` holds billing that was landed by ingestion day."""
+    if location.startswith(CATALOG_PREFIX):
+        return False
+    latest = VersionedFolder(spark, location).latest()
+    return latest is not None and latest.kind == DAYS
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a table's rows out to all cores if a few tasks would otherwise get most of them.
 

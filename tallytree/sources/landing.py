@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -48,6 +51,11 @@ class LandedBilling:
         """The rows that were set aside, each with its ``reason``."""
         return self._scan().where(F.col("area") == QUARANTINE).drop("area")
 
+    def last_load(self, through: date) -> int:
+        """The number of the latest load of any day up to ``through``, 0 if there is none."""
+        loads = (load for load, day, _ in self._day_folders() if day <= through.isoformat())
+        return next(loads, 0)
+
     def _scan(self) -> DataFrame:
         """The current rows of both areas, with the partition columns."""
         folders = self._current_day_folders()
@@ -61,10 +69,14 @@ class LandedBilling:
     def _current_day_folders(self) -> list[str]:
         """For every day, its folders in the latest load that has any."""
         latest_load: dict[str, int] = {}
-        folders = []
+        return [
+            folder
+            for load, day, folder in self._day_folders()
+            if latest_load.setdefault(day, load) == load
+        ]
+
+    def _day_folders(self) -> Iterator[tuple[int, str, str]]:
+        """The load's number, the day and the path of every day's folder, newest load first."""
         for load in self._folder.finished():
             for folder in self._folder.files.glob(f"{load.path}/area=*/ingest_date=*"):
-                day = folder.rpartition("=")[2]
-                if latest_load.setdefault(day, load.number) == load.number:
-                    folders.append(folder)
-        return folders
+                yield load.number, folder.rpartition("=")[2], folder

@@ -86,6 +86,25 @@ def test_reports_are_built_from_landed_billing(run, stored):
     assert stored("dashboard").count() >= landed
 
 
+def test_the_summary_follows_reloaded_and_late_days(spark, run, stored, small_dir, tmp_path):
+    def land_and_merge(export, day, options=""):
+        run(f"ingest-billing --billing {export} --output ./billing --day {day}")
+        for extra in (options, ""):
+            run(f"merge-daily-cost --billing ./billing --output ./daily {extra}")
+        rows, cost = stored("billing").selectExpr("count(*)", "sum(cost)").first()
+        merged = stored("daily").selectExpr("sum(row_count)", "double(sum(cost))").first()
+        assert tuple(merged) == (rows, pytest.approx(cost))
+        return [folder.name.split("-")[1] for folder in sorted((tmp_path / "daily").iterdir())]
+
+    billing = load(spark, small_dir, "billing")
+    billing.withColumn("cost", billing.cost + 1).write.parquet(str(tmp_path / "corrected"))
+    assert land_and_merge("@billing", "2019-05-22") == ["snapshot"]
+    assert land_and_merge("@billing", "2019-05-23")[1:] == ["changes"]
+    assert land_and_merge("./corrected", "2019-05-22")[2:] == ["snapshot"]
+    assert land_and_merge("@billing", "2019-05-21")[3:] == ["snapshot"]
+    assert land_and_merge("@billing", "2019-05-24", "--before 2019-05-24")[4:] == ["changes"]
+
+
 def test_dimensions_and_reports_are_not_overwritten_by_accident(run, stored, small_dir, capsys):
     for command in ("build-dimensions", "build-level-report"):
         line = f"{command} --billing @billing --names @name_updates --output ./{command}"
