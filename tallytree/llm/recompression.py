@@ -32,12 +32,13 @@ class _Level(NamedTuple):
     shed_right: np.ndarray
 
 
-def core_names(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Name each window's highest interior that still spans a third of it.
+def core_names(words: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The name and first word of each window's highest interior that still spans a third of it.
 
-    Equal windows have the same core, and so do many that merely overlap.
+    Equal windows have the same core, equally far from their starts. Many windows that merely
+    overlap share a core too.
     """
-    cores = np.zeros(len(starts), np.uint64)
+    cores, places = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.int64)
     for level in _levels(words, starts, length):
         span = level.first_word[level.high] - level.first_word[level.low]
         wide = np.flatnonzero(span >= length // 3)
@@ -46,7 +47,8 @@ def core_names(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray
         low, high = level.low[wide], level.high[wide]
         neighbours = np.cumsum(mix(mix(np.roll(level.names, 1)) ^ level.names))
         cores[level.windows[wide]] = level.names[low] + neighbours[high - 1] - neighbours[low]
-    return cores
+        places[level.windows[wide]] = level.first_word[low]
+    return cores, places
 
 
 def signatures(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:

@@ -11,6 +11,7 @@ their signatures both agree.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -58,11 +59,13 @@ class _Windows:
         self._length = length
         per_row = np.maximum(np.diff(words.bounds) - length + 1, 0)
         self.starts, self.rows = arrays.expand(words.bounds[:-1], per_row)
-        self.core = self._named(recompression.core_names, self.starts)
-        # Neighbours often have one and the same core, which must then count once. They can only
-        # be repeats of each other if they consist of a single word, over and over.
-        stutters = self._names[self.starts] == self._names[self.starts - 1]
-        self.new_core = arrays.changes(self.core, self.rows) | stutters
+        self.core, place = np.empty(len(self.starts), np.uint64), np.empty_like(self.starts)
+        for part, names, starts in self._stretches(self.starts):
+            self.core[part], first_word = recompression.core_names(names, starts, length)
+            place[part] = self.starts[part.start] + first_word
+        # Neighbours often have one and the same core, which must then count once. In periodic
+        # text they have equal cores at different places, and each of those counts.
+        self.new_core = arrays.changes(self.core, self.rows, place)
 
     def cores(self) -> np.ndarray:
         """One name for each occurrence of a core."""
@@ -70,15 +73,17 @@ class _Windows:
 
     def signatures(self, chosen: np.ndarray) -> np.ndarray:
         """The signatures of the chosen windows."""
-        return self._named(recompression.signatures, self.starts[chosen])
+        result = np.empty(len(chosen), np.uint64)
+        for part, names, starts in self._stretches(self.starts[chosen]):
+            result[part] = recompression.signatures(names, starts, self._length)
+        return result
 
-    def _named(self, naming, starts: np.ndarray) -> np.ndarray:
-        names = [np.zeros(0, np.uint64)]
+    def _stretches(self, starts: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Slices of ``starts``, each with the words that it spans and its starts among those."""
         for first in range(0, len(starts), _STRETCH):
-            part = starts[first : first + _STRETCH]
-            words = self._names[part[0] : part[-1] + self._length]
-            names.append(naming(words, part - part[0], self._length))
-        return np.concatenate(names)
+            part = slice(first, first + _STRETCH)
+            own = starts[part]
+            yield part, self._names[own[0] : own[-1] + self._length], own - own[0]
 
 
 def _claim_windows(length: int, block: Block, counts: pa.Table) -> pa.Table:

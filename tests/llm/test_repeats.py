@@ -61,6 +61,22 @@ def test_word_repeats_equal_brute_force(spark, length):
     assert all(row[name] == name for row in found for name in CLASHING)
 
 
+@pytest.mark.parametrize("length", [20, 7])
+def test_periodic_phrases_of_a_single_document_equal_brute_force(spark, length):
+    # Made-up phrases. No two documents share a word, so each must reveal its own repeats.
+    rows = []
+    for doc_id in range(1800):
+        period = 2 + doc_id % 9
+        words = [f"w{doc_id}_{at % period}" for at in range(length + period + doc_id % 25)]
+        margin = [f"m{doc_id}_{at}" for at in range(doc_id % 4)]
+        rows.append((doc_id, " ".join([*margin, *words, *margin])))
+    cleaned = remove_repeated_words(frame(spark, rows), length).collect()
+    found = {row.doc_id: (tuple(map(tuple, row.removed_spans)), row.kept_text) for row in cleaned}
+    expected = cut_by_brute_force(rows, lambda data: tuple(data.split()), length, within_row=True)
+    wrong = [doc for doc, cut, kept in expected if found[doc] != (cut, b" ".join(kept).decode())]
+    assert len(wrong) == 0
+
+
 @settings(max_examples=300)
 @given(st.lists(st.integers(1, 3), min_size=1, max_size=80), st.integers(1, 24))
 def test_windows_are_equal_exactly_if_their_signatures_are(words, length):
@@ -68,7 +84,8 @@ def test_windows_are_equal_exactly_if_their_signatures_are(words, length):
     names = np.array(words, np.uint64) * np.uint64(0x123456789ABCDEF)
     windows = [tuple(words[start : start + length]) for start in starts]
     signatures = recompression.signatures(names, starts, length).tolist()
-    cores = recompression.core_names(names, starts, length).tolist()
+    core_names, places = recompression.core_names(names, starts, length)
+    cores = zip(core_names.tolist(), (places - starts).tolist())
     assert len(set(windows)) == len(set(signatures)) == len(set(zip(windows, signatures, cores)))
 
 
