@@ -9,7 +9,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -164,19 +163,15 @@ def _wide(content: str) -> Column:
     return F.encode(F.lower(content), "UTF-32")
 
 
-def _each_shingle(wide: Column, chars: int, convert: Callable[[Column], Column]) -> Column:
-    """``convert`` applied to the bytes of every shingle, repeats included."""
+def _shingles(content: str, chars: int) -> Column:
+    """The hash of every shingle, repeats included."""
 
     def shingles(bound: Column) -> Column:
         last = F.greatest(F.length(bound) - 4 * chars + 1, F.lit(1))
         starts = F.sequence(F.lit(1), last, F.lit(4))
-        return F.transform(starts, lambda at: convert(F.substring(bound, at, F.lit(4 * chars))))
-
-    return let(wide, shingles)
-
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(bound, at, F.lit(4 * chars))))
 
-def _shingles(content: str, chars: int) -> Column:
-    return _each_shingle(_wide(content), chars, F.xxhash64)
+    return let(_wide(content), shingles)
 
 
 def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -184,23 +179,23 @@ def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     In each round every shingle is hashed to one of the signature's bins, and a bin keeps the lowest
     hash of the earliest round. A few tries per bin fill them all, so a short line takes several
-    rounds, and a long line passes on only its low hashes. Nothing is shuffled.
+    rounds, and a long line passes on only its low hashes. Only distinct shingles count as tries,
+    so padding cannot starve the bins. Nothing is shuffled.
     """
     rows, bins = similarity.rows, similarity.bands * similarity.rows
     tries, size = _TRIES_PER_BIN * bins, F.col("size")
-    shingle = F.substring("wide", F.col("start"), F.lit(4 * similarity.shingle_chars))
+    shingles = F.array_distinct(_shingles("content", similarity.shingle_chars))
     value = F.col("round") * _ROUND_WIDTH + F.col("hash").bitwiseAND(_ROUND_WIDTH - 1)
     high_bits = F.shiftrightunsigned("hash", 32)
     # With the row in front, XOR makes each minimum that of its own bin, or else of a neighbour's.
     ranked = F.shiftleft(F.shiftright(high_bits, 16) % rows, 48) + value
     minima = [F.min(F.col("ranked").bitwiseXOR(row << 48)) for row in range(rows)]
-    last_start = F.greatest(F.length("wide") - 4 * similarity.shingle_chars + 1, F.lit(1))
     return (
-        _laid_out(lines, similarity.shingle_chars)
-        .withColumn("size", F.ceil(last_start / F.col("stride")))
+        lines.select("line", _once(shingles).alias("shingles"))
+        .withColumn("size", F.size("shingles"))
         .withColumn("round", F.explode(F.sequence(F.lit(0), F.ceil(tries / size) - 1)))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start, "stride")))
-        .withColumn("hash", _once(F.xxhash64("round", shingle)))
+        .select("line", "size", "round", F.explode("shingles").alias("shingle"))
+        .withColumn("hash", _once(F.xxhash64("round", "shingle")))
         .where(value * size < tries * _ROUND_WIDTH)
         .select("line", (high_bits % similarity.bands).alias("band"), ranked.alias("ranked"))
         .groupBy("line", "band")
@@ -209,28 +204,6 @@ def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def _laid_out(lines: DataFrame, chars: int) -> DataFrame:
-    """Each line as ``wide`` bytes in which a shingle starts every ``stride`` bytes.
-
-    Tries are wasted on a line that repeats itself. If pieces from several of its places have
-    occurred before in it, it is replaced by its distinct shingles, laid end to end.
-    """
-    data, width = F.col("content").cast("binary"), 2 * chars
-    last = F.octet_length("content") - width + 1
-    places = [F.greatest((last * share).cast("int"), F.lit(1)) for share in (0.4, 0.7, 1)]
-    repeats = [
-        F.contains(F.substr(data, F.lit(1), at + width - 2), F.substr(data, at, F.lit(width)))
-        for at in places
-    ]
-    whole, is_repetitive = _wide("content"), F.col("repeats") > 1
-    distinct = F.unhex(F.array_join(F.array_distinct(_each_shingle(whole, chars, F.hex)), ""))
-    return lines.withColumn("repeats", sum(one.cast("int") for one in repeats)).select(
-        "line",
-        F.when(is_repetitive, distinct).otherwise(whole).alias("wide"),
-        F.when(is_repetitive, 4 * chars).otherwise(4).alias("stride"),
-    )
-
-
 def _bucketed(members: DataFrame, hot: list[int]) -> DataFrame:
     """``(line, buckets, centrality)`` for each line that shares a band with another.
 

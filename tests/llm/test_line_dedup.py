@@ -2,6 +2,7 @@
 
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallytree.llm import line_dedup, queries
@@ -70,9 +71,11 @@ def test_lines_are_shuffled_and_signed_only_once(spark, small_dir, no_broadcast)
     assert plan.count("hashpartitioning(target") == 1
 
 
-def test_lines_just_above_the_threshold_are_found_and_those_below_stay(spark):
+@pytest.mark.parametrize("padding", [0, 2], ids=["plain", "padded"])
+def test_lines_just_above_the_threshold_are_found_and_those_below_stay(spark, padding):
     pairs = [(line := prose(seed, 40 + seed % 30), edited(line, seed, 3)) for seed in range(1500)]
-    texts = ["\n".join(pair) for pair in pairs]
+    # Made-up dot leaders, which fill two thirds of one line of each padded pair.
+    texts = ["." * (padding * len(pair[0])) + "\n".join(pair) for pair in pairs]
     similar = {doc for doc, text in enumerate(texts) if removed_by_brute_force([text]) == [[1]]}
     assert 300 < len(similar) < 1200
     cleaned = repeated_lines(frame(spark, list(enumerate(texts))))
@@ -80,6 +83,14 @@ def test_lines_just_above_the_threshold_are_found_and_those_below_stay(spark):
     assert found <= similar and len(found) >= 0.99 * len(similar)
 
 
+def test_the_length_of_padding_does_not_change_the_bands(spark):
+    # Made-up lines that all have the same set of shingles.
+    rows = [(dashes, "-" * dashes + prose(1, 60)) for dashes in range(8, 2000, 50)]
+    lines = spark.createDataFrame(rows, "line long, content string")
+    bands = line_dedup._bands(lines, LineSimilarity()).groupBy("bucket").count().collect()
+    assert [count for _, count in bands] == [len(rows)] * LineSimilarity().bands
+
+
 def test_scattering_a_hot_bucket_loses_none_of_its_lines(spark):
     bucket = F.expr("CASE WHEN id < 300 THEN -1 WHEN id < 600 THEN id DIV 2 ELSE id END")
     members = spark.range(900).select(F.col("id").alias("line"), bucket.alias("bucket"))
