@@ -102,9 +102,10 @@ def train_language_models(
 ) -> LanguageModels:
     """Learn from the whole ``text`` of every row that has a ``lang`` and a letter.
 
-    If there are more than ``max_grams`` n-grams, each language keeps its most frequent ones in an
-    equal share of that room, and the weight of the others goes to shorter n-grams. Repeated rows
-    count as often as they occur. Without any usable row, the result knows no language.
+    Only if all languages together have more than ``max_grams`` n-grams, each keeps its most
+    frequent ones in an equal share of that room, and the weight of the others goes to shorter
+    n-grams. Room that a small language leaves unused goes to the larger ones. Repeated rows count
+    as often as they occur. Without any usable row, the result knows no language.
     """
     if order < 1:
         raise InputError("the order of a character model must be at least 1")
@@ -154,23 +155,43 @@ def identify_language(docs: DataFrame, models: LanguageModels) -> DataFrame:
 def _estimate(counts: DataFrame, order: int, max_grams: int) -> LanguageModels:
     """Weigh the n-grams on the cluster, and fetch at most ``max_grams`` of them."""
     weights = settle(_kneser_ney_weights(_adjusted_counts(counts, order)))
-    room = max_grams // max(weights.select("lang").distinct().count(), 1)
-    most_frequent_first = Window.partitionBy("lang").orderBy(F.desc("seen"))
-    least_seen = (
-        weights.groupBy("lang", "seen")
-        .count()
-        .withColumn("as_frequent", F.sum("count").over(most_frequent_first))
-        .where(F.col("as_frequent") <= room)
-        .groupBy("lang")
-        .agg(F.min("seen").alias("least_seen"))
-    )
-    kept = weights.join(least_seen, "lang").where("seen >= least_seen")
+    kept = _pruned(weights, max_grams)
     fetched = kept.select("lang", "gram", "weight").toArrow().sort_by("gram")
     languages = sorted(fetched["lang"].unique().to_pylist())
     models = {one: _character_model(fetched.filter(pc.field("lang") == one)) for one in languages}
     return LanguageModels(order, models, {})
 
 
+def _pruned(weights: DataFrame, max_grams: int) -> DataFrame:
+    """All n-grams if they fit, or else exactly ``max_grams``: the most frequent, then shortest."""
+    sizes = dict(weights.groupBy("lang").count().collect())
+    if sum(sizes.values()) <= max_grams:
+        return weights
+    rooms = weights.sparkSession.createDataFrame(_rooms(sizes, max_grams), "lang string, room long")
+    most_frequent_first = Window.partitionBy("lang").orderBy(F.desc("seen"))
+    more_frequent = F.sum("count").over(most_frequent_first) - F.col("count")
+    admitted = (
+        weights.groupBy("lang", "seen")
+        .count()
+        .join(rooms, "lang")
+        .select("lang", "seen", (F.col("room") - more_frequent).alias("free"))
+        .where("free > 0")
+    )
+    ties = Window.partitionBy("lang", "seen").orderBy(F.length("gram"), F.xxhash64("gram"), "gram")
+    ranked = weights.join(admitted, ["lang", "seen"]).withColumn("place", F.row_number().over(ties))
+    return ranked.where("place <= free")
+
+
+def _rooms(sizes: dict[str, int], max_grams: int) -> list[tuple[str, int]]:
+    """Share ``max_grams`` out equally, passing on what a smaller language does not need."""
+    rooms, free = [], max_grams
+    for lang in sorted(sizes, key=lambda one: (sizes[one], one)):
+        room = min(sizes[lang], free // (len(sizes) - len(rooms)))
+        rooms.append((lang, room))
+        free -= room
+    return rooms
+
+
 def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
     """N-grams of every length, with how often they were ``seen`` and their Kneser-Ney ``count``.
 

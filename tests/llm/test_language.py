@@ -41,6 +41,16 @@ def test_languages_are_told_apart_and_strangers_rejected(spark, models):
     assert all(row[name] == name for row in found for name in CLASHING)
 
 
+def test_only_the_excess_is_pruned_and_only_from_the_large_languages(spark):
+    # Made-up languages with 3, 16 and 27 characters, the space included, all equally frequent.
+    texts = {"small": "ab", "medium": "abcdefghijklmno", "large": "abcdefghijklmnopqrstuvwxyz"}
+    docs = frame(spark, [(None, text, lang) for lang, text in texts.items()], ", lang string")
+    for max_grams, expected in [(46, [3, 16, 27]), (40, [3, 16, 21]), (23, [3, 10, 10])]:
+        trained = train_language_models(docs, order=1, max_grams=max_grams).models
+        sizes = {lang: len(model.weights.hashes) for lang, model in trained.items()}
+        assert sizes == dict(zip(texts, expected))
+
+
 def test_without_labelled_rows_no_language_is_known(spark):
     empty = frame(spark, [], ", lang string")
     nothing = train_language_models(empty)
