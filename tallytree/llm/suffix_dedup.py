@@ -18,6 +18,7 @@ Segments are recognised as equal by 128 bits of hash. Ranks come from the bytes
 
 from __future__ import annotations
 
+import math
 from functools import partial, reduce
 from itertools import pairwise
 from operator import or_
@@ -37,6 +38,8 @@ from tallytree.llm.claims import Stretches
 SEED_BYTES = 16
 # An anchor that more documents hold than this is split over many buckets.
 HOT_ANCHOR = 2048
+# A task ranks about this many suffixes at most. It holds them in several sorts at once.
+SUFFIXES_PER_TASK = 1 << 19
 # Anchors are chosen in stretches whose offsets fit 16 bits, among at most this many places each.
 _STRETCH, _MOST_CHOICES = 1 << 15, 64
 
@@ -70,10 +73,10 @@ def remove_repeated_bytes(
     blocks = Blocks(docs, block_bytes)
     counts = blocks.count(lambda block: _once_per_row(_anchored(block, length))[0])
     claimed = blocks.visit(counts, partial(_claim_segments, length, hot_anchor), claims.CLAIMS)
-    copies, rivals = claims.judge(claimed)
+    copies, rivals = claims.judge(claimed, stored=True)
     segments = blocks.visit(rivals, partial(_spell_out, length), _SEGMENTS)
     repeated = (
-        _rank_windows(segments, length)
+        _rank_windows(segments, length, _ranking_tasks(rivals, length))
         .where("order > earliest")
         # The windows of a segment all overlap, so any of them cover one unbroken range.
         .groupBy("bucket", "segment", "block")
@@ -84,7 +87,16 @@ def remove_repeated_bytes(
     return blocks.annotate(removals, partial(_cut, length), _RESULT)
 
 
-def _rank_windows(segments: DataFrame, length: int) -> DataFrame:
+def _ranking_tasks(rivals: DataFrame, length: int) -> int:
+    """How many tasks the ranking needs, where a segment has up to about ``length`` suffixes.
+
+    The segments are counted, since a larger corpus shares a larger part of its anchors.
+    """
+    needed = math.ceil(claims.count_stretches(rivals) * length / SUFFIXES_PER_TASK)
+    return max(needed, rivals.sparkSession.sparkContext.defaultParallelism)
+
+
+def _rank_windows(segments: DataFrame, length: int, partitions: int) -> DataFrame:
     """A row for each window that may not be unique, with the ``earliest`` order that holds it.
 
     Every sort is within a bucket, so the rows stay in the partition that they were sent to.
@@ -93,7 +105,6 @@ def _rank_windows(segments: DataFrame, length: int) -> DataFrame:
     in_bucket = Window.partitionBy("bucket")
     offsets = F.sequence(F.lit(0), F.octet_length("content") - lengths[0])
     # A segment becomes dozens of rows, so its partitions must not be merged by their size in bytes.
-    partitions = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     suffixes = (
         segments.repartition(partitions, "bucket")
         .withColumn("segment", F.row_number().over(in_bucket.orderBy("content")))

@@ -1,5 +1,6 @@
 """Byte and word repeats against a dictionary of all windows."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -7,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallytree.llm import queries, recompression
+from tallytree.llm import queries, recompression, suffix_dedup
 from tallytree.llm.substring_dedup import remove_repeated_words
 from tallytree.llm.suffix_dedup import remove_repeated_bytes
-from tests.llm.corpora import CLASHING, awkward_documents, frame, id_order, runs
+from tests.builders import physical_plan
+from tests.llm.corpora import CLASHING, awkward_documents, edited, frame, id_order, prose, runs
 
 
 def cut_by_brute_force(rows, units, length: int, within_row: bool):
@@ -49,6 +51,18 @@ def test_byte_repeats_of_a_stored_corpus_equal_brute_force(spark, small_dir):
     assert_bytes_cut(queries.documents(spark, small_dir), 50)
 
 
+def test_more_suffixes_are_ranked_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SUFFIXES_PER_TASK", 200, raising=False)
+
+    def tasks(pairs: int) -> int:
+        texts = [prose(seed, 80) for seed in range(pairs)]
+        texts += [edited(text, seed, 4) for seed, text in enumerate(texts)]
+        plan = physical_plan(remove_repeated_bytes(frame(spark, list(enumerate(texts)))))
+        return int(re.search(r"bucket#\w+, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+
+    assert tasks(400) > 3 * tasks(100)
+
+
 @pytest.mark.parametrize("length", [20, 2])
 def test_word_repeats_equal_brute_force(spark, length):
     rows = awkward_documents()
