@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallytree.functions.maps import collect_map, overlay, overlay_greatest
 from tallytree.functions.text import one_line
 from tallytree.operators import label_requests
-from tallytree.operators.joins import lookup, salted_join
+from tallytree.operators.joins import join_groups, lookup, salted_join
 from tallytree.operators.label_requests import PLANNED_RESOURCE
 from tallytree.schemas import SHEET_CELLS
 from tallytree.sources.scratch import materialize
@@ -63,14 +63,14 @@ def apply_in_any_order(resources: DataFrame, requests: DataFrame) -> DataFrame:
     """Like ``apply`` for a part of a sheet, returning only the resources that it names.
 
     The resources come ``with_history``, and a request counts only if it is newer than the one that
-    has set its label so far.
+    has set its label so far. They are read only once, since reading them may take a merge.
     """
     by_target = _winners(requests).groupBy("target")
     request = F.struct("row_no", "label_value")
     wanted = by_target.agg(collect_map("label_key", request).alias("wanted"))
     values = F.transform_values("requested", lambda _, newest: newest["label_value"])
     return (
-        _look_up(resources, wanted, "inner")
+        join_groups(resources.select("*", target()), wanted, ["target"])
         .withColumn("requested", overlay_greatest("requested", "wanted"))
         .withColumn("labels", overlay("labels", values))
         .select(*resources.columns)

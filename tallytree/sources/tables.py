@@ -6,7 +6,7 @@ that, so it is also the only one to replace when moving to a table format that h
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from tallytree.errors import InputError, TableExistsError
 from tallytree.functions.columns import all_same
+from tallytree.operators.joins import fits_broadcast
+from tallytree.sources.scratch import materialize
 from tallytree.sources.versions import Version, VersionedFolder
 
 SNAPSHOT, APPEND, CHANGES = "snapshot", "append", "changes"
@@ -52,7 +54,8 @@ class Table:
         self.spark = spark
         self.path = path
         self._seed = seed
-        self._bucket = None if cluster is None else F.pmod(F.xxhash64(cluster), F.lit(BUCKETS))
+        self._digest = None if cluster is None else F.xxhash64(cluster)
+        self._bucket = None if cluster is None else F.pmod(self._digest, F.lit(BUCKETS))
         self._folder = VersionedFolder(spark, path)
         # Reading back what this object wrote need not run a job to find the schema.
         self._written_schemas: dict[int, StructType] = {}
@@ -76,7 +79,7 @@ class Table:
         A table that does not exist yet is an error, or else empty with the columns of ``like``.
         """
         if live := self._live():
-            return self._merged(live)
+            return _merged(live, self._scan)
         if self._seed is not None:
             return self._seed
         if like is not None:
@@ -84,11 +87,25 @@ class Table:
         raise InputError(f"there is no table at {self.path}")
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        """The rows in the buckets of the ``cluster`` values that occur in ``keys``."""
-        if self._bucket is None or not (live := self._live()):
+        """The rows whose ``cluster`` value occurs in ``keys``, and perhaps some others.
+
+        The scan skips the buckets without a key, but some thousand keys touch them all. So while
+        the keys' hashes can be broadcast, other rows are also dropped before anything is shuffled.
+        """
+        if self._bucket is None:
             return self.read()
-        touched = [bucket for (bucket,) in keys.select(self._bucket).distinct().collect()]
-        return self._merged(live, touched)
+        wanted = materialize(keys.select(self._digest.alias("_wanted")).distinct())
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if not fits_broadcast(wanted):
+                return rows
+            return rows.join(F.broadcast(wanted), self._digest == F.col("_wanted"), "left_semi")
+
+        if not (live := self._live()):
+            return narrow(self.read())
+        touched = wanted.select(F.pmod("_wanted", F.lit(BUCKETS))).distinct().collect()
+        buckets = [bucket for (bucket,) in touched]
+        return _merged(live, lambda versions: narrow(self._scan(versions, buckets)))
 
     def refuse_if_finished(self, unless: bool = False) -> None:
         """Guard a finished table against being superseded by accident."""
@@ -167,11 +184,6 @@ class Table:
                 break
         return live[::-1]
 
-    def _merged(self, live: list[Version], buckets: list[int] | None = None) -> DataFrame:
-        rows = self._scan([version for version in live if version.kind != CHANGES], buckets)
-        changes = [version for version in live if version.kind == CHANGES]
-        return _apply_changes(rows, self._scan(changes, buckets)) if changes else rows
-
     def _scan(self, versions: list[Version], buckets: list[int] | None = None) -> DataFrame:
         known = self._written_schemas.get(versions[0].number)
         reader = self.spark.read.schema(known) if known else self.spark.read
@@ -195,6 +207,12 @@ class Table:
         return version
 
 
+def _merged(live: list[Version], scan: Callable[[list[Version]], DataFrame]) -> DataFrame:
+    rows = scan([version for version in live if version.kind != CHANGES])
+    changes = [version for version in live if version.kind == CHANGES]
+    return _apply_changes(rows, scan(changes)) if changes else rows
+
+
 def _checksum(rows: DataFrame) -> Decimal | None:
     """A sum over the rows that depends on every value and on no order."""
     exact_times = {"timestampNTZFormat": _MICROSECONDS, "timestampFormat": f"{_MICROSECONDS}XXX"}

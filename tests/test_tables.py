@@ -246,3 +246,13 @@ def test_merging_daily_cost_adds_late_rows_once_and_does_not_reread_old_days(spa
     assert bag(table.read(), "row_count", "cost", "last_ingest_date") == bag([(2, 2, MAY_2)])
     loading.merge_daily_cost(billing(spark, altered, late), table, rebuild=True)
     assert bag(table.read(), "row_count", "cost") == bag([(2, 1001)])
+
+
+@pytest.mark.parametrize("upserted", [False, True])
+def test_keys_in_every_bucket_bring_only_their_own_rows(spark, tmp_path, upserted):
+    rows = spark.range(100_000).withColumn("value", F.lit(0))
+    table = Table(spark, str(tmp_path), rows, cluster=F.col("id"))
+    if upserted:
+        changed = rows.where("id % 2 = 0").withColumn("value", F.lit(1))
+        table.upsert(changed, ["id"], removed=rows.where("id = 5"))
+    assert bag(table.read_near(rows.where("id % 5 = 0"))) == bag(table.read().where("id % 5 = 0"))
