@@ -18,8 +18,9 @@ from tallytree.errors import InputError
 from tallytree.functions.columns import let, with_columns_once
 from tallytree.llm import corpus
 from tallytree.llm.components import connected_components, united, with_root
-from tallytree.llm.steps import outcome, setting, settle
+from tallytree.llm.steps import outcome, settle
 from tallytree.operators.joins import PROBE_FRACTION, hot_key_shares, join_groups
+from tallytree.session import setting
 
 _BLANKS = " \t\v\f\r"
 # Where a line stands: the document, then the number of the line within it.

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallytree.operators.ordered import with_preceding_total
+from tallytree.session import setting
 from tallytree.sources.scratch import new_folder, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -39,17 +39,6 @@ def with_running_total(
     return summed.drop("range")
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one of the session's settings for the steps that run within the block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _write(rows: DataFrame, path: str) -> DataFrame:
     with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
         rows.write.parquet(path)

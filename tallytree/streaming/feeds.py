@@ -8,11 +8,15 @@ from pyspark.sql.types import DateType
 
 from tallytree.errors import InputError
 from tallytree.schemas import require_schema
+from tallytree.session import setting
 from tallytree.sources.filesystem import FileSystem
 from tallytree.sources.inputs import spread
 from tallytree.sources.scratch import new_folder, scratch_scope
 from tallytree.streaming.job import StreamJob
 
+# History is mostly stored in order, so few tasks write a delivery. Short files let many read it.
+_ROWS_PER_FILE = 100_000
+
 
 def watch_folder(
     job: StreamJob, inbox: str, every: str | None = None, files_per_batch: int | None = None
@@ -52,7 +56,10 @@ def replay(
     with scratch_scope(spark):
         pending, inbox = new_folder(spark), new_folder(spark)
         files = FileSystem(spark, inbox)
-        rows.write.partitionBy("delivery").parquet(pending)
+        # Unless it may keep more files open than there are deliveries, Spark sorts all rows first.
+        with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(batches + 1)):
+            writer = rows.write.partitionBy("delivery").option("maxRecordsPerFile", _ROWS_PER_FILE)
+            writer.parquet(pending)
         if not files.has_match(f"{pending}/delivery=*"):
             # A job needs one batch, even an empty one, to create its tables.
             rows.drop("delivery").write.parquet(f"{pending}/delivery=0")

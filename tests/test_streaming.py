@@ -110,6 +110,22 @@ def test_late_rows_are_set_aside_and_future_usage_makes_no_row_late(spark, tmp_p
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_history_is_split_into_deliveries_without_a_sort(spark, tmp_path, monkeypatch):
+    rows = [charge(float(day), start=NOON + timedelta(day % 9)) for day in range(200)]
+    job, delivered = billing.SlidingCost(spark, str(tmp_path)), []
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def note_last_plan(stream):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        delivered.append(history.executionsList().last().physicalPlanDescription())
+
+    monkeypatch.setattr(job, "run", note_last_plan)
+    monkeypatch.setattr(job, "result", lambda: None)
+    replay(job, builders.billing(spark, *rows), "ingest_date")
+    assert len(delivered) == 3
+    assert "WriteFiles" in delivered[0] and "Sort" not in delivered[0]
+
+
 def test_every_request_without_effect_is_logged_once(spark, awkward_dir, tmp_path):
     job = labels.LabelUpdates(spark, str(tmp_path), load(spark, awkward_dir, "cloud_resources"))
     replay(job, load(spark, awkward_dir, "label_sheet"), "row_no")
