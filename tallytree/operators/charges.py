@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallytree.functions.billing import invoice_month, project_id, sku_id
 from tallytree.functions.columns import with_columns_once
 from tallytree.functions.money import MONEY, as_doubles, exact_sum
-from tallytree.operators.joins import join_groups
+from tallytree.operators.joins import fits_broadcast, join_groups
 from tallytree.operators.ordered import merge_intervals
+from tallytree.sources.scratch import materialize
 
 WORKLOAD = ["projectid", "sku_id", "currency"]
 
@@ -75,14 +76,40 @@ def with_fingerprint(billing: DataFrame) -> DataFrame:
 def first_deliveries(billing: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """The earliest delivery of each charge whose ``fingerprint`` is not among those ``seen``.
 
-    Both steps work on the same partitioning, so the wide rows are shuffled once. Spark drops the
-    copies within each task before that shuffle.
+    Repeats are found by shuffling fingerprints alone, and the rows of all other charges stay where
+    they were read. Only if the repeats are too many to broadcast are all rows shuffled, once.
+    ``billing`` must give the same rows whenever it is read.
     """
-    delivery = F.row_number().over(Window.partitionBy("fingerprint").orderBy("ingest_date"))
-    first = with_fingerprint(billing).withColumn("_delivery", delivery).where("_delivery = 1")
+    rows = with_fingerprint(billing)
+    repeats = materialize(_repeats(rows, seen))
+    known = repeats.where("was_seen")
+    suspects = repeats.select(F.xxhash64("fingerprint").alias("_suspect"))
+    if not fits_broadcast(suspects):
+        return _earliest_unknown(rows, known)
+    is_suspect = F.xxhash64("fingerprint") == F.col("_suspect")
+    single = rows.join(F.broadcast(suspects), is_suspect, "left_anti")
+    repeated = rows.join(F.broadcast(suspects), is_suspect, "left_semi")
+    return single.unionByName(_earliest_unknown(repeated, known))
+
+
+def _repeats(rows: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Each ``fingerprint`` of ``rows`` that they hold more than once, or that ``was_seen``."""
+    deliveries = rows.select("fingerprint", F.lit(False).alias("is_old"))
     if seen is not None:
-        first = first.join(seen.select("fingerprint"), "fingerprint", "left_anti")
-    return first.select(*billing.columns, "fingerprint")
+        deliveries = deliveries.union(seen.select("fingerprint", F.lit(True)))
+    return (
+        deliveries.groupBy("fingerprint")
+        .agg(F.count_if(~F.col("is_old")).alias("arrived"), F.bool_or("is_old").alias("was_seen"))
+        .where("arrived > 1 OR (arrived = 1 AND was_seen)")
+        .drop("arrived")
+    )
+
+
+def _earliest_unknown(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Both steps share one shuffle, before which Spark drops the copies within each task."""
+    delivery = F.row_number().over(Window.partitionBy("fingerprint").orderBy("ingest_date"))
+    first = rows.withColumn("_delivery", delivery).where("_delivery = 1")
+    return first.join(known.select("fingerprint"), "fingerprint", "left_anti").select(*rows.columns)
 
 
 def redelivered(billing: DataFrame) -> DataFrame:

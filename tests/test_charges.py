@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tallytree.operators import charges, planning
-from tests.builders import NOON, bag, billing, charge
+from tests.builders import NOON, bag, billing, charge, measured
 
 LATER = date(2019, 7, 1)
 
@@ -27,6 +27,15 @@ def test_the_earliest_delivery_is_kept_and_zero_has_no_sign(spark):
     assert charges.first_deliveries(billing(spark, repeat), seen=kept).isEmpty()
 
 
+def test_only_the_rows_of_repeated_charges_are_shuffled(spark):
+    rows = [charge(float(cost)) for cost in range(500)]
+    seen = charges.with_fingerprint(billing(spark, charge(1.0), charge(-1.0), charge(-1.0)))
+    kept = charges.first_deliveries(billing(spark, charge(2.0, ingested=LATER), *rows), seen)
+    assert measured(kept, "Exchange", "shuffleRecordsWritten") < 10
+    expected = [(float(cost), NOON.date()) for cost in range(500) if cost != 1]
+    assert bag(kept, "cost", "ingest_date") == bag(expected)
+
+
 def test_only_deliveries_after_the_first_count_as_repeated_cost(spark):
     rows = [charge(2.0), charge(2.0), charge(2.0, ingested=LATER), charge(5.0)]
     report = charges.redelivered(billing(spark, *rows, charge(currency="EUR")))
