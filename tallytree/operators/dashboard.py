@@ -13,7 +13,7 @@ from tallytree.functions.money import add_up, as_doubles, exact_sum
 from tallytree.functions.paths import has_folders, path_ids
 from tallytree.operators.dimensions import LEVELS, path_costs
 from tallytree.operators.hierarchy import folder_name_at
-from tallytree.operators.joins import join_groups, lookup
+from tallytree.operators.joins import join_groups, lookup_wide
 from tallytree.operators.ledger import gross_and_credits, ledger, net
 
 # The dashboard's column names for folder levels 1 to 4, after who usually owns each level.
@@ -37,10 +37,10 @@ def lines(
 ) -> DataFrame:
     """The ledger, each line once per entry of its project. Lines that cannot be placed are kept.
 
-    Rows are placed before they are split into lines, so a shuffled join moves each of them once.
+    Rows are placed before they are split into lines, so each is shuffled once at most.
     """
     entries = pivot_levels(hierarchy, level_names)
-    placed = lookup(
+    placed = lookup_wide(
         billing.withColumn("_project", F.col("project.id")),
         entries.withColumn("_project", F.col("projectid")),
         ["_project"],

@@ -21,6 +21,8 @@ PROBE_FRACTION = 0.01
 MAX_HOT_KEYS = 1000
 # Pieces are much smaller than a partition, so it does no harm when several land in the same one.
 PIECES_PER_PARTITION = 8
+# Keys that are about equally busy are dealt into this many tiers, so that some can be broadcast.
+_TIERS = 64
 
 
 def join_groups(
@@ -52,6 +54,31 @@ def lookup(
     return facts.join(F.broadcast(dimension), list(keys), how)
 
 
+def lookup_wide(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` for stored facts so wide that a second scan is cheaper than a shuffle.
+
+    Of a dimension that is too large to broadcast, the rows of the busiest keys still are, as many
+    as fit. Only the facts of the other keys are shuffled.
+    """
+    if not fits_broadcast(dimension):
+        dimension = materialize(dimension)
+    if fits_broadcast(dimension):
+        return lookup(facts, dimension, keys)
+    if _broadcast_limit(dimension) <= 0:
+        return salted_join(facts, dimension, keys, "left")
+    tier = F.floor(F.log2("count")) * _TIERS + F.pmod(F.xxhash64(*keys), F.lit(_TIERS))
+    tiers = facts.groupBy(*keys).count().select(*keys, tier.alias("_tier"))
+    # A key without a match gets a row of nulls here, so its facts need no shuffle either.
+    used = materialize(tiers.join(dimension, list(keys), "left"))
+    is_busy = F.col("_tier") > _highest_tier_left_out(used)
+    busy = F.broadcast(used.where(is_busy).drop("_tier"))
+    joined = join_groups(facts, busy, keys)
+    if fits_broadcast(used):
+        return joined.select(*keys, *joined.drop(*keys).columns)
+    others = join_groups(facts, busy, keys, "left_anti")
+    return salted_join(others, used.where(~is_busy).drop("_tier"), keys, "left").unionByName(joined)
+
+
 def every_pair(rows: DataFrame, entries: DataFrame, key: str, block_rows: int) -> DataFrame:
     """Each of ``rows`` with each of ``entries``, for reports that are defined on all such pairs.
 
@@ -67,8 +94,7 @@ def every_pair(rows: DataFrame, entries: DataFrame, key: str, block_rows: int) -
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _size(rows) <= _broadcast_limit(rows)
 
 
 def hot_key_shares(
@@ -112,5 +138,24 @@ def salted_join(
     )
 
 
+def _highest_tier_left_out(rows: DataFrame) -> int:
+    """The rows above this ``_tier`` fit into a broadcast; it is -1 if all do."""
+    tiers = sorted(rows.groupBy("_tier").count().collect(), reverse=True)
+    room = sum(count for _, count in tiers) * _broadcast_limit(rows) // max(_size(rows), 1)
+    for tier, count in tiers:
+        room -= count
+        if room < 0:
+            return tier
+    return -1
+
+
+def _size(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

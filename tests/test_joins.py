@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallytree.operators.joins import join_groups, lookup
+from tallytree.operators.joins import join_groups, lookup, lookup_wide
 from tests.builders import bag, final_plan, frame, largest_share
 
 ROWS = 60_000
@@ -49,6 +49,16 @@ def test_a_dimension_is_broadcast_only_while_it_is_within_the_threshold(spark, c
     assert "Broadcast" not in final_plan(lookup(left, right, ["key"]))
 
 
+@pytest.mark.parametrize("limit", ["-1", "10k", "200k"])
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_broadcasting_the_busiest_keys_changes_no_row(spark, configure, hot_key, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    unused = spark.range(5000, 65_000).selectExpr("nullif(id, 5000) AS key", "xxhash64(id) AS name")
+    left, right = facts(spark, hot_key), dimension(spark).union(unused)
+    found, expected = lookup_wide(left, right, ["key"]), left.join(right, "key", "left")
+    assert (found.columns, digest(found)) == (expected.columns, digest(expected))
+
+
 def test_null_is_a_group_like_any_other(spark):
     left = frame(spark, "key string, own int", [(None, 1), ("", 2), ("a", 3)])
     right = frame(spark, "key string, total int", [(None, 10), ("a", 30)])

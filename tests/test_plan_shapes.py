@@ -4,11 +4,12 @@ import re
 
 import pytest
 
+from tallytree import schemas
 from tallytree.operators import charges, dashboard, label_merge, label_requests, sampling
 from tallytree.plans.catalog import named_queries
 from tallytree.sources.inputs import load
 from tallytree.sources.scratch import materialize
-from tests.builders import final_plan, measured, physical_plan
+from tests.builders import charge, final_plan, frame, measured, physical_plan, stored_row
 
 QUERIES = named_queries()
 
@@ -84,6 +85,17 @@ def test_the_dashboard_does_not_shuffle_billing_while_the_hierarchy_is_small(spa
     assert "hashpartitioning(organization_name" in shuffle and len(billing_scans(plan)) == 1
 
 
+def test_the_dashboard_shuffles_only_quiet_projects_once_the_hierarchy_is_large(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    names = [f"project-{number}" for number in range(2000)]
+    stored = frame(spark, schemas.HIERARCHY, [stored_row(name, "org", name) for name in names])
+    billed = [charge(project=name) for name in names + 400 * names[:50]]
+    lines = dashboard.lines(frame(spark, schemas.BILLING, billed), stored)
+    placed = lines.selectExpr("project.id = svp AS is_right")
+    assert measured(placed, "Exchange", "shuffleRecordsWritten") < 2 * len(names)
+    assert placed.where("is_right").count() == len(billed)
+
+
 def test_dropping_repeats_shuffles_the_new_rows_once(spark, small_dir, no_broadcast):
     billing = load(spark, small_dir, "billing")
     seen = materialize(charges.with_fingerprint(billing.where("cost > 1")))
