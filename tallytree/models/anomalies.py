@@ -8,6 +8,8 @@ do not hide each other. Days without charges are filled in, so an outage is seen
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ _DEVIATIONS = 1.4826
 _NEGLIGIBLE_SHARE = 0.005
 # A service that a project uses on this share of its days is missed on the others.
 _STEADY_SHARE = 0.9
+# A task scores about this many days, idle ones included. It holds them in several sorts at once.
+DAYS_PER_TASK = 250_000
 
 
 def unusual_days(billing: DataFrame, hierarchy: DataFrame, min_score: float = 3.0) -> DataFrame:
@@ -41,7 +45,8 @@ def unusual_days(billing: DataFrame, hierarchy: DataFrame, min_score: float = 3.
     ``score`` is the departure from ``expected_usd`` in the project's own standard deviations,
     positive for overspend. ``place`` ranks the days within their peer group.
     """
-    days = _scored(_project_days(_with_expected_spend(_service_days(billing, hierarchy))))
+    service_days = _service_days(billing, hierarchy)
+    days = _scored(_project_days(_with_expected_spend(service_days), _scoring_tasks(service_days)))
     unusual = materialize(days.where(F.abs("score") >= min_score).withColumn("one", F.lit(1)))
     calm = -F.abs("score")
     order = F.struct(calm, "projectid", "usage_date")
@@ -103,12 +108,20 @@ def _with_expected_spend(days: DataFrame) -> DataFrame:
     return join_groups(days, norms, cell, "left").withColumn("expected", expected)
 
 
-def _project_days(service_days: DataFrame) -> DataFrame:
+def _scoring_tasks(service_days: DataFrame) -> int:
+    """How many tasks the days need. Spark would size them before the idle days are filled in."""
+    span = F.datediff(F.max("usage_date"), F.min("usage_date")) + 1
+    projects = service_days.groupBy("projectid").agg((F.count("*") + span).alias("days"))
+    needed = math.ceil((projects.agg(F.sum("days")).first()[0] or 0) / DAYS_PER_TASK)
+    return max(needed, service_days.sparkSession.sparkContext.defaultParallelism)
+
+
+def _project_days(service_days: DataFrame, partitions: int) -> DataFrame:
     """Actual and expected spend for every day from a project's first to its last."""
     of_project = Window.partitionBy("projectid")
     of_series = Window.partitionBy("projectid", "service_id")
     # One shuffle serves all steps. A project has at most a row per service and day.
-    spanned = service_days.repartition("projectid").withColumns(
+    spanned = service_days.repartition(partitions, "projectid").withColumns(
         {
             "first": F.min("usage_date").over(of_project),
             "last": F.max("usage_date").over(of_project),

@@ -194,3 +194,18 @@ def test_every_spike_outage_and_refund_is_reported_and_no_ordinary_day(spark):
     assert [row.place for row in ranked] == list(range(1, 30))
     assert ranked == sorted(ranked, key=lambda row: -abs(row.score))
     assert {row.main_service_id for row in ranked} == {"service"}
+
+
+def test_idle_days_count_towards_the_number_of_scoring_tasks(spark, monkeypatch):
+    scored, tasks = anomalies._scored, []
+
+    def note_tasks(days):
+        tasks.append(days.rdd.getNumPartitions())
+        return scored(days)
+
+    monkeypatch.setattr(anomalies, "_scored", note_tasks)
+    monkeypatch.setattr(anomalies, "DAYS_PER_TASK", 500, raising=False)
+    starts = (NOON, NOON + timedelta(199))
+    rows = [charge(project=f"p{number}", start=start) for number in range(100) for start in starts]
+    anomalies.unusual_days(billing(spark, *rows), frame(spark, schemas.HIERARCHY, []))
+    assert tasks[0] >= 100 * 200 / 500
