@@ -9,7 +9,12 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,14 +25,11 @@ from tallytree.llm import corpus
 from tallytree.llm.components import connected_components, united, with_root
 from tallytree.llm.steps import outcome, settle
 from tallytree.operators.joins import PROBE_FRACTION, hot_key_shares, join_groups
-from tallytree.session import setting
 
 _BLANKS = " \t\v\f\r"
 # Where a line stands: the document, then the number of the line within it.
 _PLACE = ("order", "digest", "number")
-# About this many hashes are tried for each bin of a signature, which leaves 2% of the bins empty.
-_TRIES_PER_BIN = 4
-_ROUND_WIDTH = 2**32
+_CRC_RANGE = 2**32
 # The bitmap that rules pairs out has this many 64-bit words.
 _BITMAP_WORDS = 16
 # A bucket is searched in slices of about this many lines, which go to different tasks.
@@ -100,9 +102,7 @@ def _with_removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The lines to remove from each document that loses any."""
-    # The aggregates here have far more groups than this small first-level map could hold.
-    with setting(docs.sparkSession, "spark.sql.codegen.aggregate.map.twolevel.enabled", "false"):
-        suspects = settle(_suspects(docs, similarity))
+    suspects = settle(_suspects(docs, similarity))
     candidates = suspects.where("buckets IS NOT NULL")
     forest = connected_components(_verified(_central_pairs(candidates), candidates, similarity))
     remaining = _remaining_pairs(with_root(candidates, forest, "line", "root"), similarity)
@@ -164,44 +164,59 @@ def _wide(content: str) -> Column:
     return F.encode(F.lower(content), "UTF-32")
 
 
-def _shingles(content: str, chars: int) -> Column:
+def _shingles(content: str, chars: int, hashed: Callable[[Column], Column] = F.xxhash64) -> Column:
     """The hash of every shingle, repeats included."""
 
     def shingles(bound: Column) -> Column:
         last = F.greatest(F.length(bound) - 4 * chars + 1, F.lit(1))
         starts = F.sequence(F.lit(1), last, F.lit(4))
-        return F.transform(starts, lambda at: F.xxhash64(F.substring(bound, at, F.lit(4 * chars))))
+        return F.transform(starts, lambda at: hashed(F.substring(bound, at, F.lit(4 * chars))))
 
-    return let(_wide(content), shingles)
+    # Spark sorts an array much faster if it can tell that no element is null.
+    return let(F.coalesce(_wide(content), F.lit(b"")), shingles)
 
 
 def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``(line, bucket)`` for every band of a binned MinHash ("fast similarity sketching").
+    """``(line, bucket)`` for every band of a binned MinHash, which hashes each shingle once.
 
-    In each round every shingle is hashed to one of the signature's bins, and a bin keeps the lowest
-    hash of the earliest round. A few tries per bin fill them all, so a short line takes several
-    rounds, and a long line passes on only its low hashes. Only distinct shingles count as tries,
-    so padding cannot starve the bins. Nothing is shuffled.
+    Each band has its own part of the range of hashes, and its rows are the lowest distinct hashes
+    there. Sorting a line's hashes with the borders of the parts finds them without any grouping. A
+    row that its part cannot fill is a plain MinHash of the line, with a seed of its own. The bands
+    depend only on the set of shingles, so padding cannot starve them.
     """
-    rows, bins = similarity.rows, similarity.bands * similarity.rows
-    tries, size = _TRIES_PER_BIN * bins, F.col("size")
-    shingles = F.array_distinct(_shingles("content", similarity.shingle_chars))
-    value = F.col("round") * _ROUND_WIDTH + F.col("hash").bitwiseAND(_ROUND_WIDTH - 1)
-    high_bits = F.shiftrightunsigned("hash", 32)
-    # With the row in front, XOR makes each minimum that of its own bin, or else of a neighbour's.
-    ranked = F.shiftleft(F.shiftright(high_bits, 16) % rows, 48) + value
-    minima = [F.min(F.col("ranked").bitwiseXOR(row << 48)) for row in range(rows)]
+    rows, width = similarity.rows, math.ceil(_CRC_RANGE / similarity.bands)
+    borders = F.array([F.lit(band * width).cast("long") for band in range(similarity.bands + 1)])
+    # Spark computes a CRC fastest. Its 32 bits only propose pairs, which are then compared exactly.
+    shingles = _shingles("content", similarity.shingle_chars, F.crc32)
+    # Repeats change no minimum. A long line with an unfilled row has many, so they go first.
+    is_long = F.size("shingles") > 3 * similarity.bands * rows
+    spare = F.when(is_long, F.array_distinct("shingles")).otherwise(F.col("shingles"))
+
+    def seeded(row: int) -> Column:
+        return F.array_min(F.transform("spare", lambda one: F.xxhash64(f"seed_{row}", one)))
+
+    minima = [F.coalesce(F.get("lowest", row), seeded(row)) for row in range(rows)]
     return (
         lines.select("line", _once(shingles).alias("shingles"))
-        .withColumn("size", F.size("shingles"))
-        .withColumn("round", F.explode(F.sequence(F.lit(0), F.ceil(tries / size) - 1)))
-        .select("line", "size", "round", F.explode("shingles").alias("shingle"))
-        .withColumn("hash", _once(F.xxhash64("round", "shingle")))
-        .where(value * size < tries * _ROUND_WIDTH)
-        .select("line", (high_bits % similarity.bands).alias("band"), ranked.alias("ranked"))
-        .groupBy("line", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
+        .withColumn("hashes", _once(F.sort_array(F.concat("shingles", borders))))
+        .withColumn("border", F.explode(F.slice(borders, 1, similarity.bands)))
+        .withColumn("start", _once(F.array_position("hashes", F.col("border")).cast("int")))
+        .withColumn("lowest", _once(_lowest(rows, F.col("border") + width)))
+        .withColumn("spare", _once(F.when(F.size("lowest") < rows, spare)))
+        .withColumns({f"seed_{row}": _once(F.col("border") + row) for row in range(rows)})
+        .select("line", _once(F.xxhash64(*minima)).alias("bucket"))
+    )
+
+
+def _lowest(rows: int, limit: Column) -> Column:
+    """Up to ``rows`` distinct ones of the sorted ``hashes``, from ``start`` to below ``limit``."""
+    start = F.col("start")
+    leading = [*(F.get("hashes", start + row) for row in range(rows)), limit]
+    are_rising = reduce(and_, [lower < higher for lower, higher in pairwise(leading)])
+    part = F.slice("hashes", start + 1, F.array_position("hashes", limit).cast("int") - start - 1)
+    # Dropping repeats is costly, and mostly there are none among the first hashes.
+    return F.when(are_rising, F.slice("hashes", start + 1, rows)).otherwise(
+        F.slice(F.array_distinct(part), 1, rows)
     )
 
 
@@ -299,14 +314,15 @@ def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarit
     # A central line is in many pairs, so the costly comparisons are dealt out evenly first.
     partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = {name: _shingles(name, similarity.shingle_chars) for name in ("of_a", "of_b")}
-    common = F.col("common").cast("long")
-    # Counting repeats can only overstate the union, so a pair that passes with them needs no more.
-    surely = 100 * common >= similarity.percent * (F.size("of_a") + F.size("of_b") - common)
-    exactly = 100 * common >= similarity.percent * F.size(F.array_union(*sets)).cast("long")
+    either = F.col("either").cast("long")
+    needed = similarity.percent * either
+    # Counting repeats can only overstate what is common, so a pair that fails with them is settled.
+    possibly = 100 * (F.size("of_a") + F.size("of_b") - either) >= needed
+    exactly = 100 * F.size(F.array_intersect(*sets)).cast("long") >= needed
     return (
         pairs.repartition(partitions, "a", "b")
         .withColumns(sets)
-        .withColumn("common", _once(F.size(F.array_intersect(*sets))))
-        .where(surely | exactly)
+        .withColumn("either", _once(F.size(F.array_union(*sets))))
+        .where(possibly & exactly)
         .select("a", "b")
     )

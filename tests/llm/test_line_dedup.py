@@ -1,5 +1,6 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
+import random
 from itertools import combinations
 
 import pytest
@@ -91,6 +92,41 @@ def test_the_length_of_padding_does_not_change_the_bands(spark):
     assert [count for _, count in bands] == [len(rows)] * LineSimilarity().bands
 
 
+def test_signing_makes_no_row_per_shingle_and_groups_nothing(spark):
+    lines = spark.createDataFrame([(1, prose(1, 60)), (2, "hi")], "line long, content string")
+    bands = line_dedup._bands(lines, LineSimilarity())
+    plan = final_plan(bands)
+    assert plan.count("Generate") == 1 and "Aggregate" not in plan
+    assert bands.distinct().count() == 2 * LineSimilarity().bands
+
+
+def test_hashes_of_shingles_can_be_sorted_as_primitives(spark):
+    lines = spark.createDataFrame([("hi",)], "content string")
+    hashes = lines.select(line_dedup._shingles("content", 8, F.crc32))
+    assert not hashes.schema[0].dataType.containsNull
+
+
+@pytest.mark.parametrize("alphabet", ["0123456789", "abcdefgh абвг😀"], ids=["digits", "letters"])
+@pytest.mark.parametrize("shingles", [5, 10, 40, 100, 400])
+def test_lines_of_any_length_share_a_band_at_the_threshold(spark, shingles, alphabet):
+    # Made-up lines of random characters, each with a copy that lacks a fifth of its shingles.
+    choose = random.Random(shingles).choices
+    texts = ["".join(choose(alphabet, k=shingles + 7)) for _ in range(4000)]
+    rows = [*enumerate(texts), *enumerate(text[: -shingles // 5] for text in texts)]
+    lines = spark.createDataFrame(rows, "line long, content string")
+    bands = line_dedup._bands(lines, LineSimilarity()).groupBy("line", "bucket").count()
+    assert bands.where("count = 2").select("line").distinct().count() >= 0.995 * len(texts)
+
+
+def test_verification_counts_a_repeated_shingle_once(spark):
+    texts = ["abcdefghijk", "abcdefghijkl", "abcdefghijklm", "ha " * 9, "ha " * 90]
+    texts += ["ha " * 90 + "ho", "-" * 500 + "one", "-" * 500 + "two"]
+    lines = spark.createDataFrame(list(enumerate(texts)), "line long, content string")
+    pairs = spark.createDataFrame(list(combinations(range(len(texts)), 2)), "a long, b long")
+    found = line_dedup._verified(pairs, lines, LineSimilarity()).collect()
+    assert sorted(found) == [(0, 1), (1, 2), (3, 4)]
+
+
 def test_scattering_a_hot_bucket_loses_none_of_its_lines(spark):
     bucket = F.expr("CASE WHEN id < 300 THEN -1 WHEN id < 600 THEN id DIV 2 ELSE id END")
     members = spark.range(900).select(F.col("id").alias("line"), bucket.alias("bucket"))
