@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallytree.functions.billing import invoice_month, project_id, sku_id
 from tallytree.functions.columns import with_columns_once
+from tallytree.functions.dates import usage_date
 from tallytree.functions.money import MONEY, as_doubles, exact_sum
 from tallytree.operators.joins import fits_broadcast, join_groups
 from tallytree.operators.ordered import merge_intervals
@@ -73,23 +74,59 @@ def with_fingerprint(billing: DataFrame) -> DataFrame:
     return hashed.drop("_text")
 
 
-def first_deliveries(billing: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+def delivery_index(billing: DataFrame) -> DataFrame:
+    """Each row's position, fingerprint and days, which are all it takes to find the repeats."""
+    rows = _with_position(with_fingerprint(billing))
+    return rows.select("_position", "fingerprint", "ingest_date", usage_date())
+
+
+def first_deliveries(
+    billing: DataFrame, seen: DataFrame | None = None, index: DataFrame | None = None
+) -> DataFrame:
     """The earliest delivery of each charge whose ``fingerprint`` is not among those ``seen``.
 
     Repeats are found by shuffling fingerprints alone, and the rows of all other charges stay where
     they were read. Only if the repeats are too many to broadcast are all rows shuffled, once.
     ``billing`` must give the same rows whenever it is read.
+
+    Given the ``delivery_index`` of a stream's batch, the copies to keep are chosen in the index,
+    and the batch is read just once more.
     """
     rows = with_fingerprint(billing)
-    repeats = materialize(_repeats(rows, seen))
+    repeats = materialize(_repeats(rows if index is None else index, seen))
     known = repeats.where("was_seen")
     suspects = repeats.select(F.xxhash64("fingerprint").alias("_suspect"))
     if not fits_broadcast(suspects):
         return _earliest_unknown(rows, known)
+    suspects = F.broadcast(suspects)
     is_suspect = F.xxhash64("fingerprint") == F.col("_suspect")
-    single = rows.join(F.broadcast(suspects), is_suspect, "left_anti")
-    repeated = rows.join(F.broadcast(suspects), is_suspect, "left_semi")
-    return single.unionByName(_earliest_unknown(repeated, known))
+    if index is None or not _has_fixed_order(billing):
+        first = _earliest_unknown(rows.join(suspects, is_suspect, "left_semi"), known)
+        return rows.join(suspects, is_suspect, "left_anti").unionByName(first)
+    first = _earliest_unknown(index.join(suspects, is_suspect, "left_semi"), known)
+    # One position per repeated charge at most, so this is no larger than the suspects.
+    chosen = F.broadcast(first.select(F.col("_position").alias("_chosen")))
+    return (
+        _with_position(rows)
+        .join(chosen, F.col("_position") == F.col("_chosen"), "left")
+        .join(suspects, is_suspect & F.isnull("_chosen"), "left_anti")
+        .select(*rows.columns)
+    )
+
+
+def _with_position(rows: DataFrame) -> DataFrame:
+    """Tell exact copies apart. A position holds from one read to the next only in a fixed order."""
+    return rows.withColumn("_position", F.monotonically_increasing_id())
+
+
+def _has_fixed_order(batch: DataFrame) -> bool:
+    """Whether Spark promises each task the same rows in the same order on every read.
+
+    It does for a stream's batch of files, whose tasks are laid out once, but not after a shuffle.
+    """
+    plan = batch._jdf.queryExecution().analyzed()
+    is_laid_out = plan.nodeName() == "LogicalRDD"
+    return is_laid_out and plan.rdd().outputDeterministicLevel().toString() == "DETERMINATE"
 
 
 def _repeats(rows: DataFrame, seen: DataFrame | None) -> DataFrame:

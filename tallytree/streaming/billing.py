@@ -21,7 +21,13 @@ from tallytree.operators import budgets, charges, dashboard, keyed
 from tallytree.operators.charges import WORKLOAD
 from tallytree.schemas import BILLING
 from tallytree.sources.scratch import materialize
-from tallytree.streaming.job import StreamJob, columns_of, for_each_batch, state_partitions
+from tallytree.streaming.job import (
+    StreamJob,
+    columns_of,
+    for_each_batch,
+    kept_on_disk,
+    state_partitions,
+)
 
 _CHARGE = ("usage_start_time", "cost", "currency", "ingest_date")
 _WINDOW = ("organization_id", "currency", "window_start", "window_end")
@@ -64,8 +70,10 @@ class DistinctCharges(StreamJob):
         self.charges = self.table("charges")
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        new = charges.first_deliveries(batch, self._possible_originals(batch))
-        self.charges.append(new.select("*", usage_date()), tag)
+        # Every step on the batch itself reads all its columns again, however few it needs.
+        with kept_on_disk(charges.delivery_index(batch)) as index:
+            new = charges.first_deliveries(batch, self._possible_originals(index), index)
+            self.charges.append(new.select("*", usage_date()), tag)
 
     def result(self) -> DataFrame:
         return self.charges.read().select(
@@ -79,9 +87,9 @@ class DistinctCharges(StreamJob):
             "ingest_date",
         )
 
-    def _possible_originals(self, batch: DataFrame) -> DataFrame | None:
+    def _possible_originals(self, index: DataFrame) -> DataFrame | None:
         """A repeat has its original's usage day, so older row groups need not be read."""
-        oldest = batch.select(F.min(usage_date())).first()[0] if self.charges.exists() else None
+        oldest = index.select(F.min("usage_date")).first()[0] if self.charges.exists() else None
         if oldest is None:
             return None
         return self.charges.read().where(F.col("usage_date") >= F.lit(oldest))

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import ClassVar
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -88,6 +89,16 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(handle)
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for all steps within the block, and free their disk space after it."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def columns_of(schema: StructType, *names: str) -> StructType:
     """Some columns of a declared table, with their nested types."""
     return StructType([schema[name] for name in names])

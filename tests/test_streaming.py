@@ -13,6 +13,7 @@ from tallytree.errors import InputError
 from tallytree.plans import streams_sql
 from tallytree.plans.common_sql import GOOD_REPLIES, LABELS, REPLY_ENTRIES, SHEET_AS_GIVEN
 from tallytree.sources.inputs import load
+from tallytree.sources.tables import Table
 from tallytree.sources.versions import VersionedFolder
 from tallytree.streaming import billing, hierarchy, labels, members
 from tallytree.streaming.feeds import replay, watch_folder
@@ -126,6 +127,56 @@ def test_history_is_split_into_deliveries_without_a_sort(spark, tmp_path, monkey
     assert "WriteFiles" in delivered[0] and "Sort" not in delivered[0]
 
 
+def distinct_charges(spark, folder, batches, prepare=lambda stream: stream):
+    job, inbox = billing.DistinctCharges(spark, str(folder / "job")), str(folder / "inbox")
+    for rows in batches:
+        builders.billing(spark, *rows).coalesce(2).write.mode("append").parquet(inbox)
+        job.run(prepare(spark.readStream.schema(job.SCHEMA).parquet(inbox)))
+    return job.charges.read()
+
+
+def test_a_batch_of_charges_is_read_twice_and_leaves_nothing_behind(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean", useArrow=False)
+    def counted(cost):
+        reads.add(1)
+        return True
+
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    batches = [map(charge, [1.0, 2.0, 2.0]), map(charge, [2.0, 3.0, 3.0])]
+    stored = distinct_charges(spark, tmp_path, batches, lambda rows: rows.where(counted("cost")))
+    assert bag(stored, "cost") == bag([(1.0,), (2.0,), (3.0,)])
+    assert reads.value == 2 * 6
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_charges_with_nulls_and_copies_are_stored_once(spark, tmp_path, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    first = [charge(project=None), charge(sku=None), charge(labels=[]), charge()]
+    late = charge(start=NOON - timedelta(90), ingested=NOON.date() + timedelta(1))
+    again = [row | {"ingest_date": NOON.date() + timedelta(2)} for row in [*first, late]]
+    stored = distinct_charges(spark, tmp_path, [first * 4, [], [*again, late]])
+    expected = builders.billing(spark, *first, late)
+    assert stored.columns == [*expected.columns, "fingerprint", "usage_date"]
+    assert stored.count() == 5 and expected.exceptAll(stored.select(expected.columns)).isEmpty()
+
+
+def test_a_shuffled_batch_is_not_matched_by_position(spark, tmp_path, monkeypatch):
+    append, plans = Table.append, []
+
+    def note_plan(table, rows, tag):
+        plans.append(builders.physical_plan(rows))
+        return append(table, rows, tag)
+
+    monkeypatch.setattr(Table, "append", note_plan)
+    batch = [charge(float(number % 20)) for number in range(50)]
+    stored = distinct_charges(spark, tmp_path, [batch], lambda rows: rows.repartition(3))
+    assert bag(stored, "cost") == bag((float(cost),) for cost in range(20))
+    assert "_position" not in plans[0]
+
+
 def test_every_request_without_effect_is_logged_once(spark, awkward_dir, tmp_path):
     job = labels.LabelUpdates(spark, str(tmp_path), load(spark, awkward_dir, "cloud_resources"))
     replay(job, load(spark, awkward_dir, "label_sheet"), "row_no")
