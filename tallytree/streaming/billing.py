stream_usage_sessions: cut only hot workloads into days

Symptom: The job shuffled 538 MB for 63 MB of billing.
Evidence: Over half of that was in merging intervals, where every workload took the six shuffles meant for hot keys although a workload has about two rows a day.
Fix: Merge ordinary workloads in one shuffle and keep the day-by-day merge for hot ones. The merge's inputs are stored first, so finding the hot workloads computes nothing twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1271 -> 942 s, shuffle 5.94 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.75 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 252 -> 218 MB; at 6 GB of input CPU 3824 -> 3338 s, shuffle 35.14 -> 19.91 GB, spill 0.00 -> 0.00 GB, read 10.61 -> 10.58 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 987 -> 806 s, shuffle 5.95 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.75 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 218 MB.

@@ -205,10 +205,9 @@ class UsageSessions(StreamJob):
         self.sessions = self.table("sessions")
 
     def process(self, batch: DataFrame, tag: str) -> None:
-        arrived, absorbed = charges.usage_intervals(batch), None
+        arrived, absorbed = materialize(charges.usage_intervals(batch)), None
         if self.sessions.exists():
-            arrived = materialize(arrived)
-            absorbed = charges.runs_within_reach(self.sessions.read(), arrived)
+            absorbed = materialize(charges.runs_within_reach(self.sessions.read(), arrived))
             arrived = arrived.unionByName(absorbed)
         key = [*WORKLOAD, "session_start"]
         self.sessions.upsert(charges.join_sessions(arrived), key, removed=absorbed, tag=tag)

@@ -1,14 +1,16 @@
 """Work that is cut into blocks gives the same result as one pass over all rows in order."""
 
 from datetime import timedelta
+from functools import partial
 from itertools import accumulate, count
 
+import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallytree.operators import ordered
-from tests.builders import NOON, bag, frame
+from tallytree.operators import joins, ordered
+from tests.builders import NOON, bag, frame, measured
 
 
 def blocks_of(size):
@@ -55,9 +57,16 @@ def test_preceding_totals_are_running_sums(spark, amounts, size):
     assert bag(found, "position", "preceding", "total") == bag(expected * 2)
 
 
+@pytest.fixture(params=[0.0, 1.0], ids=["whole", "by_day"])
+def either_merge(request, monkeypatch):
+    """Have the keys of a small table taken for ordinary ones, and then for hot ones."""
+    probe = partial(joins.hot_key_shares, fraction=request.param)
+    monkeypatch.setattr(ordered, "hot_key_shares", probe)
+
+
 @given(st.lists(st.tuples(st.integers(0, 400), st.integers(1, 30)), min_size=10, max_size=40))
 @example([(0, 100), (30, 1), (60, 1), (100, 1), (102, 1), (102, 1)])
-def test_intervals_are_merged_as_a_sweep_merges_them(spark, spans):
+def test_intervals_are_merged_as_a_sweep_merges_them(spark, either_merge, spans):
     intervals = sorted(
         (NOON + timedelta(hours=start), NOON + timedelta(hours=start + length))
         for start, length in spans
@@ -72,3 +81,29 @@ def test_intervals_are_merged_as_a_sweep_merges_them(spark, spans):
     rows = frame(spark, schema, [(1, *interval, 1) for interval in intervals])
     merged = ordered.merge_intervals(rows, ["key"], "start", "end", ["size"])
     assert bag(merged, "start", "end", "size") == bag(runs)
+
+
+def test_a_null_key_and_repeated_intervals_are_merged_like_any_others(spark, either_merge):
+    def interval(key, first_hour, last_hour, size=1):
+        return key, NOON + timedelta(hours=first_hour), NOON + timedelta(hours=last_hour), size
+
+    spans = [(0, 30), (0, 30), (20, 21), (30, 31), (40, 40)]
+    schema = "key int, start timestamp_ntz, end timestamp_ntz, size int"
+    rows = frame(spark, schema, [interval(key, *span) for key in (1, None) for span in spans])
+    expected = [interval(key, *run) for key in (1, None) for run in [(0, 31, 4), (40, 40, 1)]]
+    assert bag(ordered.merge_intervals(rows, ["key"], "start", "end", ["size"])) == bag(expected)
+    assert ordered.merge_intervals(rows.limit(0), ["key"], "start", "end", ["size"]).isEmpty()
+
+
+@pytest.mark.parametrize(("hot_rows", "most_shuffled"), [(0, 50_000), (10_000, 80_000)])
+def test_only_the_intervals_of_a_hot_key_are_shuffled_again(spark, hot_rows, most_shuffled):
+    rows = spark.range(50_000, numPartitions=4).selectExpr(
+        f"if(id < {hot_rows}, NULL, id % 1000) AS key",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2019-05-01') AS start",
+        "timestampadd(MINUTE, id + 1, TIMESTAMP_NTZ '2019-05-01') AS end",
+        "1 AS size",
+    )
+    merged = ordered.merge_intervals(rows, ["key"], "start", "end", ["size"])
+    assert measured(merged, "Exchange", "shuffleRecordsWritten") <= most_shuffled
+    hot_run = {(hot_rows,): 1} if hot_rows else {}
+    assert bag(merged, "size") == {(1,): 50_000 - hot_rows} | hot_run
